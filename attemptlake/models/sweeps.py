@@ -1,0 +1,122 @@
+"""Repeated passes over all students, for models that tie students and blocks together.
+
+Given the blocks' parameters, every student can be solved alone. A *sweep* broadcasts those
+parameters, solves the students where their rows lie, and sums up what the blocks need to know.
+The rows are shuffled once, and each further pass moves only data of the size of the parameters.
+Models use sweeps only up to ``MAX_PARAMETERS``, and joins beyond that.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from attemptlake.operators.ordered import number_rows
+from attemptlake.workspace import checkpointed
+
+# 32 MB as doubles. It also bounds one student's rows, of which there is at most one per parameter.
+MAX_PARAMETERS = 4_000_000
+
+
+@dataclass(frozen=True)
+class Students:
+    """All rows of some students: whose row it is, the parameter that it meets, and its counts."""
+
+    count: int
+    student: np.ndarray
+    parameter: np.ndarray
+    tries: np.ndarray
+    hits: np.ndarray
+
+    @classmethod
+    def from_batch(cls, batch: pa.RecordBatch) -> Students:
+        """Unpack a batch that has one list of ``rows`` per student."""
+        columns = [column.to_numpy() for column in batch["rows"].flatten().flatten()]
+        return cls(batch.num_rows, pc.list_parent_indices(batch["rows"]).to_numpy(), *columns)
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """Sum a value of each row by student."""
+        return np.bincount(self.student, values, self.count)
+
+
+def number_blocks(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Give rows with distinct ``block_id`` a ``block_no`` from 0, and count them."""
+    numbered, tally = number_rows(blocks, ["block_id"], "block_no", first=0)
+    return numbered, tally.total()
+
+
+def with_block_values(blocks: DataFrame, name: str, values: np.ndarray) -> DataFrame:
+    """Add to numbered blocks the column ``name``, from an array indexed by ``block_no``."""
+    table = pa.table({"block_no": np.arange(len(values)), name: values})
+    return blocks.join(blocks.sparkSession.createDataFrame(table), "block_no")
+
+
+class Sweeper:
+    """Holds rows of ``user_id``, ``parameter``, ``tries`` and ``hits``, gathered by student."""
+
+    def __init__(self, rows: DataFrame):
+        gathered = F.collect_list(F.struct("parameter", "tries", "hits")).alias("rows")
+        self.students = checkpointed(rows.groupBy("user_id").agg(gathered))
+
+    def sum_by_parameter(
+        self,
+        solve: Callable[[Students, np.ndarray], Sequence[np.ndarray]],
+        parameters: np.ndarray,
+        outputs: int,
+    ) -> np.ndarray:
+        """Sum, by parameter, each of the ``outputs`` values that ``solve`` gives every row."""
+        shared = self._broadcast(parameters)
+        size = parameters.size
+        names = [f"sum_{no}" for no in range(outputs)]
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((outputs, size))
+            for students in map(Students.from_batch, batches):
+                for total, values in zip(sums, solve(students, shared.value), strict=True):
+                    total += np.bincount(students.parameter, values, size)
+            used = np.flatnonzero(sums.any(axis=0))
+            yield pa.record_batch([used, *sums[:, used]], ["parameter", *names])
+
+        summed = (
+            self.students.select("rows")
+            .mapInArrow(partial_sums, _schema("parameter bigint", names))
+            .groupBy("parameter")
+            .sum(*names)
+            .toArrow()
+        )
+        shared.destroy()
+        used, *columns = (column.to_numpy() for column in summed.columns)
+        sums = np.zeros((outputs, size))
+        sums[:, used] = columns
+        return sums.reshape(outputs, *parameters.shape)
+
+    def per_student(
+        self,
+        solve: Callable[[Students, np.ndarray], Sequence[np.ndarray]],
+        parameters: np.ndarray,
+        names: Sequence[str],
+    ) -> DataFrame:
+        """``user_id`` with the named values that ``solve`` gives every student."""
+        shared = self._broadcast(parameters)
+
+        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = solve(Students.from_batch(batch), shared.value)
+                yield pa.record_batch([batch["user_id"], *values], ["user_id", *names])
+
+        return self.students.mapInArrow(results, _schema("user_id string", names))
+
+    def _broadcast(self, parameters: np.ndarray):
+        if parameters.size > MAX_PARAMETERS:
+            raise ValueError(f"{parameters.size} parameters are too many to broadcast")
+        return self.students.sparkSession.sparkContext.broadcast(parameters)
+
+
+def _schema(key: str, doubles: Sequence[str]) -> str:
+    return ", ".join([key, *[f"{name} double" for name in doubles]])
