@@ -47,6 +47,7 @@ def forecast_daily_activity(
                 "old_level": median(f"if(ahead < -{period}, try_divide(known, factor), null)"),
             }
         )
+        .where("ahead >= 0")
         .select(
             *_SERIES,
             F.date_add(F.lit(cutoff), "ahead").alias("dt"),

@@ -31,9 +31,9 @@ def infer_skills(attempts: DataFrame) -> DataFrame:
         block_moves(attempts)
         .selectExpr("user_id", "stack(2, from_block, to_block, to_block, from_block) (one, other)")
         .groupBy("one", "other")
-        .agg(F.countDistinct("user_id").alias("users"))
+        .agg(F.countDistinct("user_id").alias("users"), F.count("*").alias("moves"))
         .groupBy("one")
-        .agg(F.max(F.struct("users", "other"))["other"].alias("other"))
+        .agg(F.max(F.struct("users", "moves", "other"))["other"].alias("other"))
     )
     return connected_components(closest, "one", "other").toDF("block_id", "skill_id")
 

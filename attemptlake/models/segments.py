@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.functions import attempt
 from attemptlake.workspace import checkpointed
 
-_COORDINATES = ["ln_attempts", "ln_days", "run_share", "correct_share"]
+# The coordinates of a student, each of which is scaled to a standard deviation of 1.
+_AXES = ["ln(attempt_cnt)", "ln(active_days)", "run_share", "correct_share"]
 
 
 def student_profiles(attempts: DataFrame) -> DataFrame:
@@ -31,13 +32,17 @@ def student_profiles(attempts: DataFrame) -> DataFrame:
 def student_segments(attempts: DataFrame, segments: int = 4, starts: int = 2) -> DataFrame:
     """Add a ``segment`` to each profile: the tightest of ``starts`` k-means runs on all of them."""
     profiles = checkpointed(student_profiles(attempts))
-    if profiles.isEmpty():
+    moments = profiles.selectExpr(
+        *[f"array(avg({value}), if(min({value}) < max({value}), stddev({value}), 0))" for value in _AXES]
+    ).first()
+    scaled = [
+        (F.expr(value) - mean) / deviation
+        for value, (mean, deviation) in zip(_AXES, moments, strict=True)
+        if deviation
+    ]
+    if not scaled:
         return profiles.withColumn("segment", F.lit(0))
-    traits = VectorAssembler(inputCols=_COORDINATES, outputCol="traits").transform(
-        profiles.withColumns({"ln_attempts": F.log("attempt_cnt"), "ln_days": F.log("active_days")})
-    )
-    scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
-    points = scaler.fit(traits).transform(traits)
+    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     models = [
         KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
         for seed in range(starts)

@@ -87,7 +87,8 @@ def heavy_hitters(attempts: DataFrame, share: float = 0.002) -> DataFrame:
             for name, item in items.items()
         ],
     )
-    merged = partial.agg(
+    # A constant key, unlike none at all, gives no row for no input; an empty merge would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("total_cnt").alias("total_cnt"),
         *[F.expr(f"approx_top_k_combine(`{name}`, {counters}) as `{name}`") for name in items],
     )

@@ -27,12 +27,17 @@ class Extract:
 def extract(requests: DataFrame, transport: Transport, access: ApiAccess, lake: Lake) -> Extract:
     """Send the requests, then land their answers, the records in them, and each outcome.
 
-    The answers are written first and read back, so that no later step calls the API again.
+    Requests that an earlier extract got answered are skipped, since the daily job would count
+    their records twice. The answers are written first and read back, so that no later step calls
+    the API again.
     """
     requests = requests.select(*REQUEST)
     blank = "client is null or client = '' or range_start is null or range_end is null"
     if not requests.where(blank).isEmpty():
         raise ValueError("the client, the start and the end must not be empty")
+    if lake.responses.commits():
+        earlier = judge_responses(lake.responses.read().join(requests, REQUEST, "semi"))
+        requests = requests.join(earlier.where(is_usable()), REQUEST, "anti")
 
     commit = lake.responses.write(transport.send(requests.distinct(), access))
     answers = lake.responses.read_commit(commit)
