@@ -1,14 +1,14 @@
 """Knowledge tracing: how a student's mastery of a skill develops from submit to submit.
 
 The model is performance factors analysis (Pavlik, Cen and Koedinger, 2009): the odds of being
-right follow from the student's earlier successes and failures on the skill, here together with
-their record on all skills and the record of the block. It needs only running counts, so even the
-longest history is traced in parallel.
+right follow from the student's earlier successes and failures on the skill. Their latest verdicts
+weigh extra (Galyardt and Goldin, 2015), and their record on all skills and the block's record are
+added. All of these are running counts, so even the longest history is traced in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attemptlake.functions import clock
@@ -20,6 +20,11 @@ from attemptlake.operators.components import connected_components
 from attemptlake.operators.ordered import time_slice, with_earlier_sums
 from attemptlake.workspace import checkpointed
 
+_PRACTICE = ["successes", "failures", "form"]
+
+# A student's form is correct minus wrong among this many latest submits of the current hour.
+_FORM_SUBMITS = 3
+
 
 def infer_skills(attempts: DataFrame) -> DataFrame:
     """Map ``block_id`` to ``skill_id``, taking blocks that are worked on together as one skill.
@@ -49,36 +54,49 @@ def trace_mastery(
     """
     if skills is None:
         skills = infer_skills(within(attempts, learn_from))
-    hit = F.col("is_correct").cast("int")
-    submits = with_earlier_sums(
+    submits = checkpointed(
         grades(attempts)
-        .select("id", "user_id", "block_id", "is_correct", "created_at", time_slice().alias("slice"))
+        .select("id", "user_id", "block_id", "is_correct", "created_at")
+        .withColumn("slice", time_slice())
         .join(track_record(attempts, "block_id", "block_record"), ["block_id", "slice"])
         .join(skills, "block_id", "left")
         .withColumn("skill_id", F.coalesce("skill_id", "block_id"))
         .join(track_record(attempts, "user_id", "user_record"), ["user_id", "slice"])
-        .transform(checkpointed),
-        keys=["user_id", "skill_id"],
-        order=clock.slot(F.col("created_at"), clock.MICROSECOND),
-        slices=F.col("slice"),
-        sums={"successes": hit, "failures": 1 - hit},
     )
-    successes, failures = F.col("successes"), F.col("failures")
-    practice = _practice(successes, failures)
-    examples = checkpointed(submits.withColumns(practice))
+    examples = checkpointed(_with_practice(submits))
     model = fit_logistic(
-        within(examples, learn_from), [*practice, "user_record", "block_record"], "is_correct"
+        within(examples, learn_from), [*_PRACTICE, "user_record", "block_record"], "is_correct"
     )
     even_odds = {"block_record": F.lit(0.0)}
-    practice_after = _practice(successes + hit, failures + 1 - hit)
+    after = {name: F.col(f"{name}_after") for name in _PRACTICE}
     return examples.select(
-        *["id", "user_id", "skill_id", "block_id", "created_at", "is_correct"],
-        (successes + failures + 1).alias("opportunity"),
+        *["id", "user_id", "skill_id", "block_id", "created_at", "is_correct", "opportunity"],
         model.probability().alias("p_correct"),
         model.probability(**even_odds).alias("mastery_before"),
-        model.probability(**even_odds, **practice_after).alias("mastery_after"),
+        model.probability(**even_odds, **after).alias("mastery_after"),
     )
 
 
-def _practice(successes: Column, failures: Column) -> dict[str, Column]:
-    return {"ln_successes": F.log1p(successes), "ln_failures": F.log1p(failures)}
+def _with_practice(submits: DataFrame) -> DataFrame:
+    """Add the submit's number on its skill, and the practice features before and after it."""
+    keys, hit = ["user_id", "skill_id"], F.col("is_correct").cast("int")
+    timed = submits.withColumn("tick", clock.slot(F.col("created_at"), clock.MICROSECOND))
+    counted = with_earlier_sums(timed, keys, "tick", "slice", {"hits": hit, "misses": 1 - hit})
+    hits, misses = F.col("hits"), F.col("misses")
+
+    def form(last_row: int) -> Column:
+        in_slice = Window.partitionBy(*keys, "slice").orderBy("tick")
+        latest = in_slice.rowsBetween(last_row - _FORM_SUBMITS + 1, last_row)
+        return F.zeroifnull(F.sum(2 * hit - 1).over(latest))
+
+    return counted.withColumns(
+        {
+            "opportunity": hits + misses + 1,
+            "successes": F.log1p(hits),
+            "failures": F.log1p(misses),
+            "form": form(last_row=-1),
+            "successes_after": F.log1p(hits + hit),
+            "failures_after": F.log1p(misses + 1 - hit),
+            "form_after": form(last_row=0),
+        }
+    ).drop("slice", "tick", "hits", "misses")

@@ -74,37 +74,29 @@ def with_lags(
 
 
 def with_earlier_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Column,
-    slices: Column,
-    sums: Mapping[str, Column],
+    rows: DataFrame, keys: Sequence[str], order: str, slices: str, sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each ``name: value``, the sum over the group's rows with a smaller ``order``.
 
     ``order`` is an integer, rows that tie in it don't see each other, and a sum of nothing is 0.
-    ``keys`` must not be null, and ``slices`` must never fall as the order rises.
+    ``keys`` must not be null, and the column ``slices`` must never fall as the order rises.
     """
-    sliced = rows.withColumns({"_slice": slices, "_order": order})
     earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy(slices).rowsBetween(Window.unboundedPreceding, -1)
     )
     earlier_rows = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy("_order")
-        .rangeBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys, slices).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*[F.sum(value).alias(f"_{name}") for name, value in sums.items()])
-        .withColumns({f"_{name}": F.sum(f"_{name}").over(earlier_slices) for name in sums})
+        rows.groupBy(*keys, slices)
+        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        .withColumns({name: F.sum(name).over(earlier_slices) for name in sums})
     )
-    zero = F.lit(0)
-    totals = {
-        name: F.coalesce(f"_{name}", zero) + F.coalesce(F.sum(value).over(earlier_rows), zero)
+    totals = [
+        (F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(earlier_rows))).alias(name)
         for name, value in sums.items()
-    }
-    return sliced.join(carried, [*keys, "_slice"]).withColumns(totals).select(*rows.columns, *sums)
+    ]
+    return rows.join(carried, [*keys, slices]).select(*rows.columns, *totals)
 
 
 def number_rows(

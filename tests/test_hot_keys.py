@@ -38,11 +38,9 @@ def test_lags_reach_across_any_number_of_slices(rows, slice_width):
 
 @pytest.mark.parametrize("slice_width", [1, 7, 1000])
 def test_earlier_sums_leave_out_ties(rows, slice_width):
-    order = F.floor(F.col("id") / 5)
-    summed = ordered.with_earlier_sums(
-        rows, ["key"], order, F.floor(order / slice_width), {"total": F.col("value")}
-    )
-    plain = Window.partitionBy("key").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.selectExpr("*", "floor(id / 5) as step", f"floor(step / {slice_width}) as slice")
+    summed = ordered.with_earlier_sums(rows, ["key"], "step", "slice", {"total": F.col("value")})
+    plain = Window.partitionBy("key").orderBy("step").rangeBetween(Window.unboundedPreceding, -1)
     assert_rows(summed, rows.select("*", F.zeroifnull(F.sum("value").over(plain))).collect())
 
 
