@@ -24,6 +24,7 @@ from attemptlake.session import build_session
 from attemptlake.sinks.database import Database, DatabaseTable
 from attemptlake.sinks.lake import Lake
 from attemptlake.sources.api import ApiAccess, HttpTransport, slice_range
+from attemptlake.sources.tables import read_landed
 from attemptlake.streaming import metrics, students
 from attemptlake.streaming.ingest import IngestJob
 
@@ -53,10 +54,11 @@ _OPTIONS = {
     "--client": {"action": "append", "help": "an API account; may be repeated"},
     "--slice-minutes": {"type": float, "default": 60, "help": "the time that one request covers"},
     "--responses": {"help": "saved API responses, instead of those extracted into the lake"},
-    "--attempts": {"help": "stored attempts with their ids, as Parquet"},
-    "--sheet": {"help": "the report sheet so far, as Parquet"},
-    "--raw": {"help": "raw records, as Parquet"},
-    "--staged": {"help": "validated batches, as Parquet"},
+    "--attempts": {"help": "stored attempts with their ids"},
+    "--sheet": {"help": "the report sheet so far"},
+    "--raw": {"help": "raw records"},
+    "--staged": {"help": "validated batches"},
+    "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "of input files"},
     "--jdbc-url": {"help": f"the database; its password is taken from {PASSWORD_VARIABLE}"},
     "--jdbc-user": {"help": "the database user"},
     "--job": {"choices": STREAMS, "help": "the streaming job"},
@@ -86,13 +88,13 @@ def _parser() -> argparse.ArgumentParser:
         for flag in f"{required} {optional}".split():
             command.add_argument(flag, required=flag in required.split(), **_OPTIONS[flag])
 
-    add("import", _import, "--lake --attempts", "--sheet")
+    add("import", _import, "--lake --attempts", "--sheet --format")
     add("extract", _extract, "--lake --url --client --first --last", "--slice-minutes")
-    add("daily", _daily, "--lake", "--run-date --url --client --slice-minutes --responses")
-    add("backfill", _backfill, "--lake", "--first --last --responses")
-    add("ingest", _ingest, "--lake --raw")
+    add("daily", _daily, "--lake", "--run-date --url --client --slice-minutes --responses --format")
+    add("backfill", _backfill, "--lake", "--first --last --responses --format")
+    add("ingest", _ingest, "--lake --raw", "--format")
     add("recover", _recover, "--lake")
-    add("load", _load, "--lake --staged")
+    add("load", _load, "--lake --staged", "--format")
     add("deliver", _deliver, "--lake --jdbc-url", "--jdbc-user --first --last")
     add("dashboard", _dashboard, "--lake", "--first --last")
     add("export", _export, "--lake --out")
@@ -104,10 +106,11 @@ def _parser() -> argparse.ArgumentParser:
 def _import(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Start a lake from attempts and a report sheet that exist already."""
     lake = Lake(spark, args.lake)
+    history = read_landed(spark, args.attempts, schema.STORED_ATTEMPT, args.format)
     lake.attempts.create()
-    lake.attempts.import_history(spark.read.schema(schema.STORED_ATTEMPT).parquet(args.attempts))
+    lake.attempts.import_history(history)
     if args.sheet:
-        lake.sheet.seed(spark.read.schema(schema.SHEET_ROW).parquet(args.sheet))
+        lake.sheet.seed(read_landed(spark, args.sheet, schema.SHEET_ROW, args.format))
     _print({"stored_cnt": lake.attempts.totals().row_cnt})
     return True
 
@@ -139,7 +142,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Validate, quarantine and load raw records."""
-    raw = spark.read.schema(schema.RAW_RECORD).parquet(args.raw)
+    raw = read_landed(spark, args.raw, schema.RAW_RECORD, args.format)
     return _announce(load.ingest_raw(raw, Lake(spark, args.lake)))
 
 
@@ -152,7 +155,7 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load validated batches."""
-    staged = spark.read.schema(schema.STAGED_ATTEMPT).parquet(args.staged)
+    staged = read_landed(spark, args.staged, schema.STAGED_ATTEMPT, args.format)
     return _announce(load.load_batches(staged, Lake(spark, args.lake)))
 
 
@@ -213,7 +216,7 @@ def _fetch(lake: Lake, days: DayRange, args: argparse.Namespace) -> bool:
 
 def _responses(lake: Lake, args: argparse.Namespace) -> DataFrame:
     if args.responses:
-        return lake.spark.read.schema(schema.API_RESPONSE).parquet(args.responses)
+        return read_landed(lake.spark, args.responses, schema.API_RESPONSE, args.format)
     return lake.responses.read()
 
 

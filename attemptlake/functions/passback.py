@@ -1,6 +1,6 @@
 """Decoding of passback parameters, which arrive as the text of a Python dict.
 
-Nearly all values are flat dicts of plain strings and ``None``, as ``repr`` prints them. Those are
+Nearly all values are short dicts of plain strings and ``None``, as ``repr`` prints them. Those are
 cut apart in the JVM. Only the rest (escapes, other quotes, nesting, broken text) is sent to
 Python's own literal reader, which never executes anything.
 """
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import ast
 import warnings
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,9 +27,13 @@ BAD_FIELD = "bad_field"
 _RESULT_FIELDS = ["status", *PASSBACK_FIELDS]
 _RESULT_TYPE = StructType([StructField(name, StringType()) for name in _RESULT_FIELDS])
 
-_PLAIN_STRING = r"'[^'\\\n\r\x00]*+'"
-_PLAIN_ENTRY = rf"{_PLAIN_STRING}: (?:{_PLAIN_STRING}|None)"
-_PLAIN_DICT = rf"\A\{{(?:{_PLAIN_ENTRY}(?:, {_PLAIN_ENTRY})*+)?\}}\z"
+# Cut at its quotes, a flat dict of plain strings reads: {, key, ": ", value, ", ", key, ... , }.
+_PLAIN_ENTRIES = len(PASSBACK_FIELDS)
+_PARTS_PER_ENTRY = 4
+_PLAIN_OUTLINES = ["{'" + "', '".join([": "] * (n + 1)) + "'}" for n in range(_PLAIN_ENTRIES)]
+_NEVER_PLAIN = ["\\", "\n", "\r", "\0"]
+# Plain text holds no line break, so one can stand in for None.
+_NONE_MARK = "\n"
 
 
 def with_passback(rows: DataFrame, text: Column) -> DataFrame:
@@ -35,24 +41,27 @@ def with_passback(rows: DataFrame, text: Column) -> DataFrame:
 
     The fields are null unless the status is ``OK``.
     """
-    plain = F.col("_is_plain")
-    cut_apart = F.struct(
-        F.lit(OK).alias("status"),
-        *[_plain_value(text, name).alias(name) for name in PASSBACK_FIELDS],
-    )
+    text, rows = F.col("_text"), rows.withColumn("_text", text)
+    last_part = _PLAIN_ENTRIES * _PARTS_PER_ENTRY
+    quoted = F.replace(text, F.lit("': None"), F.lit(f"': '{_NONE_MARK}'"))
+    outline = F.concat_ws("'", *[F.expr(f"get(_parts, {no})") for no in range(0, last_part + 1, 2)])
+    is_plain = reduce(and_, [~text.contains(mark) for mark in _NEVER_PLAIN])
+    cut_apart = F.struct(F.lit(OK).alias("status"), *map(_plain_value, PASSBACK_FIELDS))
     # Spark calls a Python function even in a branch that isn't taken, so plain rows send null.
-    read_in_python = F.arrow_udf(_read_literals, _RESULT_TYPE)(F.when(~plain, text))
+    read_in_python = F.arrow_udf(_read_literals, _RESULT_TYPE)(F.expr("if(_plain, null, _text)"))
     return (
-        rows.withColumn("_is_plain", text.rlike(_PLAIN_DICT))
-        .withColumn("passback", F.when(plain, cut_apart).otherwise(read_in_python))
-        .drop("_is_plain")
+        rows.withColumn("_parts", F.split(quoted, "'", last_part + 1))
+        .withColumns({"_plain": outline.isin(_PLAIN_OUTLINES) & is_plain, "passback": cut_apart})
+        .withColumn("passback", F.coalesce(read_in_python, F.expr("if(_plain, passback, null)")))
+        .drop("_text", "_parts", "_plain")
     )
 
 
-def _plain_value(text: Column, key: str) -> Column:
-    """The last value of ``key``. No plain string holds a quote, so the marker can't be text."""
-    rest = F.substring_index(text, f"'{key}': ", -1)
-    return F.when(rest.startswith("'"), F.substr(F.substring_index(rest, "'", 2), F.lit(2)))
+def _plain_value(key: str) -> Column:
+    """The last value of ``key`` among the parts of a plain dict."""
+    key_parts = reversed(range(1, _PLAIN_ENTRIES * _PARTS_PER_ENTRY, _PARTS_PER_ENTRY))
+    found = " ".join(f"when get(_parts, {no}) then get(_parts, {no + 2})" for no in key_parts)
+    return F.nullif(F.expr(f"case '{key}' {found} end"), F.lit(_NONE_MARK)).alias(key)
 
 
 def _read_literals(texts: pa.Array) -> pa.Array:

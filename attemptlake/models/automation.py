@@ -56,11 +56,12 @@ SIGNALS = {
 
 def account_behaviour(attempts: DataFrame) -> DataFrame:
     """Each account's volume, working hours, rhythm, and hopping between blocks and clients."""
+    block = attempt.block().alias("block")
     steps = with_lags(
-        attempts.select("user_id", *ATTEMPT_ORDER, "oauth_consumer_key", attempt.block().alias("block")),
+        attempts.select("user_id", *ATTEMPT_ORDER, "oauth_consumer_key", block),
         keys=["user_id"],
         order=ATTEMPT_ORDER,
-        slices=time_slice(),
+        slices=time_slice(attempts),
         lags={
             "last_at": ("created_at", 1),
             "last_client": ("oauth_consumer_key", 1),

@@ -85,7 +85,7 @@ def _passes() -> Iterable[int]:
 
 
 def _quasi_newton_step(gradient: np.ndarray, curvature: np.ndarray, memory: deque) -> np.ndarray:
-    """The L-BFGS step, from the Hessian's diagonal and earlier steps with their gradient changes."""
+    """The L-BFGS step, from the Hessian's diagonal and past steps with their gradient changes."""
     step, weights = -gradient, []
     for moved, turned in reversed(memory):
         weights.append(moved @ step / (moved @ turned))

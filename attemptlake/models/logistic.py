@@ -42,4 +42,5 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Lo
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     learner = LogisticRegression(regParam=1 / total, tol=1e-5)
     model = learner.fit(vectors.select("features", F.col(label).cast("double").alias("label")))
-    return LogisticModel(model.intercept, dict(zip(features, map(float, model.coefficients.toArray()), strict=True)))
+    weights = model.coefficients.toArray().tolist()
+    return LogisticModel(model.intercept, dict(zip(features, weights, strict=True)))

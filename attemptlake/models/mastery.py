@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attemptlake.functions import clock
+from attemptlake.functions import attempt, clock
 from attemptlake.models.logistic import fit_logistic
 from attemptlake.models.submit_success import track_record
-from attemptlake.operators.blocks import block_moves, grades
+from attemptlake.operators.blocks import grades, on_blocks
 from attemptlake.operators.calendar import ALL_DAYS, DayRange, within
 from attemptlake.operators.components import connected_components
-from attemptlake.operators.ordered import time_slice, with_earlier_sums
+from attemptlake.operators.ordered import with_earlier_sums
+from attemptlake.operators.sessions import SESSION_GAP
 from attemptlake.workspace import checkpointed
 
 _PRACTICE = ["successes", "failures", "form"]
@@ -29,16 +30,22 @@ _FORM_SUBMITS = 3
 def infer_skills(attempts: DataFrame) -> DataFrame:
     """Map ``block_id`` to ``skill_id``, taking blocks that are worked on together as one skill.
 
-    Block ids are opaque, so each block is tied to the one with which it shares the most students'
-    moves. A skill is a group of tied blocks and is named after the least of them.
+    Block ids are opaque, so each block is tied to the one that most students start directly before
+    or after it, in the same sitting. A skill is a group of tied blocks, named after the least.
     """
+    in_order = Window.partitionBy("user_id").orderBy("first_at", "block_id")
+    pause = F.col("first_at") - F.lag("first_at").over(in_order)
     closest = (
-        block_moves(attempts)
-        .selectExpr("user_id", "stack(2, from_block, to_block, to_block, from_block) (one, other)")
+        on_blocks(attempts)
+        .groupBy("user_id", "block_id")
+        .agg(F.min("created_at").alias("first_at"))
+        .withColumns({"before": F.lag("block_id").over(in_order), "pause": pause})
+        .where(F.col("pause") <= clock.interval(SESSION_GAP))
+        .selectExpr("stack(2, before, block_id, block_id, before) as (one, other)")
         .groupBy("one", "other")
-        .agg(F.countDistinct("user_id").alias("users"), F.count("*").alias("moves"))
+        .count()
         .groupBy("one")
-        .agg(F.max(F.struct("users", "moves", "other"))["other"].alias("other"))
+        .agg(F.max(F.struct("count", "other"))["other"].alias("other"))
     )
     return connected_components(closest, "one", "other").toDF("block_id", "skill_id")
 
@@ -57,11 +64,11 @@ def trace_mastery(
     submits = checkpointed(
         grades(attempts)
         .select("id", "user_id", "block_id", "is_correct", "created_at")
-        .withColumn("slice", time_slice())
-        .join(track_record(attempts, "block_id", "block_record"), ["block_id", "slice"])
+        .withColumn("hour_no", attempt.hour_no())
+        .join(track_record(attempts, "block_id", "block_record"), ["block_id", "hour_no"])
         .join(skills, "block_id", "left")
         .withColumn("skill_id", F.coalesce("skill_id", "block_id"))
-        .join(track_record(attempts, "user_id", "user_record"), ["user_id", "slice"])
+        .join(track_record(attempts, "user_id", "user_record"), ["user_id", "hour_no"])
     )
     examples = checkpointed(_with_practice(submits))
     model = fit_logistic(
@@ -81,11 +88,11 @@ def _with_practice(submits: DataFrame) -> DataFrame:
     """Add the submit's number on its skill, and the practice features before and after it."""
     keys, hit = ["user_id", "skill_id"], F.col("is_correct").cast("int")
     timed = submits.withColumn("tick", clock.slot(F.col("created_at"), clock.MICROSECOND))
-    counted = with_earlier_sums(timed, keys, "tick", "slice", {"hits": hit, "misses": 1 - hit})
+    counted = with_earlier_sums(timed, keys, "tick", "hour_no", {"hits": hit, "misses": 1 - hit})
     hits, misses = F.col("hits"), F.col("misses")
 
     def form(last_row: int) -> Column:
-        in_slice = Window.partitionBy(*keys, "slice").orderBy("tick")
+        in_slice = Window.partitionBy(*keys, "hour_no").orderBy("tick")
         latest = in_slice.rowsBetween(last_row - _FORM_SUBMITS + 1, last_row)
         return F.zeroifnull(F.sum(2 * hit - 1).over(latest))
 
@@ -99,4 +106,4 @@ def _with_practice(submits: DataFrame) -> DataFrame:
             "failures_after": F.log1p(misses + 1 - hit),
             "form_after": form(last_row=0),
         }
-    ).drop("slice", "tick", "hits", "misses")
+    ).drop("hour_no", "tick", "hits", "misses")

@@ -48,7 +48,8 @@ def advance_ratings(ratings: DataFrame, matches: DataFrame) -> DataFrame:
     for kind in ("block", "user"):
         opening = ratings.where(F.col("kind") == kind)
         opening = opening.selectExpr(f"item as {kind}_id", f"rating as {kind}_rating")
-        matches = matches.join(opening, f"{kind}_id", "left").fillna({f"{kind}_rating": START_RATING})
+        matches = matches.join(opening, f"{kind}_id", "left")
+    matches = matches.fillna(START_RATING, ["block_rating", "user_rating"])
     surprise = f"hits - tries / (1 + exp((block_rating - user_rating) * {_PER_POINT}d))"
     gains = matches.withColumn("surprise", F.expr(surprise)).selectExpr(
         "stack(2, 'user', user_id, surprise, 'block', block_id, -surprise) as (kind, item, gain)",

@@ -62,7 +62,9 @@ def _contexts(visits: DataFrame, context_blocks: int) -> DataFrame:
     """The rankings that each student draws on, with a ``weight`` that falls with their age."""
     of_user = Window.partitionBy("user_id")
     age = F.row_number().over(of_user.orderBy(F.desc("first_at"), "block_id"))
-    weights = f"if(age = 1, map(block_id, 1d, '{_POPULAR}', {_POPULAR_WEIGHT}d), map(block_id, 1 / sqrt(age)))"
+    weights = f"""
+        case when age = 1 then map(block_id, 1d, '{_POPULAR}', {_POPULAR_WEIGHT}d)
+             else map(block_id, 1 / sqrt(age)) end"""
     return (
         visits.withColumns({"age": age, "tried_cnt": F.count("*").over(of_user)})
         .where(F.col("age") <= context_blocks)

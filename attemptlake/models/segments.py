@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.functions import attempt
+from attemptlake.parallel import side_by_side
 from attemptlake.workspace import checkpointed
 
 # The coordinates of a student, each of which is scaled to a standard deviation of 1.
@@ -29,23 +32,22 @@ def student_profiles(attempts: DataFrame) -> DataFrame:
     )
 
 
-def student_segments(attempts: DataFrame, segments: int = 4, starts: int = 2) -> DataFrame:
+def student_segments(attempts: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """Add a ``segment`` to each profile: the tightest of ``starts`` k-means runs on all of them."""
     profiles = checkpointed(student_profiles(attempts))
-    moments = profiles.selectExpr(
-        *[f"array(avg({value}), if(min({value}) < max({value}), stddev({value}), 0))" for value in _AXES]
-    ).first()
+    moments = profiles.agg(*[F.expr(f"array(avg({axis}), stddev({axis}))") for axis in _AXES])
     scaled = [
-        (F.expr(value) - mean) / deviation
-        for value, (mean, deviation) in zip(_AXES, moments, strict=True)
+        (F.expr(axis) - mean) / deviation
+        for axis, (mean, deviation) in zip(_AXES, moments.first(), strict=True)
         if deviation
     ]
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    models = [
-        KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
+    learners = [
+        KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment")
         for seed in range(starts)
     ]
+    models = side_by_side(points.sparkSession, *[partial(one.fit, points) for one in learners])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select(*profiles.columns, "segment")

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from attemptlake.functions import attempt, clock
 from attemptlake.functions.ratios import smoothed_log_odds
 from attemptlake.models.logistic import fit_logistic
 from attemptlake.operators.blocks import grades, on_blocks
-from attemptlake.operators.ordered import time_slice
 from attemptlake.workspace import checkpointed
 
 FEATURES = ["user_record", "block_record", "user_form", "recent_failures", "was_tested"]
@@ -25,7 +24,8 @@ def predict_submit_success(attempts: DataFrame, cutoff: date) -> DataFrame:
     examples = checkpointed(submit_features(attempts))
     is_past = F.col("created_at") < clock.wall_time(cutoff)
     model = fit_logistic(examples.where(is_past), FEATURES, "is_correct")
-    return examples.where(~is_past).select("id", "is_correct", model.probability().alias("p_correct"))
+    chance = model.probability().alias("p_correct")
+    return examples.where(~is_past).select("id", "is_correct", chance)
 
 
 def submit_features(attempts: DataFrame) -> DataFrame:
@@ -35,15 +35,16 @@ def submit_features(attempts: DataFrame) -> DataFrame:
     current hour, so no join key or window holds more than an hour of one student or block.
     """
     tick = clock.slot(F.col("created_at"), clock.MICROSECOND)
-    steps = on_blocks(attempts).withColumns({"slice": time_slice(), "tick": tick})
+    steps = on_blocks(attempts).withColumns({"hour_no": attempt.hour_no(), "tick": tick})
 
     def earlier_in_hour(*keys: str) -> WindowSpec:
-        by_time = Window.partitionBy("user_id", "slice", *keys).orderBy("tick")
+        by_time = Window.partitionBy("user_id", "hour_no", *keys).orderBy("tick")
         return by_time.rangeBetween(Window.unboundedPreceding, -1)
 
     anywhere, on_block = earlier_in_hour(), earlier_in_hour("block_id")
     graded, correct = F.count_if(attempt.is_graded_submit()), F.count_if(attempt.is_solution())
     last_run = F.max(F.when(attempt.is_run(), F.col("tick"))).over(on_block)
+    follows_run = (last_run == F.max("tick").over(on_block)).eqNullSafe(True)
     return (
         steps.withColumn(
             "user_form", smoothed_log_odds(correct.over(anywhere), graded.over(anywhere), _PRIOR)
@@ -51,26 +52,23 @@ def submit_features(attempts: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "recent_failures": F.log1p(graded.over(on_block) - correct.over(on_block)),
-                "was_tested": (last_run == F.max("tick").over(on_block)).eqNullSafe(True).cast("int"),
+                "was_tested": follows_run.cast("int"),
             }
         )
         .where(attempt.is_graded_submit())
-        .join(track_record(attempts, "user_id", "user_record"), ["user_id", "slice"])
-        .join(track_record(attempts, "block_id", "block_record"), ["block_id", "slice"])
+        .join(track_record(attempts, "user_id", "user_record"), ["user_id", "hour_no"])
+        .join(track_record(attempts, "block_id", "block_record"), ["block_id", "hour_no"])
         .select("id", "is_correct", "created_at", *FEATURES)
     )
 
 
 def track_record(attempts: DataFrame, key: str, name: str) -> DataFrame:
-    """For each student or block and time ``slice``, the log odds of its grades in earlier ones."""
-    earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-
-    def so_far(count: str) -> Column:
-        return F.zeroifnull(F.sum(count).over(earlier))
-
+    """For each student or block and ``hour_no``, the log odds of its grades in earlier hours."""
+    earlier = Window.partitionBy(key).orderBy("hour_no").rowsBetween(Window.unboundedPreceding, -1)
+    correct, graded = (F.zeroifnull(F.sum(count).over(earlier)) for count in ("correct", "graded"))
     return (
         grades(attempts)
-        .groupBy(key, time_slice().alias("slice"))
+        .groupBy(key, attempt.hour_no().alias("hour_no"))
         .agg(F.count("*").alias("graded"), F.count_if("is_correct").alias("correct"))
-        .select(key, "slice", smoothed_log_odds(so_far("correct"), so_far("graded"), _PRIOR).alias(name))
+        .select(key, "hour_no", smoothed_log_odds(correct, graded, _PRIOR).alias(name))
     )

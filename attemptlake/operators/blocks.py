@@ -54,7 +54,7 @@ def trial_run_effect(attempts: DataFrame) -> DataFrame:
         on_blocks(attempts).select("user_id", "block_id", "is_correct", *ATTEMPT_ORDER),
         keys=["user_id", "block_id"],
         order=ATTEMPT_ORDER,
-        slices=time_slice(),
+        slices=time_slice(attempts),
         lags={"type_before": ("attempt_type", 1)},
     )
     tested = F.expr("type_before <=> 'run'")
@@ -113,23 +113,18 @@ def block_dropoff(attempts: DataFrame, idle_days: int = 14) -> DataFrame:
     )
 
 
-def block_moves(attempts: DataFrame) -> DataFrame:
-    """One row for every time that a student's next attempt is on another block."""
+def block_transitions(attempts: DataFrame) -> DataFrame:
+    """How often, and by how many students, each path from block to block is taken."""
     steps = with_lags(
         on_blocks(attempts).select("user_id", F.col("block_id").alias("to_block"), *ATTEMPT_ORDER),
         keys=["user_id"],
         order=ATTEMPT_ORDER,
-        slices=time_slice(),
+        slices=time_slice(attempts),
         lags={"from_block": ("to_block", 1)},
     )
-    return steps.where("from_block != to_block").select("user_id", "from_block", "to_block")
-
-
-def block_transitions(attempts: DataFrame) -> DataFrame:
-    """How often, and by how many students, each path from block to block is taken."""
     moves_out = F.sum("move_cnt").over(Window.partitionBy("from_block"))
     return (
-        block_moves(attempts)
+        steps.where("from_block != to_block")
         .groupBy("from_block", "to_block")
         .agg(F.count("*").alias("move_cnt"), F.countDistinct("user_id").alias("user_cnt"))
         .withColumn("share", F.col("move_cnt") / moves_out)

@@ -6,6 +6,11 @@ number of passes grows with the logarithm of a chain's length, and the edges nev
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +19,30 @@ from attemptlake.workspace import checkpointed
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Give every ``node`` that is linked to another its ``component``: the least node it reaches."""
-    edges = checkpointed(
-        links.select(
-            F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-        ).where("high != low")
-    )
-    while True:
+    """Give every linked ``node`` its ``component``: the least node that it can reach."""
+    high, low = F.greatest(one_end, other_end), F.least(one_end, other_end)
+    edges = links.select(high.alias("high"), low.alias("low")).where("high != low").distinct()
+    edges = checkpointed(edges.mapInArrow(_contract_batches, edges.schema))
+    while not _are_stars(edges):
         edges = checkpointed(_pull_lower_neighbours(_pull_higher_neighbours(edges)))
-        if _are_stars(edges):
-            break
     members = F.explode(F.array("high", "low")).alias("node")
     return edges.select(members, F.col("low").alias("component")).distinct()
 
 
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn what is connected within each batch into a star, which needs no shuffle."""
+    for batch in batches:
+        nodes = pa.concat_arrays(batch.columns).unique().sort()
+        ends = np.array([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], batch.schema)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, high, low, low, high) as (node, neighbour)")
 
@@ -37,7 +52,8 @@ def _pull_higher_neighbours(edges: DataFrame) -> DataFrame:
     around = with_group_min(
         _both_ways(edges), ["node"], "least", F.least("node", "neighbour"), salt_by=["neighbour"]
     )
-    return around.where("neighbour > node").selectExpr("neighbour as high", "least as low").distinct()
+    higher = around.where("neighbour > node")
+    return higher.selectExpr("neighbour as high", "least as low").distinct()
 
 
 def _pull_lower_neighbours(edges: DataFrame) -> DataFrame:

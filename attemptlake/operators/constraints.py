@@ -51,15 +51,18 @@ def check_batches(staged: DataFrame, *extras: Column) -> DataFrame:
 
 def verify_table(attempts: DataFrame) -> None:
     """Raise ``ConstraintViolation`` unless these rows, with their ids, can form the table."""
-
-    def repeated(*columns: str) -> DataFrame:
-        return attempts.groupBy(*columns).count().where("count > 1")
-
     unfit = attempts.where(F.col("id").isNull() | breaks_constraint())
+    repeated_keys = attempts.groupBy(*ATTEMPT_KEY).count().where("count > 1")
+    # Ids lie close together, so 64 of them travel as the bits of one word.
+    repeated_ids = (
+        attempts.groupBy(F.shiftright("id", 6))
+        .agg(F.expr("count(id) - bit_count(bit_or(shiftleft(1L, int(id & 63)))) as repeats"))
+        .where("repeats > 0")
+    )
     offences = (
-        unfit.select(F.lit("rows with a null, over-long or unknown value").alias("offence"))
-        .union(repeated("id").select(F.lit("repeated ids")))
-        .union(repeated(*ATTEMPT_KEY).select(F.lit("repeated attempt keys")))
+        unfit.selectExpr("'rows with a null, over-long or unknown value' as offence", "1L as rows")
+        .union(repeated_keys.selectExpr("'repeated attempt keys'", "count - 1"))
+        .union(repeated_ids.selectExpr("'repeated ids'", "repeats"))
     )
-    if found := sorted(offences.groupBy("offence").count().collect()):
+    if found := sorted(offences.groupBy("offence").sum("rows").collect()):
         raise ConstraintViolation("; ".join(f"{offence}: {count}" for offence, count in found))

@@ -51,16 +51,11 @@ def with_kept_row(
     It is a struct of ``is_new`` (false if the winner is in ``stored``), the winner's ``order``
     columns (null if it is in ``stored``) and its ``values``.
     """
-    delivered = rows.withColumn("is_new", F.lit(True))
-    known = stored.select(*ATTEMPT_KEY, *values, F.lit(False).alias("is_new"))
-    contest = with_group_min(
-        delivered.unionByName(known, allowMissingColumns=True),
-        keys=ATTEMPT_KEY,
-        name="kept",
-        value=F.struct("is_new", *order, *values),
-        salt_by=order,
-    )
-    return contest.where("is_new").select(*rows.columns, "kept")
+    delivered = F.struct(F.lit(True).alias("is_new"), *order, *values)
+    nowhere = [F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in order]
+    known = F.struct(F.lit(False).alias("is_new"), *nowhere, *values)
+    rivals = stored.select(*ATTEMPT_KEY, known.alias("kept"))
+    return with_group_min(rows, ATTEMPT_KEY, "kept", delivered, salt_by=order, rivals=rivals)
 
 
 def conflicting_duplicates(staged: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,15 +18,21 @@ from pyspark.sql import functions as F
 from attemptlake.functions import clock
 from attemptlake.workspace import checkpointed
 
-TIME_SLICE = clock.HOUR
+# The session setting for the width of time slices. It changes the size of tasks, never a result.
+SLICE_SETTING = "spark.attemptlake.sliceSeconds"
 
 # monotonically_increasing_id holds the partition above, and the row within it below, this bit.
 _PARTITION_BIT = 33
 
 
-def time_slice(time: str = "created_at") -> Column:
-    """Slices for rows that are ordered by a time column."""
-    return clock.slot(F.col(time), TIME_SLICE)
+def slice_width(rows: DataFrame) -> timedelta:
+    """The longest stretch of one group that a task is given; an hour unless set otherwise."""
+    return timedelta(seconds=float(rows.sparkSession.conf.get(SLICE_SETTING, "3600")))
+
+
+def time_slice(attempts: DataFrame) -> Column:
+    """Slices for attempts in the order of their time."""
+    return clock.slot(F.col("created_at"), slice_width(attempts))
 
 
 def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[int]:

@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 SALTS = 4096
 
 
-def salt(columns: Sequence[str]) -> Column:
-    """A repeatable number below ``SALTS`` that separates rows by the given columns."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
-
-
 def with_group_min(
-    rows: DataFrame, keys: Sequence[str], name: str, value: Column, salt_by: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    value: Column,
+    salt_by: Sequence[str],
+    rivals: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``name``: the least ``value`` among the rows with the same non-null ``keys``."""
-    return _with_group_result(F.min, rows, keys, name, value, salt_by)
+    """Add ``name``: the least ``value`` among the rows with the same non-null ``keys``.
+
+    ``rivals`` are further values, a few per group, in the columns ``keys`` and ``name``.
+    """
+    return _with_group_result(F.min, rows, keys, name, value, salt_by, rivals)
 
 
 def with_group_sum(
@@ -42,11 +45,11 @@ def _with_group_result(
     name: str,
     value: Column,
     salt_by: Sequence[str],
+    further_reports: DataFrame | None = None,
 ) -> DataFrame:
-    salted = rows.withColumn("_salt", salt(salt_by))
-    results = (
-        salted.groupBy(*keys, "_salt")
-        .agg(combine(value).alias(name))
-        .withColumn(name, combine(F.col(name)).over(Window.partitionBy(*keys)))
-    )
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)))
+    reports = salted.groupBy(*keys, "_salt").agg(combine(value).alias(name))
+    if further_reports is not None:
+        reports = reports.unionByName(further_reports, allowMissingColumns=True)
+    results = reports.withColumn(name, combine(F.col(name)).over(Window.partitionBy(*keys)))
     return salted.join(results, [*keys, "_salt"]).select(*rows.columns, name)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attemptlake.functions import attempt
@@ -129,16 +128,14 @@ def probe_key_filter(rows: DataFrame, key_filter: DataFrame) -> DataFrame:
 
 def _locate(keys: DataFrame, pages_per_day: DataFrame) -> DataFrame:
     """Add the page, the word and the bits of each key. The calendar bounds what is broadcast."""
-    place, pattern = F.xxhash64(*ATTEMPT_KEY), F.xxhash64(*ATTEMPT_KEY, F.lit("bits"))
-    bits = [
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(pattern, 6 * no) % 64)
-        for no in range(1, _BITS_PER_KEY + 1)
-    ]
-    return keys.join(F.broadcast(pages_per_day), "dt", "left").withColumns(
-        {
-            # Keys of a day without pages match nothing, but must not all share one join key.
-            "page": F.coalesce(F.pmod(place, "page_cnt"), place),
-            "word": F.pmod(pattern, F.lit(_WORDS_PER_PAGE)).cast("smallint"),
-            "bits": reduce(lambda left, right: left.bitwiseOR(right), bits),
-        }
+    key = ", ".join(ATTEMPT_KEY)
+    place, pattern = f"xxhash64({key})", f"xxhash64({key}, 'bits')"
+    # Each six bits of the pattern choose one of the word's 64 bits.
+    bits = [f"shiftleft(1L, int(({pattern} >> {6 * no + 6}) & 63))" for no in range(_BITS_PER_KEY)]
+    return keys.join(F.broadcast(pages_per_day), "dt", "left").selectExpr(
+        "*",
+        # Keys of a day without pages match nothing, but must not all share one join key.
+        f"coalesce(pmod({place}, page_cnt), {place}) as page",
+        f"smallint(pmod({pattern}, {_WORDS_PER_PAGE})) as word",
+        f"{' | '.join(bits)} as bits",
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from attemptlake.functions import attempt, clock
 from attemptlake.operators.blocks import on_blocks
 from attemptlake.operators.calendar import with_day
-from attemptlake.operators.ordered import TIME_SLICE, time_slice
+from attemptlake.operators.ordered import slice_width, time_slice
 
 
 def student_progress(attempts: DataFrame) -> DataFrame:
@@ -57,13 +57,13 @@ def student_progress(attempts: DataFrame) -> DataFrame:
 def attempts_to_solve(attempts: DataFrame) -> DataFrame:
     """The runs, submits and seconds that each student spent on each block until it was solved.
 
-    The same reduction is applied twice, within each hour and then across the hours, so that a
+    The same reduction is applied twice, within each time slice and then across them, so that a
     student who hammers one block is never one task's load.
     """
     pair = ["user_id", "block_id"]
     steps = on_blocks(attempts).select(
         *pair,
-        time_slice().alias("slice"),
+        time_slice(attempts).alias("slice"),
         F.col("created_at").alias("first_at"),
         F.when(attempt.is_solution(), F.col("created_at")).alias("solved_at"),
         attempt.is_run().cast("int").alias("run_cnt"),
@@ -94,10 +94,10 @@ def submit_bursts(
 ) -> DataFrame:
     """The accounts that make ``burst_size`` submits within ``span``, with their fullest window.
 
-    Submits are counted hour by hour. Those in an hour's last ``span`` also visit the next hour as
+    Submits are counted slice by slice. Those in a slice's last ``span`` also visit the next one as
     guests, so every window is complete.
     """
-    made, width = F.col("created_at"), max(span, TIME_SLICE)
+    made, width = F.col("created_at"), max(span, slice_width(attempts))
     reached = F.sequence(clock.slot(made, width), clock.slot(made + clock.interval(span), width))
     submits = attempts.where(attempt.is_submit()).select(
         "user_id",

@@ -1,7 +1,7 @@
 """Validation of API records: each becomes a typed attempt or gets the first rule it breaks.
 
 The rules depend on JSON types (the verdict ``1`` is fine, ``"1"`` is not), so each of the five
-keys is first read as a *field*: a struct of its JSON ``type`` and its ``text``.
+keys is first read as a *field*: the two columns ``<key>_type`` and ``<key>_text``.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from attemptlake.operators.parsing import computed_once, spread
 from attemptlake.schema import ATTEMPT_COLUMNS, ATTEMPT_TYPES, PASSBACK_FIELDS, RECORD_KEYS
 
 RECORD_TYPE = "struct<" + ", ".join(f"{key}: variant" for key in RECORD_KEYS) + ">"
+FIELD_COLUMNS = [f"{key}_{part}" for key in RECORD_KEYS for part in ("type", "text")]
 
 
 def _is_missing(key: str) -> str:
     return f"""
-        case {key}.type
-            when 'string' then {key}.text = ''
-            when 'number' then double({key}.text) = 0
-            else coalesce({key}.text in ('false', '[]', '{{}}'), true)
+        case {key}_type
+            when 'string' then {key}_text = ''
+            when 'number' then double({key}_text) = 0
+            else coalesce({key}_text in ('false', '[]', '{{}}'), true)
         end"""
 
 
@@ -36,9 +37,9 @@ RULES = {
     "missing_attempt_type": _is_missing("attempt_type"),
     "missing_created_at": _is_missing("created_at"),
     "missing_passback": _is_missing("passback_params"),
-    "user_id_not_string": "lti_user_id.type != 'string'",
-    "bad_is_correct": "is_correct.type != 'null' and verdict is null",
-    "bad_attempt_type": f"attempt_type.text not in {ATTEMPT_TYPES}",
+    "user_id_not_string": "lti_user_id_type != 'string'",
+    "bad_is_correct": "is_correct_type != 'null' and verdict is null",
+    "bad_attempt_type": f"attempt_type_text not in {ATTEMPT_TYPES}",
     "bad_created_at": "made_at is null",
     "bad_passback_syntax": f"passback.status is null or passback.status = '{passback.BAD_SYNTAX}'",
     "passback_not_dict": f"passback.status = '{passback.NOT_DICT}'",
@@ -47,9 +48,9 @@ RULES = {
 REJECT_REASONS = list(RULES)
 
 _VERDICT = """
-    case is_correct.type
-        when 'boolean' then is_correct.text = 'true'
-        when 'number' then case double(is_correct.text) when 1 then true when 0 then false end
+    case is_correct_type
+        when 'boolean' then is_correct_text = 'true'
+        when 'number' then case double(is_correct_text) when 1 then true when 0 then false end
     end"""
 
 
@@ -78,17 +79,15 @@ def read_fields(raw: DataFrame) -> DataFrame:
 
 def split_record(rows: DataFrame) -> DataFrame:
     """Replace ``record``, a column of ``RECORD_TYPE``, with ``is_object`` and the five fields."""
-
-    def field(key: str) -> Column:
-        value = F.col(f"record.{key}")
-        return F.struct(json_type(value).alias("type"), value.cast("string").alias("text"))
-
-    fields = {key: field(key) for key in RECORD_KEYS}
-    return rows.withColumns({"is_object": F.col("record").isNotNull(), **fields}).drop("record")
+    fields = {"is_object": F.expr("record is not null")}
+    for key in RECORD_KEYS:
+        value = F.expr(f"record.{key}")
+        fields |= {f"{key}_type": json_type(value), f"{key}_text": value.cast("string")}
+    return rows.withColumns(fields).drop("record")
 
 
 def decode_fields(fields: DataFrame) -> DataFrame:
-    """Add ``verdict``, ``made_at`` and ``passback``: the values of the fields that need decoding."""
+    """Add ``verdict``, ``made_at`` and ``passback``: the decoded values of three fields."""
     decoded = fields.withColumns(
         {"verdict": F.expr(_VERDICT), "made_at": clock.parse_api_time(string_of("created_at"))}
     )
@@ -97,17 +96,17 @@ def decode_fields(fields: DataFrame) -> DataFrame:
 
 def string_of(key: str) -> Column:
     """A field's text if it is a JSON string, else null."""
-    return F.expr(f"case when {key}.type = 'string' then {key}.text end")
+    return F.expr(f"case when {key}_type = 'string' then {key}_text end")
 
 
 def judge_fields(fields: DataFrame) -> DataFrame:
     """Replace the five fields with ``reject_reason`` and the attempt's columns."""
-    carried = [name for name in fields.columns if name not in ("is_object", *RECORD_KEYS)]
+    carried = [name for name in fields.columns if name not in ("is_object", *FIELD_COLUMNS)]
     sources = {
-        "user_id": "lti_user_id.text",
+        "user_id": "lti_user_id_text",
         **{name: f"passback.{name}" for name in PASSBACK_FIELDS},
         "is_correct": "verdict",
-        "attempt_type": "attempt_type.text",
+        "attempt_type": "attempt_type_text",
         "created_at": "made_at",
     }
     values = [f"if(reject_reason is null, {sources[name]}, null) {name}" for name in sources]
@@ -153,21 +152,17 @@ def judge_repaired(raw: DataFrame) -> DataFrame:
     These are spaces around or capitals in the attempt type, a verdict of "0" or "1" in quotes,
     a 'T' between date and time, and a time without a fraction.
     """
-    kind = F.translate(F.trim("attempt_type.text"), string.ascii_uppercase, string.ascii_lowercase)
-    spaced = F.regexp_replace("created_at.text", r"(?s)\A(.{10})T", "$1 ")
+    trimmed = F.trim(string_of("attempt_type"))
+    kind = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    spaced = F.regexp_replace(string_of("created_at"), r"(?s)\A(.{10})T", "$1 ")
     time = F.when(spaced.contains("."), spaced).otherwise(F.concat(spaced, F.lit(".0")))
-
-    def mended(key: str, applies: Column, part: str, value: Column) -> Column:
-        return F.when(applies, F.col(key).withField(part, value)).otherwise(F.col(key))
-
+    is_quoted_flag = string_of("is_correct").isin("0", "1")
     repairs = {
-        "attempt_type": (string_of("attempt_type").isNotNull(), "text", kind),
-        "is_correct": (string_of("is_correct").isin("0", "1"), "type", F.lit("number")),
-        "created_at": (string_of("created_at").isNotNull(), "text", time),
+        "attempt_type_text": F.coalesce(kind, "attempt_type_text"),
+        "created_at_text": F.coalesce(time, "created_at_text"),
+        "is_correct_type": F.when(is_quoted_flag, "number").otherwise(F.col("is_correct_type")),
     }
-    return judge_fields(
-        read_fields(raw).withColumns({key: mended(key, *repairs[key]) for key in repairs})
-    )
+    return judge_fields(read_fields(raw).withColumns(repairs))
 
 
 def schema_drift(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.operators.responses import REQUEST, decode_responses, is_usable, judge_responses
+from attemptlake.parallel import side_by_side
 from attemptlake.sinks.lake import Lake
 from attemptlake.sources.api import ApiAccess, Transport, with_bounds_as_sent
 from attemptlake.workspace import checkpointed
@@ -41,9 +42,21 @@ def extract(requests: DataFrame, transport: Transport, access: ApiAccess, lake:
 
     commit = lake.responses.write(transport.send(requests.distinct(), access))
     answers = lake.responses.read_commit(commit)
-    lake.records.write(decode_responses(answers), commit)
+    outcomes, _ = side_by_side(
+        lake.spark,
+        lambda: checkpointed(_outcomes(answers)),
+        lambda: lake.records.write(decode_responses(answers), commit),
+    )
+    unanswered_cnt = outcomes.where("response_id is null").count()
+    note = {"complete": not unanswered_cnt, "unanswered_cnt": unanswered_cnt}
+    lake.requests.write(with_bounds_as_sent(outcomes), commit, note)
+    if unanswered_cnt:
+        log.warning("extract %d is incomplete: %d requests unanswered", commit, unanswered_cnt)
+    return Extract(lake.requests.read_commit(commit), unanswered_cnt)
 
-    outcomes = checkpointed(
+
+def _outcomes(answers: DataFrame) -> DataFrame:
+    return (
         judge_responses(answers)
         .groupBy(*REQUEST)
         .agg(
@@ -52,12 +65,6 @@ def extract(requests: DataFrame, transport: Transport, access: ApiAccess, lake:
             F.max("record_cnt").alias("record_cnt"),
         )
     )
-    unanswered_cnt = outcomes.where("response_id is null").count()
-    note = {"complete": not unanswered_cnt, "unanswered_cnt": unanswered_cnt}
-    lake.requests.write(with_bounds_as_sent(outcomes), commit, note)
-    if unanswered_cnt:
-        log.warning("extract %d is incomplete: %d requests unanswered", commit, unanswered_cnt)
-    return Extract(lake.requests.read_commit(commit), unanswered_cnt)
 
 
 def decode_saved(responses: DataFrame, lake: Lake) -> DataFrame:

@@ -9,7 +9,6 @@ from attemptlake.functions import passback
 from attemptlake.operators import validation
 from attemptlake.plans import quarantine
 from attemptlake.queries.common import empty_lake
-from attemptlake.schema import RECORD_KEYS
 from attemptlake.sources.tables import read_raw
 
 
@@ -60,8 +59,8 @@ def passback_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON type and text under each of the five keys that are read; null where absent."""
-    parts = [f"{key}.{part} as {key}_{part}" for key in RECORD_KEYS for part in ("type", "text")]
-    return validation.read_fields(read_raw(spark, data_dir)).selectExpr("src_pos", *parts)
+    fields = validation.read_fields(read_raw(spark, data_dir))
+    return fields.select("src_pos", *validation.FIELD_COLUMNS)
 
 
 def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def correctness_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's verdict as sent and as read; null where it is absent or not allowed."""
     decoded = _decoded(spark, data_dir)
-    return decoded.selectExpr("src_pos", "is_correct.text as sent", "verdict as is_correct")
+    return decoded.selectExpr("src_pos", "is_correct_text as sent", "verdict as is_correct")
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from attemptlake.operators.calendar import with_day
 from attemptlake.operators.constraints import ConstraintViolation, verify_table
 from attemptlake.operators.dedupe import new_attempts
 from attemptlake.sinks.tables import COMMIT, SerialTable
+from attemptlake.workspace import checkpointed
 
 
 class AttemptsTable(SerialTable):
@@ -43,12 +44,14 @@ class AttemptsTable(SerialTable):
         commit = self.next_commit()
         stored = self.read(before=commit)
         missing = history.join(stored.select(*schema.ATTEMPT_KEY), schema.ATTEMPT_KEY, "anti")
-        if missing.isEmpty():
+        # Counting compares the keys alone, which is all that a repeated import has to pay for.
+        if not missing.count():
             return
-        verify_table(missing)
-        if not missing.join(stored, "id", "semi").isEmpty():
+        history = checkpointed(missing) if self.commits(commit) else history
+        verify_table(history)
+        if not stored.join(history, "id", "semi").isEmpty():
             raise ConstraintViolation("ids that other stored attempts already have")
-        self.append_numbered(missing, commit)
+        self.append_numbered(history, commit)
 
     def insert(
         self,

@@ -112,7 +112,7 @@ class ReplaceableTable(CommitTable):
     """A table whose partitions are replaced whole, so that a rerun repeats nothing."""
 
     def replace(self, rows: DataFrame, partitions: Iterable) -> None:
-        """Make ``rows`` the content of the given partitions, even of those that they leave empty."""
+        """Make ``rows`` the content of the given partitions, even of those without a row."""
         commit = self.next_commit()
         owners = self.note(commit) | {str(value): commit for value in partitions}
         self.write(rows, commit, owners)
@@ -238,8 +238,8 @@ class SerialTable(CommitTable):
         first = self.first_serial if before.last_serial is None else before.last_serial + 1
         numbered, added = number_rows(rows, order, self.columns[0], first, receipt)
         if count := added.total():
-            receipts = before.receipts if receipt is None else dict(Counter(before.receipts) + added)
-            after = Totals(before.row_cnt + count, first + count - 1, receipts)
+            receipts = Counter(before.receipts) + (Counter() if receipt is None else added)
+            after = Totals(before.row_cnt + count, first + count - 1, dict(receipts))
             self.write(numbered, commit, asdict(after))
         return added
 

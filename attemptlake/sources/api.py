@@ -24,6 +24,7 @@ from attemptlake.functions import clock
 from attemptlake.operators.ordered import number_rows
 from attemptlake.operators.responses import FIRST_ERROR_STATUS, REQUEST, is_usable, judge_responses
 from attemptlake.operators.salting import with_group_min
+from attemptlake.workspace import checkpointed
 
 TIMEOUT = timedelta(seconds=180)
 REDACTED = "***"
@@ -160,13 +161,15 @@ class ReplayTransport:
 
     def send(self, requests: DataFrame, access: ApiAccess) -> DataFrame:
         """A recorded timeout is replayed at once, and no key is needed."""
-        asked = self.recorded.join(requests, REQUEST, "semi")
-        usable_id = F.when(is_usable(), F.col("response_id"))
-        return (
-            with_group_min(judge_responses(asked), REQUEST, "last_id", usable_id, ["response_id"])
-            .where("last_id is null or response_id <= last_id")
-            .select(*self.recorded.columns)
-        )
+        starts = requests.agg(F.min("range_start"), F.max("range_start")).first()
+        earliest, latest = (clock.wall_time(start or datetime.min) for start in starts)
+        nearby = self.recorded.where(F.col("range_start").between(earliest, latest))
+        usable_id = F.when(is_usable(), F.col("response_id")).alias("usable_id")
+        answers = judge_responses(nearby).select(*REQUEST, "response_id", usable_id)
+        asked = checkpointed(answers).join(requests, REQUEST, "semi")
+        tried = with_group_min(asked, REQUEST, "last_id", F.col("usable_id"), ["response_id"])
+        tried = tried.where("last_id is null or response_id <= last_id")
+        return nearby.join(tried, "response_id", "semi")
 
 
 def _is_json_array(body: str) -> bool:

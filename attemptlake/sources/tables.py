@@ -37,8 +37,13 @@ def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "report_sheet", schema.SHEET_ROW)
 
 
+def read_landed(spark: SparkSession, path: str, columns: str, kind: str = "parquet") -> DataFrame:
+    """A file or folder of Parquet or JSON lines. A line that doesn't fit is an error."""
+    return spark.read.load(path, kind, columns, mode="FAILFAST")
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, columns: str) -> DataFrame:
-    return spark.read.schema(columns).parquet(f"{data_dir}/{table}.parquet")
+    return read_landed(spark, f"{data_dir}/{table}.parquet", columns)
 
 
 def summary_rows(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:

@@ -10,6 +10,7 @@ from attemptlake.operators import validation
 from attemptlake.operators.calendar import distinct_days
 from attemptlake.operators.constraints import has_long_user_id
 from attemptlake.operators.responses import is_usable, judge_records
+from attemptlake.parallel import side_by_side
 from attemptlake.sinks.attempts import AttemptsTable
 from attemptlake.streaming.job import StreamJob
 from attemptlake.workspace import Scratch
@@ -37,15 +38,25 @@ class IngestJob(StreamJob):
     def process(self, rows: DataFrame, commit: int) -> None:
         with Scratch(self.spark) as scratch:
             records = scratch.keep(judge_records(rows))
-            self.rejects.write_once(validation.rejects(records, _ARRIVAL_ORDER), commit)
-
-            refusal = F.when(~is_usable(), F.col("outcome")).when(has_long_user_id(), "long_user_id")
-            refusals = records.select("response_id", refusal.alias("refusal")).dropna().distinct()
-            self.refused.write_once(rows.join(refusals, "response_id"), commit)
-
             valid = validation.valid_attempts(records, _ARRIVAL_ORDER)
-            accepted = valid.join(self.refused.read_commit(commit), "response_id", "anti")
-            self.attempts.insert(accepted, _ARRIVAL_ORDER, distinct_days(valid))
+            rejects = validation.rejects(records, _ARRIVAL_ORDER)
+            refusals, days, _ = side_by_side(
+                self.spark,
+                lambda: scratch.keep(_refusals(records)),
+                lambda: distinct_days(valid),
+                lambda: self.rejects.write_once(rejects, commit),
+            )
+            accepted = valid.join(refusals, "response_id", "anti")
+            side_by_side(
+                self.spark,
+                lambda: self.refused.write_once(rows.join(refusals, "response_id"), commit),
+                lambda: self.attempts.insert(accepted, _ARRIVAL_ORDER, days),
+            )
 
     def result(self) -> DataFrame:
         return self.attempts.read()
+
+
+def _refusals(records: DataFrame) -> DataFrame:
+    refusal = F.when(~is_usable(), F.col("outcome")).when(has_long_user_id(), "long_user_id")
+    return records.select("response_id", refusal.alias("refusal")).dropna().distinct()

@@ -14,6 +14,7 @@ from attemptlake.operators.calendar import with_day
 from attemptlake.operators.constraints import has_long_user_id
 from attemptlake.operators.dashboard import daily_activity
 from attemptlake.operators.quality import RUN_DELAY
+from attemptlake.parallel import side_by_side
 from attemptlake.streaming.job import StreamJob
 from attemptlake.streaming.seen import SeenAttempts
 
@@ -36,8 +37,11 @@ class DailyMetricsJob(StreamJob):
         self.metrics.upsert(daily_activity(self.history), commit=0)
 
     def process(self, rows: DataFrame, commit: int) -> None:
-        self.set_aside.write_once(rows.where(has_long_user_id()), commit)
-        self.seen.add(rows.where(~has_long_user_id()), commit)
+        side_by_side(
+            self.spark,
+            lambda: self.set_aside.write_once(rows.where(has_long_user_id()), commit),
+            lambda: self.seen.add(rows.where(~has_long_user_id()), commit),
+        )
         days = self.seen.days_of(commit)
         stored = self.history.where(clock.is_one_of("dt", days)).select(*schema.ATTEMPT_KEY)
         keys = stored.union(self.seen.read(days).select(*schema.ATTEMPT_KEY)).distinct()
@@ -64,12 +68,12 @@ class DailyReportJob(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # The clock moves once a day, at the cutoff, so a student's rows merge before the shuffle.
         oldest_open_day = (F.col("received_at") - clock.interval(self.run_delay)).cast("date")
-        hours_left = (F.datediff("dt", oldest_open_day) + 1) * 24
+        until_cutoff = F.make_interval(hours=(F.datediff("dt", oldest_open_day) + 1) * 24)
         return (
             with_day(stream)
             .withColumn("feed_time", clock.as_instant(oldest_open_day.cast("timestamp_ntz")))
             .withWatermark("feed_time", "0 seconds")
-            .groupBy("dt", "user_id", F.session_window("feed_time", F.make_interval(hours=hours_left)))
+            .groupBy("dt", "user_id", F.session_window("feed_time", until_cutoff))
             .agg(*report.count_attempts())
         )
 
@@ -110,9 +114,10 @@ class RejectMonitorJob(StreamJob):
         )
 
     def process(self, rows: DataFrame, commit: int) -> None:
-        alert = f"reject_cnt >= {self.min_rejects} and reject_cnt * 100 >= received_cnt * {self.min_pct}"
+        rejected, received = F.col("reject_cnt"), F.col("received_cnt")
+        alert = (rejected >= self.min_rejects) & (rejected * 100 >= received * self.min_pct)
         reasons = rows.select("*", F.explode("rejects").alias("reject_reason", "reject_cnt"))
-        changed = reasons.where("reject_cnt > 0").withColumn("alert", F.expr(alert))
+        changed = reasons.where("reject_cnt > 0").withColumn("alert", alert)
         self.hours.upsert(changed, commit=commit)
 
     def result(self) -> DataFrame:
@@ -154,7 +159,7 @@ class ActiveUsersJob(StreamJob):
             .select("user_id", self._windows_of_step())
             .join(touched, "window", "semi")
             .groupBy("window")
-            .agg(F.countDistinct("user_id").alias("active_users"), F.count("*").alias("attempt_cnt"))
+            .agg(F.expr("count(distinct user_id) active_users"), F.expr("count(*) attempt_cnt"))
             .withColumn("window_start", clock.slot_start(F.col("window"), self.step))
         )
         self.windows.upsert(counts, commit=commit)

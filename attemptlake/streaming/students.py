@@ -11,11 +11,15 @@ from attemptlake.functions import attempt, clock
 from attemptlake.operators.blocks import grades, on_blocks
 from attemptlake.operators.ordered import quantile_cuts, slice_between, with_lags
 from attemptlake.operators.sessions import SESSION_GAP, stretches, with_session_start
+from attemptlake.parallel import side_by_side
 from attemptlake.streaming.job import StreamJob
 from attemptlake.streaming.seen import SeenAttempts
 
 _PAIR = ["user_id", "block_id"]
 
+# A micro-batch is cut into at most this many slices of arrivals.
+_MAX_SLICES = 512
+
 
 class StudySessionsJob(StreamJob):
     """Keeps a table of study sessions, in which a late attempt may extend one or join two."""
@@ -68,30 +72,34 @@ class StruggleAlertsJob(StreamJob):
         self.failures = failures
         self.seen = SeenAttempts(spark, f"{self.folder}/seen", with_grades=True)
         pair = "user_id string, block_id string"
-        self.recent = self._keyed_table(
-            "recent", f"{pair}, age int, is_correct boolean, created_at timestamp_ntz", *_PAIR, "age"
-        )
-        self.alerts = self._appended_table(
-            "alerts", f"src_pos bigint, {pair}, first_failed_at timestamp_ntz, failed_at timestamp_ntz"
-        )
+        submit = "is_correct boolean, created_at timestamp_ntz"
+        times = "first_failed_at timestamp_ntz, failed_at timestamp_ntz"
+        self.recent = self._keyed_table("recent", f"{pair}, age int, {submit}", *_PAIR, "age")
+        self.alerts = self._appended_table("alerts", f"src_pos bigint, {pair}, {times}")
 
     def process(self, rows: DataFrame, commit: int) -> None:
         submit = [*_PAIR, "is_correct", "created_at"]
         new = grades(self.seen.add(rows, commit)).selectExpr(*submit, "true is_new", "src_pos")
         earlier = self.recent.read(matching=new.select(*_PAIR), before=commit)
         submits = new.union(earlier.selectExpr(*submit, "false", "-age"))
+        side_by_side(
+            self.spark,
+            lambda: self.alerts.write_once(self._alerts(submits), commit),
+            lambda: self.recent.upsert(self._latest(submits), commit),
+        )
 
-        cuts = quantile_cuts(new, F.col("src_pos"), self.spark.sparkContext.defaultParallelism)
-        self.alerts.write_once(self._alerts(submits, cuts), commit)
+    def result(self) -> DataFrame:
+        return self.alerts.read()
 
+    def _latest(self, submits: DataFrame) -> DataFrame:
+        """Spark applies this limit before the shuffle too, so a hot pair shrinks where it lies."""
         newest_first = Window.partitionBy(*_PAIR).orderBy(F.desc("is_new"), F.desc("src_pos"))
         aged = submits.withColumn("age", F.row_number().over(newest_first))
-        self.recent.upsert(aged.where(F.col("age") <= self.failures), commit=commit)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+        return aged.where(F.col("age") <= self.failures)
 
-    def _alerts(self, submits: DataFrame, cuts: list[int]) -> DataFrame:
+    def _alerts(self, submits: DataFrame) -> DataFrame:
+        parts = min(self.spark.sparkContext.defaultParallelism, _MAX_SLICES)
+        cuts = quantile_cuts(submits.where("is_new"), F.col("src_pos"), parts)
         verdicts = {f"verdict_{age}": ("is_correct", age) for age in range(self.failures + 1)}
         *streak, before_streak = verdicts
         in_context = with_lags(
@@ -140,7 +148,7 @@ class UntestedSubmitsJob(StreamJob):
         return self.untested.read()
 
     def _with_is_tested(self, submits: DataFrame, runs: DataFrame) -> DataFrame:
-        """With slots as wide as the span, two runs decide: a slot's first and the last before it."""
+        """In slots as wide as the span, two runs decide: a slot's first and the last before it."""
         own_slot = clock.slot(F.col("created_at"), self.span)
         deciding = (
             runs.select(*_PAIR, "created_at", F.posexplode(F.array(own_slot, own_slot + 1)))

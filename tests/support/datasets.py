@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from attemptlake import schema
+from tests.support import model
 
 TABLES = {
     "attempts": schema.STORED_ATTEMPT,
@@ -24,6 +25,7 @@ TABLES = {
 ABSENT = object()
 TICK = timedelta(microseconds=1)
 LONG_ID = "x" * 33
+OFFENCES = [{"user_id": LONG_ID}, {"user_id": None}, {"attempt_type": "x"}]
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -80,8 +82,8 @@ def stored(attempts: Iterable[dict]) -> list[dict]:
 
 def staged(attempts: Iterable[dict]) -> list[dict]:
     """Deliver attempts in this order; by default each arrives the moment that it is made."""
-    rows = [{"src_pos": no, "received_at": row["created_at"]} | row for no, row in enumerate(attempts)]
-    return [{"batch_date": row["received_at"].date()} | row for row in rows]
+    rows = enumerate({"received_at": row["created_at"]} | row for row in attempts)
+    return [{"src_pos": no, "batch_date": row["received_at"].date()} | row for no, row in rows]
 
 
 def record(**changes) -> dict:
@@ -141,7 +143,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Small tables that are crowded with ties, boundaries, repeats, nulls and odd text."""
     dice = random.Random(seed)
     history = _sittings(dice, [at(start) for start in _STARTS]) + _solving_in_step()
-    history = list({tuple(row[name] for name in schema.ATTEMPT_KEY): row for row in history}.values())
+    history = list({model.key_of(row): row for row in history}.values())
     dice.shuffle(history)
     deliveries = _deliveries(dice, history)
     texts = [_spelled(dice, row) for row in deliveries]
@@ -228,7 +230,7 @@ def _spelled(dice: random.Random, row: dict) -> str | None:
 
 
 def _responses(dice: random.Random, texts: list[str | None]) -> list[dict]:
-    elements = iter(text for text in texts if text and text[-1] in "}]7l" and _parses(text))
+    elements = (text for text in texts if model.parse_json(text) is not model.NOT_JSON)
     days = [date(2025, 11, 29) + timedelta(days=no) for no in range(7)]
     failures = [(None, None), (500, "[1]"), (200, ""), (200, "[1] [2]"), (200, "{}"), (399, "[")]
     rows = []
@@ -244,15 +246,7 @@ def _responses(dice: random.Random, texts: list[str | None]) -> list[dict]:
     rows.append(response(0, days[5], [record(lti_user_id=LONG_ID), record()], client="b"))
     rows.append(response(0, days[6], [], client="backwards", hours=(5, 4)))
     rows.append(response(0, date(2025, 3, 9), [], client="A", hours=(2, 3)))
-    return [row | {"response_id": 3**no % 2**61 + no if no > 45 else no} for no, row in enumerate(rows)]
-
-
-def _parses(text: str) -> bool:
-    try:
-        json.loads(text)
-    except ValueError:
-        return False
-    return True
+    return [row | {"response_id": 3**no % 2**61} for no, row in enumerate(rows)]
 
 
 def _sheet() -> list[dict]:

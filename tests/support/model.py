@@ -30,6 +30,10 @@ def key_of(row: dict) -> tuple:
     return tuple(row[name] for name in ATTEMPT_KEY)
 
 
+def request_of(response: dict) -> tuple:
+    return response["client"], response["range_start"], response["range_end"]
+
+
 def grouped(rows: Iterable, key: Callable) -> dict:
     """The rows by key, with the keys in ascending order."""
     groups = defaultdict(list)
@@ -155,7 +159,7 @@ def run_days(responses: list[dict], table: Table, report_rows: int) -> list[dict
     summaries = []
     in_order = sorted(responses, key=lambda row: row["response_id"])
     for day, tries in grouped(in_order, lambda row: row["range_start"].date()).items():
-        requests = grouped(tries, lambda row: (row["client"], row["range_start"], row["range_end"]))
+        requests = grouped(tries, request_of)
         status, records, inserted = "extract_failed", [], 0
         if all(any(elements_of(row) is not None for row in rows) for rows in requests.values()):
             records = [judge(element) for row in tries for element in elements_of(row) or []]

@@ -123,7 +123,7 @@ def test_an_error_status_is_an_answer(monkeypatch):
 def test_a_replay_lands_the_records_of_each_first_usable_answer(spark, any_data):
     saved = sorted(datasets.read(any_data, "api_responses"), key=lambda row: row["response_id"])
     usable = [row for row in saved if model.elements_of(row) is not None]
-    answers = model.grouped(usable, lambda row: (row["client"], row["range_start"], row["range_end"]))
+    answers = model.grouped(usable, model.request_of)
     expected = [
         (first["response_id"], pos)
         for first, *_ in answers.values()

@@ -23,7 +23,9 @@ from tests.support.datasets import at, attempt, frame
 def rows(spark):
     """Half of the rows have one key, and some values are null."""
     return spark.range(-300, 300).selectExpr(
-        "id", "if(id % 2 = 0, 0, pmod(hash(id), 40)) as key", "nullif(pmod(hash(id, 1), 5), 0) value"
+        "id",
+        "if(id % 2 = 0, 0, pmod(hash(id), 40)) as key",
+        "nullif(pmod(hash(id, 1), 5), 0) as value",
     )
 
 
@@ -72,7 +74,10 @@ def test_numbers_are_consecutive_across_many_partitions(spark):
     assert tally == Counter(batch for batch, _ in in_order)
 
 
-def test_components_follow_long_chains_hubs_and_cycles(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 50, 10_000])
+def test_components_follow_long_chains_hubs_and_cycles(spark, edges_per_batch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chain = random.Random(1).sample(range(200), 200)
     links = [*pairwise(chain), *[(999, spoke) for spoke in range(300, 400)]]
     links += [(500, 501), (501, 502), (502, 500), (501, 500), (600, 600)]

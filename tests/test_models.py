@@ -58,7 +58,8 @@ def log_loss(truth, chance) -> float:
 
 
 def rasch_by_full_newton(data_dir):
-    first = {pair: rows[0]["is_correct"] for pair, rows in model.grouped(graded(data_dir), sides).items()}
+    pairs = model.grouped(graded(data_dir), sides)
+    first = {pair: rows[0]["is_correct"] for pair, rows in pairs.items()}
     index = {item: no for no, item in enumerate({item for pair in first for item in pair})}
     design, hits = np.zeros((len(first), len(index))), np.array(list(first.values()), float)
     for row, (user, block) in enumerate(first):
@@ -123,7 +124,8 @@ def test_submit_predictions_beat_the_base_rate_on_later_days(spark, medium_data)
     result = models.predict_submit_success(spark, medium_data).toPandas()
     share = mean(row["is_correct"] for row in graded(medium_data) if row["created_at"] < CUTOFF)
     assert area_under_curve(result.is_correct, result.p_correct) >= 0.68
-    assert log_loss(result.is_correct, result.p_correct) <= 0.95 * log_loss(result.is_correct, share)
+    base_loss = log_loss(result.is_correct, share)
+    assert log_loss(result.is_correct, result.p_correct) <= 0.95 * base_loss
 
 
 def test_a_submit_is_described_without_its_own_or_any_later_verdict(spark, awkward_data):
@@ -143,7 +145,8 @@ def test_dropout_scores_exactly_the_recently_active(spark, any_data):
     for user, rows in model.grouped(read(any_data, "attempts"), lambda row: row["user_id"]).items():
         ahead = {(day_of(row) - MODEL_CUTOFF).days for row in rows}
         if recent := ahead & set(range(-14, 0)):
-            expected.append((user, MODEL_CUTOFF + timedelta(max(recent)), not ahead & set(range(14))))
+            dropped = ahead.isdisjoint(range(14))
+            expected.append((user, MODEL_CUTOFF + timedelta(max(recent)), dropped))
     result = models.predict_dropout(spark, any_data)
     assert_rows(result.where("p_dropout between 0 and 1").drop("p_dropout"), expected)
 
@@ -214,7 +217,8 @@ def test_every_student_with_a_graded_submit_is_profiled(spark, any_data):
 @pytest.mark.parametrize("data", ["medium_data", "large_data"])
 def test_segments_are_tight_and_settled(spark, request, data):
     result = models.student_segments(spark, request.getfixturevalue(data)).toPandas()
-    traits = np.c_[np.log(result[["attempt_cnt", "active_days"]]), result[["run_share", "correct_share"]]]
+    volume = np.log(result[["attempt_cnt", "active_days"]])
+    traits = np.c_[volume, result[["run_share", "correct_share"]]]
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
     centres = np.array([points[result.segment == segment].mean(axis=0) for segment in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -328,7 +332,8 @@ def test_every_account_is_scored_and_only_flagged_ones_leave_the_dashboard(spark
     assert all(0 <= row.shared_score <= 1 and 0 <= row.scripted_score <= 1 for row in scored)
     personal = {row.user_id for row in scored if row.verdict == "personal"}
     days = model.grouped([row for row in attempts if row["user_id"] in personal], day_of)
-    expected = [(day, len({row["user_id"] for row in rows}), len(rows)) for day, rows in days.items()]
+    users = {day: [row["user_id"] for row in rows] for day, rows in days.items()}
+    expected = [(day, len(set(ids)), len(ids)) for day, ids in users.items()]
     assert_rows(models.personal_activity(spark, any_data), expected)
 
 

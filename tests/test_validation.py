@@ -130,8 +130,10 @@ def test_passback_values_are_decoded_but_not_tidied(spark):
 _scalars = st.none() | st.booleans() | st.integers(-1, 2) | st.text("a'\"\\:, {}é\n", max_size=6)
 _literals = st.dictionaries(st.sampled_from([*schema.PASSBACK_FIELDS, "", "x"]), _scalars).map(repr)
 _times = st.from_regex(
-    r"20[0-9]{2}(-[0-3]?[0-9]){2}[ \tT]{1,2}([0-6]?[0-9]:){2}[0-6]?[0-9]\.[0-9]{0,7}", fullmatch=True
+    r"20[0-9]{2}(-[0-3]?[0-9]){2}[ \tT]{1,2}([0-6]?[0-9]:){2}[0-6]?[0-9]\.[0-9]{0,7}",
+    fullmatch=True,
 )
+_odd_field = st.dictionaries(st.sampled_from(schema.RECORD_KEYS), _scalars | _times, max_size=1)
 
 
 @st.composite
@@ -143,7 +145,7 @@ def _damaged_records(draw):
         return text[:cut] + draw(st.sampled_from(["", *"\"',]} \\"])) + text[cut + 1 :]
 
     changes = {"passback_params": damaged(draw(_literals))}
-    changes |= draw(st.dictionaries(st.sampled_from(schema.RECORD_KEYS), _scalars | _times, max_size=1))
+    changes |= draw(_odd_field)
     return damaged(json.dumps(record(**changes)))
 
 
@@ -240,7 +242,9 @@ SINGLE_RULES = {
     ),
     records.check_user_id_type: lambda sent: not isinstance(sent.get("lti_user_id", ""), str),
     records.check_is_correct: lambda sent: sent.get("is_correct") not in [None, False, True],
-    records.check_attempt_type: lambda sent: sent.get("attempt_type") not in [None, "run", "submit"],
+    records.check_attempt_type: lambda sent: (
+        sent.get("attempt_type") not in [None, "run", "submit"]
+    ),
     records.check_passback_fields: lambda sent: (
         model.parse_passback(sent.get("passback_params"))["status"] == "bad_field"
     ),
