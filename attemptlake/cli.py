@@ -10,6 +10,7 @@ import argparse
 import json
 import logging
 import os
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
@@ -75,7 +76,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("attemptlake").setLevel(logging.INFO)
-    return 0 if args.handler(build_session(), args) else 1
+    try:
+        return 0 if args.handler(build_session(), args) else 1
+    except ValueError as refusal:
+        print(f"attemptlake: {refusal}", file=sys.stderr)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -128,7 +133,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
         _fetch(lake, day, args)
     summary = daily.run_daily(_responses(lake, args), lake, run_date)
     _print(asdict(summary))
-    return summary.status == daily.SUCCESS
+    return summary.is_finished
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -137,7 +142,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
     summaries = daily.backfill(_responses(lake, args), lake, DayRange(args.first, args.last))
     for summary in summaries:
         _print(asdict(summary))
-    return all(summary.status == daily.SUCCESS for summary in summaries)
+    return all(summary.is_finished for summary in summaries)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:

@@ -34,6 +34,12 @@ class Folder:
         statuses = self._fs.listStatus(self._entry(subfolder))
         return sorted(status.getPath().getName() for status in statuses)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, as sorted paths relative to the folder."""
+        found = self._fs.globStatus(self._entry(pattern)) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(one.getPath().toString().split("/")[-depth:]) for one in found)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))

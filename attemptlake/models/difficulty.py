@@ -15,10 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attemptlake.functions.ratios import sigmoid
 from attemptlake.models import sweeps
 from attemptlake.models.sweeps import Students, Sweeper
 from attemptlake.operators.blocks import grades
-from attemptlake.workspace import checkpointed
+from attemptlake.workspace import Scratch, checkpointed
 
 _REMEMBERED_STEPS = 10
 _MAX_PASSES = 2000
@@ -36,7 +37,11 @@ def calibrate_difficulty(
         .groupBy("user_id", "block_id")
         .agg(F.min_by("is_correct", "created_at").cast("int").alias("hits"))
     )
-    blocks, block_cnt = sweeps.number_blocks(_count_responses(responses, "block_id"))
+    blocks, block_cnt = sweeps.number_blocks(
+        responses.groupBy("block_id").agg(
+            F.count("*").alias("response_cnt"), F.sum("hits").alias("correct_cnt")
+        )
+    )
     if block_cnt <= max_broadcast:
         users, blocks = _fit_by_sweeps(responses, blocks, block_cnt, tolerance)
     else:
@@ -47,12 +52,6 @@ def calibrate_difficulty(
     ).union(blocks.selectExpr("'block'", "block_id", *figures, "exp(difficulty)"))
 
 
-def _count_responses(responses: DataFrame, key: str) -> DataFrame:
-    return responses.groupBy(key).agg(
-        F.count("*").alias("response_cnt"), F.sum("hits").alias("correct_cnt")
-    )
-
-
 def _fit_by_sweeps(
     responses: DataFrame, blocks: DataFrame, block_cnt: int, tolerance: float
 ) -> tuple[DataFrame, DataFrame]:
@@ -123,33 +122,37 @@ def _fit_by_joins(
     responses: DataFrame, blocks: DataFrame, tolerance: float
 ) -> tuple[DataFrame, DataFrame]:
     """Damped Newton steps for all students and all blocks in turn; only totals are collected."""
-    users = _count_responses(responses, "user_id").withColumn("ability", F.lit(0.0))
+    users = responses.select("user_id").distinct().withColumn("ability", F.lit(0.0))
     blocks = blocks.withColumn("difficulty", F.lit(0.0))
-
-    def improved(key: str, value: str, sign: int) -> DataFrame:
-        return checkpointed(
-            responses.join(blocks.select("block_id", "difficulty"), "block_id")
-            .join(users.select("user_id", "ability"), "user_id")
-            .withColumn("chance", F.expr("1 / (1 + exp(difficulty - ability))"))
-            .groupBy(key, value)
-            .agg(
-                F.count("*").alias("response_cnt"),
-                F.sum("hits").alias("correct_cnt"),
-                F.expr(f"{sign} * sum(hits - chance) - {value} as slope"),
-                F.expr("sum(chance * (1 - chance)) + 1 as curvature"),
-            )
-            .withColumn(value, F.expr(f"{value} + sign(slope) * log1p(abs(slope) / curvature)"))
+    with Scratch(responses.sparkSession) as scratch:
+        for _ in _passes():
+            users = scratch.keep(_improved(responses, users, blocks, "user_id", "ability", +1))
+            blocks = scratch.keep(_improved(responses, users, blocks, "block_id", "difficulty", -1))
+            both = users.select("slope", "ability").union(blocks.select("slope", "difficulty"))
+            steepest, mean = both.agg(F.max(F.abs("slope")), F.avg("ability")).first()
+            # The two sides' slopes were measured a step apart, hence the margin.
+            if steepest <= tolerance / 3:
+                break
+            # Shifting everything alike changes no chance, and the penalty is least at a mean of 0.
+            users = users.withColumn("ability", F.col("ability") - mean)
+            blocks = blocks.withColumn("difficulty", F.col("difficulty") - mean)
+        return checkpointed(users), checkpointed(blocks)
+
+
+def _improved(
+    responses: DataFrame, users: DataFrame, blocks: DataFrame, key: str, value: str, sign: int
+) -> DataFrame:
+    """One side's ``value`` after a step, and its ``slope`` before. ``sign`` is its effect."""
+    return (
+        responses.join(blocks.select("block_id", "difficulty"), "block_id")
+        .join(users.select("user_id", "ability"), "user_id")
+        .withColumn("chance", sigmoid(F.col("ability") - F.col("difficulty")))
+        .groupBy(key, value)
+        .agg(
+            F.count("*").alias("response_cnt"),
+            F.sum("hits").alias("correct_cnt"),
+            F.expr(f"{sign} * sum(hits - chance) - {value} as slope"),
+            F.expr("sum(chance * (1 - chance)) + 1 as curvature"),
         )
-
-    for _ in _passes():
-        users = improved("user_id", "ability", +1)
-        blocks = improved("block_id", "difficulty", -1)
-        both = users.select("slope", "ability").union(blocks.select("slope", "difficulty"))
-        steepest, mean = both.agg(F.max(F.abs("slope")), F.avg("ability")).first()
-        # The two sides' slopes were measured a step apart, hence the margin.
-        if steepest <= tolerance / 3:
-            break
-        # Shifting everything alike changes no chance, and the penalty is least at a mean of 0.
-        users = users.withColumn("ability", F.col("ability") - mean)
-        blocks = blocks.withColumn("difficulty", F.col("difficulty") - mean)
-    return users, blocks
+        .withColumn(value, F.expr(f"{value} + sign(slope) * log1p(abs(slope) / curvature)"))
+    )

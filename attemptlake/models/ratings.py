@@ -85,8 +85,8 @@ def _rate_day_by_day(matches: DataFrame, days: Sequence[date]) -> DataFrame:
         by_day = CommitTable(spark, scratch.child("matches"), _MATCH, partition="dt")
         by_day.write(matches)
         for day in days:
-            ratings = checkpointed(advance_ratings(ratings, by_day.read([day])))
-    return ratings
+            ratings = scratch.keep(advance_ratings(ratings, by_day.read([day])))
+        return checkpointed(ratings)
 
 
 def _rate_by_sweeps(

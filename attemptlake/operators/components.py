@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.operators.salting import with_group_min
-from attemptlake.workspace import checkpointed
+from attemptlake.workspace import Scratch, checkpointed
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -23,8 +23,8 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     high, low = F.greatest(one_end, other_end), F.least(one_end, other_end)
     edges = links.select(high.alias("high"), low.alias("low")).where("high != low").distinct()
     edges = checkpointed(edges.mapInArrow(_contract_batches, edges.schema))
-    while not _are_stars(edges):
-        edges = checkpointed(_pull_lower_neighbours(_pull_higher_neighbours(edges)))
+    if not _are_stars(edges):
+        edges = _contract_all(edges)
     members = F.explode(F.array("high", "low")).alias("node")
     return edges.select(members, F.col("low").alias("component")).distinct()
 
@@ -43,6 +43,14 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], batch.schema)
 
 
+def _contract_all(edges: DataFrame) -> DataFrame:
+    with Scratch(edges.sparkSession) as scratch:
+        while True:
+            edges = scratch.keep(_pull_lower_neighbours(_pull_higher_neighbours(edges)))
+            if _are_stars(edges):
+                return checkpointed(edges)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, high, low, low, high) as (node, neighbour)")
 

@@ -8,7 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attemptlake.operators.responses import REQUEST, decode_responses, is_usable, judge_responses
+from attemptlake.operators.responses import (
+    REQUEST,
+    decode_responses,
+    is_usable,
+    judge_responses,
+    near_requests,
+)
 from attemptlake.parallel import side_by_side
 from attemptlake.sinks.lake import Lake
 from attemptlake.sources.api import ApiAccess, Transport, with_bounds_as_sent
@@ -37,7 +43,7 @@ def extract(requests: DataFrame, transport: Transport, access: ApiAccess, lake:
     if not requests.where(blank).isEmpty():
         raise ValueError("the client, the start and the end must not be empty")
     if lake.responses.commits():
-        earlier = judge_responses(lake.responses.read().join(requests, REQUEST, "semi"))
+        earlier = judge_responses(near_requests(lake.responses.read(), requests))
         requests = requests.join(earlier.where(is_usable()), REQUEST, "anti")
 
     commit = lake.responses.write(transport.send(requests.distinct(), access))

@@ -84,9 +84,10 @@ class CommitTable:
         commits = self.commits(before)
         if partitions is None:
             return self.read_commits(commits).drop(COMMIT)
-        wanted = {str(value) for value in partitions}
-        held = [(no, value) for no in commits for value in self.partitions(no) if value in wanted]
-        return self._scan_partitions(held)
+        values = ",".join(map(str, partitions))
+        names = self.folder.matches(f"{COMMIT}=*/{self.partition}={{{values}}}")
+        visible = {f"{COMMIT}={commit}" for commit in commits}
+        return self._scan([name for name in names if name.split("/")[0] in visible]).drop(COMMIT)
 
     def read_commit(self, commit: int) -> DataFrame:
         """The rows that one commit added."""
@@ -96,10 +97,6 @@ class CommitTable:
         """The rows of several commits, each with its ``commit_no``."""
         return self._scan([f"{COMMIT}={commit}" for commit in commits])
 
-    def _scan_partitions(self, held: Iterable[tuple[int, str]]) -> DataFrame:
-        names = [f"{COMMIT}={commit}/{self.partition}={value}" for commit, value in held]
-        return self._scan(names).drop(COMMIT)
-
     def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, {COMMIT} bigint"
         if not names:
@@ -120,13 +117,9 @@ class ReplaceableTable(CommitTable):
     def read(self, partitions: Iterable | None = None, before: int | None = None) -> DataFrame:
         """The current rows of all or some partitions."""
         owners = self.note(before)
-        wanted = set(owners if partitions is None else map(str, partitions))
-        return self._scan_partitions(
-            (commit, value)
-            for commit in sorted({owners[value] for value in wanted & owners.keys()})
-            for value in self.partitions(commit)
-            if value in wanted and owners.get(value) == commit
-        )
+        wanted = owners if partitions is None else owners.keys() & map(str, partitions)
+        names = [f"{COMMIT}={owners[value]}/{self.partition}={value}" for value in wanted]
+        return self._scan([name for name in names if self.folder.has(name)]).drop(COMMIT)
 
 
 class KeyedTable:
@@ -164,9 +157,20 @@ class KeyedTable:
             changes = self._latest(history.unionByName(changes.withColumn(COMMIT, F.lit(commit))))
         self.log.write_once(changes, commit)
 
-    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with it in its key columns."""
+    def read(
+        self,
+        matching: DataFrame | None = None,
+        before: int | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """The current rows; with ``matching``, only those that agree with it in its key columns.
+
+        ``where`` skips files, and is applied to old versions too. It must therefore hold for every
+        later version of a key once it holds for one.
+        """
         history = self._history(before)
+        if where is not None:
+            history = history.where(where)
         if matching is not None:
             history = history.join(matching.distinct(), matching.columns, "semi")
         if len(self._needed_commits(before)) > 1:

@@ -22,7 +22,13 @@ from pyspark.sql.types import StructType
 from attemptlake import schema
 from attemptlake.functions import clock
 from attemptlake.operators.ordered import number_rows
-from attemptlake.operators.responses import FIRST_ERROR_STATUS, REQUEST, is_usable, judge_responses
+from attemptlake.operators.responses import (
+    FIRST_ERROR_STATUS,
+    REQUEST,
+    is_usable,
+    judge_responses,
+    near_requests,
+)
 from attemptlake.operators.salting import with_group_min
 from attemptlake.workspace import checkpointed
 
@@ -161,9 +167,7 @@ class ReplayTransport:
 
     def send(self, requests: DataFrame, access: ApiAccess) -> DataFrame:
         """A recorded timeout is replayed at once, and no key is needed."""
-        starts = requests.agg(F.min("range_start"), F.max("range_start")).first()
-        earliest, latest = (clock.wall_time(start or datetime.min) for start in starts)
-        nearby = self.recorded.where(F.col("range_start").between(earliest, latest))
+        nearby = near_requests(self.recorded, requests)
         usable_id = F.when(is_usable(), F.col("response_id")).alias("usable_id")
         answers = judge_responses(nearby).select(*REQUEST, "response_id", usable_id)
         asked = checkpointed(answers).join(requests, REQUEST, "semi")

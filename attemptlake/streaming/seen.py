@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attemptlake.operators.calendar import distinct_days, with_day
+from attemptlake.operators.calendar import DayRange, distinct_days, with_day
 from attemptlake.operators.dedupe import new_attempts
 from attemptlake.sinks.tables import CommitTable
 
@@ -32,6 +32,10 @@ class SeenAttempts(CommitTable):
             self.write(with_day(new_attempts(arrivals, earlier)), commit)
         return self.read_commit(commit)
 
+    def since(self, commit: int, margin: int = 0) -> DayRange:
+        """The days from ``margin`` before a micro-batch's earliest new attempt on."""
+        return DayRange(first=min(self.days_of(commit, margin), default=date.max))
+
     def days_of(self, commit: int, margin: int = 0) -> list[date]:
         """The days on which a micro-batch's new attempts fall, and ``margin`` days around each."""
         numbers = {

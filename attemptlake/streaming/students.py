@@ -36,7 +36,8 @@ class StudySessionsJob(StreamJob):
 
     def process(self, rows: DataFrame, commit: int) -> None:
         new = self.seen.add(rows, commit)
-        known = self.sessions.read(matching=new.select("user_id"), before=commit)
+        in_reach = self.seen.since(commit, self.gap.days + 1).holds_time(F.col("session_end"))
+        known = self.sessions.read(new.select("user_id"), before=commit, where=in_reach)
         pieces = stretches(new, self.gap).unionByName(
             known.withColumnsRenamed({"session_start": "first_at", "session_end": "last_at"}),
             allowMissingColumns=True,
@@ -134,7 +135,11 @@ class UntestedSubmitsJob(StreamJob):
     def process(self, rows: DataFrame, commit: int) -> None:
         new = on_blocks(self.seen.add(rows, commit))
         nearby = on_blocks(self.seen.read(self.seen.days_of(commit, margin=self.span.days + 1)))
-        listed = self.untested.read(new.where(attempt.is_run()).select(*_PAIR), before=commit)
+        listed = self.untested.read(
+            matching=new.where(attempt.is_run()).select(*_PAIR),
+            before=commit,
+            where=self.seen.since(commit).holds_time(F.col("created_at")),
+        )
         submits = (
             new.where(attempt.is_submit())
             .selectExpr(*self.untested.columns, "true as is_new")

@@ -57,7 +57,11 @@ class Scratch(Folder):
         self._fs.delete(self._root, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as Parquet, for steps that each read other columns, and read them back."""
+        """Write ``rows`` as Parquet and read them back, until the block ends.
+
+        Unlike a checkpoint, the result can be pruned by column and has a measured size. Loops need
+        that: a checkpoint keeps its plan's estimated size, which joins square on every pass.
+        """
         path = self.child(uuid.uuid4().hex)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -78,6 +78,17 @@ def test_a_refused_batch_fails_the_load_command(run, small_data):
     assert done["inserted_cnt"]
 
 
+def test_a_day_for_which_nothing_was_fetched_does_not_look_done(run):
+    status, (day,) = run("daily", "--run-date", "2025-12-02")
+    assert (status, day["request_cnt"]) == (1, 0)
+
+
+def test_a_missing_key_is_explained_in_one_line(spark, lake, capsys, monkeypatch):
+    monkeypatch.delenv(cli.CLIENT_KEY_VARIABLE, raising=False)
+    assert cli.main(["daily", "--lake", lake.root, "--url", "https://api.example"]) == 1
+    assert capsys.readouterr().err == "attemptlake: the client key must not be empty\n"
+
+
 def test_a_stream_catches_up_and_stops(spark, run, lake, small_data, tmp_path):
     landing = str(tmp_path / "landing")
     spark.read.parquet(f"{small_data}/staged_attempts.parquet").write.parquet(landing)

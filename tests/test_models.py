@@ -28,7 +28,7 @@ from attemptlake.queries.common import MODEL_CUTOFF
 from attemptlake.sources.tables import read_attempts
 from tests.support import model
 from tests.support.compare import assert_rows
-from tests.support.datasets import at, attempt, frame, read, stored
+from tests.support.datasets import at, attempt, frame, read, stored, write
 
 CUTOFF = at(MODEL_CUTOFF.isoformat())
 BEFORE_CUTOFF = f"created_at < timestamp_ntz '{CUTOFF}'"
@@ -109,9 +109,11 @@ def test_ratings_match_a_loop_over_the_days(spark, any_data):
     assert_rows(models.daily_rating_updates(spark, any_data), elo_by_loop(any_data))
 
 
-def test_ratings_without_broadcasting_match_it_too(spark, awkward_data):
-    result = ratings.rate_history(read_attempts(spark, awkward_data), max_broadcast=0)
-    assert_rows(result, elo_by_loop(awkward_data))
+def test_ratings_without_broadcasting_match_it_over_many_days(spark, awkward_data, tmp_path):
+    more_days = [attempt("ann", CUTOFF + timedelta(30 + no), verdict=no > 9) for no in range(20)]
+    data_dir = write(tmp_path, attempts=read(awkward_data, "attempts") + more_days)
+    result = ratings.rate_history(read_attempts(spark, data_dir), max_broadcast=0)
+    assert_rows(result, elo_by_loop(data_dir))
 
 
 def test_every_later_submit_gets_a_proper_probability(spark, any_data):
