@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import ast
 import warnings
-from functools import reduce
-from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,13 +25,15 @@ BAD_FIELD = "bad_field"
 _RESULT_FIELDS = ["status", *PASSBACK_FIELDS]
 _RESULT_TYPE = StructType([StructField(name, StringType()) for name in _RESULT_FIELDS])
 
-# Cut at its quotes, a flat dict of plain strings reads: {, key, ": ", value, ", ", key, ... , }.
-_PLAIN_ENTRIES = len(PASSBACK_FIELDS)
-_PARTS_PER_ENTRY = 4
-_PLAIN_OUTLINES = ["{'" + "', '".join([": "] * (n + 1)) + "'}" for n in range(_PLAIN_ENTRIES)]
-_NEVER_PLAIN = ["\\", "\n", "\r", "\0"]
-# Plain text holds no line break, so one can stand in for None.
-_NONE_MARK = "\n"
+# Cut at its quotes, a dict of plain strings has the parts: { key ": " value ", " key ": " value }
+_KEY_PARTS = (1, 5, 9)
+_PART_CNT = 13
+# The parts between the strings, joined by quotes, for one, two and three entries.
+_PUNCTUATIONS = ["{': '}", "{': ', ': '}", "{': ', ': ', ': '}"]
+
+# What no plain string holds, in SQL's spelling. That frees the line break to stand in for None.
+_NEVER_PLAIN = (r"\\", r"\n", r"\r", r"\0")
+_NONE = r"\n"
 
 
 def with_passback(rows: DataFrame, text: Column) -> DataFrame:
@@ -41,27 +41,32 @@ def with_passback(rows: DataFrame, text: Column) -> DataFrame:
 
     The fields are null unless the status is ``OK``.
     """
-    text, rows = F.col("_text"), rows.withColumn("_text", text)
-    last_part = _PLAIN_ENTRIES * _PARTS_PER_ENTRY
-    quoted = F.replace(text, F.lit("': None"), F.lit(f"': '{_NONE_MARK}'"))
-    outline = F.concat_ws("'", *[F.expr(f"get(_parts, {no})") for no in range(0, last_part + 1, 2)])
-    is_plain = reduce(and_, [~text.contains(mark) for mark in _NEVER_PLAIN])
-    cut_apart = F.struct(F.lit(OK).alias("status"), *map(_plain_value, PASSBACK_FIELDS))
+    all_quoted = rf"replace(_text, '\': None', '\': \'{_NONE}\'')"
+    values = ", ".join(f"{_plain_value(name)} as {name}" for name in PASSBACK_FIELDS)
+    cut_apart = F.expr(f"if(_is_plain, struct('{OK}' as status, {values}), null)")
     # Spark calls a Python function even in a branch that isn't taken, so plain rows send null.
-    read_in_python = F.arrow_udf(_read_literals, _RESULT_TYPE)(F.expr("if(_plain, null, _text)"))
+    read = F.arrow_udf(_read_literals, _RESULT_TYPE)(F.expr("if(_is_plain, null, _text)"))
     return (
-        rows.withColumn("_parts", F.split(quoted, "'", last_part + 1))
-        .withColumns({"_plain": outline.isin(_PLAIN_OUTLINES) & is_plain, "passback": cut_apart})
-        .withColumn("passback", F.coalesce(read_in_python, F.expr("if(_plain, passback, null)")))
-        .drop("_text", "_parts", "_plain")
+        rows.withColumn("_text", text)
+        .withColumn("_parts", F.split(F.expr(all_quoted), "'", _PART_CNT))
+        .withColumn("_is_plain", _is_plain())
+        .withColumn("passback", F.coalesce(cut_apart, read))
+        .drop("_text", "_parts", "_is_plain")
     )
 
 
-def _plain_value(key: str) -> Column:
+def _is_plain() -> Column:
+    between_strings = ", ".join(f"get(_parts, {no})" for no in range(0, _PART_CNT, 2))
+    punctuation = F.expr(rf"concat_ws('\'', {between_strings})")
+    quotes_pair_up = "size(_parts) % 2 = 1"
+    is_clean = " and ".join(f"not contains(_text, '{mark}')" for mark in _NEVER_PLAIN)
+    return punctuation.isin(_PUNCTUATIONS) & F.expr(f"{quotes_pair_up} and {is_clean}")
+
+
+def _plain_value(key: str) -> str:
     """The last value of ``key`` among the parts of a plain dict."""
-    key_parts = reversed(range(1, _PLAIN_ENTRIES * _PARTS_PER_ENTRY, _PARTS_PER_ENTRY))
-    found = " ".join(f"when get(_parts, {no}) then get(_parts, {no + 2})" for no in key_parts)
-    return F.nullif(F.expr(f"case '{key}' {found} end"), F.lit(_NONE_MARK)).alias(key)
+    found = [f"when get(_parts, {no}) then get(_parts, {no + 2})" for no in reversed(_KEY_PARTS)]
+    return f"nullif(case '{key}' {' '.join(found)} end, '{_NONE}')"
 
 
 def _read_literals(texts: pa.Array) -> pa.Array:

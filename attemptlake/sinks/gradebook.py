@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from attemptlake.operators.blocks import grades
 from attemptlake.sinks.tables import KeyedTable
+from attemptlake.workspace import checkpointed
 
 _PAIR = ["user_id", "block_id"]
 _SCHEMA = (
@@ -32,7 +33,7 @@ class Gradebook(KeyedTable):
         A grade replaces another only if it was made later, so batches may come in any order, and
         more than once.
         """
-        latest = _latest_grades(new_attempts)
+        latest = checkpointed(_latest_grades(new_attempts))
         current = self.read(matching=latest.select(*_PAIR)).selectExpr(
             *_PAIR, "graded_at as current_at", "action"
         )

@@ -16,12 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 from attemptlake import schema
 from attemptlake.sinks.tables import CommitTable, KeyedTable
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job that follows a landing folder and keeps ``result()`` current."""
 
     input_schema = schema.STAGED_ATTEMPT
     output_mode = "append"
+    # Spark commits every partition of its own state in every micro-batch, so a job that has such
+    # state says how many it needs. The first start fixes the number.
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -58,14 +63,20 @@ class StreamJob(ABC):
         trigger = {"availableNow": True}
         if every:
             trigger = {"processingTime": f"{every.total_seconds()} seconds"}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(lambda rows, batch_id: self.process(rows, batch_id + 1))
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, self.state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
     def catch_up(self, landing: str) -> None:
         """Process what has landed since the last run, then stop."""

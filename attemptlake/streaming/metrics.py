@@ -60,9 +60,16 @@ class DailyReportJob(StreamJob):
     are emitted by the watermark, and leave no state behind.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, run_delay: timedelta = RUN_DELAY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        run_delay: timedelta = RUN_DELAY,
+        state_partitions: int | None = None,
+    ):
         super().__init__(spark, folder)
         self.run_delay = run_delay
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.report = self._appended_table("report", f"dt date, {schema.DAY_FIGURES}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -93,6 +100,7 @@ class RejectMonitorJob(StreamJob):
 
     input_schema = schema.RAW_RECORD
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str, min_rejects: int = 5, min_pct: int = 10):
         super().__init__(spark, folder)

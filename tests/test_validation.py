@@ -47,6 +47,7 @@ REASONS = {
         "bad_passback_syntax": [
             *[{"a": "b"}, 17, " ", "{'a': null}", "{'a': f()}", "{'a':", "{[1]: 2}"],
             *["{'a': 'b\nc'}", "{'a': '\0'}", "(" * 300 + ")" * 300],
+            *["{'a': 'b'}'", "{'a': 'b'}'}", "{'a': None'b'}"],
         ],
         "passback_not_dict": ["[1]", "None", "5", "{'a'}", "{'a': 'b'},"],
         "bad_passback_field": ["{'oauth_consumer_key': 5}", "{'lis_result_sourcedid': b'x'}"],
@@ -115,6 +116,7 @@ def test_passback_values_are_decoded_but_not_tidied(spark):
         "' x '": " x ",
         "None": None,
         "'None'": "None",
+        "': None'": ": None",
         '"it\'s"': "it's",
         r"u'\x41' 'b'": "Ab",
         r"'🙂'": "🙂",
