@@ -25,11 +25,11 @@ BAD_FIELD = "bad_field"
 _RESULT_FIELDS = ["status", *PASSBACK_FIELDS]
 _RESULT_TYPE = StructType([StructField(name, StringType()) for name in _RESULT_FIELDS])
 
-# Cut at its quotes, a dict of plain strings has the parts: { key ": " value ", " key ": " value }
+# Cutting {'a': 'b', 'c': 'd'} at its quotes puts punctuation at the even positions and strings at
+# the odd ones. The text is plain if its punctuation alone spells one of these outlines.
+_OUTLINES = ["{_: _}", "{_: _, _: _}", "{_: _, _: _, _: _}"]
 _KEY_PARTS = (1, 5, 9)
 _PART_CNT = 13
-# The parts between the strings, joined by quotes, for one, two and three entries.
-_PUNCTUATIONS = ["{': '}", "{': ', ': '}", "{': ', ': ', ': '}"]
 
 # What no plain string holds, in SQL's spelling. That frees the line break to stand in for None.
 _NEVER_PLAIN = (r"\\", r"\n", r"\r", r"\0")
@@ -56,11 +56,11 @@ def with_passback(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def _is_plain() -> Column:
-    between_strings = ", ".join(f"get(_parts, {no})" for no in range(0, _PART_CNT, 2))
-    punctuation = F.expr(rf"concat_ws('\'', {between_strings})")
-    quotes_pair_up = "size(_parts) % 2 = 1"
+    punctuation = ", ".join(f"get(_parts, {no})" for no in range(0, _PART_CNT, 2))
+    outline = f"concat_ws('_', {punctuation})"
+    by_size = " ".join(f"when {2 * shape.count('_') + 1} then '{shape}'" for shape in _OUTLINES)
     is_clean = " and ".join(f"not contains(_text, '{mark}')" for mark in _NEVER_PLAIN)
-    return punctuation.isin(_PUNCTUATIONS) & F.expr(f"{quotes_pair_up} and {is_clean}")
+    return F.expr(f"{outline} = case size(_parts) {by_size} end and {is_clean}")
 
 
 def _plain_value(key: str) -> str:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attemptlake.operators.calendar import with_day
+from attemptlake.functions import attempt, clock
+from attemptlake.operators.calendar import DayRange, within
 from attemptlake.operators.trends import in_both_scopes
 
 _SCOPE = ["scope", "oauth_consumer_key"]
@@ -30,8 +31,8 @@ def forecast_daily_activity(
     period = 7 * level_weeks
     days = _daily_series(attempts, cutoff, -2 * period, horizon_days - 1)
 
-    def median(value: str, *within: str):
-        return F.median(F.expr(value)).over(Window.partitionBy(*_SERIES, *map(F.expr, within)))
+    def median(value: str, *parts: str) -> Column:
+        return F.median(F.expr(value)).over(Window.partitionBy(*_SERIES, *map(F.expr, parts)))
 
     days_from_level = F.col("ahead") + (period + 1) / 2
     trend = trend_damping * (F.col("level") - F.col("old_level")) / period
@@ -59,10 +60,20 @@ def forecast_daily_activity(
 
 def _daily_series(attempts: DataFrame, cutoff: date, first: int, last: int) -> DataFrame:
     """The figures from ``first`` to ``last`` days ``ahead`` of the cutoff, with zeros filled in."""
-    user_days = with_day(attempts).groupBy("oauth_consumer_key", "dt", "user_id").count()
+    ahead = F.datediff(attempt.day(), F.lit(cutoff))
+    # Older attempts only show that a series exists, so they shrink to one row per client.
+    user_days = (
+        within(attempts, DayRange(last=cutoff + last * clock.DAY))
+        .groupBy(
+            "oauth_consumer_key",
+            F.greatest(ahead, F.lit(first - 1)).alias("ahead"),
+            F.when(ahead >= first, F.col("user_id")).alias("user_id"),
+        )
+        .count()
+    )
     return (
         in_both_scopes(user_days)
-        .groupBy(*_SCOPE, F.datediff("dt", F.lit(cutoff)).alias("ahead"))
+        .groupBy(*_SCOPE, "ahead")
         .agg(F.expr("map('dau', count(distinct user_id), 'attempts', sum(count)) as figures"))
         .groupBy(*_SCOPE)
         .agg(F.expr("map_from_entries(collect_list(struct(ahead, figures))) as days"))

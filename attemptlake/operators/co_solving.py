@@ -1,7 +1,8 @@
 """Students who keep solving the same blocks at the same moment, a hint of shared solutions.
 
-Solutions meet only within a *cell*: one block during a few minutes. Two exact devices keep a
-crowded cell, such as the opening task of an exam, from producing all its pairs in one task:
+A *cell* is one block during twice the allowed distance in time, so a solution has to look only
+in its own cell and the nearer neighbour. Two exact devices keep a crowded cell, such as the
+opening task of an exam, from producing all its pairs in one task:
 
 * A pair needs several blocks in common, so it is still found if each student's few most crowded
   solutions are *held back* from the search. They are looked up afterwards, for found pairs only.
@@ -19,11 +20,14 @@ from attemptlake.functions import attempt, clock
 from attemptlake.operators.blocks import on_blocks
 from attemptlake.operators.components import connected_components
 from attemptlake.operators.salting import with_group_sum
-from attemptlake.workspace import checkpointed
+from attemptlake.workspace import Scratch, checkpointed
 
 _CELL = ["block_id", "cell"]
 _PAIR = ["user_a", "user_b"]
 
+# The columns that count the tiles of the cell before, of a row's own cell, and of the cell after.
+_TILES = {-1: "tiles_before", 0: "tiles", 1: "tiles_after"}
+
 
 def co_solving_pairs(
     attempts: DataFrame,
@@ -36,7 +40,7 @@ def co_solving_pairs(
     ``tile_size`` is the number of solutions above which a cell is crowded. It changes how the work
     is divided, never the result.
     """
-    solutions = checkpointed(_solutions(attempts, within, min_blocks, tile_size))
+    solutions = _solutions(attempts, within, min_blocks, tile_size)
     found = _search(solutions, within).where(F.expr("together_cnt + held_cnt") >= min_blocks)
     return (
         _add_held_back(found, solutions, within)
@@ -61,37 +65,49 @@ def co_solving_groups(pairs: DataFrame) -> DataFrame:
 def _solutions(
     attempts: DataFrame, within: timedelta, min_blocks: int, tile_size: int
 ) -> DataFrame:
-    """First solutions with their cell, its number of tiles, and whether they are held back.
+    """First solutions with their cell, the tiles around it, and whether they are held back.
 
     The windows see one row per block that a student solved.
     """
-    firsts = (
+    firsts = checkpointed(
         on_blocks(attempts)
         .where(attempt.is_solution())
         .groupBy("user_id", "block_id")
         .agg(F.min("created_at").alias("solved_at"))
         .withColumn("cell", clock.slot(F.col("solved_at"), 2 * within))
     )
-    crowds = (
-        firsts.groupBy(*_CELL)
-        .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-        .where("tiles > 1")
-    )
     of_user = Window.partitionBy("user_id")
-    crowding = F.row_number().over(of_user.orderBy(F.desc("tiles"), "block_id"))
+    most_tiles = F.greatest(*_TILES.values())
+    crowding = F.row_number().over(of_user.orderBy(most_tiles.desc(), "block_id"))
+    with Scratch(attempts.sparkSession) as scratch:
+        # Written down, the crowds have a measured size, by which Spark broadcasts them or not.
+        crowds = scratch.keep(_crowds(firsts, tile_size))
+        return checkpointed(
+            firsts.join(crowds, _CELL, "left")
+            .fillna(1, list(_TILES.values()))
+            .withColumn("is_held", (most_tiles > 1) & (crowding < min_blocks))
+            .withColumn("held_cnt", F.count_if("is_held").over(of_user))
+            .withColumn("solved_cnt", F.count("*").over(of_user))
+            .where(F.col("solved_cnt") >= min_blocks)
+        )
+
+
+def _crowds(firsts: DataFrame, tile_size: int) -> DataFrame:
+    """The cells in or next to a crowd, with the tiles of each crowded one of the three."""
+    tiles = [F.expr(f"max(if(side = {side}, size, null)) {name}") for side, name in _TILES.items()]
     return (
-        firsts.join(crowds, _CELL, "left")
-        .fillna({"tiles": 1})
-        .withColumn("is_held", (F.col("tiles") > 1) & (crowding < min_blocks))
-        .withColumn("held_cnt", F.count_if("is_held").over(of_user))
-        .withColumn("solved_cnt", F.count("*").over(of_user))
-        .where(F.col("solved_cnt") >= min_blocks)
+        firsts.groupBy(*_CELL)
+        .agg(F.ceil(F.count("*") / tile_size).alias("size"))
+        .where("size > 1")
+        .withColumn("side", F.explode(F.lit(list(_TILES))))
+        .groupBy("block_id", F.expr("cell - side as cell"))
+        .agg(*tiles)
     )
 
 
-def _side(solutions: DataFrame, side: str, *others: str) -> DataFrame:
+def _in_role(solutions: DataFrame, role: str, *others: str) -> DataFrame:
     return solutions.selectExpr(
-        "block_id", f"user_id as user_{side}", f"solved_at as at_{side}", *others
+        "block_id", f"user_id as user_{role}", f"solved_at as at_{role}", *others
     )
 
 
@@ -101,15 +117,16 @@ def _are_together(within: timedelta) -> Column:
 
 def _search(solutions: DataFrame, within: timedelta) -> DataFrame:
     """Count, for every pair, the common solutions that its first student hasn't held back."""
-    crowds = solutions.where("tiles > 1").select(*_CELL, "tiles").distinct()
-    first_cell = clock.slot(F.col("at_a") + clock.interval(within), 2 * within) - 1
+    looks_ahead = clock.slot(F.col("at_a") + clock.interval(within), 2 * within) > F.col("cell")
+    details = ["solved_cnt as solved_a", "held_cnt", "cell", *_TILES.values()]
     seekers = (
-        _side(solutions.where("not is_held"), "a", "solved_cnt as solved_a", "held_cnt")
-        .withColumn("cell", F.explode(F.array(first_cell, first_cell + 1)))
-        .join(crowds, _CELL, "left")
-        .withColumn("tile", F.explode(F.expr("sequence(0, coalesce(tiles, 1) - 1)")))
+        _in_role(solutions.where("not is_held"), "a", *details)
+        .withColumn("side", F.explode(F.array(F.lit(0), F.when(looks_ahead, 1).otherwise(-1))))
+        .withColumn("tiles", F.array(*_TILES.values())[F.col("side") + 1])
+        .withColumn("cell", F.col("cell") + F.col("side"))
+        .withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
     )
-    partners = _side(
+    partners = _in_role(
         solutions, "b", "solved_cnt as solved_b", "cell", "pmod(xxhash64(user_id), tiles) as tile"
     )
     return (
@@ -124,8 +141,8 @@ def _add_held_back(found: DataFrame, solutions: DataFrame, within: timedelta) ->
     """Add the common solutions that the first student of each found pair held back."""
     late_finds = (
         found.select(*_PAIR)
-        .join(_side(solutions.where("is_held"), "a"), "user_a")
-        .join(_side(solutions, "b"), ["user_b", "block_id"])
+        .join(_in_role(solutions.where("is_held"), "a"), "user_a")
+        .join(_in_role(solutions, "b"), ["user_b", "block_id"])
         .where(_are_together(within))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("together"), F.expr("count_if(at_a < at_b) as a_first"))

@@ -37,10 +37,12 @@ def new_attempts(
 def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The part of ``stored`` that can share a key with ``rows``: the same days, however old.
 
-    The calendar bounds the broadcast list of days, which also prunes a partitioned table.
+    The calendar bounds the broadcast list of days, which also prunes a partitioned table. The
+    earliest time skips old files of any other.
     """
     days = with_day(rows).select("dt").distinct()
-    return with_day(stored).join(F.broadcast(days), "dt", "semi")
+    recent = stored.where(F.col("created_at") >= rows.agg(F.min("created_at")).scalar())
+    return with_day(recent).join(F.broadcast(days), "dt", "semi")
 
 
 def with_kept_row(

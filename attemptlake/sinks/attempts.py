@@ -47,11 +47,12 @@ class AttemptsTable(SerialTable):
         # Counting compares the keys alone, which is all that a repeated import has to pay for.
         if not missing.count():
             return
-        history = checkpointed(missing) if self.commits(commit) else history
-        verify_table(history)
-        if not stored.join(history, "id", "semi").isEmpty():
-            raise ConstraintViolation("ids that other stored attempts already have")
-        self.append_numbered(history, commit)
+        if self.commits(commit):
+            missing = checkpointed(missing)
+            if not stored.join(missing, "id", "semi").isEmpty():
+                raise ConstraintViolation("ids that other stored attempts already have")
+        verify_table(missing)
+        self.append_numbered(missing, commit)
 
     def insert(
         self,

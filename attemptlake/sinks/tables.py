@@ -51,8 +51,10 @@ class CommitTable:
 
     def note(self, before: int | None = None) -> dict:
         """What was published together with the last commit's rows."""
-        name = f"{COMMIT}={max(self.commits(before), default=None)}/{_NOTE}"
-        return json.loads(self.folder.read_text(name)) if self.folder.has(name) else {}
+        commits = self.commits(before)
+        if not commits or not self.folder.has(name := f"{COMMIT}={commits[-1]}/{_NOTE}"):
+            return {}
+        return json.loads(self.folder.read_text(name))
 
     def write(self, rows: DataFrame, commit: int | None = None, note: dict | None = None) -> int:
         """Publish ``rows`` and a small ``note`` as a new commit, and return its number.
@@ -150,12 +152,13 @@ class KeyedTable:
 
         Changes whose ``commit`` number is taken have been applied already and are skipped.
         """
+        write = self.log.write if commit is None else self.log.write_once
         commit = self.log.next_commit() if commit is None else commit
         changes = changes.select(*self.log.columns)
-        if commit % self.snapshot_every == 0 and self.log.commits(commit):
-            history = self._history(commit)
+        if commit % self.snapshot_every == 0 and (earlier := self._needed_commits(commit)):
+            history = self.log.read_commits(earlier)
             changes = self._latest(history.unionByName(changes.withColumn(COMMIT, F.lit(commit))))
-        self.log.write_once(changes, commit)
+        write(changes, commit)
 
     def read(
         self,
@@ -168,12 +171,13 @@ class KeyedTable:
         ``where`` skips files, and is applied to old versions too. It must therefore hold for every
         later version of a key once it holds for one.
         """
-        history = self._history(before)
+        commits = self._needed_commits(before)
+        history = self.log.read_commits(commits)
         if where is not None:
             history = history.where(where)
         if matching is not None:
             history = history.join(matching.distinct(), matching.columns, "semi")
-        if len(self._needed_commits(before)) > 1:
+        if len(commits) > 1:
             history = self._latest(history)
         return history.where("not is_deleted").select(*self.columns)
 
@@ -182,9 +186,6 @@ class KeyedTable:
         snapshot = max((no for no in commits if no % self.snapshot_every == 0), default=0)
         return [commit for commit in commits if commit >= snapshot]
 
-    def _history(self, before: int | None) -> DataFrame:
-        return self.log.read_commits(self._needed_commits(before))
-
     def _latest(self, history: DataFrame) -> DataFrame:
         values = [name for name in self.log.columns if name not in self.key]
         latest = history.groupBy(*self.key).agg(F.max_by(F.struct(*values), COMMIT).alias("row"))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from attemptlake import schema
 from attemptlake.sinks.tables import CommitTable, KeyedTable
+from attemptlake.workspace import checkpointed
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -34,7 +35,6 @@ class StreamJob(ABC):
 
     def prepare(self) -> None:
         """Write what the tables hold before the first micro-batch, as commit 0; by default none."""
-        return None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on Spark's own streaming state; by default none."""
@@ -67,7 +67,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(lambda rows, batch_id: self.process(rows, batch_id + 1))
+            .foreachBatch(self._handle)
             .trigger(**trigger)
         )
         # A query copies the session's settings as it starts.
@@ -82,6 +82,11 @@ class StreamJob(ABC):
         """Process what has landed since the last run, then stop."""
         self.start(self.read_landing(landing)).awaitTermination()
 
+    def _handle(self, rows: DataFrame, batch_id: int) -> None:
+        # Spark saves its state while the rows are computed. That must happen exactly once, even in
+        # a second delivery that has nothing left to write.
+        self.process(checkpointed(rows) if self.state_partitions else rows, batch_id + 1)
+
     def _appended_table(self, name: str, columns: str) -> CommitTable:
         return CommitTable(self.spark, f"{self.folder}/{name}", columns)
 

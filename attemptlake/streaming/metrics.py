@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from attemptlake import schema
 from attemptlake.functions import clock
 from attemptlake.operators import report, validation
-from attemptlake.operators.calendar import with_day
+from attemptlake.operators.calendar import with_day, within
 from attemptlake.operators.constraints import has_long_user_id
 from attemptlake.operators.dashboard import daily_activity
 from attemptlake.operators.quality import RUN_DELAY
@@ -28,7 +28,7 @@ class DailyMetricsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
-        self.history = with_day(history)
+        self.history = history
         self.seen = SeenAttempts(spark, f"{self.folder}/seen")
         self.set_aside = self._appended_table("set_aside", schema.STAGED_ATTEMPT)
         self.metrics = self._keyed_table("metrics", "dt date, dau bigint, attempt_cnt bigint", "dt")
@@ -43,7 +43,8 @@ class DailyMetricsJob(StreamJob):
             lambda: self.seen.add(rows.where(~has_long_user_id()), commit),
         )
         days = self.seen.days_of(commit)
-        stored = self.history.where(clock.is_one_of("dt", days)).select(*schema.ATTEMPT_KEY)
+        recent = within(self.history, self.seen.since(commit))
+        stored = recent.where(clock.is_one_of("dt", days)).select(*schema.ATTEMPT_KEY)
         keys = stored.union(self.seen.read(days).select(*schema.ATTEMPT_KEY)).distinct()
         self.metrics.upsert(daily_activity(keys), commit=commit)
 
@@ -85,6 +86,8 @@ class DailyReportJob(StreamJob):
         )
 
     def process(self, rows: DataFrame, commit: int) -> None:
+        if rows.isEmpty():
+            return
         days = rows.groupBy("dt").agg(F.count("*").alias("unique_users"), *report.add_up_counts())
         self.report.write_once(report.with_success_rate(days).coalesce(1), commit)
 

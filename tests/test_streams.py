@@ -18,7 +18,18 @@ from attemptlake.streaming.ingest import IngestJob
 from attemptlake.streaming.replay import replay
 from tests.support import model
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.datasets import LONG_ID, TICK, at, attempt, frame, read, record, response, staged
+from tests.support.datasets import (
+    LONG_ID,
+    TICK,
+    at,
+    attempt,
+    frame,
+    raw_rows,
+    read,
+    record,
+    response,
+    staged,
+)
 
 STATEMENTS = {
     metrics.ActiveUsersJob: streams.SLIDING_HOURS_SQL,
@@ -88,6 +99,24 @@ def test_an_alert_is_raised_once_wherever_a_micro_batch_dies(
     assert_rows(feed.deliver(*wrong[3:]), [alert])
 
 
+@pytest.mark.parametrize("job", [metrics.DailyReportJob, metrics.RejectMonitorJob])
+def test_sparks_own_state_survives_a_death_just_after_the_write(spark, tmp_path, monkeypatch, job):
+    days = [[attempt("ann", f"2025-12-0{day} 12:00")] for day in (1, 2)]
+    first, second = days if job is metrics.DailyReportJob else [raw_rows(["7"]), raw_rows(["8"])]
+    feed, process = Feed(spark, tmp_path, job), job.process
+
+    def process_and_die(*arguments):
+        process(*arguments)
+        raise OSError("machine lost")
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="lost"):
+        broken.setattr(job, "process", process_and_die)
+        feed.deliver(*first)
+    undisturbed = Feed(spark, tmp_path / "undisturbed", job).deliver(*first, *second).collect()
+    assert undisturbed
+    assert_rows(feed.deliver(*second), undisturbed)
+
+
 def test_a_late_attempt_joins_two_sessions_and_another_moves_their_start(spark, tmp_path):
     feed = Feed(spark, tmp_path, students.StudySessionsJob)
     first, last = at("2025-12-01 23:40"), at("2025-12-02 00:40")
