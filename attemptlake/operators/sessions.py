@@ -16,29 +16,9 @@ from attemptlake.functions import attempt, clock
 SESSION_GAP = timedelta(minutes=30)
 
 
-def stretches(attempts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One piece of a session for each student and slot, with its span and counts."""
-    return attempts.groupBy("user_id", clock.slot(F.col("created_at"), gap).alias("slot")).agg(
-        F.min("created_at").alias("first_at"),
-        F.max("created_at").alias("last_at"),
-        F.count("*").alias("attempt_cnt"),
-        F.count_if(attempt.is_submit()).alias("submit_cnt"),
-    )
-
-
-def with_session_start(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Add ``session_start`` to pieces that span ``first_at`` to ``last_at`` and may overlap."""
-    by_time = Window.partitionBy("user_id").orderBy("first_at")
-    reach = F.max("last_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = (F.col("first_at") - reach <= clock.interval(gap)).eqNullSafe(True)
-    return pieces.withColumn("session_start", F.when(~continues, F.col("first_at"))).withColumn(
-        "session_start", F.max("session_start").over(by_time)
-    )
-
-
 def study_sessions(attempts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session, with its span, its attempts and the blocks that it touched."""
-    slots = with_session_start(stretches(attempts, gap), gap)
+    slots = _with_session_start(_stretches(attempts, gap), gap)
     visits = attempts.groupBy(
         "user_id",
         clock.slot(F.col("created_at"), gap).alias("slot"),
@@ -58,3 +38,49 @@ def study_sessions(attempts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
             F.countDistinct("block_id").alias("block_cnt"),
         )
     )
+
+
+def session_changes(known: DataFrame, new: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """How ``new`` attempts change the ``known`` sessions.
+
+    There is a row for each session that is new or has grown, and one marked ``is_deleted`` for each
+    known session that has become part of one that starts earlier.
+    """
+    spans = known.withColumnsRenamed({"session_start": "first_at", "session_end": "last_at"})
+    pieces = _stretches(new, gap).unionByName(spans, allowMissingColumns=True)
+    in_session = Window.partitionBy("user_id", "session_start")
+    return (
+        _with_session_start(pieces, gap)
+        .select(
+            "user_id",
+            F.col("first_at").alias("session_start"),
+            F.max("last_at").over(in_session).alias("session_end"),
+            *[F.sum(name).over(in_session).alias(name) for name in ("attempt_cnt", "submit_cnt")],
+            (F.col("first_at") != F.col("session_start")).alias("is_deleted"),
+            F.col("slot").isNull().alias("was_known"),
+            (F.count("slot").over(in_session) > 0).alias("has_grown"),
+        )
+        .where("has_grown and (was_known or not is_deleted)")
+        .drop("was_known", "has_grown")
+        .distinct()
+    )
+
+
+def _stretches(attempts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """One piece of a session for each student and slot, with its span and counts."""
+    return attempts.groupBy("user_id", clock.slot(F.col("created_at"), gap).alias("slot")).agg(
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+        F.count("*").alias("attempt_cnt"),
+        F.count_if(attempt.is_submit()).alias("submit_cnt"),
+    )
+
+
+def _with_session_start(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Add ``session_start`` to pieces that span ``first_at`` to ``last_at`` and may overlap."""
+    by_time = Window.partitionBy("user_id").orderBy("first_at")
+    reach = F.max("last_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = (F.col("first_at") - reach <= clock.interval(gap)).eqNullSafe(True)
+    return pieces.withColumn("session_start", F.when(~continues, F.col("first_at"))).withColumn(
+        "session_start", F.max("session_start").over(by_time)
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attemptlake.functions import clock
+from attemptlake.operators.parsing import spread
 from attemptlake.queries.common import (
     FIRST_ARRIVALS_SQL,
     KEY_SQL,
@@ -33,7 +34,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load API responses as they land into a copy of the history; returns the rows added."""
     lake = lake_with_history(spark, data_dir)
     job = partial(IngestJob, attempts=lake.attempts)
-    _replayed(job, read_responses(spark, data_dir), F.col("response_id"))
+    replay(read_responses(spark, data_dir), F.col("response_id"), job, lake.path("stream"))
     return added_to_history(lake)
 
 
@@ -67,7 +68,7 @@ group by dt
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the raw feed hour by hour, and alert when one kind of rejection surges."""
-    return _replayed(metrics.RejectMonitorJob, read_raw(spark, data_dir), F.col("src_pos"))
+    return _replayed(metrics.RejectMonitorJob, spread(read_raw(spark, data_dir)), F.col("src_pos"))
 
 
 def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

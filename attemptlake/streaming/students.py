@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from attemptlake.functions import attempt, clock
 from attemptlake.operators.blocks import grades, on_blocks
 from attemptlake.operators.ordered import quantile_cuts, slice_between, with_lags
-from attemptlake.operators.sessions import SESSION_GAP, stretches, with_session_start
+from attemptlake.operators.sessions import SESSION_GAP, session_changes
 from attemptlake.parallel import side_by_side
 from attemptlake.streaming.job import StreamJob
 from attemptlake.streaming.seen import SeenAttempts
 
 _PAIR = ["user_id", "block_id"]
 
-# A micro-batch is cut into at most this many slices of arrivals.
+# A micro-batch is cut into this many slices of arrivals per core, up to a limit.
+_SLICES_PER_CORE = 4
 _MAX_SLICES = 512
 
 
@@ -38,24 +39,7 @@ class StudySessionsJob(StreamJob):
         new = self.seen.add(rows, commit)
         in_reach = self.seen.since(commit, self.gap.days + 1).holds_time(F.col("session_end"))
         known = self.sessions.read(new.select("user_id"), before=commit, where=in_reach)
-        pieces = stretches(new, self.gap).unionByName(
-            known.withColumnsRenamed({"session_start": "first_at", "session_end": "last_at"}),
-            allowMissingColumns=True,
-        )
-        in_session = Window.partitionBy("user_id", "session_start")
-        placed = with_session_start(pieces, self.gap).select(
-            "user_id",
-            F.col("first_at").alias("piece_start"),
-            F.col("slot").isNull().alias("is_known"),
-            (F.col("first_at") != F.col("session_start")).alias("is_deleted"),
-            F.count("slot").over(in_session).alias("new_pieces"),
-            F.max("last_at").over(in_session).alias("session_end"),
-            *[F.sum(name).over(in_session).alias(name) for name in ("attempt_cnt", "submit_cnt")],
-        )
-        # In a session that grew, the first piece stands for the whole, and known pieces are gone.
-        changes = placed.where("new_pieces > 0 and (is_known or not is_deleted)")
-        changes = changes.withColumnRenamed("piece_start", "session_start")
-        self.sessions.apply(changes.drop("is_known").distinct(), commit)
+        self.sessions.apply(session_changes(known, new, self.gap), commit)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -80,9 +64,9 @@ class StruggleAlertsJob(StreamJob):
 
     def process(self, rows: DataFrame, commit: int) -> None:
         submit = [*_PAIR, "is_correct", "created_at"]
-        new = grades(self.seen.add(rows, commit)).selectExpr(*submit, "true is_new", "src_pos")
+        new = grades(self.seen.add(rows, commit)).selectExpr(*submit, "true as is_new", "src_pos")
         earlier = self.recent.read(matching=new.select(*_PAIR), before=commit)
-        submits = new.union(earlier.selectExpr(*submit, "false", "-age"))
+        submits = new.union(earlier.selectExpr(*submit, "false as is_new", "-age as src_pos"))
         side_by_side(
             self.spark,
             lambda: self.alerts.write_once(self._alerts(submits), commit),
@@ -99,7 +83,7 @@ class StruggleAlertsJob(StreamJob):
         return aged.where(F.col("age") <= self.failures)
 
     def _alerts(self, submits: DataFrame) -> DataFrame:
-        parts = min(self.spark.sparkContext.defaultParallelism, _MAX_SLICES)
+        parts = min(_SLICES_PER_CORE * self.spark.sparkContext.defaultParallelism, _MAX_SLICES)
         cuts = quantile_cuts(submits.where("is_new"), F.col("src_pos"), parts)
         verdicts = {f"verdict_{age}": ("is_correct", age) for age in range(self.failures + 1)}
         *streak, before_streak = verdicts
@@ -143,9 +127,10 @@ class UntestedSubmitsJob(StreamJob):
         submits = (
             new.where(attempt.is_submit())
             .selectExpr(*self.untested.columns, "true as is_new")
-            .union(listed.selectExpr("*", "false"))
+            .union(listed.selectExpr("*", "false as is_new"))
         )
         judged = self._with_is_tested(submits, nearby.where(attempt.is_run()))
+        # New submits enter the table if they are untested, and listed ones leave it once tested.
         changes = judged.where("is_new != is_tested").withColumnRenamed("is_tested", "is_deleted")
         self.untested.apply(changes, commit)
 

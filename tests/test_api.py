@@ -2,11 +2,14 @@
 
 import io
 import json
+import subprocess
+import sys
 import urllib.error
 import urllib.parse
 from datetime import timedelta
 
 import pytest
+from pyspark import cloudpickle
 
 from attemptlake import schema
 from attemptlake.plans.extract import extract
@@ -120,6 +123,18 @@ def test_an_error_status_is_an_answer(monkeypatch):
     assert api.http_get(URL, {"start": "a b"}, 180) == (502, f"{URL}?start=a+b 180")
 
 
+def test_the_transport_travels_to_a_worker_that_lacks_the_package():
+    worker = """
+import pickle, sys
+sys.modules["attemptlake"] = None
+transport, access = pickle.load(sys.stdin.buffer)
+print(transport.get.__name__, access.key_of("site"))
+"""
+    shipped = cloudpickle.dumps((api.HttpTransport(URL), ACCESS))
+    printed = subprocess.check_output([sys.executable, "-c", worker], input=shipped, timeout=60)
+    assert printed.decode().strip() == f"http_get {KEY}"
+
+
 def test_a_replay_lands_the_records_of_each_first_usable_answer(spark, any_data):
     saved = sorted(datasets.read(any_data, "api_responses"), key=lambda row: row["response_id"])
     usable = [row for row in saved if model.elements_of(row) is not None]

@@ -2,8 +2,9 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 from statistics import mean, median
 
 import numpy as np
@@ -256,6 +257,36 @@ def test_everyone_gets_five_untried_blocks_or_all_that_are_left(spark, any_data)
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
 
 
+def first_visits(rows):
+    """For each student, the times and blocks of their first attempts on each block, in order."""
+    visits = model.grouped([row for row in rows if row["lis_result_sourcedid"]], sides)
+    paths = defaultdict(list)
+    for ((_, user), (_, block)), attempts in visits.items():
+        paths[user].append((min(row["created_at"] for row in attempts), block))
+    return {user: sorted(path) for user, path in paths.items()}
+
+
+def test_the_top_five_are_those_of_scoring_every_block_for_every_student(spark, any_data):
+    history = [row for row in read(any_data, "attempts") if row["created_at"] < CUTOFF]
+    paths = {user: [block for _, block in path] for user, path in first_visits(history).items()}
+    followers = defaultdict(Counter)
+    for path in paths.values():
+        followers[None].update(path)
+        for place, block in enumerate(path):
+            followers[block].update(path[place + 1 : place + 6])
+    expected = []
+    for user, path in paths.items():
+        weights = {None: 0.01} | {block: age**-0.5 for age, block in enumerate(path[:-4:-1], 1)}
+        scores = defaultdict(float)
+        for context, weight in weights.items():
+            total = followers[context].total()
+            for block in followers[context].keys() - path:
+                scores[block] = max(scores[block], weight * followers[context][block] / total)
+        best = sorted(scores.values(), reverse=True)[:5]
+        expected += [(user, rank, score) for rank, score in enumerate(best, 1)]
+    assert_rows(models.recommend_blocks(spark, any_data).drop("block_id"), expected)
+
+
 def test_students_go_on_to_recommended_blocks(spark, large_data):
     past, future = blocks_by_user(large_data)
     movers = {user for user, tried in past.items() if future[user] - tried}
@@ -264,6 +295,22 @@ def test_students_go_on_to_recommended_blocks(spark, large_data):
     assert len(followers) >= 0.6 * len(movers)
 
 
+def test_skills_are_the_groups_of_closest_blocks(spark, any_data):
+    neighbours = defaultdict(Counter)
+    for path in first_visits(read(any_data, "attempts")).values():
+        for (left_at, left), (entered_at, entered) in pairwise(path):
+            if entered_at - left_at <= timedelta(minutes=30):
+                neighbours[left][entered] += 1
+                neighbours[entered][left] += 1
+    groups = {block: {block} for block in neighbours}
+    for block, counts in neighbours.items():
+        _, closest = max((count, other) for other, count in counts.items())
+        merged = groups[block] | groups[closest]
+        groups |= dict.fromkeys(merged, merged)
+    expected = [(block, min(group)) for block, group in groups.items()]
+    assert_rows(models.block_skills(spark, any_data), expected)
+
+
 def test_every_graded_submit_is_traced_in_order(spark, any_data):
     trace = models.knowledge_tracing(spark, any_data).collect()
     assert sorted(row.id for row in trace) == sorted(row["id"] for row in graded(any_data))
