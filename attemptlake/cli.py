@@ -152,10 +152,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Repair and load the quarantined raw records that were only misspelt."""
-    lake = Lake(spark, args.lake)
-    quarantine.replay_quarantine(lake)
-    return _announce(load.load_batches(lake.recovered.read(), lake))
+    """Repair and load the quarantined records that were only misspelt."""
+    return _announce(quarantine.recover(Lake(spark, args.lake)))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> bool:

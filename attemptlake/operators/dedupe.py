@@ -68,7 +68,9 @@ def conflicting_duplicates(staged: DataFrame, stored: DataFrame) -> DataFrame:
     kept_passback = F.struct(*[F.col("kept")[name].alias(name) for name in PASSBACK_FIELDS])
     return compared.select(
         "src_pos",
-        *ATTEMPT_KEY,
+        "user_id",
+        "attempt_type",
+        "created_at",
         F.when(F.col("kept.is_new"), "staged").otherwise("stored").alias("kept_from"),
         F.col("kept.is_correct").alias("kept_verdict"),
         F.col("is_correct").alias("lost_verdict"),

@@ -22,6 +22,7 @@ FIELD_COLUMNS = [f"{key}_{part}" for key in RECORD_KEYS for part in ("type", "te
 
 
 def _is_missing(key: str) -> str:
+    """Absent, null, false, zero, or an empty string, array or object."""
     return f"""
         case {key}_type
             when 'string' then {key}_text = ''
@@ -45,7 +46,6 @@ RULES = {
     "passback_not_dict": f"passback.status = '{passback.NOT_DICT}'",
     "bad_passback_field": f"passback.status = '{passback.BAD_FIELD}'",
 }
-REJECT_REASONS = list(RULES)
 
 _VERDICT = """
     case is_correct_type
@@ -112,7 +112,7 @@ def judge_fields(fields: DataFrame) -> DataFrame:
     values = [f"if(reject_reason is null, {sources[name]}, null) {name}" for name in sources]
     judged = (
         decode_fields(fields)
-        .withColumn("reject_reason", _first_broken(REJECT_REASONS))
+        .withColumn("reject_reason", _first_broken(list(RULES)))
         .selectExpr(*carried, "reject_reason", *values)
     )
     return computed_once(judged, "reject_reason", *ATTEMPT_COLUMNS)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from attemptlake.operators import validation
-from attemptlake.plans.load import batch_dates
+from attemptlake.operators.ordered import number_rows
+from attemptlake.plans.load import Load, batch_dates, load_batches
 from attemptlake.sinks.lake import Lake
+from attemptlake.sinks.tables import KeyedTable, ReplaceableTable
 from attemptlake.workspace import Scratch
 
 
@@ -15,17 +17,26 @@ def quarantine_rejects(raw: DataFrame, lake: Lake) -> None:
     lake.quarantine.replace(validation.rejects(validation.judge_raw(raw)), batch_dates(raw))
 
 
-def replay_quarantine(lake: Lake) -> None:
-    """Move the records that are valid after repair to ``lake.recovered``, with their old reason.
+def replay_quarantine(quarantine: ReplaceableTable, recovered: KeyedTable) -> None:
+    """Move the records that are valid after repair to ``recovered``, with their old reason.
 
     They are written there before they leave the quarantine, so a stop in between loses nothing.
     """
-    held = lake.quarantine.read().withColumnRenamed("reject_reason", "first_reason")
-    with Scratch(lake.spark) as scratch:
+    held = quarantine.read().withColumnRenamed("reject_reason", "first_reason")
+    with Scratch(quarantine.spark) as scratch:
         retried = scratch.keep(
             validation.judge_repaired(held)
             .drop("reject_reason")
             .withColumnRenamed("first_reason", "reject_reason")
         )
-        lake.recovered.upsert(retried.where("user_id is not null"))
-        lake.quarantine.replace(retried.where("user_id is null"), batch_dates(retried))
+        recovered.upsert(retried.where("user_id is not null"))
+        quarantine.replace(retried.where("user_id is null"), batch_dates(retried))
+
+
+def recover(lake: Lake) -> Load:
+    """Replay the rejects of raw ingests and of daily runs, and load all that was recovered."""
+    replay_quarantine(lake.quarantine, lake.recovered)
+    replay_quarantine(lake.run_quarantine, lake.run_recovered)
+    rows = lake.recovered.read().unionByName(lake.run_recovered.read(), allowMissingColumns=True)
+    in_order, _ = number_rows(rows, ["src_pos", "response_id", "pos"], "src_pos", first=0)
+    return load_batches(in_order, lake)

@@ -149,7 +149,7 @@ CONFLICTING_DUPLICATES_SQL = f"""
 with kept as (
     select {ATTEMPT_SQL}, 'stored' as kept_from from attempts
     union all select {ATTEMPT_SQL}, 'staged' from ({NEW_ATTEMPTS_SQL}))
-select src_pos, {KEY_SQL}, kept_from,
+select src_pos, user_id, attempt_type, created_at, kept_from,
        kept.is_correct as kept_verdict, lost.is_correct as lost_verdict,
        kept.oauth_consumer_key is distinct from lost.oauth_consumer_key
        or kept.lis_result_sourcedid is distinct from lost.lis_result_sourcedid

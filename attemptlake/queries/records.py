@@ -33,7 +33,7 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rejects, then repair harmless spellings; returns the recovered attempts."""
     lake = empty_lake(spark)
     quarantine.quarantine_rejects(read_raw(spark, data_dir), lake)
-    quarantine.replay_quarantine(lake)
+    quarantine.replay_quarantine(lake.quarantine, lake.recovered)
     return lake.recovered.read().drop("batch_date")
 
 

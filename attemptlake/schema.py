@@ -10,8 +10,9 @@ ATTEMPT_TYPES = (RUN, SUBMIT)
 # The stored table's limit for a user id, in code points.
 MAX_USER_ID_LENGTH = 32
 
-# Two rows that agree in these columns are the same attempt.
-ATTEMPT_KEY = ["user_id", "attempt_type", "created_at"]
+# Two rows that agree in these columns are the same attempt. The time comes first because Spark
+# sorts fastest when the first column nearly always decides.
+ATTEMPT_KEY = ["created_at", "user_id", "attempt_type"]
 
 # Keys read from an API record, and keys read from the dict literal in its passback_params.
 RECORD_KEYS = ["lti_user_id", "attempt_type", "is_correct", "created_at", "passback_params"]

@@ -14,6 +14,7 @@ from attemptlake.sinks.sheet import ReportSheet
 from attemptlake.sinks.tables import CommitTable, KeyedTable, ReplaceableTable
 
 _REJECT = "batch_date date, reject_reason string, raw string"
+_RECOVERED = f"batch_date date, reject_reason string, {schema.ATTEMPT}"
 
 RUN_SUMMARY = (
     "dt date, status string, received_cnt bigint, processed_cnt bigint, skipped_cnt bigint, "
@@ -72,9 +73,15 @@ class Lake:
 
     @cached_property
     def recovered(self) -> KeyedTable:
-        """Repaired records, ready to be loaded like any validated batch."""
-        columns = f"src_pos bigint, batch_date date, reject_reason string, {schema.ATTEMPT}"
-        return KeyedTable(self.spark, self.path("recovered"), columns, ["src_pos"])
+        """Repaired raw records, ready to be loaded like any validated batch."""
+        columns, key = f"src_pos bigint, {_RECOVERED}", ["batch_date", "src_pos"]
+        return KeyedTable(self.spark, self.path("recovered"), columns, key)
+
+    @cached_property
+    def run_recovered(self) -> KeyedTable:
+        """Repaired records of the daily runs."""
+        columns, key = f"response_id bigint, pos int, {_RECOVERED}", ["response_id", "pos"]
+        return KeyedTable(self.spark, self.path("run_recovered"), columns, key)
 
     @cached_property
     def record_outcomes(self) -> ReplaceableTable:

@@ -221,7 +221,7 @@ def test_replay_leaves_the_hopeless_in_quarantine_and_can_be_repeated(spark, lak
     texts = with_values("attempt_type", [" RUN ", "draft", "run"])
     quarantine.quarantine_rejects(frame(spark, raw_rows(texts), schema.RAW_RECORD), lake)
     for _ in range(2):
-        quarantine.replay_quarantine(lake)
+        quarantine.replay_quarantine(lake.quarantine, lake.recovered)
         assert_rows(lake.recovered.read().select("src_pos", "attempt_type"), [(0, "run")])
         assert_rows(lake.quarantine.read().select("src_pos", "raw"), [(1, texts[1])])
 
