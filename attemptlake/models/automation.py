@@ -117,9 +117,15 @@ def score_accounts(attempts: DataFrame, threshold: float = 0.45) -> DataFrame:
     return accounts.withColumns(scores).withColumn("verdict", F.expr(verdict))
 
 
-def without_automated(attempts: DataFrame, scored: DataFrame) -> DataFrame:
-    """The attempts of all accounts except those that ``score_accounts`` flagged."""
-    return attempts.join(scored.where(F.col("verdict") != PERSONAL), "user_id", "anti")
+def personal_activity(attempts: DataFrame, scored: DataFrame) -> DataFrame:
+    """Daily students and attempts without the accounts that ``score_accounts`` flagged."""
+    return (
+        attempts.groupBy(attempt.day().alias("dt"), "user_id")
+        .count()
+        .join(scored.where(F.col("verdict") != PERSONAL), "user_id", "anti")
+        .groupBy("dt")
+        .agg(F.count("*").alias("dau"), F.sum("count").alias("attempt_cnt"))
+    )
 
 
 def _evidence(signal: Signal, lower: float, median: float, upper: float) -> Column:

@@ -56,9 +56,8 @@ def _fit_by_sweeps(
     responses: DataFrame, blocks: DataFrame, block_cnt: int, tolerance: float
 ) -> tuple[DataFrame, DataFrame]:
     """Quasi-Newton steps on the difficulties, with the best abilities found anew in each sweep."""
-    sweeper = Sweeper(
-        responses.join(blocks, "block_id").selectExpr("*", "block_no as parameter", "1 as tries")
-    )
+    numbered = sweeps.with_block_no(responses, blocks)
+    sweeper = Sweeper(numbered.selectExpr("*", "block_no as parameter", "1 as tries"))
     difficulty, step = np.zeros(block_cnt), None
     gradient, curvature = sweeper.sum_by_parameter(_block_derivatives, difficulty, 2)
     memory = deque(maxlen=_REMEMBERED_STEPS)

@@ -61,13 +61,16 @@ def trace_mastery(
     """
     if skills is None:
         skills = infer_skills(within(attempts, learn_from))
+    block_hours = (
+        track_record(attempts, "block_id", "block_record")
+        .join(skills, "block_id", "left")
+        .withColumn("skill_id", F.coalesce("skill_id", "block_id"))
+    )
     submits = checkpointed(
         grades(attempts)
         .select("id", "user_id", "block_id", "is_correct", "created_at")
         .withColumn("hour_no", attempt.hour_no())
-        .join(track_record(attempts, "block_id", "block_record"), ["block_id", "hour_no"])
-        .join(skills, "block_id", "left")
-        .withColumn("skill_id", F.coalesce("skill_id", "block_id"))
+        .join(block_hours, ["block_id", "hour_no"])
         .join(track_record(attempts, "user_id", "user_record"), ["user_id", "hour_no"])
     )
     examples = checkpointed(_with_practice(submits))

@@ -98,10 +98,11 @@ def _rate_by_sweeps(
     by itself, and gives a better guess. A sweep makes at least one more day exact, and in practice
     all days settle within about ten.
     """
-    calendar = [{"dt": day, "day_no": day_no} for day_no, day in enumerate(days)]
+    numbered_days = [{"dt": day, "day_no": day_no} for day_no, day in enumerate(days)]
+    calendar = summary_rows(matches.sparkSession, numbered_days, "dt date, day_no bigint")
     sweeper = Sweeper(
-        matches.join(summary_rows(matches.sparkSession, calendar, "dt date, day_no bigint"), "dt")
-        .join(blocks, "block_id")
+        sweeps.with_block_no(matches, blocks)
+        .join(F.broadcast(calendar), "dt")
         .withColumn("parameter", F.col("day_no") * block_cnt + F.col("block_no"))
     )
     opening = np.full((len(days), block_cnt), START_RATING)

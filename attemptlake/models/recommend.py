@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attemptlake.operators.blocks import on_blocks
+from attemptlake.operators.salting import salted_join
 from attemptlake.workspace import checkpointed
 
 # The ranking by popularity goes by the one name that no block can have.
 _POPULAR = ""
 _POPULAR_WEIGHT = 0.01
 
+# Rankings are looked up in pages of this many places.
+_PAGE_SIZE = 8
+
 
 def recommend_blocks(
     history: DataFrame, count: int = 5, context_blocks: int = 3, steps_ahead: int = 5
@@ -28,12 +32,14 @@ def recommend_blocks(
         .groupBy("user_id", "block_id")
         .agg(F.min("created_at").alias("first_at"))
     )
-    places = _contexts(visits, context_blocks).withColumn(
-        "place", F.explode(F.expr(f"sequence(1, int(tried_cnt) + {count})"))
+    last_page = f"(tried_cnt + {count - 1}) div {_PAGE_SIZE}"
+    wanted = _contexts(visits, context_blocks).withColumn(
+        "page", F.explode(F.expr(f"sequence(0, {last_page})"))
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "block_id")
     return (
-        places.join(_rankings(visits, steps_ahead), ["context", "place"])
+        salted_join(wanted, _rankings(visits, steps_ahead), ["context", "page"], ["user_id"])
+        .select("user_id", "weight", F.inline("entries"))
         .groupBy("user_id", "block_id")
         .agg(F.expr("max(weight * share) as score"))
         .join(visits, ["user_id", "block_id"], "anti")
@@ -43,7 +49,7 @@ def recommend_blocks(
 
 
 def _rankings(visits: DataFrame, steps_ahead: int) -> DataFrame:
-    """For each ``context``, the blocks that followed it, with their ``share`` and ``place``."""
+    """For each ``context``, the blocks that followed it, with their ``share``, page by page."""
     in_order = Window.partitionBy("user_id").orderBy("first_at", "block_id")
     before = [F.lag("block_id", steps).over(in_order) for steps in range(1, steps_ahead + 1)]
     of_context = Window.partitionBy("context")
@@ -55,6 +61,8 @@ def _rankings(visits: DataFrame, steps_ahead: int) -> DataFrame:
         .count()
         .withColumn("share", F.col("count") / F.sum("count").over(of_context))
         .withColumn("place", F.row_number().over(of_context.orderBy(F.desc("count"), "block_id")))
+        .groupBy("context", F.expr(f"(place - 1) div {_PAGE_SIZE} as page"))
+        .agg(F.collect_list(F.struct("block_id", "share")).alias("entries"))
     )
 
 

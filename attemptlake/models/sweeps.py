@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.operators.ordered import number_rows
+from attemptlake.operators.salting import salted_join
 from attemptlake.workspace import checkpointed
 
 # 32 MB as doubles. It also bounds one student's rows, of which there is at most one per parameter.
@@ -51,6 +52,11 @@ def number_blocks(blocks: DataFrame) -> tuple[DataFrame, int]:
     return numbered, tally.total()
 
 
+def with_block_no(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``block_no`` to students' rows, however many of them share a block."""
+    return salted_join(rows, blocks.select("block_id", "block_no"), ["block_id"], ["user_id"])
+
+
 def with_block_values(blocks: DataFrame, name: str, values: np.ndarray) -> DataFrame:
     """Add to numbered blocks the column ``name``, from an array indexed by ``block_no``."""
     table = pa.table({"block_no": np.arange(len(values)), name: values})

@@ -3,6 +3,7 @@
 A plain window puts all rows of a key into one task, and one demo account can hold a third of a
 table. Here every group is cut into *slices*: consecutive stretches of its order, such as hours.
 Slices are processed in parallel, and only a few rows per slice meet again to connect them.
+Stored attempts are unique by time and type, so a slice's width also bounds its rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Group-wide values for every row, without sending a whole group to one task.
+"""Group-wide values and lookups for every row, without sending a whole group to one task.
 
 Each row gets a salt. Every salt reports its own partial result, the reports of a group meet, and
 each salt takes the combined result back to its rows. Nothing is replicated: a small group uses
@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The rows of one group are spread over at most this many join keys.
-SALTS = 4096
+# A group is spread over this many join keys per shuffle partition, up to a limit.
+_SALTS_PER_PARTITION = 8
+_MAX_SALTS = 65_536
 
 
 def with_group_min(
@@ -38,6 +39,21 @@ def with_group_sum(
     return _with_group_result(F.sum, rows, keys, name, value, salt_by)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
+) -> DataFrame:
+    """An inner join with a ``table`` of few rows per key. Each salt looks a key up once."""
+    salted = _salted(rows, salt_by)
+    found = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(found, [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(salts)))
+
+
 def _with_group_result(
     combine: Callable[[Column], Column],
     rows: DataFrame,
@@ -47,7 +63,7 @@ def _with_group_result(
     salt_by: Sequence[str],
     further_reports: DataFrame | None = None,
 ) -> DataFrame:
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)))
+    salted = _salted(rows, salt_by)
     reports = salted.groupBy(*keys, "_salt").agg(combine(value).alias(name))
     if further_reports is not None:
         reports = reports.unionByName(further_reports, allowMissingColumns=True)

@@ -119,7 +119,10 @@ def build_key_filter(attempts: DataFrame) -> DataFrame:
 
 
 def probe_key_filter(rows: DataFrame, key_filter: DataFrame) -> DataFrame:
-    """Add ``maybe_stored``, which is false only if the row's attempt key is certainly new."""
+    """Add ``maybe_stored``, which is false only if the row's attempt key is certainly new.
+
+    The lookup is a plain join, which adaptive execution splits if one key is much repeated.
+    """
     probes = _locate(with_day(rows), key_filter.select("dt", "page_cnt").distinct())
     return probes.join(key_filter.drop("page_cnt"), ["dt", "page"], "left").select(
         *rows.columns, F.expr("(words[word] & bits) <=> bits as maybe_stored")

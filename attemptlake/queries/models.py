@@ -19,7 +19,6 @@ from attemptlake.models import (
     submit_success,
 )
 from attemptlake.operators.calendar import DayRange, within
-from attemptlake.operators.dashboard import daily_activity
 from attemptlake.queries.common import MODEL_CUTOFF
 from attemptlake.sources.tables import read_attempts
 
@@ -82,5 +81,4 @@ def detect_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily students and attempts without the shared and scripted accounts."""
     attempts = read_attempts(spark, data_dir)
-    scored = automation.score_accounts(attempts)
-    return daily_activity(automation.without_automated(attempts, scored))
+    return automation.personal_activity(attempts, automation.score_accounts(attempts))

@@ -54,6 +54,12 @@ def test_salted_group_results(rows):
     assert_rows(both, expected.collect())
 
 
+def test_a_salted_join_is_an_inner_join(spark, rows):
+    table = spark.range(60).selectExpr("id % 30 as key", "id as found")
+    joined = salting.salted_join(rows, table, ["key"], salt_by=["id"])
+    assert_rows(joined, rows.join(table, "key").collect())
+
+
 def test_quantile_slices_are_even_however_positions_are_spread(rows):
     position = F.expr("id * id * id * id * id * id * id")
     cuts = ordered.quantile_cuts(rows, position, 6)

@@ -371,7 +371,8 @@ def test_invented_scripts_and_shared_logins_stand_out_from_invented_students(spa
     scored = automation.score_accounts(attempts)
     flagged = scored.where("verdict != 'personal'").select("user_id", "verdict")
     assert_rows(flagged, [("script", "scripted"), ("class", "shared")])
-    assert automation.without_automated(attempts, scored).select("user_id").distinct().count() == 61
+    days = automation.personal_activity(attempts, scored).orderBy("dt").collect()
+    assert [day.dau for day in days] == [61, 60, 60, 60]
 
 
 def test_every_account_is_scored_and_only_flagged_ones_leave_the_dashboard(spark, any_data):

@@ -5,11 +5,13 @@ from datetime import date
 
 import pytest
 
-from attemptlake.operators import dashboard, ordered, responses, validation
+from attemptlake.models.recommend import recommend_blocks
+from attemptlake.operators import dashboard, ordered, responses, sketches, validation
 from attemptlake.operators.calendar import DayRange
 from attemptlake.queries import blocks, extraction, students
 from attemptlake.queries.catalog import all_queries
 from attemptlake.sources.tables import read_attempts, read_raw, read_responses
+from attemptlake.workspace import checkpointed
 from tests.support.compare import assert_matches_sql
 
 OCTOBER = DayRange(date(2025, 10, 1), date(2025, 10, 31))
@@ -79,6 +81,38 @@ def test_validation_code_is_short_enough_to_be_compiled(spark, small_data, plan_
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT
 
 
+@pytest.fixture
+def skewed_attempts(spark):
+    """A third are copies of one attempt, in a session whose size limits are scaled down."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    return session.range(0, 60_000, 1, 8).selectExpr(
+        "id",
+        "if(id % 3 = 0, 0, id) as copy_of",
+        "string(copy_of) as user_id",
+        "string(copy_of % 997) as lis_result_sourcedid",
+        "'submit' as attempt_type",
+        "timestamp_ntz '2025-10-01 09:00:00' as created_at",
+    )
+
+
+def test_spark_splits_the_key_filter_lookup_of_a_much_repeated_key(skewed_attempts, plan_of):
+    key_filter = checkpointed(sketches.build_key_filter(skewed_attempts))
+    screened = sketches.probe_key_filter(skewed_attempts, key_filter)
+    screened.toArrow()
+    assert "skew=true" in plan_of(screened)
+
+
+def test_the_ranking_that_every_student_looks_up_is_salted(skewed_attempts, plan_of):
+    plan = plan_of(recommend_blocks(skewed_attempts))
+    shuffles = re.findall(r"Exchange\nInput .*user_id.*\nArguments: (.*context.*)", plan)
+    assert shuffles
+    assert all("_salt" in keys for keys in shuffles)
+
+
 @pytest.mark.parametrize("seconds", [7, 10**9])
 @pytest.mark.parametrize(
     ("query", "sql"),
