@@ -56,6 +56,11 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        if self.has(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not rename {self.child(name)} to {new_name}")
+
     def adopt(self, source: str, name: str) -> None:
         """Make the finished folder ``source`` appear as the new entry ``name``, in one step."""
         moved = self._to_path(source)

@@ -6,6 +6,7 @@ number of passes grows with the logarithm of a chain's length, and the edges nev
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,29 +19,58 @@ from attemptlake.operators.salting import with_group_min
 from attemptlake.workspace import Scratch, checkpointed
 
 
-def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Give every linked ``node`` its ``component``: the least node that it can reach."""
+def connected_components(
+    links: DataFrame, one_end: str, other_end: str, links_per_task: int = 500_000
+) -> DataFrame:
+    """Give every linked ``node`` its ``component``: the least node that it can reach.
+
+    Each task first contracts ``links_per_task`` links in memory, which leaves the shuffling passes
+    only the chains that run across tasks.
+    """
     high, low = F.greatest(one_end, other_end), F.least(one_end, other_end)
-    edges = links.select(high.alias("high"), low.alias("low")).where("high != low").distinct()
-    edges = checkpointed(edges.mapInArrow(_contract_batches, edges.schema))
+    edges = checkpointed(links.select(high.alias("high"), low.alias("low")).where("high != low"))
+    tasks = max(1, math.ceil(edges.count() / links_per_task))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_as_stars, _portions(batches, links_per_task))
+
+    edges = checkpointed(edges.coalesce(tasks).mapInArrow(contract, edges.schema))
     if not _are_stars(edges):
         edges = _contract_all(edges)
     members = F.explode(F.array("high", "low")).alias("node")
     return edges.select(members, F.col("low").alias("component")).distinct()
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn what is connected within each batch into a star, which needs no shuffle."""
+def least_reachable(ends: np.ndarray, node_cnt: int) -> np.ndarray:
+    """For nodes numbered from 0 and links given as two rows of ends, each node's component."""
+    root = np.arange(node_cnt)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``."""
+    held = []
     for batch in batches:
-        nodes = pa.concat_arrays(batch.columns).unique().sort()
-        ends = np.array([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], batch.schema)
+        held.append(batch)
+        while sum(map(len, held)) >= size:
+            joined = pa.concat_batches(held)
+            held = [joined.slice(size)]
+            yield joined.slice(0, size)
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)
+
+
+def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Turn what is connected within a batch into a star, which needs no shuffle."""
+    nodes = pa.concat_arrays(edges.columns).unique().sort()
+    ends = np.array([pc.index_in(column, nodes).to_numpy() for column in edges.columns])
+    root = least_reachable(ends, len(nodes))
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], edges.schema)
 
 
 def _contract_all(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The session setting for the most rows that a lookup broadcasts. It never changes a result.
+BROADCAST_SETTING = "spark.attemptlake.broadcastRows"
+
 # A group is spread over this many join keys per shuffle partition, up to a limit.
 _SALTS_PER_PARTITION = 8
 _MAX_SALTS = 65_536
@@ -40,12 +43,35 @@ def with_group_sum(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join with a ``table`` of few rows per key. Each salt looks a key up once."""
+    """An inner or left join with a ``table`` of few rows per key. Each salt looks a key up once."""
     salted = _salted(rows, salt_by)
     found = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(found, [*keys, "_salt"]).drop("_salt")
+    return salted.join(found, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+    table_rows: int | None = None,
+) -> DataFrame:
+    """Like ``salted_join``, but ``rows`` stay where they are if the table can be broadcast.
+
+    The table must have short rows. It is counted unless ``table_rows`` is given, so it should be
+    one that is stored already.
+    """
+    most = int(rows.sparkSession.conf.get(BROADCAST_SETTING, "500000"))
+    if (table.count() if table_rows is None else table_rows) <= most:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, salt_by, how)
 
 
 def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and sessions for jobs with settings of their own."""
 
 from __future__ import annotations
 
@@ -27,3 +27,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which no other query gets to see."""
+    session = spark.newSession()
+    given = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if given.get(name) != value:
+            session.conf.set(name, value)
+    return session

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="attemptlake-"))
     return context.getCheckpointDir()
@@ -56,12 +57,12 @@ class Scratch(Folder):
     def __exit__(self, *failure) -> None:
         self._fs.delete(self._root, True)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Write ``rows`` as Parquet and read them back, until the block ends.
 
         Unlike a checkpoint, the result can be pruned by column and has a measured size. Loops need
         that: a checkpoint keeps its plan's estimated size, which joins square on every pass.
         """
         path = self.child(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
