@@ -56,7 +56,7 @@ class QualityModel:
 
     log_ratios: np.ndarray
 
-    def assess(self, text: Column | str, threshold: float = -0.1) -> Column:
+    def assess(self, text: Column | str, threshold: float = -0.2) -> Column:
         """A struct of measures and verdicts for each whole text.
 
         Words are runs of anything but ASCII white space. ``word_chars`` counts their code points,
@@ -64,7 +64,7 @@ class QualityModel:
         equal an earlier line, and ``n_repeat_words`` the words inside a three-word window that
         occurs more than once. ``base_failed`` means fewer than 50 words, or more than half of them
         repeated. A text is ``kept`` if it doesn't fail so and its ``log_ratio`` is at least
-        ``threshold``. The default lies just below 0, so a text goes only on evidence against it.
+        ``threshold``. The default lies below 0, so a text goes only on evidence against it.
 
         A null or empty text has zeros throughout and fails the rules.
         """
@@ -86,12 +86,13 @@ class QualityModel:
 
 
 def fit(
-    trusted: DataFrame, corpus: DataFrame, text: str = "text", buckets: int = 1 << 14
+    trusted: DataFrame, corpus: DataFrame, text: str = "text", buckets: int = 4096
 ) -> QualityModel:
     """Count both multinomials over all rows of their tables; repeated rows count each time.
 
     The trusted one is smoothed towards the raw one with one n-gram per bucket. So the fewer texts
-    are trusted, the closer all scores stay to 0, and without any only the fixed rules reject.
+    are trusted, the closer all scores stay to 0, and without any only the fixed rules reject. Raise
+    ``buckets`` only with dozens of trusted n-grams for each, or unseen good texts score too low.
     """
     trusted_counts, raw_counts = side_by_side(
         corpus.sparkSession,
