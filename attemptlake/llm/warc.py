@@ -180,7 +180,7 @@ def page_id_of(record_id: Column | str) -> Column:
 def _opened(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    file_system, name = FileSystem.from_uri(path)
+    file_system, name = FileSystem.from_uri(quote(path, safe="/:@"))
     return file_system.open_input_stream(name, compression=None)
 
 
