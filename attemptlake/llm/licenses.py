@@ -71,8 +71,9 @@ def scan_licenses(
     sorted, and ``category`` is the strictest of theirs. Where two templates match the same words,
     the one that explains more of them wins, then the one listed first.
 
-    A text without a license, a null or empty one included, has empty lists and no category. Each
-    ranking passes on its first ``winners``. A template that ``cues`` can't find is a ``ValueError``.
+    A text without a license, a null or empty one included, has empty lists and no category. Ranked
+    templates are tried ``winners`` places at a time, until one matches word for word or none is
+    left. A template that ``cues`` can't find is a ``ValueError``.
     """
     scanner = _Scanner(templates, cues, winners, tolerance)
     for template in templates:
@@ -144,13 +145,16 @@ class _Scanner:
         places = list(_WORD.finditer(text, start, end))
         words = [place[0].lower() for place in places]
         savings, present, matches = self._savings(words), set(words), []
-        for no in self._ranked(savings):
-            expected = self._words[no]
-            allowed = int(self._tolerance * len(expected))
-            if sum(word not in present for word in expected) <= allowed:
-                edits, first, stop = _align(expected, words)
-                if edits <= allowed:
-                    matches.append((2 * edits - len(expected), no, edits, first, stop))
+        for winners in self._ranked(savings):
+            for no in winners:
+                expected = self._words[no]
+                allowed = int(self._tolerance * len(expected))
+                if sum(word not in present for word in expected) <= allowed:
+                    edits, first, stop = _align(expected, words)
+                    if edits <= allowed:
+                        matches.append((2 * edits - len(expected), no, edits, first, stop))
+            if any(edits == 0 for _, _, edits, _, _ in matches):
+                break
         if not matches:
             return None
         _, no, edits, first, stop = min(matches)
@@ -172,10 +176,11 @@ class _Scanner:
         sizes = [len(compressor.compress(block)) for compressor in self._compressors]
         return len(self._alone.compress(block)) - np.array(sizes)
 
-    def _ranked(self, savings: np.ndarray) -> set[int]:
-        """Long templates lead in bytes and short ones in shares, so both rankings have a say."""
-        rankings = (np.argsort(-by, kind="stable") for by in (savings, savings / self._possible))
-        return {int(no) for ranking in rankings for no in ranking[: self._winners]}
+    def _ranked(self, savings: np.ndarray) -> Iterator[list[int]]:
+        """Long templates lead in bytes and short ones in shares, so the better place counts."""
+        places = np.argsort([-savings, -savings / self._possible], kind="stable").argsort().min(axis=0)
+        for turn in np.unique(places // self._winners):
+            yield np.flatnonzero(places // self._winners == turn).tolist()
 
 
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
