@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from attemptlake.functions import clock
 from attemptlake.schema import RUN, SUBMIT
 
 # The dashboard's labels for a true and a false verdict.
@@ -18,11 +17,6 @@ def day() -> Column:
     return F.col("created_at").cast("date")
 
 
-def hour_no() -> Column:
-    """A running number of the clock hour in which the attempt was made."""
-    return clock.slot(F.col("created_at"), clock.HOUR)
-
-
 def block() -> Column:
     """The course block that holds the task; null if the attempt names none."""
     return F.nullif(F.col("lis_result_sourcedid"), F.lit(""))

@@ -2,32 +2,25 @@
 
 A student's first graded submit on a block is correct with probability sigmoid(ability -
 difficulty). The fit minimises the negative log-likelihood plus half the sum of all squared
-parameters. That function's Hessian is diagonally dominant by at least 1, so no parameter is
-further from its optimum than the largest entry of the gradient, which is the stopping rule.
+parameters, by damped Newton steps for all blocks and all students in turn. That function's Hessian
+is diagonally dominant by at least 1, so no parameter is further from its optimum than the largest
+entry of the gradient, which is the stopping rule.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterable
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.functions.ratios import sigmoid
-from attemptlake.models import sweeps
-from attemptlake.models.sweeps import Students, Sweeper
+from attemptlake.models.sides import BLOCK, USER, Sides, kept_with
 from attemptlake.operators.blocks import grades
 from attemptlake.workspace import Scratch, checkpointed
 
-_REMEMBERED_STEPS = 10
 _MAX_PASSES = 2000
 
 
-def calibrate_difficulty(
-    attempts: DataFrame, tolerance: float = 0.005, max_broadcast: int = sweeps.MAX_PARAMETERS
-) -> DataFrame:
+def calibrate_difficulty(attempts: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The ``strength`` of every student and block: e to its ability or difficulty.
 
     ``tolerance`` bounds the error of each ability and difficulty.
@@ -37,121 +30,64 @@ def calibrate_difficulty(
         .groupBy("user_id", "block_id")
         .agg(F.min_by("is_correct", "created_at").cast("int").alias("hits"))
     )
-    blocks, block_cnt = sweeps.number_blocks(
-        responses.groupBy("block_id").agg(
-            F.count("*").alias("response_cnt"), F.sum("hits").alias("correct_cnt")
+    items = f"stack(2, '{USER}', user_id, '{BLOCK}', block_id) as (kind, item)"
+    with Scratch(attempts.sparkSession) as scratch:
+        fit = scratch.keep(
+            responses.selectExpr(items, "hits")
+            .groupBy("kind", "item")
+            .agg(F.count("*").alias("response_cnt"), F.sum("hits").alias("correct_cnt"))
+            .selectExpr("*", "0d as value", "0d as checked")
         )
-    )
-    if block_cnt <= max_broadcast:
-        users, blocks = _fit_by_sweeps(responses, blocks, block_cnt, tolerance)
-    else:
-        users, blocks = _fit_by_joins(responses, blocks, tolerance)
-    figures = ["bigint(response_cnt) as response_cnt", "bigint(correct_cnt) as correct_cnt"]
-    return users.selectExpr(
-        "'user' as kind", "user_id as item", *figures, "exp(ability) as strength"
-    ).union(blocks.selectExpr("'block'", "block_id", *figures, "exp(difficulty)"))
-
-
-def _fit_by_sweeps(
-    responses: DataFrame, blocks: DataFrame, block_cnt: int, tolerance: float
-) -> tuple[DataFrame, DataFrame]:
-    """Quasi-Newton steps on the difficulties, with the best abilities found anew in each sweep."""
-    numbered = sweeps.with_block_no(responses, blocks)
-    sweeper = Sweeper(numbered.selectExpr("*", "block_no as parameter", "1 as tries"))
-    difficulty, step = np.zeros(block_cnt), None
-    gradient, curvature = sweeper.sum_by_parameter(_block_derivatives, difficulty, 2)
-    memory = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in _passes():
-        if np.abs(gradient).max(initial=0) <= tolerance:
-            break
-        step = _quasi_newton_step(gradient, curvature + 1, memory) if step is None else step / 2
-        sums = sweeper.sum_by_parameter(_block_derivatives, difficulty + step, 2)
-        new_gradient = sums[0] + difficulty + step
-        # A step that ends on a slope nearly as steep as it began on has overshot, and is halved.
-        if new_gradient @ step < -0.9 * gradient @ step:
-            memory.append((step, new_gradient - gradient))
-            difficulty, gradient, curvature, step = difficulty + step, new_gradient, sums[1], None
-    users = sweeper.per_student(
-        _student_results, difficulty, ["response_cnt", "correct_cnt", "ability"]
-    )
-    return users, sweeps.with_block_values(blocks, "difficulty", difficulty)
-
-
-def _passes() -> Iterable[int]:
-    yield from range(_MAX_PASSES)
-    raise ArithmeticError(f"the fit did not reach its tolerance in {_MAX_PASSES} passes")
-
-
-def _quasi_newton_step(gradient: np.ndarray, curvature: np.ndarray, memory: deque) -> np.ndarray:
-    """The L-BFGS step, from the Hessian's diagonal and past steps with their gradient changes."""
-    step, weights = -gradient, []
-    for moved, turned in reversed(memory):
-        weights.append(moved @ step / (moved @ turned))
-        step = step - weights[-1] * turned
-    step = step / curvature
-    for moved, turned in memory:
-        step = step + moved * (weights.pop() - turned @ step / (moved @ turned))
-    return step
-
-
-def _best_abilities(students: Students, difficulty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each student's best ability, by damped Newton steps, and each response's chance with it."""
-    ability, faced = np.zeros(students.count), difficulty[students.parameter]
-    for _ in _passes():
-        chance = 1 / (1 + np.exp(faced - ability[students.student]))
-        slope = students.total(students.hits - chance) - ability
-        step = slope / (students.total(chance * (1 - chance)) + 1)
-        if np.abs(step).max(initial=0) < 1e-11:
-            break
-        ability += np.sign(step) * np.log1p(np.abs(step))
-    return ability, chance
-
-
-def _block_derivatives(students: Students, difficulty: np.ndarray) -> list[np.ndarray]:
-    _, chance = _best_abilities(students, difficulty)
-    return [students.hits - chance, chance * (1 - chance)]
-
+        sides = Sides(fit)
+        for _ in range(_MAX_PASSES):
+            if not sides.sizes:
+                break
+            fit, totals = kept_with(
+                scratch,
+                improved(responses, fit, sides),
+                F.max("steepness").alias("steepest"),
+                F.avg("value").alias("mean"),
+            )
+            if totals["steepest"] <= tolerance:
+                break
+            # Shifting everything alike changes no chance, and the penalty is least at a mean of 0.
+            fit = fit.withColumn("value", F.col("value") - totals["mean"])
+        else:
+            raise ArithmeticError(f"the fit did not reach its tolerance in {_MAX_PASSES} passes")
+        strength = F.exp("checked").alias("strength")
+        return checkpointed(fit.select("kind", "item", "response_cnt", "correct_cnt", strength))
 
-def _student_results(students: Students, difficulty: np.ndarray) -> list[np.ndarray]:
-    ability, _ = _best_abilities(students, difficulty)
-    return [students.total(students.tries), students.total(students.hits), ability]
 
+def improved(responses: DataFrame, fit: DataFrame, sides: Sides) -> DataFrame:
+    """Every ``value`` after a step of the blocks and then one of the students.
 
-def _fit_by_joins(
-    responses: DataFrame, blocks: DataFrame, tolerance: float
-) -> tuple[DataFrame, DataFrame]:
-    """Damped Newton steps for all students and all blocks in turn; only totals are collected."""
-    users = responses.select("user_id").distinct().withColumn("ability", F.lit(0.0))
-    blocks = blocks.withColumn("difficulty", F.lit(0.0))
-    with Scratch(responses.sparkSession) as scratch:
-        for _ in _passes():
-            users = scratch.keep(_improved(responses, users, blocks, "user_id", "ability", +1))
-            blocks = scratch.keep(_improved(responses, users, blocks, "block_id", "difficulty", -1))
-            both = users.select("slope", "ability").union(blocks.select("slope", "difficulty"))
-            steepest, mean = both.agg(F.max(F.abs("slope")), F.avg("ability")).first()
-            # The two sides' slopes were measured a step apart, hence the margin.
-            if steepest <= tolerance / 3:
-                break
-            # Shifting everything alike changes no chance, and the penalty is least at a mean of 0.
-            users = users.withColumn("ability", F.col("ability") - mean)
-            blocks = blocks.withColumn("difficulty", F.col("difficulty") - mean)
-        return checkpointed(users), checkpointed(blocks)
+    ``checked`` is the point between the two steps, and ``steepness`` bounds the gradient there. For
+    a student it has just been measured. A block's curvature falls at most exponentially along its
+    step, which limits the slope that the step can leave.
+    """
+    with_users = sides.joined(responses, fit, USER)
+    blocks = _stepped(sides.joined(with_users, fit, BLOCK), BLOCK, effect=-1)
+    users = _stepped(sides.joined(with_users, blocks, BLOCK), USER, effect=+1)
+    return users.selectExpr("*", "old as checked", "abs(slope) as steepness").union(
+        blocks.selectExpr("*", "value", "slope * slope / (curvature + abs(slope))")
+    )
 
 
-def _improved(
-    responses: DataFrame, users: DataFrame, blocks: DataFrame, key: str, value: str, sign: int
-) -> DataFrame:
-    """One side's ``value`` after a step, and its ``slope`` before. ``sign`` is its effect."""
+def _stepped(responses: DataFrame, kind: str, effect: int) -> DataFrame:
+    """One side's step, given the sign of its ``effect`` on the chance of being right."""
     return (
-        responses.join(blocks.select("block_id", "difficulty"), "block_id")
-        .join(users.select("user_id", "ability"), "user_id")
-        .withColumn("chance", sigmoid(F.col("ability") - F.col("difficulty")))
-        .groupBy(key, value)
+        responses.withColumn("chance", sigmoid(F.col("user_value") - F.col("block_value")))
+        .groupBy(F.col(f"{kind}_id").alias("item"), F.col(f"{kind}_value").alias("old"))
         .agg(
             F.count("*").alias("response_cnt"),
             F.sum("hits").alias("correct_cnt"),
-            F.expr(f"{sign} * sum(hits - chance) - {value} as slope"),
+            F.expr(f"{effect} * sum(hits - chance) as pull"),
             F.expr("sum(chance * (1 - chance)) + 1 as curvature"),
         )
-        .withColumn(value, F.expr(f"{value} + sign(slope) * log1p(abs(slope) / curvature)"))
+        .selectExpr(
+            f"'{kind}' as kind",
+            "*",
+            "pull - old as slope",
+            "old + sign(slope) * log1p(abs(slope) / curvature) as value",
+        )
     )

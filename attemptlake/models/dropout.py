@@ -29,7 +29,8 @@ def predict_dropout(
     """Score the students of the ``horizon_days`` before ``cutoff`` by their risk of staying away.
 
     The model learns from weekly snapshots that are old enough for their outcome to be known at the
-    cutoff. Later attempts only fill ``dropped``, against which the score can be judged.
+    cutoff. ``past_snapshots`` bounds those examples to the latest weeks; their features cover all
+    history. Later attempts only fill ``dropped``, against which the score can be judged.
     """
     shifts = [0] + [horizon_days + 7 * week for week in range(past_snapshots)]
     snapshots = checkpointed(

@@ -8,22 +8,24 @@ added. All of these are running counts, so even the longest history is traced in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from attemptlake.functions import attempt, clock
+from attemptlake.functions import clock
 from attemptlake.models.logistic import fit_logistic
-from attemptlake.models.submit_success import track_record
+from attemptlake.models.submit_success import track_record, with_earlier_verdicts
 from attemptlake.operators.blocks import grades, on_blocks
 from attemptlake.operators.calendar import ALL_DAYS, DayRange, within
 from attemptlake.operators.components import connected_components
-from attemptlake.operators.ordered import with_earlier_sums
+from attemptlake.operators.ordered import time_slice, with_lags
+from attemptlake.operators.salting import lookup
 from attemptlake.operators.sessions import SESSION_GAP
 from attemptlake.workspace import checkpointed
 
+_ON_SKILL = ["user_id", "skill_id"]
 _PRACTICE = ["successes", "failures", "form"]
 
-# A student's form is correct minus wrong among this many latest submits of the current hour.
+# A student's form is correct minus wrong among this many latest submits on the skill.
 _FORM_SUBMITS = 3
 
 
@@ -31,15 +33,18 @@ def infer_skills(attempts: DataFrame) -> DataFrame:
     """Map ``block_id`` to ``skill_id``, taking blocks that are worked on together as one skill.
 
     Block ids are opaque, so each block is tied to the one that most students start directly before
-    or after it, in the same sitting. A skill is a group of tied blocks, named after the least.
+    or after it, in the same sitting. A skill is a group of tied blocks, named after the least; a
+    block without a tie is a skill of its own.
     """
     in_order = Window.partitionBy("user_id").orderBy("first_at", "block_id")
     pause = F.col("first_at") - F.lag("first_at").over(in_order)
-    closest = (
+    visits = checkpointed(
         on_blocks(attempts)
         .groupBy("user_id", "block_id")
         .agg(F.min("created_at").alias("first_at"))
-        .withColumns({"before": F.lag("block_id").over(in_order), "pause": pause})
+    )
+    closest = (
+        visits.withColumns({"before": F.lag("block_id").over(in_order), "pause": pause})
         .where(F.col("pause") <= clock.interval(SESSION_GAP))
         .selectExpr("stack(2, before, block_id, block_id, before) as (one, other)")
         .groupBy("one", "other")
@@ -47,7 +52,15 @@ def infer_skills(attempts: DataFrame) -> DataFrame:
         .groupBy("one")
         .agg(F.max(F.struct("count", "other"))["other"].alias("other"))
     )
-    return connected_components(closest, "one", "other").toDF("block_id", "skill_id")
+    tied = connected_components(closest, "one", "other").toDF("block_id", "skill_id")
+    blocks = visits.select("block_id").distinct().join(tied, "block_id", "left")
+    return blocks.withColumn("skill_id", F.coalesce("skill_id", "block_id"))
+
+
+def tagged_skills(tags: DataFrame) -> DataFrame:
+    """Map ``block_id`` to ``skill_id`` as course authors do: by the last edit that names a skill."""
+    edits = tags.where("block_id != '' and skill != ''")
+    return edits.groupBy("block_id").agg(F.max_by("skill", "tag_id").alias("skill_id"))
 
 
 def trace_mastery(
@@ -61,24 +74,23 @@ def trace_mastery(
     """
     if skills is None:
         skills = infer_skills(within(attempts, learn_from))
-    block_hours = (
-        track_record(attempts, "block_id", "block_record")
-        .join(skills, "block_id", "left")
-        .withColumn("skill_id", F.coalesce("skill_id", "block_id"))
-    )
+    graded = grades(attempts).select("id", "user_id", "block_id", "is_correct", "created_at")
     submits = checkpointed(
-        grades(attempts)
-        .select("id", "user_id", "block_id", "is_correct", "created_at")
-        .withColumn("hour_no", attempt.hour_no())
-        .join(block_hours, ["block_id", "hour_no"])
-        .join(track_record(attempts, "user_id", "user_record"), ["user_id", "hour_no"])
+        lookup(graded, checkpointed(skills), ["block_id"], ["id"], "left").withColumn(
+            "skill_id", F.coalesce("skill_id", "block_id")
+        )
+    )
+    examples = checkpointed(
+        _form(submits)
+        .join(_practice(submits), "id")
+        .join(track_record(submits, "user_id", "user_record"), "id")
+        .join(track_record(submits, "block_id", "block_record"), "id")
     )
-    examples = checkpointed(_with_practice(submits))
     model = fit_logistic(
         within(examples, learn_from), [*_PRACTICE, "user_record", "block_record"], "is_correct"
     )
     even_odds = {"block_record": F.lit(0.0)}
-    after = {name: F.col(f"{name}_after") for name in _PRACTICE}
+    after = {name: F.col(f"{name}_after") for name in [*_PRACTICE, "user_record"]}
     return examples.select(
         *["id", "user_id", "skill_id", "block_id", "created_at", "is_correct", "opportunity"],
         model.probability().alias("p_correct"),
@@ -87,26 +99,21 @@ def trace_mastery(
     )
 
 
-def _with_practice(submits: DataFrame) -> DataFrame:
-    """Add the submit's number on its skill, and the practice features before and after it."""
-    keys, hit = ["user_id", "skill_id"], F.col("is_correct").cast("int")
-    timed = submits.withColumn("tick", clock.slot(F.col("created_at"), clock.MICROSECOND))
-    counted = with_earlier_sums(timed, keys, "tick", "hour_no", {"hits": hit, "misses": 1 - hit})
-    hits, misses = F.col("hits"), F.col("misses")
-
-    def form(last_row: int) -> Column:
-        in_slice = Window.partitionBy(*keys, "hour_no").orderBy("tick")
-        latest = in_slice.rowsBetween(last_row - _FORM_SUBMITS + 1, last_row)
-        return F.zeroifnull(F.sum(2 * hit - 1).over(latest))
-
-    return counted.withColumns(
-        {
-            "opportunity": hits + misses + 1,
-            "successes": F.log1p(hits),
-            "failures": F.log1p(misses),
-            "form": form(last_row=-1),
-            "successes_after": F.log1p(hits + hit),
-            "failures_after": F.log1p(misses + 1 - hit),
-            "form_after": form(last_row=0),
-        }
-    ).drop("hour_no", "tick", "hits", "misses")
+def _practice(submits: DataFrame) -> DataFrame:
+    """By ``id``, the submit's number on its skill, and the tallies before and after it."""
+    return with_earlier_verdicts(submits, _ON_SKILL).selectExpr(
+        "id",
+        "hits + misses + 1 as opportunity",
+        "log1p(hits) as successes",
+        "log1p(misses) as failures",
+        "log1p(hits + int(is_correct)) as successes_after",
+        "log1p(misses + int(not is_correct)) as failures_after",
+    )
+
+
+def _form(submits: DataFrame) -> DataFrame:
+    """Add the student's form on the skill before and after each submit."""
+    lags = {f"verdict_{age}": ("is_correct", age) for age in range(_FORM_SUBMITS + 1)}
+    points = [F.zeroifnull(2 * F.col(name).cast("int") - 1) for name in lags]
+    recent = with_lags(submits, _ON_SKILL, ["created_at"], time_slice(submits), lags)
+    return recent.withColumns({"form": sum(points[1:]), "form_after": sum(points[:-1])}).drop(*lags)

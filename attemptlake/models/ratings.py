@@ -2,24 +2,23 @@
 
 A graded submit's *surprise* is its result minus the chance that the day's opening ratings gave
 it. At the end of the day a student gains, and a block loses, ``STEP`` times their mean surprise.
+
+All days are solved at once, in far fewer passes than there are days. From a guess of everyone's
+opening rating on each of their days, every student's and block's own history follows by itself, and
+is a better guess. A pass makes at least one more day exact, and the error of the others falls like
+one over the factorial of the passes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attemptlake.models import sweeps
-from attemptlake.models.sweeps import Students, Sweeper
+from attemptlake.models.sides import BLOCK, USER, Sides, kept_with
 from attemptlake.operators.blocks import grades
-from attemptlake.operators.calendar import distinct_days, with_day
-from attemptlake.sinks.tables import CommitTable
-from attemptlake.sources.tables import summary_rows
+from attemptlake.operators.calendar import with_day
 from attemptlake.workspace import Scratch, checkpointed
 
 START_RATING = 1500.0
@@ -27,11 +26,8 @@ STEP = 32.0
 # The log odds that one rating point is worth: 400 points make the odds ten to one.
 _PER_POINT = math.log(10) / 400
 
-RATING = "kind string, item string, day_cnt bigint, rating double"
-_MATCH = "dt date, user_id string, block_id string, tries bigint, hits bigint"
-
-# Ratings that a further sweep moves by less than this are as exact as sums of doubles allow.
-_SETTLED = 1e-8
+# A guess has settled when a pass moves no rating by this many points.
+_SETTLED = 1e-6
 
 
 def daily_matches(attempts: DataFrame) -> DataFrame:
@@ -43,116 +39,58 @@ def daily_matches(attempts: DataFrame) -> DataFrame:
     )
 
 
-def advance_ratings(ratings: DataFrame, matches: DataFrame) -> DataFrame:
-    """The ratings after one more day, given that day's rows of ``daily_matches``."""
-    for kind in ("block", "user"):
-        opening = ratings.where(F.col("kind") == kind)
-        opening = opening.selectExpr(f"item as {kind}_id", f"rating as {kind}_rating")
-        matches = matches.join(opening, f"{kind}_id", "left")
-    matches = matches.fillna(START_RATING, ["block_rating", "user_rating"])
-    surprise = f"hits - tries / (1 + exp((block_rating - user_rating) * {_PER_POINT}d))"
-    gains = matches.withColumn("surprise", F.expr(surprise)).selectExpr(
-        "stack(2, 'user', user_id, surprise, 'block', block_id, -surprise) as (kind, item, gain)",
-        "tries",
+def rate_history(attempts: DataFrame) -> DataFrame:
+    """The ratings after all days of ``attempts``, with each item's number of rated days."""
+    matches = checkpointed(daily_matches(attempts))
+    items = f"stack(2, '{USER}', user_id, '{BLOCK}', block_id) as (kind, item)"
+    start = dict.fromkeys(["value", "closing"], F.lit(START_RATING))
+    with Scratch(attempts.sparkSession) as scratch:
+        guess = scratch.keep(matches.selectExpr(items, "dt").distinct().withColumns(start))
+        sides = Sides(guess, further_keys=["dt"])
+        while sides.sizes:
+            better = improved(matches, guess, sides)
+            guess, totals = kept_with(scratch, better, F.max("moved").alias("moved"))
+            if totals["moved"] < _SETTLED:
+                break
+        final = [F.count("*").alias("day_cnt"), F.max_by("closing", "dt").alias("rating")]
+        return checkpointed(guess.groupBy("kind", "item").agg(*final))
+
+
+def improved(matches: DataFrame, guess: DataFrame, sides: Sides) -> DataFrame:
+    """Every item's opening (``value``) and ``closing`` rating per day, and how far it ``moved``.
+
+    A day's gain is taken as linear in the item's own rating around the guess. Only the days of one
+    item, which the calendar bounds, are ever put in order.
+    """
+    rated = sides.joined(sides.joined(matches, guess, USER), guess, BLOCK).selectExpr(
+        "*",
+        f"1 / (1 + exp((block_value - user_value) * {_PER_POINT}d)) as chance",
+        "hits - tries * chance as surprise",
     )
-    change = STEP * F.zeroifnull(F.sum("gain") / F.sum("tries"))
-    return (
-        ratings.unionByName(gains, allowMissingColumns=True)
-        .groupBy("kind", "item")
+    days = (
+        rated.selectExpr(
+            f"""stack(2, '{USER}', user_id, user_value, surprise,
+                         '{BLOCK}', block_id, block_value, -surprise) as (kind, item, old, gain)""",
+            *["dt", "tries", "chance"],
+        )
+        .groupBy("kind", "item", "dt", "old")
         .agg(
-            F.expr("zeroifnull(max(day_cnt)) + least(count(tries), 1) as day_cnt"),
-            (F.coalesce(F.max("rating"), F.lit(START_RATING)) + change).alias("rating"),
+            F.expr(f"{STEP}d * sum(gain) / sum(tries) as gain"),
+            F.expr(f"{STEP * _PER_POINT}d * sum(tries * chance * (1 - chance)) / sum(tries) as drag"),
         )
     )
-
-
-def rate_history(attempts: DataFrame, max_broadcast: int = sweeps.MAX_PARAMETERS) -> DataFrame:
-    """The ratings after all days of ``attempts``, with each item's number of rated days."""
-    matches = checkpointed(daily_matches(attempts))
-    days = distinct_days(matches)
-    blocks, block_cnt = sweeps.number_blocks(
-        matches.groupBy("block_id").agg(F.countDistinct("dt").alias("day_cnt"))
-    )
-    if 0 < len(days) * block_cnt <= max_broadcast:
-        return _rate_by_sweeps(matches, days, blocks, block_cnt)
-    return _rate_day_by_day(matches, days)
-
-
-def _rate_day_by_day(matches: DataFrame, days: Sequence[date]) -> DataFrame:
-    spark = matches.sparkSession
-    ratings = summary_rows(spark, [], RATING)
-    with Scratch(spark) as scratch:
-        by_day = CommitTable(spark, scratch.child("matches"), _MATCH, partition="dt")
-        by_day.write(matches)
-        for day in days:
-            ratings = scratch.keep(advance_ratings(ratings, by_day.read([day])))
-        return checkpointed(ratings)
-
-
-def _rate_by_sweeps(
-    matches: DataFrame, days: Sequence[date], blocks: DataFrame, block_cnt: int
-) -> DataFrame:
-    """Solve all days at once, in a few passes rather than one per day.
-
-    From a guess of every block's opening rating on every day, each student's whole history follows
-    by itself, and gives a better guess. A sweep makes at least one more day exact, and in practice
-    all days settle within about ten.
-    """
-    numbered_days = [{"dt": day, "day_no": day_no} for day_no, day in enumerate(days)]
-    calendar = summary_rows(matches.sparkSession, numbered_days, "dt date, day_no bigint")
-    sweeper = Sweeper(
-        sweeps.with_block_no(matches, blocks)
-        .join(F.broadcast(calendar), "dt")
-        .withColumn("parameter", F.col("day_no") * block_cnt + F.col("block_no"))
+    history = f"""
+        aggregate(days, array({START_RATING}d), (past, day) -> array_append(
+            past, element_at(past, -1) + day.gain - day.drag * (element_at(past, -1) - day.old)))"""
+    return (
+        days.groupBy("kind", "item")
+        .agg(F.expr("sort_array(collect_list(struct(dt, old, gain, drag))) as days"))
+        .selectExpr("kind", "item", "days", f"{history} as history")
+        .selectExpr("kind", "item", "history", "posexplode(days) as (no, day)")
+        .selectExpr(
+            *["kind", "item", "day.dt"],
+            "history[no] as value",
+            "history[no + 1] as closing",
+            "abs(history[no] - day.old) as moved",
+        )
     )
-    opening = np.full((len(days), block_cnt), START_RATING)
-    for _ in days:
-        guess = opening
-        opening, final = _follow_blocks(guess, *sweeper.sum_by_parameter(_surprises, guess, 3))
-        if np.abs(opening - guess).max() < _SETTLED:
-            break
-    users = sweeper.per_student(_student_results, opening, ["day_cnt", "rating"])
-    blocks = sweeps.with_block_values(blocks, "rating", final)
-    return users.selectExpr(
-        "'user' as kind", "user_id as item", "bigint(day_cnt) as day_cnt", "rating"
-    ).union(blocks.selectExpr("'block'", "block_id", "day_cnt", "rating"))
-
-
-def _follow_blocks(
-    guess: np.ndarray, tries: np.ndarray, surprise: np.ndarray, slope: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks' opening and final ratings, with each surprise corrected for the guess's error."""
-    opening, rating = np.empty_like(guess), np.full(guess.shape[1], START_RATING)
-    for day in range(len(guess)):
-        opening[day] = rating
-        corrected = surprise[day] + slope[day] * (rating - guess[day])
-        rating = rating - STEP * corrected / np.maximum(tries[day], 1)
-    return opening, rating
-
-
-def _follow_students(students: Students, opening: np.ndarray) -> list[np.ndarray]:
-    """Each student's rated days and final rating, and the chance that each row had on its day."""
-    day_of_row = students.parameter // opening.shape[1]
-    in_order = np.argsort(day_of_row, kind="stable")
-    day_cnt, rating = np.zeros(students.count), np.full(students.count, START_RATING)
-    chance = np.empty(len(in_order))
-    for rows in np.split(in_order, np.flatnonzero(np.diff(day_of_row[in_order])) + 1):
-        who, tries = students.student[rows], students.tries[rows]
-        lead = opening.ravel()[students.parameter[rows]] - rating[who]
-        chance[rows] = 1 / (1 + np.exp(lead * _PER_POINT))
-        surprise = np.bincount(who, students.hits[rows] - tries * chance[rows], students.count)
-        submits = np.bincount(who, tries, students.count)
-        rating += STEP * surprise / np.maximum(submits, 1)
-        day_cnt += submits > 0
-    return [day_cnt, rating, chance]
-
-
-def _surprises(students: Students, opening: np.ndarray) -> list[np.ndarray]:
-    """Each row's submits, their summed surprise, and its change per point of the block's rating."""
-    *_, chance = _follow_students(students, opening)
-    expected = students.tries * chance
-    return [students.tries, students.hits - expected, expected * (1 - chance) * _PER_POINT]
-
-
-def _student_results(students: Students, opening: np.ndarray) -> list[np.ndarray]:
-    return _follow_students(students, opening)[:2]

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.functions import attempt, clock
 from attemptlake.functions.ratios import smoothed_log_odds
 from attemptlake.models.logistic import fit_logistic
-from attemptlake.operators.blocks import grades, on_blocks
+from attemptlake.operators.blocks import ATTEMPT_ORDER, on_blocks
+from attemptlake.operators.ordered import time_slice, with_earlier_sums, with_lags
 from attemptlake.workspace import checkpointed
 
 FEATURES = ["user_record", "block_record", "user_form", "recent_failures", "was_tested"]
 
 # A record starts as if from this many correct and this many wrong submits.
 _PRIOR = 3
+# Form and recent failures look at this many of a student's latest graded submits.
+_RECENT_SUBMITS = 5
 
 
 def predict_submit_success(attempts: DataFrame, cutoff: date) -> DataFrame:
@@ -31,44 +35,55 @@ def predict_submit_success(attempts: DataFrame, cutoff: date) -> DataFrame:
 def submit_features(attempts: DataFrame) -> DataFrame:
     """Describe each graded submit by what was known strictly before it.
 
-    The records of its student and its block cover all earlier hours. The other features cover the
-    current hour, so no join key or window holds more than an hour of one student or block.
+    Only the order of attempts matters, not the clock. No task gets more than one time slice of a
+    student or block.
     """
-    tick = clock.slot(F.col("created_at"), clock.MICROSECOND)
-    steps = on_blocks(attempts).withColumns({"hour_no": attempt.hour_no(), "tick": tick})
-
-    def earlier_in_hour(*keys: str) -> WindowSpec:
-        by_time = Window.partitionBy("user_id", "hour_no", *keys).orderBy("tick")
-        return by_time.rangeBetween(Window.unboundedPreceding, -1)
+    steps = with_lags(
+        on_blocks(attempts).select("id", "user_id", "block_id", "is_correct", *ATTEMPT_ORDER),
+        keys=["user_id", "block_id"],
+        order=ATTEMPT_ORDER,
+        slices=time_slice(attempts),
+        lags={"type_before": ("attempt_type", 1), "time_before": ("created_at", 1)},
+    )
+    was_tested = "int((type_before = 'run' and time_before < created_at) is true) as was_tested"
+    submits = checkpointed(
+        steps.where(attempt.is_graded_submit()).selectExpr(
+            "id", "user_id", "block_id", "is_correct", "created_at", was_tested
+        )
+    )
 
-    anywhere, on_block = earlier_in_hour(), earlier_in_hour("block_id")
-    graded, correct = F.count_if(attempt.is_graded_submit()), F.count_if(attempt.is_solution())
-    last_run = F.max(F.when(attempt.is_run(), F.col("tick"))).over(on_block)
-    follows_run = (last_run == F.max("tick").over(on_block)).eqNullSafe(True)
+    ages = range(1, _RECENT_SUBMITS + 1)
+    lags = {f"{name}_{age}": (name, age) for name in ("is_correct", "block_id") for age in ages}
+    recent = with_lags(submits, ["user_id"], ["created_at"], time_slice(submits), lags)
+    form = " + ".join(f"zeroifnull(2 * int(is_correct_{age}) - 1)" for age in ages)
+    failures = " + ".join(
+        f"int((block_id_{age} = block_id and not is_correct_{age}) is true)" for age in ages
+    )
     return (
-        steps.withColumn(
-            "user_form", smoothed_log_odds(correct.over(anywhere), graded.over(anywhere), _PRIOR)
-        )
-        .withColumns(
-            {
-                "recent_failures": F.log1p(graded.over(on_block) - correct.over(on_block)),
-                "was_tested": follows_run.cast("int"),
-            }
-        )
-        .where(attempt.is_graded_submit())
-        .join(track_record(attempts, "user_id", "user_record"), ["user_id", "hour_no"])
-        .join(track_record(attempts, "block_id", "block_record"), ["block_id", "hour_no"])
+        recent.selectExpr("*", f"{form} as user_form", f"log1p({failures}) as recent_failures")
+        .join(track_record(submits, "user_id", "user_record"), "id")
+        .join(track_record(submits, "block_id", "block_record"), "id")
         .select("id", "is_correct", "created_at", *FEATURES)
     )
 
 
-def track_record(attempts: DataFrame, key: str, name: str) -> DataFrame:
-    """For each student or block and ``hour_no``, the log odds of its grades in earlier hours."""
-    earlier = Window.partitionBy(key).orderBy("hour_no").rowsBetween(Window.unboundedPreceding, -1)
-    correct, graded = (F.zeroifnull(F.sum(count).over(earlier)) for count in ("correct", "graded"))
-    return (
-        grades(attempts)
-        .groupBy(key, attempt.hour_no().alias("hour_no"))
-        .agg(F.count("*").alias("graded"), F.count_if("is_correct").alias("correct"))
-        .select(key, "hour_no", smoothed_log_odds(correct, graded, _PRIOR).alias(name))
+def with_earlier_verdicts(submits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to graded submits the ``hits`` and ``misses`` of their group at strictly earlier times."""
+    hit = F.col("is_correct").cast("int")
+    timed = submits.withColumns(
+        {"tick": clock.slot(F.col("created_at"), clock.MICROSECOND), "slice": time_slice(submits)}
+    )
+    counted = with_earlier_sums(timed, keys, "tick", "slice", {"hits": hit, "misses": 1 - hit})
+    return counted.drop("tick", "slice")
+
+
+def track_record(submits: DataFrame, key: str, name: str) -> DataFrame:
+    """By ``id``, the log odds of the student's or block's earlier grades, as ``name``.
+
+    ``<name>_after`` includes the submit's own grade.
+    """
+    hits, graded = F.col("hits"), F.col("hits") + F.col("misses")
+    after = smoothed_log_odds(hits + F.col("is_correct").cast("int"), graded + 1, _PRIOR)
+    return with_earlier_verdicts(submits, [key]).select(
+        "id", smoothed_log_odds(hits, graded, _PRIOR).alias(name), after.alias(f"{name}_after")
     )

@@ -68,12 +68,16 @@ def lookup(
     The table must have short rows. It is counted unless ``table_rows`` is given, so it should be
     one that is stored already.
     """
-    most = int(rows.sparkSession.conf.get(BROADCAST_SETTING, "500000"))
-    if (table.count() if table_rows is None else table_rows) <= most:
+    if (table.count() if table_rows is None else table_rows) <= broadcast_limit(rows):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, salt_by, how)
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most short rows that may be broadcast in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, "500000"))
+
+
 def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)

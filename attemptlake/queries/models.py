@@ -20,7 +20,7 @@ from attemptlake.models import (
 )
 from attemptlake.operators.calendar import DayRange, within
 from attemptlake.queries.common import MODEL_CUTOFF
-from attemptlake.sources.tables import read_attempts
+from attemptlake.sources.tables import read_attempts, read_skill_tags
 
 
 def calibrate_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,12 @@ def knowledge_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mastery.trace_mastery(read_attempts(spark, data_dir))
 
 
+def tagged_skill_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``knowledge_tracing``, for the skills that course authors name instead of inferred ones."""
+    skills = mastery.tagged_skills(read_skill_tags(spark, data_dir))
+    return mastery.trace_mastery(read_attempts(spark, data_dir), skills)
+
+
 def detect_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's behaviour, scored for being shared or scripted."""
     return automation.score_accounts(read_attempts(spark, data_dir))

@@ -45,6 +45,8 @@ API_RESPONSE = (
     "fetched_at timestamp_ntz, http_status int, body string"
 )
 
+SKILL_TAG = "tag_id bigint, block_id string, skill string"
+
 DAY_FIGURES = (
     "total_attempts bigint, unique_users bigint, successful_attempts bigint, "
     "success_rate double, run_cnt bigint, submit_cnt bigint"

@@ -37,6 +37,11 @@ def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "report_sheet", schema.SHEET_ROW)
 
 
+def read_skill_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skills that course authors gave to blocks, one row per edit."""
+    return _read(spark, data_dir, "skill_tags", schema.SKILL_TAG)
+
+
 def read_landed(spark: SparkSession, path: str, columns: str, kind: str = "parquet") -> DataFrame:
     """A file or folder of Parquet or JSON lines. A line that doesn't fit is an error."""
     return spark.read.load(path, kind, columns, mode="FAILFAST")

@@ -21,6 +21,7 @@ TABLES = {
     "raw_attempts": schema.RAW_RECORD,
     "api_responses": schema.API_RESPONSE,
     "report_sheet": schema.SHEET_ROW,
+    "skill_tags": schema.SKILL_TAG,
 }
 ABSENT = object()
 TICK = timedelta(microseconds=1)

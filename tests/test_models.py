@@ -24,8 +24,11 @@ from attemptlake.models import (
     submit_success,
 )
 from attemptlake.operators.calendar import DayRange
+from attemptlake.operators.ordered import SLICE_SETTING
+from attemptlake.operators.salting import BROADCAST_SETTING
 from attemptlake.queries import models
 from attemptlake.queries.common import MODEL_CUTOFF
+from attemptlake.session import own_session
 from attemptlake.sources.tables import read_attempts
 from tests.support import model
 from tests.support.compare import assert_rows
@@ -87,8 +90,10 @@ def test_calibration_reaches_the_optimum(spark, any_data):
 
 
 def test_calibration_without_broadcasting_reaches_it_too(spark, awkward_data):
-    attempts = read_attempts(spark, awkward_data)
-    assert_calibrated(difficulty.calibrate_difficulty(attempts, max_broadcast=0), awkward_data)
+    attempts = read_attempts(own_session(spark, {BROADCAST_SETTING: "0"}), awkward_data)
+    salted = difficulty.calibrate_difficulty(attempts)
+    assert_calibrated(salted, awkward_data)
+    assert_rows(salted, models.calibrate_difficulty(spark, awkward_data).collect())
 
 
 def elo_by_loop(data_dir):
@@ -113,8 +118,8 @@ def test_ratings_match_a_loop_over_the_days(spark, any_data):
 def test_ratings_without_broadcasting_match_it_over_many_days(spark, awkward_data, tmp_path):
     more_days = [attempt("ann", CUTOFF + timedelta(30 + no), verdict=no > 9) for no in range(20)]
     data_dir = write(tmp_path, attempts=read(awkward_data, "attempts") + more_days)
-    result = ratings.rate_history(read_attempts(spark, data_dir), max_broadcast=0)
-    assert_rows(result, elo_by_loop(data_dir))
+    attempts = read_attempts(own_session(spark, {BROADCAST_SETTING: "0"}), data_dir)
+    assert_rows(ratings.rate_history(attempts), elo_by_loop(data_dir))
 
 
 def test_every_later_submit_gets_a_proper_probability(spark, any_data):
@@ -302,7 +307,8 @@ def test_skills_are_the_groups_of_closest_blocks(spark, any_data):
             if entered_at - left_at <= timedelta(minutes=30):
                 neighbours[left][entered] += 1
                 neighbours[entered][left] += 1
-    groups = {block: {block} for block in neighbours}
+    blocks = {row["lis_result_sourcedid"] for row in read(any_data, "attempts")} - {None, ""}
+    groups = {block: {block} for block in blocks}
     for block, counts in neighbours.items():
         _, closest = max((count, other) for other, count in counts.items())
         merged = groups[block] | groups[closest]
@@ -344,6 +350,27 @@ def test_mastery_follows_students_who_learn_one_skill_and_not_the_other(spark):
     assert (trace.mastery_after > trace.mastery_before)[trace.is_correct].all()
 
 
+@pytest.mark.parametrize("describe", [mastery.trace_mastery, submit_success.submit_features])
+def test_neither_the_clock_nor_the_time_slices_change_a_result(spark, awkward_data, describe):
+    usual = describe(read_attempts(spark, awkward_data)).drop("created_at").collect()
+    attempts = read_attempts(own_session(spark, {SLICE_SETTING: "7"}), awkward_data)
+    moved = attempts.withColumn("created_at", F.expr("created_at + interval 30 minutes"))
+    assert_rows(describe(moved).drop("created_at"), usual)
+
+
+def test_mastery_of_a_tagged_skill_carries_over_between_its_blocks(spark, tmp_path):
+    edits = [("b1", "old"), ("b1", "loops"), ("b2", "loops"), ("b2", ""), ("b2", None), (None, "x")]
+    tags = [{"tag_id": no, "block_id": b, "skill": skill} for no, (b, skill) in enumerate(edits)]
+    rows = [
+        attempt("ann", CUTOFF + timedelta(minutes=25 * no), verdict=no % 3 > 0, block=block)
+        for no, block in enumerate(["b1", "b2"] * 4 + ["b3"])
+    ]
+    data_dir = write(tmp_path, attempts=stored(rows), skill_tags=tags)
+    *tagged, untagged = sorted(models.tagged_skill_mastery(spark, data_dir).collect())
+    assert ({row.skill_id for row in tagged}, untagged.skill_id) == ({"loops"}, "b3")
+    assert all(one.mastery_after == later.mastery_before for one, later in pairwise(tagged))
+
+
 def test_invented_scripts_and_shared_logins_stand_out_from_invented_students(spark):
     dice = random.Random(4)
 
