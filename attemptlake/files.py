@@ -31,8 +31,13 @@ class Folder:
         """The entries of the folder or of one below it, sorted; none if it is absent."""
         if not self.has(subfolder):
             return []
-        statuses = self._fs.listStatus(self._entry(subfolder))
-        return sorted(status.getPath().getName() for status in statuses)
+        # The JVM joins the paths, since every call from Python costs a round trip.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._fs.listStatus(self._entry(subfolder))
+        )
+        listed = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return sorted(path.rpartition("/")[2] for path in listed.mkString("\0").split("\0") if path)
 
     def matches(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, as sorted paths relative to the folder."""

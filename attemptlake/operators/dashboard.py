@@ -6,14 +6,16 @@ it see one row per day or label.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attemptlake.functions import attempt, clock
 from attemptlake.functions.ratios import percent
-from attemptlake.operators.calendar import ALL_DAYS, DayRange, within
+from attemptlake.operators.calendar import ALL_DAYS, DayRange, with_day, within
+from attemptlake.operators.dedupe import possible_matches
 from attemptlake.schema import RUN, SUBMIT
 
 CARDS = [
@@ -25,6 +27,10 @@ CARDS = [
     "attempt_type_distribution",
     "success_rate",
 ]
+DAILY_FIGURES = (
+    "dt date, dau bigint, attempt_cnt bigint, run_cnt bigint, submit_cnt bigint, "
+    "correct_cnt bigint, incorrect_cnt bigint"
+)
 
 
 def daily_activity(attempts: DataFrame, days: DayRange = ALL_DAYS, *extras: Column) -> DataFrame:
@@ -93,14 +99,45 @@ def category_shares(attempts: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame
 
 def all_cards(attempts: DataFrame, filters: Mapping[str, DayRange]) -> DataFrame:
     """The rows of all seven cards under each named date filter, from a single scan."""
-    daily = daily_activity(
-        attempts,
-        DayRange.spanning(filters.values()),
+    return cards_of(daily_figures(attempts, DayRange.spanning(filters.values())), filters)
+
+
+def daily_figures(attempts: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
+    """Per day, all that the cards show: the columns of ``DAILY_FIGURES``."""
+    return daily_activity(attempts, days, *_kind_counts())
+
+
+def gained_figures(new: DataFrame, read_earlier: Callable[[list[date]], DataFrame]) -> DataFrame:
+    """What attempts with ``new`` keys add to ``daily_figures``.
+
+    A student is added to a day unless ``read_earlier`` has an attempt of theirs on it. It is asked
+    only for the days of ``new``.
+    """
+    visit = ["dt", "user_id"]
+    known = possible_matches(new, read_earlier, visit).distinct().withColumn("known", F.lit(True))
+    visits = with_day(new).groupBy(*visit).agg(F.count("*").alias("attempt_cnt"), *_kind_counts())
+    sums = [F.sum(name).alias(name) for name in visits.columns if name not in visit]
+    newcomers = F.count_if(F.col("known").isNull()).alias("dau")
+    return visits.join(known, visit, "left").groupBy("dt").agg(newcomers, *sums)
+
+
+def add_figures(figures: DataFrame, gains: DataFrame) -> DataFrame:
+    """The day-by-day sums of the columns of ``figures`` and those of ``gains``."""
+    sums = [F.sum(name).alias(name) for name in figures.columns if name != "dt"]
+    return figures.union(gains.select(*figures.columns)).groupBy("dt").agg(*sums)
+
+
+def _kind_counts() -> list[Column]:
+    return [
         F.count_if(attempt.is_run()).alias("run_cnt"),
         F.count_if(attempt.is_submit()).alias("submit_cnt"),
         F.count_if("is_correct").alias("correct_cnt"),
         F.count_if(~F.col("is_correct")).alias("incorrect_cnt"),
-    )
+    ]
+
+
+def cards_of(daily: DataFrame, filters: Mapping[str, DayRange]) -> DataFrame:
+    """The rows of all seven cards under each named date filter, from ``daily_figures``."""
     day = clock.format_day(F.col("dt"))
     shown = [
         ("dau", day, "dau"),

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attemptlake.functions import clock
 from attemptlake.operators.calendar import with_day
-from attemptlake.operators.salting import with_group_min
+from attemptlake.operators.salting import broadcast_limit, with_group_min
 from attemptlake.schema import ATTEMPT_KEY, PASSBACK_FIELDS
 
 
@@ -34,6 +38,24 @@ def new_attempts(
     return unknown.select(*rows.columns)
 
 
+def possible_matches(
+    rows: DataFrame, read_days: Callable[[list[date]], DataFrame], key: Sequence[str] = ATTEMPT_KEY
+) -> DataFrame:
+    """The ``key`` columns of those stored rows that may equal one of ``rows``, and of a few more.
+
+    Only the days of ``rows`` are read. Stragglers touch many days with few rows each, so the hashed
+    keys of the lightest days, as many as may be broadcast, sift those days where they are scanned.
+    Only a day that holds a large part of a large batch has all its stored keys shuffled.
+    """
+    rows = with_day(rows)
+    sizes = sorted((count, day) for day, count in rows.groupBy("dt").count().collect())
+    light_cnt = bisect_right(list(accumulate(count for count, _ in sizes)), broadcast_limit(rows))
+    light, heavy = ([day for _, day in part] for part in (sizes[:light_cnt], sizes[light_cnt:]))
+    wanted = rows.where(clock.is_one_of("dt", light)).select(F.xxhash64(*key).alias("_wanted"))
+    sifted = read_days(light).join(F.broadcast(wanted), F.xxhash64(*key) == F.col("_wanted"), "semi")
+    return sifted.select(*key).union(read_days(heavy).select(*key)) if heavy else sifted.select(*key)
+
+
 def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The part of ``stored`` that can share a key with ``rows``: the same days, however old.
 

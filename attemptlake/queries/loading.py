@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from attemptlake.functions import clock
 from attemptlake.operators import constraints, dedupe
+from attemptlake.operators.calendar import ALL_DAYS, DayRange
+from attemptlake.operators.dashboard import CARDS
 from attemptlake.operators.ordered import number_rows
-from attemptlake.plans import load
+from attemptlake.plans import load, reporting
 from attemptlake.queries.common import (
     ATTEMPT_SQL,
     FIRST_ARRIVALS_SQL,
@@ -20,6 +22,7 @@ from attemptlake.queries.common import (
 )
 from attemptlake.schema import ATTEMPT_COLUMNS
 from attemptlake.sinks.database import Database, DatabaseTable, in_process_database
+from attemptlake.sinks.lake import Lake
 from attemptlake.sources.tables import read_attempts, read_raw, read_staged
 from attemptlake.workspace import checkpointed
 
@@ -61,6 +64,66 @@ from ({ACCEPTED_ATTEMPTS_SQL}) anti join attempts using ({KEY_SQL})
 """
 
 
+def compact_attempts_table(
+    spark: SparkSession, data_dir: str, max_rows: int = 1_000_000
+) -> DataFrame:
+    """Load the batches one by one, then merge each day's small files; returns the table by file.
+
+    The table is compacted twice, as a rerun would, and the second time nothing is rewritten.
+    """
+    lake = lake_with_history(spark, data_dir)
+    for _ in load.load_one_by_one(read_staged(spark, data_dir), lake):
+        pass
+    for _ in range(2):
+        lake.attempts.compact(max_rows)
+    return lake.attempts.read().withColumn("data_file", F.input_file_name())
+
+
+def dashboard_follow_loads(
+    spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS
+) -> DataFrame:
+    """Load the batches one by one, and return the seven cards as they are published after each.
+
+    Every refresh opens the lake anew, as after a stop, and works from what is written there.
+    """
+    lake, filters = lake_with_history(spark, data_dir), {"shown": days}
+    reporting.follow_loads(lake, filters)
+    published = lake.cards.read([]).select(F.lit(None).cast("date").alias("batch_date"), "*")
+    for batch in load.load_one_by_one(read_staged(spark, data_dir), lake):
+        reporting.follow_loads(Lake(spark, lake.root), filters)
+        published = published.union(lake.cards.read().select(clock.calendar_day(batch), "*"))
+    return published.drop("date_filter")
+
+
+CARDS_AFTER_EACH_LOAD_SQL = f"""
+with stored as (
+    select {ATTEMPT_SQL}, date '0001-01-01' as since from attempts
+    union all
+    select {ATTEMPT_SQL}, batch_date
+    from ({ACCEPTED_ATTEMPTS_SQL}) anti join attempts using ({KEY_SQL})
+), labelled as (
+    select batch_date, card, user_id,
+           case card when 'attempt_type_distribution' then attempt_type
+                     when 'success_rate' then
+                          case is_correct when true then 'Успешно' when false then 'Неверно' end
+                     else created_at::date::varchar end as label
+    from stored join (select distinct batch_date from staged_attempts) on since <= batch_date,
+         unnest({CARDS}) as cards(card)
+), counted as (
+    select batch_date, card, label,
+           if(card like 'dau%', count(distinct user_id), count(*)) as cnt,
+           if(card = 'dau_vs_attempts', count(*), null) as second_cnt
+    from labelled where label is not null group by batch_date, card, label
+)
+select *, rank() over (
+    partition by batch_date, card
+    order by case when card = 'dau_vs_attempts' then cnt
+                  when card in ('attempt_type_distribution', 'success_rate') then -cnt
+                  else label::date - date '1970-01-01' end)::int as sort_rank
+from counted
+"""
+
+
 def load_database_table(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from attemptlake import schema
 from attemptlake.operators.calendar import with_day
 from attemptlake.operators.constraints import ConstraintViolation, verify_table
-from attemptlake.operators.dedupe import new_attempts
+from attemptlake.operators.dedupe import new_attempts, possible_matches
 from attemptlake.sinks.tables import COMMIT, SerialTable
 from attemptlake.workspace import checkpointed
 
+# The folder that lists the table's names in SQL, and the property that says how current each is.
+_SQL_NAMES = "_sql_names"
+_SHOWN_BEFORE = "attemptlake.shown_before"
+
 
 class AttemptsTable(SerialTable):
     """The dashboard's source. Any Parquet reader can read its folder as it is."""
@@ -27,14 +31,20 @@ class AttemptsTable(SerialTable):
         self.folder.create()
 
     def register(self, name: str) -> None:
-        """Make the table, with all its commits so far, known to Spark SQL under ``name``."""
+        """Make the table known to Spark SQL under ``name``.
+
+        The name is noted in the table's folder, so every later load shows there too, whichever job
+        makes it.
+        """
         self.create()
         self.spark.sql(
             f"create table if not exists identifier(:name) ({self.schema}, {COMMIT} bigint) "
             f"using parquet partitioned by ({COMMIT}, dt) location :path",
             args={"name": name, "path": self.folder.path},
         )
-        self.spark.catalog.recoverPartitions(name)
+        if not self.folder.has(f"{_SQL_NAMES}/{name}"):
+            self.folder.write_text(f"{_SQL_NAMES}/{name}", "")
+        self._show_in_sql()
 
     def import_history(self, history: DataFrame) -> None:
         """Add the attempts whose keys are absent, keeping their ids.
@@ -55,22 +65,37 @@ class AttemptsTable(SerialTable):
         self.append_numbered(missing, commit)
 
     def insert(
-        self,
-        attempts: DataFrame,
-        order: Sequence[str],
-        days: Iterable[date],
-        receipt: Column | None = None,
+        self, attempts: DataFrame, order: Sequence[str], receipt: Column | None = None
     ) -> Counter:
         """Store the first arrival of each unknown key, with new ids that rise in ``order``.
 
-        The caller has checked the constraints and found, in the same pass, the ``days`` on which
-        the attempts fall. Only those days of the table are read.
+        The caller has checked the constraints. Only the days on which the attempts fall are read,
+        and their rows are shuffled twice: by key and by arrival.
         """
+        self._show_in_sql()
         commit = self.next_commit()
         rows = attempts.select(*order, *schema.ATTEMPT_COLUMNS)
-        unknown = new_attempts(rows, self.read(days, before=commit), order)
-        return self.append(unknown, order, receipt, commit)
+        known = possible_matches(rows, partial(self.read, before=commit))
+        return self.append(new_attempts(rows, known, order), order, receipt, commit)
 
-    def write(self, rows: DataFrame, commit: int | None = None, note: dict | None = None) -> int:
+    def write(self, rows: DataFrame, *arguments, **options) -> int:
         """Publish attempts under their days."""
-        return super().write(with_day(rows), commit, note)
+        commit = super().write(with_day(rows), *arguments, **options)
+        self._show_in_sql()
+        return commit
+
+    def _show_in_sql(self) -> None:
+        """Tell the catalog of the commits that it lacks, also those of a job that stopped."""
+        for name in filter(self.spark.catalog.tableExists, self.folder.names(_SQL_NAMES)):
+            sql = partial(self.spark.sql, args={"name": name})
+            shown = dict(sql("show tblproperties identifier(:name)").collect()).get(_SHOWN_BEFORE, 0)
+            commits = [commit for commit in self.commits() if commit >= int(shown)]
+            folders = " ".join(
+                f"partition ({COMMIT} = {commit}, dt = '{day}')"
+                for commit in commits
+                for day in self.partitions(commit)
+            )
+            if folders:
+                sql(f"alter table identifier(:name) add if not exists {folders}")
+                progress = f"'{_SHOWN_BEFORE}' = '{commits[-1] + 1}'"
+                sql(f"alter table identifier(:name) set tblproperties ({progress})")

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from attemptlake import schema
-from attemptlake.operators import sketches
+from attemptlake.operators import dashboard, sketches
 from attemptlake.sinks.attempts import AttemptsTable
 from attemptlake.sinks.gradebook import Gradebook
 from attemptlake.sinks.sheet import ReportSheet
@@ -18,7 +18,8 @@ _RECOVERED = f"batch_date date, reject_reason string, {schema.ATTEMPT}"
 
 RUN_SUMMARY = (
     "dt date, status string, received_cnt bigint, processed_cnt bigint, skipped_cnt bigint, "
-    "inserted_cnt bigint, report_rows bigint, stored_cnt bigint, request_cnt bigint, error string"
+    "inserted_cnt bigint, report_rows bigint, stored_cnt bigint, request_cnt bigint, error string, "
+    "delivered_cnt bigint, database_cnt bigint, run_no int, duration_seconds double"
 )
 
 
@@ -129,6 +130,16 @@ class Lake:
         """The success or error summary of each day's run."""
         return KeyedTable(self.spark, self.path("runs"), RUN_SUMMARY, ["dt"])
 
+    @cached_property
+    def run_log(self) -> CommitTable:
+        """The summary of every run that there ever was. Its note counts the runs of each day."""
+        return CommitTable(self.spark, self.path("run_log"), RUN_SUMMARY)
+
+    @cached_property
+    def daily_figures(self) -> CommitTable:
+        """What the cards show of each day; each commit has all days, as far as loads were counted."""
+        return CommitTable(self.spark, self.path("daily_figures"), dashboard.DAILY_FIGURES)
+
     @cached_property
     def cards(self) -> ReplaceableTable:
         """The dashboard's cards as last refreshed."""

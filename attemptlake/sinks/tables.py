@@ -5,13 +5,17 @@ partition. Here Spark writes each change to a hidden folder, which is then renam
 ``commit_no=<n>``. Nothing that was published is ever rewritten or removed, and of two writers who
 want the same number only one succeeds. As with Spark's own streaming checkpoints, the file system
 must rename folders atomically.
+
+Each commit of a partitioned table says which folders hold each partition, so reading one day costs
+the same however many commits there are.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +28,9 @@ from attemptlake.workspace import Scratch
 
 COMMIT = "commit_no"
 _NOTE = "_note.json"
+_INDEX = "_partitions.json"
+# Compacted copies lie below a name that plain Parquet readers skip, so those see no row twice.
+_COMPACTED = "_compacted"
 
 
 class CommitTable:
@@ -56,24 +63,32 @@ class CommitTable:
             return {}
         return json.loads(self.folder.read_text(name))
 
-    def write(self, rows: DataFrame, commit: int | None = None, note: dict | None = None) -> int:
+    def write(
+        self,
+        rows: DataFrame,
+        commit: int | None = None,
+        note: dict | None = None,
+        replaced: Iterable = (),
+        rebalance: bool = True,
+    ) -> int:
         """Publish ``rows`` and a small ``note`` as a new commit, and return its number.
 
-        Raises ``FileExistsError`` if the number is taken.
+        The earlier rows of the ``replaced`` partitions are no longer read. Without ``rebalance``,
+        each task writes the rows that it has. Raises ``FileExistsError`` if the number is taken.
         """
         commit = self.next_commit() if commit is None else commit
         rows = rows.select(*self.columns)
-        if self.partition:
+        with self._publishing(commit, note) as pending:
+            if not self.partition:
+                rows.write.parquet(pending.path)
+                return commit
             # Unlike repartition, rebalancing splits a partition that holds most of the rows.
-            writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        else:
-            writer = rows.write
-        with Scratch(self.spark, self.folder.child("_pending")) as pending:
-            path = pending.child("rows")
-            writer.parquet(path)
-            if note:
-                pending.write_text(f"rows/{_NOTE}", json.dumps(note))
-            self.folder.adopt(path, f"{COMMIT}={commit}")
+            rows = rows.hint("rebalance", self.partition) if rebalance else rows
+            rows.write.partitionBy(self.partition).parquet(pending.path)
+            index = self._index(commit) | {str(value): [] for value in replaced}
+            for value in _values_of(self.partition, pending.names()):
+                index.setdefault(value, []).append(f"{COMMIT}={commit}")
+            pending.write_text(_INDEX, json.dumps(index))
         return commit
 
     def write_once(self, rows: DataFrame, commit: int) -> None:
@@ -83,13 +98,15 @@ class CommitTable:
 
     def read(self, partitions: Iterable | None = None, before: int | None = None) -> DataFrame:
         """The rows of all or some partitions. The files of other partitions aren't even listed."""
-        commits = self.commits(before)
-        if partitions is None:
-            return self.read_commits(commits).drop(COMMIT)
-        values = ",".join(map(str, partitions))
-        names = self.folder.matches(f"{COMMIT}=*/{self.partition}={{{values}}}")
-        visible = {f"{COMMIT}={commit}" for commit in commits}
-        return self._scan([name for name in names if name.split("/")[0] in visible]).drop(COMMIT)
+        if not self.partition:
+            return self.read_commits(self.commits(before)).drop(COMMIT)
+        index = self._index(before)
+        wanted = sorted(index if partitions is None else index.keys() & map(str, partitions))
+        names = [f"{held}/{self.partition}={value}" for value in wanted for held in index[value]]
+        rows = self._scan([name for name in names if not name.startswith(_COMPACTED)])
+        if compacted := [name for name in names if name.startswith(_COMPACTED)]:
+            rows = rows.union(self._scan(compacted, base=_COMPACTED))
+        return rows.drop(COMMIT)
 
     def read_commit(self, commit: int) -> DataFrame:
         """The rows that one commit added."""
@@ -99,11 +116,63 @@ class CommitTable:
         """The rows of several commits, each with its ``commit_no``."""
         return self._scan([f"{COMMIT}={commit}" for commit in commits])
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
+    def compact(self, max_rows: int = 1_000_000) -> list:
+        """Rewrite the partitions whose files are too small or too large, and return their values.
+
+        Afterwards no file has more than ``max_rows`` rows, and no partition has more files than if
+        they were half full. The copies are written first and take effect with one commit that adds
+        no row, so readers see every row once whenever this stops. Stream tables, whose commits are
+        numbered by micro-batch, must not be compacted.
+        """
+        commit = self.next_commit()
+        untidy = dict(
+            self.read(before=commit)
+            .select(self.partition, F.input_file_name().alias("file"))
+            .groupBy(self.partition, "file")
+            .count()
+            .groupBy(self.partition)
+            .agg(*map(F.expr, ["sum(count) as size", "max(count) as largest", "count(*) as files"]))
+            .where(f"largest > {max_rows} or files > ceil(2 * size / {max_rows})")
+            .select(F.col(self.partition).cast("string"), "size")
+            .collect()
+        )
+        if untidy:
+            copy = self._write_compacted(self.read(untidy, before=commit), untidy, max_rows)
+            with self._publishing(commit, self.note(commit)) as pending:
+                index = self._index(commit) | {value: [copy] for value in untidy}
+                pending.write_text(_INDEX, json.dumps(index))
+        return sorted(untidy)
+
+    def _write_compacted(self, rows: DataFrame, sizes: Mapping[str, int], max_rows: int) -> str:
+        """A partition gets one task per full file, so at most half of its files are short."""
+        tasks = F.lit([max(1, size // max_rows) for size in sizes.values()])
+        own_tasks = F.map_from_arrays(F.lit(list(sizes)), tasks)[F.col(self.partition).cast("string")]
+        dealt = rows.repartition(self.partition, F.pmod(F.xxhash64(*self.columns), own_tasks))
+        copies = CommitTable(self.spark, self.folder.child(_COMPACTED), self.schema)
+        with copies._publishing(number := copies.next_commit()) as pending:
+            writer = dealt.write.option("maxRecordsPerFile", max_rows)
+            writer.partitionBy(self.partition).parquet(pending.path)
+        return f"{_COMPACTED}/{COMMIT}={number}"
+
+    @contextmanager
+    def _publishing(self, commit: int, note: dict | None = None) -> Iterator[Folder]:
+        """A hidden folder to write to, which becomes the commit if the block ends well."""
+        with Scratch(self.spark, self.folder.child("_pending")) as scratch:
+            yield (pending := Folder(self.spark, scratch.child("rows")))
+            if note:
+                pending.write_text(_NOTE, json.dumps(note))
+            self.folder.adopt(pending.path, f"{COMMIT}={commit}")
+
+    def _index(self, before: int | None) -> dict[str, list[str]]:
+        """For each partition value, the folders in which its rows lie."""
+        commits = self.commits(before)
+        return json.loads(self.folder.read_text(f"{COMMIT}={commits[-1]}/{_INDEX}")) if commits else {}
+
+    def _scan(self, names: Sequence[str], base: str = "") -> DataFrame:
         schema = f"{self.schema}, {COMMIT} bigint"
         if not names:
             return self.spark.sql(f"select inline(cast(null as array<struct<{schema}>>)) limit 0")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.child(base))
         return reader.parquet(*map(self.folder.child, names)).select(*self.columns, COMMIT)
 
 
@@ -112,22 +181,15 @@ class ReplaceableTable(CommitTable):
 
     def replace(self, rows: DataFrame, partitions: Iterable) -> None:
         """Make ``rows`` the content of the given partitions, even of those without a row."""
-        commit = self.next_commit()
-        owners = self.note(commit) | {str(value): commit for value in partitions}
-        self.write(rows, commit, owners)
-
-    def read(self, partitions: Iterable | None = None, before: int | None = None) -> DataFrame:
-        """The current rows of all or some partitions."""
-        owners = self.note(before)
-        wanted = owners if partitions is None else owners.keys() & map(str, partitions)
-        names = [f"{COMMIT}={owners[value]}/{self.partition}={value}" for value in wanted]
-        return self._scan([name for name in names if self.folder.has(name)]).drop(COMMIT)
+        self.write(rows, replaced=partitions)
 
 
 class KeyedTable:
     """A table with one row per key. A commit holds only changes, and the latest change wins.
 
     Every ``snapshot_every``-th commit holds the whole table, so a reader never needs older ones.
+    With several ``buckets``, rows are partitioned by a hash of the first key column, and a lookup
+    reads only the buckets of its own keys.
     """
 
     def __init__(
@@ -137,10 +199,16 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         snapshot_every: int = 32,
+        buckets: int = 1,
     ):
-        self.log = CommitTable(spark, path, f"{schema}, is_deleted boolean")
-        self.columns = self.log.columns[:-1]
+        self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
+        logged = f"{schema}, is_deleted boolean"
+        self.log = CommitTable(spark, path, logged)
+        if buckets > 1:
+            self.log = CommitTable(spark, path, f"{logged}, bucket bigint", partition="bucket")
+        self.buckets = buckets
+        self._bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(buckets))
         self.snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
@@ -152,13 +220,16 @@ class KeyedTable:
 
         Changes whose ``commit`` number is taken have been applied already and are skipped.
         """
-        write = self.log.write if commit is None else self.log.write_once
-        commit = self.log.next_commit() if commit is None else commit
-        changes = changes.select(*self.log.columns)
-        if commit % self.snapshot_every == 0 and (earlier := self._needed_commits(commit)):
+        if commit is None:
+            commit = self.log.next_commit()
+        elif commit in self.log.commits():
+            return
+        changes = changes.withColumn("bucket", self._bucket).select(*self.log.columns)
+        is_snapshot = commit % self.snapshot_every == 0
+        if is_snapshot and (earlier := self._needed_commits(commit)):
             history = self.log.read_commits(earlier)
             changes = self._latest(history.unionByName(changes.withColumn(COMMIT, F.lit(commit))))
-        write(changes, commit)
+        self.log.write(changes, commit, None, range(self.buckets) if is_snapshot else ())
 
     def read(
         self,
@@ -176,6 +247,9 @@ class KeyedTable:
         if where is not None:
             history = history.where(where)
         if matching is not None:
+            if self.buckets > 1:
+                touched = matching.select(self._bucket).distinct().collect()
+                history = history.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
             history = history.join(matching.distinct(), matching.columns, "semi")
         if len(commits) > 1:
             history = self._latest(history)
@@ -245,9 +319,28 @@ class SerialTable(CommitTable):
         if count := added.total():
             receipts = Counter(before.receipts) + (Counter() if receipt is None else added)
             after = Totals(before.row_cnt + count, first + count - 1, dict(receipts))
-            self.write(numbered, commit, asdict(after))
+            self.write(numbered, commit, asdict(after), rebalance=False)
         return added
 
+    def read_receipt(self, receipt: str) -> DataFrame:
+        """The rows that were added under a receipt, read from the commits that added them.
+
+        Within one ``append``, receipts must have risen with the order of the rows.
+        """
+        commits, chosen = [], F.lit(False)
+        after = self.totals()
+        for commit in reversed(self.commits()):
+            if receipt not in after.receipts:
+                break
+            before = self.totals(commit)
+            added = Counter(after.receipts) - Counter(before.receipts)
+            if receipt in added:
+                last = after.last_serial - sum(added[other] for other in added if other > receipt)
+                chosen |= F.col(self.columns[0]).between(last - added[receipt] + 1, last)
+                commits.append(commit)
+            after = before
+        return self.read_commits(commits).where(chosen).drop(COMMIT)
+
 
 def _values_of(column: str, names: Iterable[str]) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]

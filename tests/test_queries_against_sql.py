@@ -49,6 +49,7 @@ STATEMENTS = {
     loading.build_attempts_table: loading.ATTEMPTS_WITH_DAY_SQL,
     loading.check_constraints: loading.BATCH_OFFENCES_SQL,
     loading.conflicting_duplicates: loading.CONFLICTING_DUPLICATES_SQL,
+    loading.dashboard_follow_loads: loading.CARDS_AFTER_EACH_LOAD_SQL,
     loading.first_arrivals: loading.FIRST_ROWS_SQL,
     loading.load_attempts: loading.LOADED_TABLE_SQL,
     loading.load_database_table: loading.DATABASE_TABLE_SQL,
