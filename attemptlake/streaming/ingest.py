@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attemptlake import schema
 from attemptlake.operators import validation
-from attemptlake.operators.calendar import distinct_days
 from attemptlake.operators.constraints import has_long_user_id
 from attemptlake.operators.responses import is_usable, judge_records
 from attemptlake.parallel import side_by_side
@@ -22,14 +23,21 @@ class IngestJob(StreamJob):
     """Treats each response as a batch: one that is unusable or breaks a constraint stores nothing.
 
     The stored table itself tells which keys are known, so no record is too late and a replayed
-    micro-batch adds nothing.
+    micro-batch adds nothing. ``after_load`` is called after each one, to refresh a dashboard.
     """
 
     input_schema = schema.API_RESPONSE
 
-    def __init__(self, spark: SparkSession, folder: str, attempts: AttemptsTable):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        attempts: AttemptsTable,
+        after_load: Callable[[], None] = lambda: None,
+    ):
         super().__init__(spark, folder)
         self.attempts = attempts
+        self.after_load = after_load
         self.rejects = self._appended_table(
             "rejects", "response_id bigint, pos int, reject_reason string, raw string"
         )
@@ -40,18 +48,18 @@ class IngestJob(StreamJob):
             records = scratch.keep(judge_records(rows))
             valid = validation.valid_attempts(records, _ARRIVAL_ORDER)
             rejects = validation.rejects(records, _ARRIVAL_ORDER)
-            refusals, days, _ = side_by_side(
+            refusals, _ = side_by_side(
                 self.spark,
                 lambda: scratch.keep(_refusals(records)),
-                lambda: distinct_days(valid),
                 lambda: self.rejects.write_once(rejects, commit),
             )
             accepted = valid.join(refusals, "response_id", "anti")
             side_by_side(
                 self.spark,
                 lambda: self.refused.write_once(rows.join(refusals, "response_id"), commit),
-                lambda: self.attempts.insert(accepted, _ARRIVAL_ORDER, days),
+                lambda: self.attempts.insert(accepted, _ARRIVAL_ORDER),
             )
+        self.after_load()
 
     def result(self) -> DataFrame:
         return self.attempts.read()

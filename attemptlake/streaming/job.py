@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from attemptlake import schema
+from attemptlake.session import own_session
 from attemptlake.sinks.tables import CommitTable, KeyedTable
 from attemptlake.workspace import checkpointed
 
@@ -52,9 +53,13 @@ class StreamJob(ABC):
         """The Parquet files in and below a folder, as a stream.
 
         A micro-batch takes everything that has landed, so deliveries that appear whole and in
-        order are never processed out of order.
+        order are never processed out of order. A job with state reads in a session of its own,
+        which has the state's number of partitions.
         """
-        reader = self.spark.readStream.schema(self.input_schema)
+        session = self.spark
+        if self.state_partitions:
+            session = own_session(session, {_PARTITIONS_SETTING: str(self.state_partitions)})
+        reader = session.readStream.schema(self.input_schema)
         return reader.option("recursiveFileLookup", True).parquet(landing)
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -63,20 +68,14 @@ class StreamJob(ABC):
         trigger = {"availableNow": True}
         if every:
             trigger = {"processingTime": f"{every.total_seconds()} seconds"}
-        writer = (
+        return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._handle)
             .trigger(**trigger)
+            .start()
         )
-        # A query copies the session's settings as it starts.
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
-        self.spark.conf.set(_PARTITIONS_SETTING, self.state_partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
     def catch_up(self, landing: str) -> None:
         """Process what has landed since the last run, then stop."""
@@ -90,5 +89,5 @@ class StreamJob(ABC):
     def _appended_table(self, name: str, columns: str) -> CommitTable:
         return CommitTable(self.spark, f"{self.folder}/{name}", columns)
 
-    def _keyed_table(self, name: str, columns: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, key)
+    def _keyed_table(self, name: str, columns: str, *key: str, buckets: int = 1) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, key, buckets=buckets)

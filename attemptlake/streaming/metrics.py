@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from attemptlake import schema
 from attemptlake.functions import clock
 from attemptlake.operators import report, validation
-from attemptlake.operators.calendar import with_day, within
+from attemptlake.operators.calendar import DayRange, with_day, within
 from attemptlake.operators.constraints import has_long_user_id
-from attemptlake.operators.dashboard import daily_activity
+from attemptlake.operators.dashboard import add_figures, daily_activity, gained_figures
+from attemptlake.operators.dedupe import possible_matches
 from attemptlake.operators.quality import RUN_DELAY
 from attemptlake.parallel import side_by_side
 from attemptlake.streaming.job import StreamJob
 from attemptlake.streaming.seen import SeenAttempts
+from attemptlake.workspace import checkpointed
 
 
 class DailyMetricsJob(StreamJob):
     """Exact students and attempts per day, over the stored ``history`` and all that arrives.
 
-    A micro-batch recounts only the days on which it brings something new. Rows with an over-long
-    user id are set aside.
+    A micro-batch adds its new keys, and the students who are new on their day; nothing is counted
+    again. So the history must be the same at every start. Rows with an over-long user id are set
+    aside.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
@@ -42,15 +45,26 @@ class DailyMetricsJob(StreamJob):
             lambda: self.set_aside.write_once(rows.where(has_long_user_id()), commit),
             lambda: self.seen.add(rows.where(~has_long_user_id()), commit),
         )
-        days = self.seen.days_of(commit)
-        recent = within(self.history, self.seen.since(commit))
-        stored = recent.where(clock.is_one_of("dt", days)).select(*schema.ATTEMPT_KEY)
-        keys = stored.union(self.seen.read(days).select(*schema.ATTEMPT_KEY)).distinct()
-        self.metrics.upsert(daily_activity(keys), commit=commit)
+        arrived = self.seen.read_commit(commit)
+        stored = possible_matches(arrived, self._history_on)
+        new = checkpointed(arrived.join(stored, schema.ATTEMPT_KEY, "anti"))
+
+        def earlier(days: list[date]) -> DataFrame:
+            streamed = self.seen.read(days, before=commit).select("dt", "user_id")
+            return streamed.union(self._history_on(days).select("dt", "user_id"))
+
+        is_touched = clock.is_one_of("dt", self.seen.days_of(commit))
+        counted = self.metrics.read(before=commit, where=is_touched)
+        gains = gained_figures(new.withColumn("is_correct", F.lit(None).cast("boolean")), earlier)
+        self.metrics.upsert(add_figures(counted, gains), commit=commit)
 
     def result(self) -> DataFrame:
         return self.metrics.read()
 
+    def _history_on(self, days: list[date]) -> DataFrame:
+        span = DayRange(min(days, default=None), max(days, default=None))
+        return within(self.history, span).where(clock.is_one_of("dt", days))
+
 
 class DailyReportJob(StreamJob):
     """Reports each day once, when the feed passes ``run_delay`` after its end.

@@ -10,8 +10,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attemptlake.operators.calendar import DayRange, distinct_days, with_day
-from attemptlake.operators.dedupe import new_attempts
+from attemptlake.operators.calendar import DayRange, with_day
+from attemptlake.operators.dedupe import new_attempts, possible_matches
 from attemptlake.sinks.tables import CommitTable
 
 _KEY = "dt date, src_pos bigint, user_id string, attempt_type string, created_at timestamp_ntz"
@@ -27,7 +27,7 @@ class SeenAttempts(CommitTable):
     def add(self, rows: DataFrame, commit: int) -> DataFrame:
         """Remember a micro-batch, and return the attempts that it is the first to bring."""
         if commit not in self.commits():
-            earlier = self.read(distinct_days(rows) if self.commits() else [])
+            earlier = possible_matches(rows, self.read) if self.commits() else self.read()
             arrivals = rows.select(*[name for name in self.columns if name != "dt"])
             self.write(with_day(new_attempts(arrivals, earlier)), commit)
         return self.read_commit(commit)

@@ -48,18 +48,20 @@ class StudySessionsJob(StreamJob):
 class StruggleAlertsJob(StreamJob):
     """Raises an alert when a student's wrong submits on one block reach ``failures`` in a row.
 
-    Submits count in their order of arrival, and only a correct one resets the count. That makes
-    the last ``failures`` submits of each student and block the only state that is needed.
+    Submits count in their order of arrival, and only a correct one resets the count. So the state
+    is the last ``failures`` wrong submits of the streaks that are still open. It lies in ``buckets``
+    by student, fixed at the first start, and a micro-batch reads those of its own students.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, failures: int = 3):
+    def __init__(self, spark: SparkSession, folder: str, failures: int = 3, buckets: int = 16):
         super().__init__(spark, folder)
         self.failures = failures
         self.seen = SeenAttempts(spark, f"{self.folder}/seen", with_grades=True)
         pair = "user_id string, block_id string"
         submit = "is_correct boolean, created_at timestamp_ntz"
         times = "first_failed_at timestamp_ntz, failed_at timestamp_ntz"
-        self.recent = self._keyed_table("recent", f"{pair}, age int, {submit}", *_PAIR, "age")
+        streak = f"{pair}, age int, {submit}"
+        self.recent = self._keyed_table("recent", streak, *_PAIR, "age", buckets=buckets)
         self.alerts = self._appended_table("alerts", f"src_pos bigint, {pair}, {times}")
 
     def process(self, rows: DataFrame, commit: int) -> None:
@@ -70,7 +72,7 @@ class StruggleAlertsJob(StreamJob):
         side_by_side(
             self.spark,
             lambda: self.alerts.write_once(self._alerts(submits), commit),
-            lambda: self.recent.upsert(self._latest(submits), commit),
+            lambda: self.recent.apply(self._latest(submits), commit),
         )
 
     def result(self) -> DataFrame:
@@ -80,7 +82,8 @@ class StruggleAlertsJob(StreamJob):
         """Spark applies this limit before the shuffle too, so a hot pair shrinks where it lies."""
         newest_first = Window.partitionBy(*_PAIR).orderBy(F.desc("is_new"), F.desc("src_pos"))
         aged = submits.withColumn("age", F.row_number().over(newest_first))
-        return aged.where(F.col("age") <= self.failures)
+        is_over = F.bool_or("is_correct").over(newest_first)
+        return aged.where(F.col("age") <= self.failures).withColumn("is_deleted", is_over)
 
     def _alerts(self, submits: DataFrame) -> DataFrame:
         parts = min(_SLICES_PER_CORE * self.spark.sparkContext.defaultParallelism, _MAX_SLICES)

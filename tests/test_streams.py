@@ -117,6 +117,19 @@ def test_sparks_own_state_survives_a_death_just_after_the_write(spark, tmp_path,
     assert_rows(feed.deliver(*second), undisturbed)
 
 
+def test_a_stream_has_its_own_partitions_and_leaves_the_callers_alone(spark, tmp_path):
+    Feed(spark, tmp_path, metrics.RejectMonitorJob).deliver(*raw_rows(["7"]))
+    assert len(list((tmp_path / "job/progress/state/0").glob("[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_only_open_streaks_are_remembered(spark, tmp_path):
+    feed = Feed(spark, tmp_path, students.StruggleAlertsJob)
+    feed.deliver(*[attempt(user, "2025-12-01 10:00", verdict=False) for user in ("ann", "bob")])
+    feed.deliver(attempt("ann", "2025-12-01 11:00", verdict=True))
+    assert_rows(feed.open().recent.read().select("user_id"), [("bob",)])
+
+
 def test_a_late_attempt_joins_two_sessions_and_another_moves_their_start(spark, tmp_path):
     feed = Feed(spark, tmp_path, students.StudySessionsJob)
     first, last = at("2025-12-01 23:40"), at("2025-12-02 00:40")
