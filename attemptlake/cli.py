@@ -18,6 +18,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from attemptlake import schema
+from attemptlake.files import Folder
 from attemptlake.operators.calendar import ALL_DAYS, DayRange, within
 from attemptlake.plans import daily, extract, load, quarantine, reporting
 from attemptlake.queries.catalog import all_queries
@@ -32,17 +33,29 @@ from attemptlake.streaming.ingest import IngestJob
 CLIENT_KEY_VARIABLE = "ATTEMPTLAKE_CLIENT_KEY"
 PASSWORD_VARIABLE = "ATTEMPTLAKE_DB_PASSWORD"
 
+
+def _metrics_job(lake: Lake, folder: str, args: argparse.Namespace) -> metrics.DailyMetricsJob:
+    """The job adds to its figures, so it keeps to the history that it was first started with."""
+    pin = Folder(lake.spark, folder)
+    if not pin.has("history_before"):
+        pin.write_text("history_before", str(lake.attempts.next_commit()))
+    history = lake.attempts.read(before=int(pin.read_text("history_before")))
+    return metrics.DailyMetricsJob(lake.spark, folder, history)
+
+
 STREAMS = {
-    "ingest": lambda lake, folder: IngestJob(lake.spark, folder, lake.attempts),
-    "metrics": lambda lake, folder: metrics.DailyMetricsJob(
-        lake.spark, folder, lake.attempts.read()
+    "ingest": lambda lake, folder, _: IngestJob(
+        lake.spark, folder, lake.attempts, lambda: reporting.follow_loads(lake)
+    ),
+    "metrics": _metrics_job,
+    "report": lambda lake, folder, args: metrics.DailyReportJob(
+        lake.spark, folder, state_partitions=args.state_partitions
     ),
-    "report": lambda lake, folder: metrics.DailyReportJob(lake.spark, folder),
-    "rejects": lambda lake, folder: metrics.RejectMonitorJob(lake.spark, folder),
-    "active-users": lambda lake, folder: metrics.ActiveUsersJob(lake.spark, folder),
-    "sessions": lambda lake, folder: students.StudySessionsJob(lake.spark, folder),
-    "struggles": lambda lake, folder: students.StruggleAlertsJob(lake.spark, folder),
-    "untested": lambda lake, folder: students.UntestedSubmitsJob(lake.spark, folder),
+    "rejects": lambda lake, folder, _: metrics.RejectMonitorJob(lake.spark, folder),
+    "active-users": lambda lake, folder, _: metrics.ActiveUsersJob(lake.spark, folder),
+    "sessions": lambda lake, folder, _: students.StudySessionsJob(lake.spark, folder),
+    "struggles": lambda lake, folder, _: students.StruggleAlertsJob(lake.spark, folder),
+    "untested": lambda lake, folder, _: students.UntestedSubmitsJob(lake.spark, folder),
 }
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -65,6 +78,8 @@ _OPTIONS = {
     "--job": {"choices": STREAMS, "help": "the streaming job"},
     "--landing": {"help": "the folder in which deliveries land"},
     "--every-seconds": {"type": float, "help": "keep running; by default catch up and stop"},
+    "--state-partitions": {"type": int, "help": "of the report job; fixed by its first start"},
+    "--rows-per-file": {"type": int, "default": 1_000_000, "help": "the most rows in one file"},
     "--name": {"help": "the query; without it, all are listed"},
     "--data": {"help": "the folder that holds the input tables"},
     "--out": {"help": "a new folder to write to"},
@@ -95,15 +110,17 @@ def _parser() -> argparse.ArgumentParser:
 
     add("import", _import, "--lake --attempts", "--sheet --format")
     add("extract", _extract, "--lake --url --client --first --last", "--slice-minutes")
-    add("daily", _daily, "--lake", "--run-date --url --client --slice-minutes --responses --format")
-    add("backfill", _backfill, "--lake", "--first --last --responses --format")
+    of_runs = "--responses --format --jdbc-url --jdbc-user"
+    add("daily", _daily, "--lake", f"--run-date --url --client --slice-minutes {of_runs}")
+    add("backfill", _backfill, "--lake", f"--first --last {of_runs}")
     add("ingest", _ingest, "--lake --raw", "--format")
     add("recover", _recover, "--lake")
     add("load", _load, "--lake --staged", "--format")
+    add("compact", _compact, "--lake", "--rows-per-file")
     add("deliver", _deliver, "--lake --jdbc-url", "--jdbc-user --first --last")
     add("dashboard", _dashboard, "--lake", "--first --last")
     add("export", _export, "--lake --out")
-    add("stream", _stream, "--lake --job --landing", "--every-seconds")
+    add("stream", _stream, "--lake --job --landing", "--every-seconds --state-partitions")
     add("query", _query, "", "--name --data --out")
     return parser
 
@@ -131,15 +148,15 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     day = DayRange.day_before(run_date)
     if args.url:
         _fetch(lake, day, args)
-    summary = daily.run_daily(_responses(lake, args), lake, run_date)
+    summary = daily.run_daily(_responses(lake, args), lake, run_date, database=_table(spark, args))
     _print(asdict(summary))
     return summary.is_finished
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the job for every requested day that isn't finished."""
-    lake = Lake(spark, args.lake)
-    summaries = daily.backfill(_responses(lake, args), lake, DayRange(args.first, args.last))
+    lake, days = Lake(spark, args.lake), DayRange(args.first, args.last)
+    summaries = daily.backfill(_responses(lake, args), lake, days, database=_table(spark, args))
     for summary in summaries:
         _print(asdict(summary))
     return all(summary.is_finished for summary in summaries)
@@ -162,19 +179,23 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _announce(load.load_batches(staged, Lake(spark, args.lake)))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Merge the small files that loads have left in the stored attempts."""
+    _print({"rewritten": Lake(spark, args.lake).attempts.compact(args.rows_per_file)})
+    return True
+
+
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Copy the stored attempts to a relational database, one day per transaction."""
     stored = within(Lake(spark, args.lake).attempts.read(), DayRange(args.first, args.last))
     batches = stored.withColumnsRenamed({"dt": "batch_date", "id": "src_pos"})
-    database = Database(args.jdbc_url, args.jdbc_user, os.environ.get(PASSWORD_VARIABLE))
-    return _announce(load.deliver_batches(batches, DatabaseTable(spark, database)))
+    return _announce(load.deliver_batches(batches, _table(spark, args)))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Refresh the dashboard's cards, unfiltered and for a range of days."""
-    lake = Lake(spark, args.lake)
+    """Add what was loaded since to the dashboard's cards, unfiltered and for a range of days."""
     filters = {"all": ALL_DAYS, "range": DayRange(args.first, args.last)}
-    reporting.refresh_dashboard(lake.attempts.read(), filters, lake)
+    reporting.follow_loads(Lake(spark, args.lake), filters)
     return True
 
 
@@ -187,7 +208,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a streaming job; its progress and tables are kept in the lake."""
     lake = Lake(spark, args.lake)
-    job = STREAMS[args.job](lake, lake.path(f"streams/{args.job}"))
+    job = STREAMS[args.job](lake, lake.path(f"streams/{args.job}"), args)
     every = timedelta(seconds=args.every_seconds) if args.every_seconds else None
     job.start(job.read_landing(args.landing), every).awaitTermination()
     return True
@@ -217,6 +238,11 @@ def _fetch(lake: Lake, days: DayRange, args: argparse.Namespace) -> bool:
     return not done.unanswered_cnt
 
 
+def _table(spark: SparkSession, args: argparse.Namespace) -> DatabaseTable | None:
+    database = Database(args.jdbc_url, args.jdbc_user, os.environ.get(PASSWORD_VARIABLE))
+    return DatabaseTable(spark, database) if args.jdbc_url else None
+
+
 def _responses(lake: Lake, args: argparse.Namespace) -> DataFrame:
     if args.responses:
         return read_landed(lake.spark, args.responses, schema.API_RESPONSE, args.format)

@@ -13,6 +13,7 @@ from attemptlake.sources.tables import read_attempts
 from attemptlake.workspace import new_folder
 
 RUN_DATE = date(2025, 12, 1)
+OUTAGE_DAY = date(2025, 12, 2)
 EXTRACT_DAYS = DayRange(date(2025, 12, 1), date(2025, 12, 7))
 REPORT_DAYS = DayRange(date(2025, 11, 28), date(2025, 12, 14))
 DASHBOARD_DAYS = DayRange(date(2025, 10, 1), date(2025, 10, 31))

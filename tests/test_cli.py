@@ -96,6 +96,15 @@ def test_a_stream_catches_up_and_stops(spark, run, lake, small_data, tmp_path):
     assert spark.read.parquet(lake.path("streams/struggles/alerts")).count()
 
 
+def test_the_ingest_stream_keeps_the_cards_current(spark, run, lake, small_data, tmp_path):
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{small_data}/api_responses.parquet").write.parquet(landing)
+    assert run("stream", "--job", "ingest", "--landing", landing) == (0, [])
+    assert run("compact", "--rows-per-file", "20")[1][0]["rewritten"]
+    shown = lake.cards.read().where("card = 'attempts_count'").selectExpr("sum(cnt)")
+    assert shown.first()[0] == lake.attempts.read().count() > 0
+
+
 def test_queries_are_listed_and_run(spark, small_data, capsys):
     assert cli.main(["query"]) == 0
     assert "daily_stats" in capsys.readouterr().out
