@@ -1,9 +1,33 @@
-"""Strict JSON parsing into variants, which keep each value's JSON type."""
+"""Strict JSON parsing into variants, which keep each value's JSON type.
+
+Spark's parser also refuses some valid JSON: numbers of over 1,000 digits, 1,000 levels of nesting,
+names of over 50,000 characters. So the long texts that it refuses, and those with a number that no
+double can hold, are read by Python. It hands back a stand-in that is within those limits, and the
+exact text of each element of an array. All other texts stay in the JVM.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+import sys
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+# No shorter text can reach a limit of Spark's parser.
+_SHORTEST_BEYOND_LIMITS = 1000
+_HUGE_NUMBER = r"[:,\[]\s*+-?(?:\d{200}|[\d.]++[eE][+-]?\d{3})"
+
+# What a stand-in keeps.
+_MAX_DEPTH = 100
+_MAX_NAME = 20_000
+_MAX_STRING = 9_000_000
+
+_REREAD = pa.struct({"stand_in": pa.string(), "element_texts": pa.list_(pa.string())})
+_BEFORE_ELEMENT = re.compile(r"[ \t\r\n]*+[\[,][ \t\r\n]*+(?!])")
 
 
 def with_json(rows: DataFrame, name: str, text: Column, as_type: str) -> DataFrame:
@@ -12,18 +36,42 @@ def with_json(rows: DataFrame, name: str, text: Column, as_type: str) -> DataFra
     Text is JSON only if it is exactly one value with nothing but white space around it. ``name``
     is null if it isn't, or if the value doesn't have the shape of ``as_type``. The last value of
     a repeated key counts; Spark offers that only as a session setting, which is switched on here.
+
+    For an ``array<variant>``, ``element_texts`` has the elements as they were written if their
+    variants are stand-ins, and is null otherwise.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    keeps_elements = as_type == "array<variant>"
+    is_odd = ~F.col("is_json") & (F.octet_length(text) >= _SHORTEST_BEYOND_LIMITS)
+    if keeps_elements:
+        is_odd |= text.rlike(_HUGE_NUMBER)
     # Spark stops reading after the first value and would overlook trailing text. Parsed as
     # "[text, hash of text]", the hash comes second only if the text is one whole value.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return (
+    wrapped = F.coalesce(F.try_parse_json("_reread.stand_in"), F.expr("if(is_json, _sealed, null)"))
+    parsed = (
         rows.withColumn("_sealed", sealed)
         .withColumn("is_json", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal))
-        .withColumn(name, F.when(F.col("is_json"), F.try_variant_get("_sealed", "$[0]", as_type)))
-        .drop("_sealed")
+        .withColumn("_reread", F.arrow_udf(_reread, from_arrow_type(_REREAD))(F.when(is_odd, text)))
+        .withColumn("_sealed", wrapped)
+        .withColumns(
+            {
+                "is_json": F.col("_sealed").isNotNull(),
+                name: F.try_variant_get("_sealed", "$[0]", as_type),
+                **({"element_texts": F.col("_reread.element_texts")} if keeps_elements else {}),
+            }
+        )
     )
+    return parsed.drop("_sealed", "_reread")
+
+
+def is_json_array(text: str) -> bool:
+    """Whether ``with_json`` would find an array in the text."""
+    try:
+        return isinstance(_decoder().decode(text), list)
+    except (ValueError, RecursionError):
+        return False
 
 
 def json_type(value: Column) -> Column:
@@ -33,3 +81,47 @@ def json_type(value: Column) -> Column:
         "'BOO', 'boolean', 'ARR', 'array', 'DEC', 'number', 'DOU', 'number')"
     )
     return by_spark_type[F.substring(F.schema_of_variant(value), 1, 3)]
+
+
+def _reread(texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    results = [_reread_text(text) for text in distinct.dictionary.to_pylist()]
+    return pa.array(results, _REREAD).take(distinct.indices)
+
+
+def _reread_text(text: str) -> dict:
+    """The stand-in, inside an array, and the texts of the elements; nothing if it isn't JSON."""
+    decoder = _decoder()
+    try:
+        value = decoder.decode(text)
+    except (ValueError, RecursionError):
+        return {}
+    elements, end = [], 0
+    while gap := _BEFORE_ELEMENT.match(text, end):
+        _, end = decoder.raw_decode(text, gap.end())
+        elements.append(text[gap.end() : end])
+    return {"stand_in": json.dumps([_within_limits(value, _MAX_DEPTH)]), "element_texts": elements}
+
+
+def _decoder() -> json.JSONDecoder:
+    def number(text: str) -> float:
+        return max(-sys.float_info.max, min(float(text), sys.float_info.max))
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.JSONDecoder(
+        parse_int=lambda text: int(text) if len(text) < 40 else number(text),
+        parse_float=number,
+        parse_constant=refuse,
+    )
+
+
+def _within_limits(value, depth: int):
+    if isinstance(value, str):
+        return value[:_MAX_STRING]
+    if isinstance(value, list):
+        return [_within_limits(inner, depth - 1) for inner in value if depth]
+    if isinstance(value, dict):
+        return {key[:_MAX_NAME]: _within_limits(value[key], depth - 1) for key in value if depth}
+    return value

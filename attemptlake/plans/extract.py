@@ -8,20 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attemptlake.operators.responses import (
-    REQUEST,
-    decode_responses,
-    is_usable,
-    judge_responses,
-    near_requests,
-)
+from attemptlake.operators.responses import REQUEST, decode_all, is_usable
 from attemptlake.parallel import side_by_side
 from attemptlake.sinks.lake import Lake
+from attemptlake.sinks.tables import COMMIT
 from attemptlake.sources.api import ApiAccess, Transport, with_bounds_as_sent
-from attemptlake.workspace import checkpointed
+from attemptlake.workspace import Scratch, checkpointed
 
 log = logging.getLogger(__name__)
 
+_AS_SENT = ["client", "start_text", "end_text"]
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -36,44 +33,58 @@ def extract(requests: DataFrame, transport: Transport, access: ApiAccess, lake:
 
     Requests that an earlier extract got answered are skipped, since the daily job would count
     their records twice. The answers are written first and read back, so that no later step calls
-    the API again.
+    the API again, and an extract that stopped after that is finished by the next one.
     """
     requests = requests.select(*REQUEST)
     blank = "client is null or client = '' or range_start is null or range_end is null"
     if not requests.where(blank).isEmpty():
         raise ValueError("the client, the start and the end must not be empty")
-    if lake.responses.commits():
-        earlier = judge_responses(near_requests(lake.responses.read(), requests))
-        requests = requests.join(earlier.where(is_usable()), REQUEST, "anti")
-
-    commit = lake.responses.write(transport.send(requests.distinct(), access))
-    answers = lake.responses.read_commit(commit)
-    outcomes, _ = side_by_side(
-        lake.spark,
-        lambda: checkpointed(_outcomes(answers)),
-        lambda: lake.records.write(decode_responses(answers), commit),
-    )
-    unanswered_cnt = outcomes.where("response_id is null").count()
-    note = {"complete": not unanswered_cnt, "unanswered_cnt": unanswered_cnt}
-    lake.requests.write(with_bounds_as_sent(outcomes), commit, note)
+    for commit in sorted({*lake.responses.commits()} - {*lake.requests.commits()}):
+        _land(commit, lake)
+
+    asked = with_bounds_as_sent(requests.distinct())
+    answered = lake.requests.read().where("response_id is not null")
+    still_open = asked.join(answered, _AS_SENT, "anti").select(*REQUEST)
+    unanswered_cnt = _land(lake.responses.write(transport.send(still_open, access)), lake)
+
+    latest = F.max_by(F.struct("try_cnt", "response_id", "record_cnt"), COMMIT).alias("latest")
+    recorded = lake.requests.read_commits(lake.requests.commits()).join(asked, _AS_SENT, "semi")
+    outcomes = recorded.groupBy(*_AS_SENT).agg(latest).select(*_AS_SENT, "latest.*")
+    return Extract(outcomes, unanswered_cnt)
+
+
+def _land(commit: int, lake: Lake) -> int:
+    """Publish the records and then the outcomes of one commit of answers, parsing each once.
+
+    Returns the number of requests that stayed unanswered.
+    """
+    with Scratch(lake.spark) as scratch:
+        answers = lake.responses.read_commit(commit)
+        decoded = scratch.keep(decode_all(answers, ["response_id", *REQUEST]))
+        outcomes, _ = side_by_side(
+            lake.spark,
+            lambda: scratch.keep(_outcomes(decoded)),
+            lambda: lake.records.write_once(decoded.where("pos is not null"), commit),
+        )
+        unanswered_cnt = outcomes.where("response_id is null").count()
+        note = {"complete": not unanswered_cnt, "unanswered_cnt": unanswered_cnt}
+        lake.requests.write(with_bounds_as_sent(outcomes), commit, note)
     if unanswered_cnt:
         log.warning("extract %d is incomplete: %d requests unanswered", commit, unanswered_cnt)
-    return Extract(lake.requests.read_commit(commit), unanswered_cnt)
+    return unanswered_cnt
 
 
-def _outcomes(answers: DataFrame) -> DataFrame:
-    return (
-        judge_responses(answers)
-        .groupBy(*REQUEST)
-        .agg(
-            F.count("*").alias("try_cnt"),
-            F.max(F.when(is_usable(), F.col("response_id"))).alias("response_id"),
-            F.max("record_cnt").alias("record_cnt"),
-        )
+def _outcomes(decoded: DataFrame) -> DataFrame:
+    return decoded.groupBy(*REQUEST).agg(
+        F.count_if(F.zeroifnull("pos") <= 1).alias("try_cnt"),
+        F.max(F.when(is_usable(), F.col("response_id"))).alias("response_id"),
+        F.max(F.when(is_usable(), F.zeroifnull("pos"))).cast("bigint").alias("record_cnt"),
     )
 
 
 def decode_saved(responses: DataFrame, lake: Lake) -> DataFrame:
     """The records of the usable responses. The others are set aside, never taken as empty."""
-    lake.unusable_responses.upsert(judge_responses(responses).where(~is_usable()))
-    return decode_responses(responses)
+    refused = F.when(~is_usable(), F.struct(*responses.columns)).alias("refused")
+    decoded = checkpointed(decode_all(responses, ["response_id", refused]))
+    lake.unusable_responses.upsert(decoded.where(~is_usable()).select("refused.*", "outcome"))
+    return decoded.where("pos is not null").drop("refused", "outcome")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import http.client
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -21,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from attemptlake import schema
 from attemptlake.functions import clock
+from attemptlake.functions.json_text import is_json_array
 from attemptlake.operators.ordered import number_rows
 from attemptlake.operators.responses import (
     FIRST_ERROR_STATUS,
@@ -153,7 +153,7 @@ class HttpTransport:
             except Exception as failure:
                 # The text of an exception often quotes the address, and with it the key.
                 raise RuntimeError(_redact(repr(failure), key)) from None
-            if status < FIRST_ERROR_STATUS and _is_json_array(body):
+            if status < FIRST_ERROR_STATUS and is_json_array(body):
                 yield answer | {"http_status": status, "body": body}
                 return
             yield answer | {"http_status": status, "body": _redact(body, key)}
@@ -176,15 +176,5 @@ class ReplayTransport:
         return nearby.join(tried, "response_id", "semi")
 
 
-def _is_json_array(body: str) -> bool:
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    try:
-        return isinstance(json.loads(body, parse_constant=refuse), list)
-    except (ValueError, RecursionError):
-        return False
-
-
 def _redact(text: str, key: str) -> str:
     return text.replace(key, REDACTED).replace(urllib.parse.quote_plus(key), REDACTED)

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from attemptlake import schema
 from attemptlake.plans.extract import extract
 from attemptlake.queries import extraction
+from attemptlake.sinks.tables import CommitTable
 from attemptlake.sources import api
 from tests.support import datasets, model
 from tests.support.compare import assert_rows
@@ -67,13 +68,40 @@ def test_tries_stop_at_the_first_usable_answer_and_a_rerun_asks_only_for_the_res
     assert lake.requests.note() == {"complete": False, "unanswered_cnt": 1}
 
     done = extract(requests(spark), transport(lambda *_: (200, "[4]")), ACCESS, lake)
-    assert_rows(done.outcomes.selectExpr(*summary), [("03", 1, 1)])
+    assert_rows(done.outcomes.selectExpr(*summary), [("01", 1, 2), ("02", 3, 0), ("03", 1, 1)])
     assert lake.requests.note()["complete"]
     in_order = lake.records.read().orderBy("response_id", "pos")
     assert [row.raw for row in in_order.collect()] == ["1", "2", "4"]
     assert lake.responses.read().select("response_id").distinct().count() == 8
 
 
+@pytest.mark.parametrize("last_written", ["responses", "records", "requests"])
+def test_an_extract_stopped_after_any_write_ends_like_a_clean_one(
+    spark, lake, monkeypatch, last_written
+):
+    answers = [([1, 2], 200, (0, 8)), ([3], 500, (8, 16)), ([], 200, (16, 24))]
+    rows = [
+        datasets.response(no, START.date(), body, status, hours=hours)
+        for no, (body, status, hours) in enumerate(answers)
+    ]
+    recorded, write = datasets.frame(spark, rows, schema.API_RESPONSE), CommitTable.write
+
+    def write_and_die(table, *arguments):
+        commit = write(table, *arguments)
+        if table.folder.path.endswith(last_written):
+            raise OSError("machine lost")
+        return commit
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="lost"):
+        broken.setattr(CommitTable, "write", write_and_die)
+        extract(recorded, api.ReplayTransport(recorded), ACCESS, lake)
+    done = extract(recorded, api.ReplayTransport(recorded), ACCESS, lake)
+    assert_rows(lake.records.read(), [(0, 1, "1"), (0, 2, "2")])
+    outcomes = done.outcomes.select("try_cnt", "response_id", "record_cnt")
+    assert_rows(outcomes, [(1, 0, 2), (1, None, None), (1, 2, 0)])
+    assert lake.requests.note() == {"complete": False, "unanswered_cnt": 1}
+
+
 def test_the_key_stays_out_of_saved_error_pages(spark, lake):
     def refuse(url, parameters, timeout):
         return 403, f"{parameters['client_key']} in {urllib.parse.urlencode(parameters)}"

@@ -4,9 +4,13 @@ import json
 import random
 from datetime import date
 
+import pyarrow as pa
+
 from attemptlake import schema
-from attemptlake.operators import responses
-from attemptlake.plans import extract
+from attemptlake.functions import json_text
+from attemptlake.functions.json_text import is_json_array
+from attemptlake.operators import responses, validation
+from attemptlake.plans import daily, extract
 from attemptlake.queries import extraction
 from tests.support import datasets, model
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -67,6 +71,41 @@ def test_decoded_records_keep_their_values_and_types(spark, any_data):
     assert len(decoded) == len(expected)
 
 
+def test_valid_json_beyond_the_limits_of_sparks_parser_loses_nothing(spark, lake):
+    extras = [
+        f'"x": {"7" * 1001}',
+        f'"x": {"[" * 1000}{"]" * 1000}',
+        f'"{"k" * 50_001}": 1',
+        '"x": 1e400',
+        f'"x": [-{"9" * 400}, 1E-400]',
+    ]
+    sound = [json.dumps(datasets.record(lti_user_id=f"u{no}")) for no in range(len(extras))]
+    texts = [f"{record[:-1]}, {extra}}}" for record, extra in zip(sound, extras, strict=True)]
+    raw = datasets.raw_rows([*texts, *(f"{text}]" for text in texts)])
+    judged = validation.judge_raw(frame(spark, raw, schema.RAW_RECORD))
+    assert_rows(judged.select("reject_reason"), [(None,), ("not_an_object",)] * len(texts))
+
+    bodies = [f" [ {text} ,\n7 ] " for text in texts]
+    assert all(map(is_json_array, bodies))
+    rows = [response(no, DAY, body) for no, body in enumerate(bodies)]
+    answers = frame(spark, rows, schema.API_RESPONSE)
+    decoded = responses.decode_responses(answers).select("user_text", "raw")
+    assert_rows(decoded, [row for no, t in enumerate(texts) for row in [(f"u{no}", t), (None, "7")]])
+    summary = daily.run_daily(answers, lake, date(2025, 12, 2))
+    assert (summary.status, summary.inserted_cnt) == ("success", len(texts))
+
+
+def test_sound_texts_never_reach_the_python_parser(spark, monkeypatch):
+    def nothing_expected(texts):
+        assert texts.null_count == len(texts)
+        return pa.nulls(len(texts), result_type)
+
+    result_type = json_text._REREAD
+    monkeypatch.setattr(json_text, "_reread", nothing_expected)
+    rows = [response(1, DAY, [datasets.record(lti_user_id="1e400" * 6)] * 50)]
+    assert len(responses.decode_responses(frame(spark, rows, schema.API_RESPONSE)).collect()) == 50
+
+
 def test_a_gap_is_as_small_as_one_microsecond(spark):
     rows = [
         response(1, DAY, [], hours=(0, 6)),
