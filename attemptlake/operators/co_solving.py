@@ -1,12 +1,14 @@
 """Students who keep solving the same blocks at the same moment, a hint of shared solutions.
 
 A *cell* is one block during twice the allowed distance in time, so a solution has to look only
-in its own cell and the nearer neighbour. Two exact devices keep a crowded cell, such as the
-opening task of an exam, from producing all its pairs in one task:
+in its own cell and the nearer neighbour. In a crowded cell, such as a task of an exam, most students
+meet by chance. Three exact devices keep those meetings from becoming rows:
 
 * A pair needs several blocks in common, so it is still found if each student's few most crowded
-  solutions are *held back* from the search. They are looked up afterwards, for found pairs only.
-* What remains of a crowded cell is cut into tiles that are joined in parallel.
+  solutions are *held back* from the search. They are looked up afterwards, for candidates only.
+* The other crowded solutions are searched two at a time, and few students meet twice by chance. An
+  account with too many of them for that searches them singly, on behalf of all its pairs.
+* What is still crowded then is cut into tiles that are joined in parallel.
 """
 
 from __future__ import annotations
@@ -19,34 +21,40 @@ from pyspark.sql import functions as F
 from attemptlake.functions import attempt, clock
 from attemptlake.operators.blocks import on_blocks
 from attemptlake.operators.components import connected_components
-from attemptlake.operators.salting import with_group_sum
+from attemptlake.operators.salting import lookup, with_group_sum
 from attemptlake.workspace import Scratch, checkpointed
 
 _CELL = ["block_id", "cell"]
+# The student who searches, and the one who is found.
 _PAIR = ["user_a", "user_b"]
-
-# The columns that count the tiles of the cell before, of a row's own cell, and of the cell after.
-_TILES = {-1: "tiles_before", 0: "tiles", 1: "tiles_after"}
+# Students meet on two solutions; a single search names the same one twice.
+_MEETING = ["block_1", "cell_1", "block_2", "cell_2"]
 
 
 def co_solving_pairs(
     attempts: DataFrame,
     within: timedelta = clock.MINUTE,
     min_blocks: int = 4,
+    crowd_size: int = 16,
+    most_in_twos: int = 64,
     tile_size: int = 256,
 ) -> DataFrame:
     """The pairs whose first solutions of at least ``min_blocks`` blocks lie ``within`` each other.
 
-    ``tile_size`` is the number of solutions above which a cell is crowded. It changes how the work
-    is divided, never the result.
+    A cell of more than ``crowd_size`` solutions is crowded, a student with up to ``most_in_twos``
+    solutions in or next to crowds searches in twos, and a tile holds about ``tile_size`` students.
+    These three change how the work is divided, never the result.
     """
-    solutions = _solutions(attempts, within, min_blocks, tile_size)
-    found = _search(solutions, within).where(F.expr("together_cnt + held_cnt") >= min_blocks)
-    return (
-        _add_held_back(found, solutions, within)
-        .where(F.col("together_cnt") >= min_blocks)
-        .select(*_PAIR, "together_cnt", "a_first_cnt", "solved_a", "solved_b")
-    )
+    with Scratch(attempts.sparkSession) as scratch:
+        solutions = _solutions(attempts, within, min_blocks, crowd_size, most_in_twos, scratch)
+        candidates = checkpointed(_search(solutions, within, min_blocks, tile_size, scratch))
+    in_order = """
+        if(user_a < user_b,
+           struct(user_a, user_b, together_cnt, a_first_cnt, solved_a, solved_b),
+           struct(user_b as user_a, user_a as user_b, together_cnt, b_first_cnt as a_first_cnt,
+                  solved_b as solved_a, solved_a as solved_b)) as pair"""
+    pairs = _add_held_back(candidates, solutions, within).where(F.col("together_cnt") >= min_blocks)
+    return pairs.selectExpr(in_order).select("pair.*")
 
 
 def co_solving_groups(pairs: DataFrame) -> DataFrame:
@@ -63,9 +71,14 @@ def co_solving_groups(pairs: DataFrame) -> DataFrame:
 
 
 def _solutions(
-    attempts: DataFrame, within: timedelta, min_blocks: int, tile_size: int
+    attempts: DataFrame,
+    within: timedelta,
+    min_blocks: int,
+    crowd_size: int,
+    most_in_twos: int,
+    scratch: Scratch,
 ) -> DataFrame:
-    """First solutions with their cell, the tiles around it, and whether they are held back.
+    """First solutions with their cell, their ``rank`` from a student's most crowded, and their part.
 
     The windows see one row per block that a student solved.
     """
@@ -76,80 +89,117 @@ def _solutions(
         .agg(F.min("created_at").alias("solved_at"))
         .withColumn("cell", clock.slot(F.col("solved_at"), 2 * within))
     )
-    of_user = Window.partitionBy("user_id")
-    most_tiles = F.greatest(*_TILES.values())
-    crowding = F.row_number().over(of_user.orderBy(most_tiles.desc(), "block_id"))
-    with Scratch(attempts.sparkSession) as scratch:
-        # Written down, the crowds have a measured size, by which Spark broadcasts them or not.
-        crowds = scratch.keep(_crowds(firsts, tile_size))
-        return checkpointed(
-            firsts.join(crowds, _CELL, "left")
-            .fillna(1, list(_TILES.values()))
-            .withColumn("is_held", (most_tiles > 1) & (crowding < min_blocks))
-            .withColumn("held_cnt", F.count_if("is_held").over(of_user))
-            .withColumn("solved_cnt", F.count("*").over(of_user))
-            .where(F.col("solved_cnt") >= min_blocks)
-        )
-
-
-def _crowds(firsts: DataFrame, tile_size: int) -> DataFrame:
-    """The cells in or next to a crowd, with the tiles of each crowded one of the three."""
-    tiles = [F.expr(f"max(if(side = {side}, size, null)) {name}") for side, name in _TILES.items()]
-    return (
+    # ``crowd`` is the size of a crowded cell, 0 next to one, and null elsewhere.
+    crowds = scratch.keep(
         firsts.groupBy(*_CELL)
-        .agg(F.ceil(F.count("*") / tile_size).alias("size"))
-        .where("size > 1")
-        .withColumn("side", F.explode(F.lit(list(_TILES))))
-        .groupBy("block_id", F.expr("cell - side as cell"))
-        .agg(*tiles)
+        .count()
+        .where(F.col("count") > crowd_size)
+        .withColumn("side", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("block_id", F.expr("cell + side as cell"))
+        .agg(F.expr("max(if(side = 0, count, 0)) as crowd"))
+    )
+    of_user = Window.partitionBy("user_id")
+    ranked = lookup(firsts, crowds, _CELL, ["user_id"], "left").withColumns(
+        {
+            "rank": F.row_number().over(of_user.orderBy(F.desc("crowd"), "block_id")),
+            "in_twos": (F.count("crowd").over(of_user) <= most_in_twos) & F.lit(min_blocks > 1),
+            "solved_cnt": F.count("*").over(of_user),
+        }
+    )
+    return checkpointed(
+        ranked.where(F.col("solved_cnt") >= min_blocks)
+        .withColumn("is_held", F.expr(f"zeroifnull(crowd) > 0 and (in_twos or rank < {min_blocks})"))
+        .withColumn("held_cnt", F.count_if("is_held").over(of_user))
     )
 
 
-def _in_role(solutions: DataFrame, role: str, *others: str) -> DataFrame:
-    return solutions.selectExpr(
-        "block_id", f"user_id as user_{role}", f"solved_at as at_{role}", *others
-    )
+def _numbered(solutions: DataFrame, *numbers: int) -> DataFrame:
+    sources = {"block": "block_id", "cell": "cell", "at": "solved_at", "rank": "rank"}
+    columns = [f"{source} as {name}_{no}" for no in numbers for name, source in sources.items()]
+    student = ["in_twos", "solved_cnt", "held_cnt"] if 1 in numbers else []
+    return solutions.selectExpr("user_id", *student, *columns)
 
 
-def _are_together(within: timedelta) -> Column:
-    return F.abs(F.col("at_a") - F.col("at_b")) <= clock.interval(within)
+def _meeting_places(singly: DataFrame, in_twos: DataFrame, condition: str = "true") -> DataFrame:
+    twos = _numbered(in_twos, 1).join(_numbered(in_twos, 2), "user_id")
+    return _numbered(singly, 1, 2).unionByName(twos.where(f"block_1 < block_2 and {condition}"))
 
 
-def _search(solutions: DataFrame, within: timedelta) -> DataFrame:
-    """Count, for every pair, the common solutions that its first student hasn't held back."""
-    looks_ahead = clock.slot(F.col("at_a") + clock.interval(within), 2 * within) > F.col("cell")
-    details = ["solved_cnt as solved_a", "held_cnt", "cell", *_TILES.values()]
-    seekers = (
-        _in_role(solutions.where("not is_held"), "a", *details)
-        .withColumn("side", F.explode(F.array(F.lit(0), F.when(looks_ahead, 1).otherwise(-1))))
-        .withColumn("tiles", F.array(*_TILES.values())[F.col("side") + 1])
-        .withColumn("cell", F.col("cell") + F.col("side"))
-        .withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
-    )
-    partners = _in_role(
-        solutions, "b", "solved_cnt as solved_b", "cell", "pmod(xxhash64(user_id), tiles) as tile"
+def _meetings(
+    solutions: DataFrame, within: timedelta, min_blocks: int, tile_size: int, scratch: Scratch
+) -> DataFrame:
+    """The searched solutions, or twos of them, that another student matches.
+
+    If all common solutions of a pair are held back, the two least crowded of them are searched.
+    """
+    seekers = _meeting_places(
+        solutions.where("not is_held"),
+        solutions.where(f"is_held and in_twos and rank >= {min_blocks - 1}"),
+        f"greatest(rank_1, rank_2) >= {min_blocks}",
     )
+    for no in (1, 2):
+        cell = F.col(f"cell_{no}")
+        looks_ahead = clock.slot(F.col(f"at_{no}") + clock.interval(within), 2 * within) > cell
+        nearer = cell + F.when(looks_ahead, 1).otherwise(-1)
+        seekers = seekers.withColumn(f"cell_{no}", F.explode(F.array(cell, nearer)))
+    seekers = seekers.where("block_1 != block_2 or cell_1 = cell_2")
+    partners = _meeting_places(solutions, solutions.where("in_twos and crowd is not null"))
+
+    tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
+    busy = scratch.keep(partners.groupBy(*_MEETING).agg(tiles).where("tiles > 1"))
+    busy_cnt = busy.count()
+
+    def in_role(rows: DataFrame, role: str, tile: str) -> DataFrame:
+        own = f"struct(in_twos, user_id, solved_cnt, held_cnt, at_1, at_2) as {role}"
+        tiled = lookup(rows, busy, _MEETING, ["user_id"], "left", busy_cnt)
+        return tiled.selectExpr(*_MEETING, f"{tile} as tile", own)
+
     return (
-        seekers.join(partners, [*_CELL, "tile"])
-        .where(F.expr("user_a < user_b") & _are_together(within))
-        .groupBy(*_PAIR, "solved_a", "solved_b", "held_cnt")
-        .agg(F.count("*").alias("together_cnt"), F.expr("count_if(at_a < at_b) as a_first_cnt"))
+        in_role(seekers, "a", "explode(sequence(0, ifnull(tiles, 1) - 1))")
+        .join(in_role(partners, "b", "pmod(xxhash64(user_id), ifnull(tiles, 1))"), [*_MEETING, "tile"])
+        .where("(a.in_twos, a.user_id) < (b.in_twos, b.user_id)")
+        .where(_are_close("a.at_1", "b.at_1", within) & _are_close("a.at_2", "b.at_2", within))
     )
 
 
-def _add_held_back(found: DataFrame, solutions: DataFrame, within: timedelta) -> DataFrame:
-    """Add the common solutions that the first student of each found pair held back."""
-    late_finds = (
-        found.select(*_PAIR)
-        .join(_in_role(solutions.where("is_held"), "a"), "user_a")
-        .join(_in_role(solutions, "b"), ["user_b", "block_id"])
-        .where(_are_together(within))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("together"), F.expr("count_if(at_a < at_b) as a_first"))
+def _search(
+    solutions: DataFrame, within: timedelta, min_blocks: int, tile_size: int, scratch: Scratch
+) -> DataFrame:
+    """The pairs that can still reach ``min_blocks``, with the counts of their single meetings."""
+    meetings = _meetings(solutions, within, min_blocks, tile_size, scratch).selectExpr(
+        *[f"{role}.user_id as user_{role}" for role in "ab"],
+        *[f"{role}.solved_cnt as solved_{role}" for role in "ab"],
+        *[f"if(block_1 = block_2, {role}.at_1, null) as at_{role}" for role in "ab"],
+        "a.held_cnt",
     )
-    return found.join(late_finds, _PAIR, "left").withColumns(
-        {
-            "together_cnt": F.expr("together_cnt + zeroifnull(together)"),
-            "a_first_cnt": F.expr("a_first_cnt + zeroifnull(a_first)"),
-        }
+    counted = meetings.groupBy(*_PAIR, "solved_a", "solved_b", "held_cnt").agg(*_counts())
+    return counted.where(F.expr("together_cnt + held_cnt") >= min_blocks).drop("held_cnt")
+
+
+def _add_held_back(candidates: DataFrame, solutions: DataFrame, within: timedelta) -> DataFrame:
+    """Add the common solutions that the searching student of each candidate pair held back."""
+    held = solutions.where("is_held").selectExpr("user_id user_a", "block_id", "solved_at at_a")
+    others = solutions.selectExpr("user_id user_b", "block_id", "solved_at at_b")
+    pair = [*_PAIR, "solved_a", "solved_b"]
+    late_finds = (
+        candidates.select(*pair)
+        .join(held, "user_a")
+        .join(others, ["user_b", "block_id"])
+        .where(_are_close("at_a", "at_b", within))
+        .groupBy(*pair)
+        .agg(*_counts())
     )
+    sums = [F.sum(name).alias(name) for name in candidates.columns if name not in pair]
+    return candidates.unionByName(late_finds).groupBy(*pair).agg(*sums)
+
+
+def _are_close(one: str, other: str, within: timedelta) -> Column:
+    return F.abs(F.col(one) - F.col(other)) <= clock.interval(within)
+
+
+def _counts() -> list[Column]:
+    return [
+        F.count("at_a").alias("together_cnt"),
+        F.expr("count_if(at_a < at_b) as a_first_cnt"),
+        F.expr("count_if(at_b < at_a) as b_first_cnt"),
+    ]

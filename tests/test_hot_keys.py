@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from attemptlake.operators import ordered, salting
+from attemptlake.operators import co_solving, ordered, salting
 from attemptlake.operators.co_solving import co_solving_pairs
 from attemptlake.operators.components import connected_components
 from attemptlake.queries.students import CO_SOLVING_PAIRS_SQL
+from attemptlake.session import own_session
 from attemptlake.sources.tables import read_attempts
 from tests.support import datasets
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -80,21 +81,22 @@ def test_numbers_are_consecutive_across_many_partitions(spark):
     assert tally == Counter(batch for batch, _ in in_order)
 
 
-@pytest.mark.parametrize("edges_per_batch", [1, 50, 10_000])
-def test_components_follow_long_chains_hubs_and_cycles(spark, edges_per_batch):
-    spark = spark.newSession()
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
+@pytest.mark.parametrize("links_per_task", [1, 50, 10_000])
+def test_components_follow_long_chains_hubs_and_cycles(spark, links_per_task):
     chain = random.Random(1).sample(range(200), 200)
     links = [*pairwise(chain), *[(999, spoke) for spoke in range(300, 400)]]
     links += [(500, 501), (501, 502), (502, 500), (501, 500), (600, 600)]
     edges = frame(spark, [{"a": a, "b": b} for a, b in links], "a bigint, b bigint")
     expected = dict.fromkeys(chain, 0) | dict.fromkeys([*range(300, 400), 999], 300)
     expected |= dict.fromkeys(range(500, 503), 500)
-    assert_rows(connected_components(edges, "a", "b"), expected.items())
+    assert_rows(connected_components(edges, "a", "b", links_per_task), expected.items())
 
 
-@pytest.mark.parametrize("tile_size", [1, 12, 1000])
-def test_crowded_cells_change_no_pair(spark, tmp_path, tile_size):
+@pytest.mark.parametrize(
+    ("crowd_size", "most_in_twos", "tile_size"),
+    [(1, 64, 1), (12, 5, 12), (1, 0, 12), (1000, 64, 1000)],
+)
+def test_crowded_cells_change_no_pair(spark, tmp_path, crowd_size, most_in_twos, tile_size):
     dice = random.Random(5)
     solutions = [
         attempt(f"u{user}", at("2025-10-01") + pause, verdict=True, block=f"b{block}")
@@ -103,18 +105,52 @@ def test_crowded_cells_change_no_pair(spark, tmp_path, tile_size):
         for pause in [timedelta(seconds=20 * dice.randrange(4 + 6 * block))]
     ]
     data_dir = datasets.write(tmp_path, attempts=datasets.stored(solutions))
-    pairs = co_solving_pairs(read_attempts(spark, data_dir), tile_size=tile_size)
+    division = {"crowd_size": crowd_size, "most_in_twos": most_in_twos, "tile_size": tile_size}
+    pairs = co_solving_pairs(read_attempts(spark, data_dir), **division)
     assert_matches_sql(pairs, CO_SOLVING_PAIRS_SQL, data_dir)
     assert pairs.count() > 10
 
 
-def test_an_exam_that_everyone_solves_at_once_makes_no_pairs(spark):
-    """All pairs would be 15 billion rows; holding crowded solutions back leaves none to make."""
-    exam = spark.range(300_000).selectExpr(
-        "string(id div 3) as user_id",
-        "string(id % 3) as lis_result_sourcedid",
+def test_an_exam_of_six_tasks_makes_few_candidates(spark, tmp_path, monkeypatch):
+    """Of the 2 million pairs, about 365,000 meet on some task and 30,000 on two."""
+    dice, start = random.Random(6), at("2025-10-01")
+    solutions = [
+        attempt(f"u{user}", start + timedelta(hours=task + dice.random()), "submit", True, f"b{task}")
+        for user in range(2000)
+        for task in range(6)
+    ]
+    data_dir = datasets.write(tmp_path, attempts=datasets.stored(solutions))
+    meetings, counts = co_solving._meetings, []
+
+    def counted_meetings(*arguments):
+        counts.append((found := meetings(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(co_solving, "_meetings", counted_meetings)
+    pairs = co_solving_pairs(read_attempts(spark, data_dir))
+    assert_matches_sql(pairs, CO_SOLVING_PAIRS_SQL, data_dir)
+    assert 10 < pairs.count() < counts[0] < 15_000
+
+
+def test_three_tasks_that_everyone_solves_at_once_make_no_pairs(spark):
+    """All pairs would be billions of rows; the fourth task, a different one for each, settles it."""
+    exam = spark.range(200_000).selectExpr(
+        "string(id div 4) as user_id",
+        "string(if(id % 4 = 3, id, id % 4)) as lis_result_sourcedid",
         "'submit' as attempt_type",
         "true as is_correct",
         "timestamp_ntz '2025-10-01 09:00:00' as created_at",
     )
     assert co_solving_pairs(exam).isEmpty()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("limit", [59, 60])
+def test_a_lookup_broadcasts_only_up_to_its_limit(spark, how, limit, capsys):
+    session = own_session(spark, {salting.BROADCAST_SETTING: str(limit)})
+    rows = session.range(200).selectExpr("nullif(id % 40, 7) as key", "id")
+    table = session.range(60).selectExpr("id % 30 as key", "id as found")
+    joined = salting.lookup(rows, table, ["key"], ["id"], how)
+    assert_rows(joined, rows.join(table, "key", how).collect())
+    joined.explain()
+    assert ("_salt" in capsys.readouterr().out) == (limit < 60)
