@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from attemptlake.functions import attempt, clock
 from attemptlake.functions.ratios import percent
 from attemptlake.operators.ordered import time_slice, with_lags
+from attemptlake.workspace import checkpointed
 
 # The percentages of correct answers between which a block counts as balanced.
 BALANCED_PCT = (40, 50)
@@ -87,11 +88,14 @@ def top_failed_blocks(attempts: DataFrame, top: int = 10) -> DataFrame:
 
 def block_dropoff(attempts: DataFrame, idle_days: int = 14) -> DataFrame:
     """Per block, the students who were last seen there, ``idle_days`` or more before the end."""
-    worked = on_blocks(attempts)
-    visits = worked.groupBy("user_id", "block_id").agg(
-        F.max("created_at").alias("last_at"),
-        F.max(F.when(attempt.is_submit(), F.col("created_at"))).alias("last_submit_at"),
-        F.bool_or(attempt.is_solution()).alias("solved"),
+    visits = checkpointed(
+        on_blocks(attempts)
+        .groupBy("user_id", "block_id")
+        .agg(
+            F.max("created_at").alias("last_at"),
+            F.max(F.when(attempt.is_submit(), F.col("created_at"))).alias("last_submit_at"),
+            F.bool_or(attempt.is_solution()).alias("solved"),
+        )
     )
     # Of two visits that end in the same microsecond, the one that ends with a submit is later.
     last_visits = (
@@ -99,7 +103,7 @@ def block_dropoff(attempts: DataFrame, idle_days: int = 14) -> DataFrame:
         .agg(F.max(F.struct("last_at", "last_submit_at", "block_id", "solved")).alias("visit"))
         .select("visit.*")
     )
-    final_day = worked.agg(F.max(attempt.day())).scalar()
+    final_day = visits.agg(F.max("last_at").cast("date")).scalar()
     exits = last_visits.where(F.datediff(final_day, F.col("last_at").cast("date")) >= idle_days)
     return (
         visits.select("block_id")

@@ -12,23 +12,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attemptlake.functions import attempt, clock
+from attemptlake.workspace import checkpointed
 
 SESSION_GAP = timedelta(minutes=30)
 
 
 def study_sessions(attempts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session, with its span, its attempts and the blocks that it touched."""
-    slots = _with_session_start(_stretches(attempts, gap), gap)
-    visits = attempts.groupBy(
-        "user_id",
-        clock.slot(F.col("created_at"), gap).alias("slot"),
-        attempt.block().alias("block_id"),
-    ).agg(
-        F.max("created_at").alias("last_at"),
-        F.count("*").alias("attempt_cnt"),
-        F.count_if(attempt.is_submit()).alias("submit_cnt"),
-        F.count_if(attempt.is_solution()).alias("correct_cnt"),
+    slot = clock.slot(F.col("created_at"), gap).alias("slot")
+    visits = checkpointed(
+        attempts.groupBy("user_id", slot, attempt.block().alias("block_id")).agg(
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+            F.count("*").alias("attempt_cnt"),
+            F.count_if(attempt.is_submit()).alias("submit_cnt"),
+            F.count_if(attempt.is_solution()).alias("correct_cnt"),
+        )
     )
+    span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+    slots = _with_session_start(visits.groupBy("user_id", "slot").agg(*span), gap)
     return (
         visits.join(slots.select("user_id", "slot", "session_start"), ["user_id", "slot"])
         .groupBy("user_id", "session_start")

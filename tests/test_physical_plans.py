@@ -5,9 +5,15 @@ from datetime import date
 
 import pytest
 
+from attemptlake.models import difficulty, ratings
 from attemptlake.models.recommend import recommend_blocks
+from attemptlake.models.sides import Sides
 from attemptlake.operators import dashboard, ordered, responses, sketches, validation
+from attemptlake.operators.blocks import block_dropoff
 from attemptlake.operators.calendar import DayRange
+from attemptlake.operators.salting import BROADCAST_SETTING
+from attemptlake.operators.sessions import study_sessions
+from attemptlake.plans.extract import decode_saved
 from attemptlake.queries import blocks, extraction, students
 from attemptlake.queries.catalog import all_queries
 from attemptlake.sources.tables import read_attempts, read_raw, read_responses
@@ -34,6 +40,18 @@ def plan_of(capsys):
     return explain
 
 
+def counting(rows):
+    """The same rows, and a count of how many have been read."""
+    passed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), passed
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_analyses_need_neither_python_nor_a_cross_join(spark, small_data, plan_of, name):
     plan = plan_of(ANALYSES[name](spark, small_data))
@@ -58,11 +76,26 @@ def test_all_cards_come_from_one_scan(spark, small_data, plan_of):
     assert plan_of(cards).count("ReadSchema") == 1
 
 
+@pytest.mark.parametrize("analyse", [study_sessions, block_dropoff])
+def test_an_analysis_goes_over_the_attempts_once(spark, small_data, analyse):
+    attempts = read_attempts(spark, small_data)
+    counted, passed = counting(attempts)
+    analyse(counted).collect()
+    assert passed.value == attempts.count()
+
+
+def test_decoding_goes_over_the_responses_once(spark, small_data, lake):
+    saved = read_responses(spark, small_data)
+    counted, passed = counting(saved)
+    decode_saved(counted, lake).collect()
+    assert passed.value == saved.count()
+
+
 def test_a_filter_on_validated_records_does_not_parse_them_again(spark, small_data, plan_of):
     valid = validation.valid_attempts(validation.judge_raw(read_raw(spark, small_data)))
     plan = plan_of(valid.where("attempt_type = 'run' and src_pos > 5"))
-    assert plan.count("parseJson") == 1
-    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+    assert len(re.findall(r"parseJson\(concat", plan)) == 1
+    assert len(re.findall(r"Arguments: \[(_reread|_read_literals)\(", plan)) == 2
     assert re.search(r"PushedFilters: .*GreaterThan\(src_pos,5\)", plan)
 
 
@@ -113,6 +146,24 @@ def test_the_ranking_that_every_student_looks_up_is_salted(skewed_attempts, plan
     assert all("_salt" in keys for keys in shuffles)
 
 
+@pytest.mark.parametrize(("fitted", "further_keys"), [(difficulty, []), (ratings, ["dt"])])
+def test_large_models_salt_every_shuffle_of_their_facts(
+    skewed_attempts, plan_of, fitted, further_keys
+):
+    skewed_attempts.sparkSession.conf.set(BROADCAST_SETTING, 0)
+    day = "date(created_at) as dt"
+    facts = skewed_attempts.selectExpr(
+        "user_id", "lis_result_sourcedid as block_id", day, "id as tries", "id % 2 as hits"
+    )
+    parameters = skewed_attempts.selectExpr(
+        "if(id % 2 = 0, 'user', 'block') as kind", "string(id) as item", day, "id / 9 as value"
+    )
+    plan = plan_of(fitted.improved(facts, parameters, Sides(parameters, further_keys)))
+    shuffles = re.findall(r"Exchange\nInput .*hits.*\nArguments: (.*)", plan)
+    assert shuffles
+    assert all("_salt" in keys for keys in shuffles) and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("seconds", [7, 10**9])
 @pytest.mark.parametrize(
     ("query", "sql"),
