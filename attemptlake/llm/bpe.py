@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding, with merges made on contiguous rank arrays.
 
 A word is a row of parts beside a row of ranks, one for each boundary between two parts. Merging
-scans the ranks for their minimum, deletes that boundary and looks up the two ranks next to it, until
-no boundary has a rank. Here all distinct words of a batch with the same number of parts form one
-matrix and take each of these steps together. Scanning is quadratic in a word's length, so the rare
-long words keep their ranks in a heap, with the same result.
+scans the ranks for their minimum, deletes that boundary and looks up the two ranks next to it,
+until no boundary has a rank. Here all distinct words of a batch with the same number of parts form
+one matrix and take each of these steps together. Scanning is quadratic in a word's length, so the
+rare long words keep their ranks in a heap, with the same result.
 
 Vocabularies are files of the ``tokenizers`` library, whose ids are reproduced exactly. That library
 supplies Unicode classes and normalisation; splitting, merging and decoding are done here.
@@ -68,7 +68,7 @@ class BpeTokenizer:
         settings = json.loads(content)
         model = settings["model"]
         self._pattern = re.compile(_spelled_out(_word_pattern(settings)))
-        self._normalizer = settings["normalizer"] and tokenizers.Tokenizer.from_str(content).normalizer
+        self._normalizer = tokenizers.Tokenizer.from_str(content).normalizer
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         if any(map(self._pattern.fullmatch, self._special)):
             raise ValueError("special tokens must differ from ordinary words")
@@ -77,13 +77,15 @@ class BpeTokenizer:
         self._byte_ids = np.array([ids[letter] for letter in alphabet], np.int32)
         self._last_byte_ids = np.array([ids[letter + word_end] for letter in alphabet], np.int32)
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._merges = _Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        self._merges = _Merges([(ids[one], ids[other], ids[one + other]) for one, other in pairs])
         self._spellings = _spellings(ids, self._special, word_end)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of each whole text, packed as ``ID_TYPE``. Null and empty texts have none.
 
-        The text of a special token becomes that token. No token is added.
+        The text of a special token becomes that token. No token is added. Of equal ranks the
+        leftmost merges first. A row's ids don't depend on other rows or columns, or on there being
+        any.
         """
         return map_texts(text, self.encode_batch, "binary", slice_bytes=10 * MEGABYTE)
 

@@ -2,16 +2,16 @@
 
 The codes are those of Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical
 Error Bound" (2024). A unit vector is rotated at random and reduced to its signs. Its inner product
-with that code is stored as a correction factor: dividing by it makes the product of the code with any
-other vector an unbiased estimate of their cosine, with a known spread. On that other side, a vector is
-rounded at random to four bits per coordinate.
+with that code is stored as a correction factor: dividing by it makes the product of the code with
+any other vector an unbiased estimate of their cosine, with a known spread. On that other side, a
+vector is rounded at random to four bits per coordinate.
 
 1. Equal vectors are collapsed into one *node*, named after its least id.
 2. Random hyperplanes divide the nodes into cells, in several independent tables. The more vectors
    there are, the more planes, so the cells stay small. A crowded cell is split into tiles.
 3. Only codes travel to the cells. A pair survives if its upper confidence bound reaches the
    threshold, and belongs to the first table in which it shares a cell.
-4. Vectors are fetched for the survivors alone, and their cosines are recomputed in double precision.
+4. Vectors are joined to the survivors alone, and their cosines are recomputed in double precision.
    A tile reports counts and enough links to connect its nodes, so no pair becomes a row.
 """
 
@@ -122,7 +122,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a component that is null or not finite, links with
     nothing and is kept; so is a row without a ``vec_id``. Vectors of different lengths never link.
-    Repeated rows are copies of each other. Other columns are ignored.
+    Repeated rows are copies of each other. Other columns are ignored, and an empty table stays
+    empty.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold must lie in (0, 1] and the miss rate in (0, 1)")
@@ -219,7 +220,7 @@ def _screen(tile: pa.Table, threshold: float, confidence: float) -> pa.Table:
 
 
 def _recompute(tile: pa.Table, threshold: float) -> pa.Table:
-    """Per linked node, the rows that it is ``linked`` with here and the ``root`` that it reaches."""
+    """Per linked node, the rows that it is ``linked`` with here and its ``root`` among them."""
     tile = tile.sort_by("node")
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     vectors = _scaled(_as_matrix(tile["vector"], tile["dimensions"][0].as_py()))

@@ -2,10 +2,10 @@
 
 Every language has a tree of the byte contexts in its training text, with counts of the bytes that
 followed them. A byte is coded in the longest context that the tree knows. If it never followed that
-context, an escape is coded and the next shorter context is tried without the bytes already ruled out,
-down to a uniform choice among the rest. Escapes weigh as much as a context has kinds of bytes, which
-is Moffat's method C. The counts stay frozen while scoring, and a text goes to the language that codes
-it in the fewest bits.
+context, an escape is coded and the next shorter context is tried without the bytes already ruled
+out, down to a uniform choice among the rest. Escapes weigh as much as a context has kinds of bytes,
+which is Moffat's method C. The counts stay frozen while scoring, and a text goes to the language
+that codes it in the fewest bits.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ class ContextTree:
                 shorter = self._levels[-1]
                 in_shorter = shorter.counts[_find(shorter.edges, _last_bytes(edges, depth))]
             sums = [np.bincount(context_of, of) for of in (edge_counts, None, in_shorter)]
-            padded = [np.append(values, 0) for values in (edge_counts, *sums)]
+            padded = [np.append(values, 0).astype(np.int32) for values in (edge_counts, *sums)]
             self._levels.append(_Level(edges, padded[0], contexts, *padded[1:]))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
@@ -96,7 +96,8 @@ class LanguageIdentifier:
 
         The score is the winner's share of the text's probability under all languages, and a tie
         goes to the name that sorts first. A text that is null or has no letter is ``und`` with
-        score 0 and null bits, and so is every text if no language was learned.
+        score 0 and null bits, and so is every text if no language was learned. A long text is coded
+        window by window, and a row's result doesn't depend on other rows or columns.
         """
         columns = "lang_pred string, score double, bits_per_byte double"
         return map_texts(text, self._identify, columns, slice_bytes=9 * MEGABYTE)
@@ -178,7 +179,7 @@ def keep_identified(
     Texts without a letter always go. An identifier that knows no language rejects nothing else.
     """
     if not identifier.trees:
-        return docs.where(F.col(text).rlike(r"\p{L}"))
+        return docs.where(as_text(text).rlike(r"\p{L}"))
     # Every winner scores at least one over the number of languages, and ``und`` scores 0.
     return docs.where(identifier.identify(text)["score"] >= max(min_score, 0.5 / MAX_LANGUAGES))
 

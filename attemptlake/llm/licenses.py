@@ -3,8 +3,8 @@
 1. The stretches around legal words are the candidate blocks. Most texts have none.
 2. Each block is compressed alone, and with each template as a raw zstandard dictionary. A template
    that the block quotes makes it smaller, whatever surrounds the quote.
-3. The templates that save the most, in bytes and as a share of what they could save, are aligned with
-   the block word by word. That gives the exact differences in wording, which decide.
+3. The templates that save the most, in bytes and as a share of what they could save, are aligned
+   with the block word by word. That gives the exact differences in wording, which decide.
 
 Case, punctuation, line breaks and comment marks play no part.
 """
@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from attemptlake.llm.license_templates import CATEGORIES, TEMPLATES, Template
@@ -65,15 +64,16 @@ def scan_licenses(
 ) -> Column:
     """A struct of ``licenses``, ``category`` and ``findings`` for each whole text.
 
-    A finding is a place (``start`` to ``end``, in code points from 0) where at most ``tolerance`` of
-    a template's words must be edited, with those ``differences``. It is ``confirmed`` unless one of
-    them touches a decisive word or replaces a number. ``licenses`` lists the confirmed identifiers,
-    sorted, and ``category`` is the strictest of theirs. Where two templates match the same words,
-    the one that explains more of them wins, then the one listed first.
+    A finding is a place (``start`` to ``end``, in code points from 0) where at most ``tolerance``
+    of a template's words must be edited, with those ``differences``. It is ``confirmed`` unless one
+    of them touches a decisive word or replaces a number. ``licenses`` lists the confirmed
+    identifiers, sorted, and ``category`` is the strictest of theirs. Where two templates match the
+    same words, the one that explains more of them wins, then the one listed first.
 
-    A text without a license, a null or empty one included, has empty lists and no category. Ranked
-    templates are tried ``winners`` places at a time, until one matches word for word or none is
-    left. A template that ``cues`` can't find is a ``ValueError``.
+    A text without a license, a null or empty one included, has empty lists and no category. A row's
+    result doesn't depend on other rows or columns. Ranked templates are tried ``winners`` places at
+    a time, until one matches word for word or none is left. A template that ``cues`` can't find is
+    a ``ValueError``.
     """
     scanner = _Scanner(templates, cues, winners, tolerance)
     for template in templates:
@@ -178,7 +178,8 @@ class _Scanner:
 
     def _ranked(self, savings: np.ndarray) -> Iterator[list[int]]:
         """Long templates lead in bytes and short ones in shares, so the better place counts."""
-        places = np.argsort([-savings, -savings / self._possible], kind="stable").argsort().min(axis=0)
+        rankings = np.argsort([-savings, -savings / self._possible], kind="stable")
+        places = rankings.argsort().min(axis=0)
         for turn in np.unique(places // self._winners):
             yield np.flatnonzero(places // self._winners == turn).tolist()
 

@@ -1,10 +1,10 @@
 """Near-duplicate documents by fast similarity sketches, banding and exact verification.
 
-The sketch is that of Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching" (2017). In each round
-every shingle is hashed into one of the sketch's bins, and a bin keeps the least value of the earliest
-round. After as many rounds as there are bins, further rounds send all shingles to one bin each, so
-every bin is sure to fill. Two sketches agree in a bin with the Jaccard similarity as probability, with
-the Chernoff bounds of independent MinHash, yet a long text needs a single round.
+The sketch is that of Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching" (2017). In each
+round every shingle is hashed into one of the sketch's bins, and a bin keeps the least value of the
+earliest round. After as many rounds as there are bins, further rounds send all shingles to one bin
+each, so every bin is sure to fill. Two sketches agree in a bin with the Jaccard similarity as
+probability, with the Chernoff bounds of independent MinHash, yet a long text needs a single round.
 
 1. Equal shingle sets are collapsed into one *node*, named after its least document.
 2. Nodes that agree in a band share a bucket. Buckets with the same least node form a *group*.
@@ -55,8 +55,8 @@ _DRAWS_AT_ONCE = 100_000
 class Similarity:
     """When two documents are near duplicates, and how hard they are looked for.
 
-    Bands are made as selective as they can be while a pair right at the ``threshold`` is missed with
-    a probability of at most ``miss_rate``. More similar pairs are missed far less often.
+    Bands are made as selective as they can be while a pair right at the ``threshold`` is missed
+    with a probability of at most ``miss_rate``. More similar pairs are missed far less often.
     """
 
     shingle_words: int = 5
@@ -85,12 +85,14 @@ def near_duplicates(
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     A-Z are lower-cased, words are runs of anything but ASCII white space, and a ``text`` shorter
-    than a shingle is one shingle. Documents are linked if the Jaccard similarity of their sets is at
-    least the threshold, compared exactly. ``component_id`` is the least ``doc_id`` that links lead
-    to, and that document is ``kept``. ``block_weight`` is about the most shingles in one block.
+    than a shingle is one shingle. Documents are linked if the Jaccard similarity of their sets is
+    at least the threshold, compared exactly. ``component_id`` is the least ``doc_id`` that links
+    lead to, and that document is ``kept``. ``block_weight`` is about the most shingles in one
+    block.
 
     A text that is null or has no word links with nothing, nor does a row without a ``doc_id``; both
-    are kept. A repeated row gets the same result each time. Other columns are ignored.
+    are kept. A repeated row gets the same result each time. Other columns are ignored, and an empty
+    table stays empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with Scratch(docs.sparkSession) as scratch:
@@ -99,7 +101,7 @@ def near_duplicates(
             lambda batch: _signatures(batch, similarity),
             "n_shingles long, fingerprint binary, buckets array<long>",
         )
-        signed = scratch.keep(texts.select("doc_id", signature.alias("of")).select("doc_id", "of.*"))
+        signed = scratch.keep(texts.withColumn("of", signature).select("doc_id", "of.*"))
         nodes = scratch.keep(
             signed.where("n_shingles > 0 and doc_id is not null")
             .groupBy("fingerprint", "n_shingles", "buckets")
@@ -225,7 +227,7 @@ def _signatures(texts: pa.Array, similarity: Similarity) -> pa.Array:
 
 
 def _group_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``node`` that shares a bucket, with its ``weight``, once for every ``group`` it is in."""
+    """Each ``node`` that shares a bucket, with its ``weight``, once for each ``group`` of it."""
     weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
     placed = nodes.select("node", weight, F.explode("buckets").alias("bucket"))
     shared = scratch.keep(
@@ -256,9 +258,8 @@ class _Verifier:
         self._members, self._threshold = members, similarity.threshold
         self._block_weight, self._scratch = block_weight, scratch
         wanted = scratch.keep(members.select(F.col("node").alias("doc_id")).distinct())
-        shingles = map_texts(
-            "text", lambda batch: to_binary(*shingle_sets(batch, similarity.shingle_words)), "binary"
-        )
+        words = similarity.shingle_words
+        shingles = map_texts("text", lambda batch: to_binary(*shingle_sets(batch, words)), "binary")
         candidates = lookup(texts, wanted, ["doc_id"], ["doc_id"]).distinct()
         self._sets = scratch.keep(
             candidates.select(F.col("doc_id").alias("node"), shingles.alias("shingles"))

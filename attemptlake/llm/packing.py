@@ -1,13 +1,14 @@
 """Packing tokenised examples into training sequences, as vector bin packing.
 
 A sequence is limited in three ways at once: in tokens, in segments, which attention kernels keep
-apart, and in tokens that bear loss, for which logits are held. Sequences are filled one at a time by
-the dot-product heuristic (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011): of the pieces
-that still fit, take the one whose demands, as shares of the limits, best match the room that is left.
-
-Examples have the columns ``doc_id``, ``ids`` (packed as in ``bpe``) and ``loss_mask``: one character
-per id, ``1`` where it bears loss, or null if all do. They pass through ``cut``, ``pack`` and
-``assemble``.
+apart, and in tokens that bear loss, for which logits are held. Sequences are filled one at a time
+by the dot-product heuristic (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011): of the
+pieces that still fit, take the one whose demands, as shares of the limits, best match the room that
+is left.
+
+Examples have the columns ``doc_id``, ``ids`` (packed as in ``bpe``) and ``loss_mask``: one
+character per id, ``1`` where it bears loss, or null if all do. They pass through ``cut``, ``pack``
+and ``assemble``.
 """
 
 from __future__ import annotations
@@ -63,7 +64,8 @@ def cut(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Cut the examples that no sequence can hold, and leave the others whole.
 
     A piece has ``doc_id``, ``start`` (the ids before it), ``length``, ``loss_tokens``, its own
-    ``ids`` and ``loss_mask``, and its example's ``doc_tokens``. An example without ids has no piece.
+    ``ids`` and ``loss_mask``, and its example's ``doc_tokens``. An example without ids has no
+    piece.
     """
     width = ID_TYPE.itemsize
     is_within_loss = _loss_tokens(F.col("doc_tokens")) <= limits.loss_tokens
@@ -96,7 +98,7 @@ def pack(
 
     Repeated pieces and pieces without a ``doc_id`` are placed like any other, ties go to the piece
     drawn first, and a piece beyond the limits fails the job. Other columns are carried along; those
-    named like the new ones are replaced. Sequence ids have gaps.
+    named like the new ones are replaced. An empty table stays empty. Sequence ids have gaps.
     """
     held = checkpointed(
         pieces.select(

@@ -1,10 +1,10 @@
 """Quality filtering: fixed rules on length and repetition, then a likelihood ratio.
 
-Texts are bags of hashed unigrams and bigrams of tokens, where a token is a run of letters and digits
-or a run of punctuation. One multinomial over the hash buckets is counted on trusted texts and one on
-the whole raw corpus (Xie et al., "Data Selection for Language Models via Importance Resampling",
-2023). A text's score is the mean log ratio of the two over its n-grams, so length doesn't matter, and
-every text is held against one fixed threshold: nothing is drawn at random.
+Texts are bags of hashed unigrams and bigrams of tokens, where a token is a run of letters and
+digits or a run of punctuation. One multinomial over the hash buckets is counted on trusted texts
+and one on the whole raw corpus (Xie et al., "Data Selection for Language Models via Importance
+Resampling", 2023). A text's score is the mean log ratio of the two over its n-grams, so length
+doesn't matter, and every text is held against one fixed threshold: nothing is drawn at random.
 """
 
 from __future__ import annotations
@@ -66,13 +66,14 @@ class QualityModel:
         repeated. A text is ``kept`` if it doesn't fail so and its ``log_ratio`` is at least
         ``threshold``. The default lies below 0, so a text goes only on evidence against it.
 
-        A null or empty text has zeros throughout and fails the rules.
+        A null or empty text has zeros throughout and fails the rules. A row's result doesn't depend
+        on other rows or columns.
         """
 
         def assess_batch(texts: pa.Array) -> pa.Array:
             counts = _measures(texts)
-            is_repetitive = 100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]
-            failed = (counts["n_words"] < MIN_WORDS) | is_repetitive
+            words, repeated = counts["n_words"], counts["n_repeat_words"]
+            failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
             scores = self._mean_log_ratios(texts)
             kept = ~failed & (scores >= threshold)
             return struct_of(**counts, base_failed=failed, kept=kept, log_ratio=scores)

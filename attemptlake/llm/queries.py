@@ -1,7 +1,8 @@
 """Each operator applied to its whole table, with the settings used in production.
 
-A data folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each as
-``<name>.parquet``. The SQL is DuckDB's, and states those columns of a result that SQL can state.
+A data folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
+``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+The SQL is DuckDB's, and states those columns of a result that SQL can state.
 """
 
 from __future__ import annotations
@@ -20,13 +21,6 @@ from attemptlake.llm.ngram_model import score_documents
 from attemptlake.operators.parsing import spread
 from attemptlake.workspace import new_folder
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-    "pages": "page_id long, url string, html string",
-}
-
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -34,8 +28,8 @@ SHARDS = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``TABLES``."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table of the data folder, with all the columns that it has."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_tokenizer(name: str, tokenizer_dir: str | None = None) -> BpeTokenizer:
@@ -52,7 +46,7 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, storing equal payloads once, and describe each record as it is read back."""
+    """Archive all pages, storing equal payloads once, and describe each record as read back."""
     folder = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
     return warc.read_archives(spark, folder).select(
@@ -124,7 +118,7 @@ _WORD_SQL = r"'[^\x20\x09-\x0D]+'"
 QUALITY_MEASURES_SQL = f"""
 with split as (
     select doc_id, coalesce(text, '') as body, regexp_extract_all(body, {_WORD_SQL}) as words,
-           [line for line in string_split(body, chr(10)) if regexp_matches(line, {_WORD_SQL})] as lines
+           [line for line in string_split(body, chr(10)) if regexp_matches(line, {_WORD_SQL})] lines
     from documents
 ), placed as (
     select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from split
@@ -184,7 +178,7 @@ def bpe_round_trip(
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's predicted language. A fifth is held out of training, to judge the rest by."""
+    """Every document's predicted language. A fifth is held out of training."""
     docs = _documents(spark, data_dir).withColumn("held_out", _fold(5) == 0)
     identifier = language.fit(docs.where("not held_out"))
     return _per_document(docs, identifier.identify("text"), "held_out")

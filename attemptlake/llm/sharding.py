@@ -6,7 +6,7 @@ evenly over one sequence, which is cut into equal shards. Every stretch of a sha
 mixture too. Each source draws its own phase, or all very small sources would meet in the middle.
 
 No window spans a source. Both rankings are made within narrow slices of the sort key, and only the
-slices' sizes are added up across them. Nothing leaves the JVM or reaches the Spark driver.
+slices' sizes are added up across them. Nothing leaves the JVM, and nothing is collected.
 """
 
 from __future__ import annotations

@@ -72,13 +72,13 @@ def read_archives(
 ) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` per record in the ``*.warc.gz`` files at or below ``path``.
 
-    ``offset`` and ``stored_bytes`` locate the gzip member. ``payload`` is the body of an HTTP message,
-    or else the whole block, and ``payload_digest`` its base32 SHA-1. A revisit has no payload; its
-    digest and size are those that it declares for the one it refers to.
+    ``offset`` and ``stored_bytes`` locate the gzip member. ``payload`` is the body of an HTTP
+    message, or else the whole block, and ``payload_digest`` its base32 SHA-1. A revisit has no
+    payload; its digest and size are those that it declares for the one it refers to.
 
-    ``status`` is ``ok`` or ``bad_digest``, or one of ``bad_gzip``, ``bad_framing`` and ``too_large``
-    on a row with just the location. Files of up to ``stream_above`` bytes are fetched by Spark.
-    Larger ones are streamed, which needs a file system that Arrow can open.
+    ``status`` is ``ok`` or ``bad_digest``, or one of ``bad_gzip``, ``bad_framing`` and
+    ``too_large`` on a row with just the location. Files of up to ``stream_above`` bytes are fetched
+    by Spark. Larger ones are streamed, which needs a file system that Arrow can open.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +93,8 @@ def read_archives(
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    archives = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": True}
+    files = spark.read.load(path, "binaryFile", **archives)
     fetched = files.where(F.col("length") <= stream_above).select("path", "content")
     streamed = files.where(F.col("length") > stream_above).select("path")
     every_file = fetched.unionByName(streamed, allowMissingColumns=True)
@@ -131,12 +132,12 @@ def write_archives(
     min_revisit_bytes: int = 0,
     captured_at: datetime = datetime.fromtimestamp(0, UTC),
 ) -> None:
-    """Write a record for every row of ``page_id``, ``url`` and ``html`` into the new folder ``path``.
+    """Write a record per row of ``page_id``, ``url`` and ``html`` into the new folder ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
-    response and the others revisit it. A null html is empty, a page without a URL goes by its record
-    id, and a page without an id is always a response. Repeated rows are written each time, and other
-    columns are ignored.
+    response and the others revisit it. A null html is empty, a page without a URL goes by its
+    record id, and a page without an id is always a response. Repeated rows are written each time,
+    and other columns are ignored. An empty table gives a folder without records.
 
     Each task writes one file through Spark's committer, so a lost executor leaves no half of one,
     and the folder appears whole or not at all. Only the digests are grouped, never the pages.
@@ -250,14 +251,17 @@ def _has_digest(data: bytes, declared: str) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), in_base32.rstrip("="))
 
 
 def _sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _member(page_id: int | None, url: str, payload: bytes, original: int | None, date: str) -> bytes:
+def _member(
+    page_id: int | None, url: str, payload: bytes, original: int | None, date: str
+) -> bytes:
     """One page as a compressed record. A revisit keeps the HTTP header and leaves out the body."""
     is_revisit = original not in (None, page_id)
     digest = _sha1(payload)

@@ -1,15 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the rows that they keep, with their columns unchanged, extra ones included. ``sf_dir`` is
-the data folder, in which the quality stage finds its trusted texts. An empty table stays empty.
+last return the rows that they keep, with their columns unchanged, extra ones included. ``sf_dir``
+is the data folder, in which the quality stage finds its trusted texts. An empty table stays empty.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from attemptlake.llm import language, minhash, packing, quality, queries
+from attemptlake.session import build_session
 from attemptlake.workspace import new_folder
 
 
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write its padded sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds documents and labels")
+    parser.add_argument("out", help="a new folder to write to")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token that fills a sequence up")
+    args = parser.parse_args()
+    packing.assemble(run(build_session(), args.data), args.pad_id).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

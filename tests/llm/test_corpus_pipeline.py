@@ -1,10 +1,9 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from attemptlake.llm import queries
 from tests.llm.support import ODD_TEXTS, table, with_clashing_columns, words_of
 
-DOCUMENT = queries.TABLES["documents"]
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def ids_after_each_stage(spark, docs, data_dir):

@@ -14,7 +14,8 @@ MIT = TEMPLATES[0].wording
 
 def buried(rng, wording):
     comment = textwrap.indent(textwrap.fill(wording, rng.randint(30, 90)), " * ")
-    return f"{prose(rng, rng.randint(0, 200))}\n{comment.upper()}\n{prose(rng, rng.randint(0, 200))}"
+    before, after = (prose(rng, rng.randint(0, 200)) for _ in range(2))
+    return f"{before}\n{comment.upper()}\n{after}"
 
 
 def test_every_template_is_found_alone_and_in_a_comment(spark):
@@ -29,7 +30,9 @@ def test_every_template_is_found_alone_and_in_a_comment(spark):
 
 def test_ranking_by_compression_finds_what_aligning_every_template_finds(spark):
     rng = random.Random(1)
-    texts = [" ".join(buried(rng, one.wording) for one in rng.sample(TEMPLATES, 4)) for _ in range(80)]
+    texts = [
+        " ".join(buried(rng, one.wording) for one in rng.sample(TEMPLATES, 4)) for _ in range(80)
+    ]
 
     def places(**options):
         scans = per_text(spark, texts, scan_licenses("text", **options))

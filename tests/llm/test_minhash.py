@@ -109,7 +109,8 @@ def test_dropping_keeps_one_row_of_each_group_unchanged(spark):
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string"))
     kept = minhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert [row[:2] for row in kept.orderBy("doc_id").collect()] == [rows[no] for no in (5, 0, 3, 4)]
+    expected = [(None, text), (5, text), (8, other), (9, None)]
+    assert [row[:2] for row in kept.orderBy("doc_id").collect()] == expected
 
 
 def test_an_empty_table(spark):

@@ -72,7 +72,8 @@ def test_scores_equal_a_plain_model(spark, order, partitions):
     roles = docs.select("text", held_out, is_deleted(0.3)).collect()
 
     counted = PlainModel([text for text, out, deleted in roles if not out and not deleted], order)
-    events = [e for text, out, deleted in roles if deleted and not out for e in counted.events(text)]
+    set_aside = [text for text, out, deleted in roles if deleted and not out]
+    events = [event for text in set_aside for event in counted.events(text)]
     weights = plain_weights(events, iterations=3)
     model = PlainModel([text for text, out, _ in roles if not out], order)
     total = model.contexts[()]
@@ -91,7 +92,8 @@ def test_scores_equal_a_plain_model(spark, order, partitions):
 def test_held_out_text_in_order_beats_its_shuffle_and_unigrams(spark):
     rng = random.Random(1)
     words = walk(rng, 300).split()
-    texts = [" ".join(words), " ".join(rng.sample(words, 300)), *(walk(rng, 80) for _ in range(300))]
+    texts = [" ".join(words), " ".join(rng.sample(words, 300))]
+    texts += [walk(rng, 80) for _ in range(300)]
     ordered, shuffled, *_ = sorted(
         score_documents(documents(spark, texts), F.col("doc_id") < 2).collect()
     )
