@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from attemptlake.operators.parsing import computed_once
+
 # No shorter text can reach a limit of Spark's parser.
 _SHORTEST_BEYOND_LIMITS = 1000
 _HUGE_NUMBER = r"[:,\[]\s*+-?(?:\d{200}|[\d.]++[eE][+-]?\d{3})"
@@ -49,21 +51,18 @@ def with_json(rows: DataFrame, name: str, text: Column, as_type: str) -> DataFra
     # "[text, hash of text]", the hash comes second only if the text is one whole value.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    wrapped = F.coalesce(F.try_parse_json("_reread.stand_in"), F.expr("if(is_json, _sealed, null)"))
+    reread = F.arrow_udf(_reread, from_arrow_type(_REREAD))(F.when(is_odd, text))
+    extras = {"element_texts": F.col("_reread.element_texts")} if keeps_elements else {}
+    in_array = F.expr("coalesce(try_parse_json(_reread.stand_in), if(is_json, _sealed, null))")
     parsed = (
         rows.withColumn("_sealed", sealed)
         .withColumn("is_json", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal))
-        .withColumn("_reread", F.arrow_udf(_reread, from_arrow_type(_REREAD))(F.when(is_odd, text)))
-        .withColumn("_sealed", wrapped)
-        .withColumns(
-            {
-                "is_json": F.col("_sealed").isNotNull(),
-                name: F.try_variant_get("_sealed", "$[0]", as_type),
-                **({"element_texts": F.col("_reread.element_texts")} if keeps_elements else {}),
-            }
-        )
+        .withColumn("_reread", reread)
+        .withColumns({"_sealed": in_array, **extras})
+        .withColumn("is_json", F.col("_sealed").isNotNull())
+        .withColumn(name, F.try_variant_get("_sealed", "$[0]", as_type))
     )
-    return parsed.drop("_sealed", "_reread")
+    return computed_once(parsed.drop("_sealed", "_reread"), name)
 
 
 def is_json_array(text: str) -> bool:

@@ -58,7 +58,7 @@ def infer_skills(attempts: DataFrame) -> DataFrame:
 
 
 def tagged_skills(tags: DataFrame) -> DataFrame:
-    """Map ``block_id`` to ``skill_id`` as course authors do: by the last edit that names a skill."""
+    """Map ``block_id`` to ``skill_id`` as authors do: by the last edit that names a skill."""
     edits = tags.where("block_id != '' and skill != ''")
     return edits.groupBy("block_id").agg(F.max_by("skill", "tag_id").alias("skill_id"))
 

@@ -71,12 +71,12 @@ def improved(matches: DataFrame, guess: DataFrame, sides: Sides) -> DataFrame:
         rated.selectExpr(
             f"""stack(2, '{USER}', user_id, user_value, surprise,
                          '{BLOCK}', block_id, block_value, -surprise) as (kind, item, old, gain)""",
-            *["dt", "tries", "chance"],
+            *["dt", "tries", "tries * chance * (1 - chance) as variance"],
         )
         .groupBy("kind", "item", "dt", "old")
         .agg(
             F.expr(f"{STEP}d * sum(gain) / sum(tries) as gain"),
-            F.expr(f"{STEP * _PER_POINT}d * sum(tries * chance * (1 - chance)) / sum(tries) as drag"),
+            F.expr(f"{STEP * _PER_POINT}d * sum(variance) / sum(tries) as drag"),
         )
     )
     history = f"""

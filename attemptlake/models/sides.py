@@ -1,9 +1,9 @@
 """What the models that tie students and blocks together have in common.
 
-Their parameters are a table with a ``kind`` ('user' or 'block') and an ``item`` (its id), which each
-pass joins to the facts and writes anew. Size decides only how a side travels: as a broadcast if it
-has been counted and found small, or else through a salted join that splits hot accounts and blocks.
-The facts are summed before they are shuffled, and only a pass's progress reaches the Spark driver.
+Their parameters are a table with a ``kind`` ('user' or 'block') and an ``item`` (its id), which
+each pass joins to the facts and writes anew. Size decides only how a side travels: as a broadcast
+if it has been counted and found small, or else through a salted join that splits hot accounts and
+blocks. The facts are summed before they are shuffled, and only a pass's progress is collected.
 """
 
 from __future__ import annotations

@@ -68,7 +68,7 @@ def submit_features(attempts: DataFrame) -> DataFrame:
 
 
 def with_earlier_verdicts(submits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to graded submits the ``hits`` and ``misses`` of their group at strictly earlier times."""
+    """Add to graded submits the ``hits`` and ``misses`` of their group strictly before them."""
     hit = F.col("is_correct").cast("int")
     timed = submits.withColumns(
         {"tick": clock.slot(F.col("created_at"), clock.MICROSECOND), "slice": time_slice(submits)}

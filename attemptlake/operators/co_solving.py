@@ -1,7 +1,7 @@
 """Students who keep solving the same blocks at the same moment, a hint of shared solutions.
 
-A *cell* is one block during twice the allowed distance in time, so a solution has to look only
-in its own cell and the nearer neighbour. In a crowded cell, such as a task of an exam, most students
+A *cell* is one block during twice the allowed distance in time, so a solution has to look only in
+its own cell and the nearer neighbour. In a crowded cell, such as a task of an exam, most students
 meet by chance. Three exact devices keep those meetings from becoming rows:
 
 * A pair needs several blocks in common, so it is still found if each student's few most crowded
@@ -78,7 +78,7 @@ def _solutions(
     most_in_twos: int,
     scratch: Scratch,
 ) -> DataFrame:
-    """First solutions with their cell, their ``rank`` from a student's most crowded, and their part.
+    """First solutions with their cell, their ``rank`` by crowding, and how they are searched.
 
     The windows see one row per block that a student solved.
     """
@@ -106,9 +106,10 @@ def _solutions(
             "solved_cnt": F.count("*").over(of_user),
         }
     )
+    is_held = F.expr(f"zeroifnull(crowd) > 0 and (in_twos or rank < {min_blocks})")
     return checkpointed(
         ranked.where(F.col("solved_cnt") >= min_blocks)
-        .withColumn("is_held", F.expr(f"zeroifnull(crowd) > 0 and (in_twos or rank < {min_blocks})"))
+        .withColumn("is_held", is_held)
         .withColumn("held_cnt", F.count_if("is_held").over(of_user))
     )
 
@@ -154,9 +155,10 @@ def _meetings(
         tiled = lookup(rows, busy, _MEETING, ["user_id"], "left", busy_cnt)
         return tiled.selectExpr(*_MEETING, f"{tile} as tile", own)
 
+    in_all_tiles = in_role(seekers, "a", "explode(sequence(0, ifnull(tiles, 1) - 1))")
+    in_one_tile = in_role(partners, "b", "pmod(xxhash64(user_id), ifnull(tiles, 1))")
     return (
-        in_role(seekers, "a", "explode(sequence(0, ifnull(tiles, 1) - 1))")
-        .join(in_role(partners, "b", "pmod(xxhash64(user_id), ifnull(tiles, 1))"), [*_MEETING, "tile"])
+        in_all_tiles.join(in_one_tile, [*_MEETING, "tile"])
         .where("(a.in_twos, a.user_id) < (b.in_twos, b.user_id)")
         .where(_are_close("a.at_1", "b.at_1", within) & _are_close("a.at_2", "b.at_2", within))
     )

@@ -52,8 +52,9 @@ def possible_matches(
     light_cnt = bisect_right(list(accumulate(count for count, _ in sizes)), broadcast_limit(rows))
     light, heavy = ([day for _, day in part] for part in (sizes[:light_cnt], sizes[light_cnt:]))
     wanted = rows.where(clock.is_one_of("dt", light)).select(F.xxhash64(*key).alias("_wanted"))
-    sifted = read_days(light).join(F.broadcast(wanted), F.xxhash64(*key) == F.col("_wanted"), "semi")
-    return sifted.select(*key).union(read_days(heavy).select(*key)) if heavy else sifted.select(*key)
+    is_wanted = F.xxhash64(*key) == F.col("_wanted")
+    sifted = read_days(light).select(*key).join(F.broadcast(wanted), is_wanted, "semi")
+    return sifted.union(read_days(heavy).select(*key)) if heavy else sifted
 
 
 def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:

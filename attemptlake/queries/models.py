@@ -74,7 +74,7 @@ def knowledge_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_skill_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``knowledge_tracing``, for the skills that course authors name instead of inferred ones."""
+    """Like ``knowledge_tracing``, for the skills that course authors gave to the blocks."""
     skills = mastery.tagged_skills(read_skill_tags(spark, data_dir))
     return mastery.trace_mastery(read_attempts(spark, data_dir), skills)
 

@@ -88,8 +88,8 @@ class AttemptsTable(SerialTable):
         """Tell the catalog of the commits that it lacks, also those of a job that stopped."""
         for name in filter(self.spark.catalog.tableExists, self.folder.names(_SQL_NAMES)):
             sql = partial(self.spark.sql, args={"name": name})
-            shown = dict(sql("show tblproperties identifier(:name)").collect()).get(_SHOWN_BEFORE, 0)
-            commits = [commit for commit in self.commits() if commit >= int(shown)]
+            properties = dict(sql("show tblproperties identifier(:name)").collect())
+            commits = [no for no in self.commits() if no >= int(properties.get(_SHOWN_BEFORE, 0))]
             folders = " ".join(
                 f"partition ({COMMIT} = {commit}, dt = '{day}')"
                 for commit in commits

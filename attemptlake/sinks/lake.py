@@ -137,7 +137,7 @@ class Lake:
 
     @cached_property
     def daily_figures(self) -> CommitTable:
-        """What the cards show of each day; each commit has all days, as far as loads were counted."""
+        """What the cards show of each day; each commit has all days."""
         return CommitTable(self.spark, self.path("daily_figures"), dashboard.DAILY_FIGURES)
 
     @cached_property

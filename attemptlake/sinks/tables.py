@@ -146,7 +146,8 @@ class CommitTable:
     def _write_compacted(self, rows: DataFrame, sizes: Mapping[str, int], max_rows: int) -> str:
         """A partition gets one task per full file, so at most half of its files are short."""
         tasks = F.lit([max(1, size // max_rows) for size in sizes.values()])
-        own_tasks = F.map_from_arrays(F.lit(list(sizes)), tasks)[F.col(self.partition).cast("string")]
+        own_value = F.col(self.partition).cast("string")
+        own_tasks = F.map_from_arrays(F.lit(list(sizes)), tasks)[own_value]
         dealt = rows.repartition(self.partition, F.pmod(F.xxhash64(*self.columns), own_tasks))
         copies = CommitTable(self.spark, self.folder.child(_COMPACTED), self.schema)
         with copies._publishing(number := copies.next_commit()) as pending:
@@ -165,8 +166,9 @@ class CommitTable:
 
     def _index(self, before: int | None) -> dict[str, list[str]]:
         """For each partition value, the folders in which its rows lie."""
-        commits = self.commits(before)
-        return json.loads(self.folder.read_text(f"{COMMIT}={commits[-1]}/{_INDEX}")) if commits else {}
+        if not (commits := self.commits(before)):
+            return {}
+        return json.loads(self.folder.read_text(f"{COMMIT}={commits[-1]}/{_INDEX}"))
 
     def _scan(self, names: Sequence[str], base: str = "") -> DataFrame:
         schema = f"{self.schema}, {COMMIT} bigint"

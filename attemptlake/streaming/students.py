@@ -49,8 +49,9 @@ class StruggleAlertsJob(StreamJob):
     """Raises an alert when a student's wrong submits on one block reach ``failures`` in a row.
 
     Submits count in their order of arrival, and only a correct one resets the count. So the state
-    is the last ``failures`` wrong submits of the streaks that are still open. It lies in ``buckets``
-    by student, fixed at the first start, and a micro-batch reads those of its own students.
+    is the last ``failures`` wrong submits of the streaks that are still open. It lies in
+    ``buckets`` by student, fixed at the first start, and a micro-batch reads those of its own
+    students.
     """
 
     def __init__(self, spark: SparkSession, folder: str, failures: int = 3, buckets: int = 16):

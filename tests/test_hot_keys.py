@@ -115,7 +115,7 @@ def test_an_exam_of_six_tasks_makes_few_candidates(spark, tmp_path, monkeypatch)
     """Of the 2 million pairs, about 365,000 meet on some task and 30,000 on two."""
     dice, start = random.Random(6), at("2025-10-01")
     solutions = [
-        attempt(f"u{user}", start + timedelta(hours=task + dice.random()), "submit", True, f"b{task}")
+        attempt(str(user), start + timedelta(hours=task + dice.random()), "submit", True, str(task))
         for user in range(2000)
         for task in range(6)
     ]
@@ -133,7 +133,7 @@ def test_an_exam_of_six_tasks_makes_few_candidates(spark, tmp_path, monkeypatch)
 
 
 def test_three_tasks_that_everyone_solves_at_once_make_no_pairs(spark):
-    """All pairs would be billions of rows; the fourth task, a different one for each, settles it."""
+    """All pairs would be billions of rows; each student's own fourth task settles it."""
     exam = spark.range(200_000).selectExpr(
         "string(id div 4) as user_id",
         "string(if(id % 4 = 3, id, id % 4)) as lis_result_sourcedid",

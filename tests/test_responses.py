@@ -90,7 +90,7 @@ def test_valid_json_beyond_the_limits_of_sparks_parser_loses_nothing(spark, lake
     rows = [response(no, DAY, body) for no, body in enumerate(bodies)]
     answers = frame(spark, rows, schema.API_RESPONSE)
     decoded = responses.decode_responses(answers).select("user_text", "raw")
-    assert_rows(decoded, [row for no, t in enumerate(texts) for row in [(f"u{no}", t), (None, "7")]])
+    assert_rows(decoded, [(f"u{no}", text) for no, text in enumerate(texts)] + [(None, "7")] * 5)
     summary = daily.run_daily(answers, lake, date(2025, 12, 2))
     assert (summary.status, summary.inserted_cnt) == ("success", len(texts))
 

@@ -45,7 +45,7 @@ def run(spark, tmp_path):
 
 
 def test_category_shares(run):
-    kinds = [("run", True), ("submit", None), ("submit", False), ("submit", False), ("submit", False)]
+    kinds = [("run", True), ("submit", None), *[("submit", False)] * 3]
     rows = [attempt("a", when(no), *kind) for no, kind in enumerate(kinds)]
     assert_rows(
         run(dashboard.category_shares, rows),
@@ -109,7 +109,8 @@ def test_the_peak_minute_is_one_clock_minute_of_one_date(run):
 
 
 def test_rolling_windows_hold_7_and_30_days(run):
-    found = {row.dt: row[1:] for row in run(activity.rolling_active_users, visits(a=[0, 1], b=[0, 32])).collect()}
+    result = run(activity.rolling_active_users, visits(a=[0, 1], b=[0, 32]))
+    found = {row.dt: row[1:] for row in result.collect()}
     assert len(found) == 33
     assert [found[day(no)] for no in (0, 1, 6, 7, 29, 30, 31)] == [
         (2, 2, 2, 1),
@@ -164,7 +165,11 @@ def test_the_rollup_keeps_null_and_empty_clients_apart(run):
 
 
 def test_blocks_are_balanced_from_40_to_50_percent(run):
-    rows = [attempt("a", when(no, hours=pct), "submit", no < pct, str(pct)) for pct in (39, 40, 50, 51) for no in range(100)]
+    rows = [
+        attempt("a", when(no, hours=pct), "submit", no < pct, str(pct))
+        for pct in (39, 40, 50, 51)
+        for no in range(100)
+    ]
     rows += [attempt("b", when(), block="ungraded"), attempt("c", when(), verdict=True, block="")]
     bands = {39: "hard", 40: "balanced", 50: "balanced", 51: "easy"}
     assert_rows(
@@ -179,11 +184,12 @@ def test_only_a_run_directly_before_tests_a_submit(run):
     rows = [attempt("a", when(no), *step) for no, *step in steps]
     rows += [attempt("a", when(4), "run"), attempt("a", when(5), verdict=True, block="b2")]
     rows += [attempt("a", when(90), verdict=False)]
-    assert_rows(run(blocks.trial_run_effect, rows), [("b1", 2, 1, 50.0, 0.0), ("b2", 0, 1, None, 100.0)])
+    expected = [("b1", 2, 1, 50.0, 0.0), ("b2", 0, 1, None, 100.0)]
+    assert_rows(run(blocks.trial_run_effect, rows), expected)
 
 
 def test_ten_failed_blocks_a_week_with_ties_by_name(run):
-    rows = [attempt("a", when(seconds=no), verdict=False, block=b) for no, b in enumerate("ABCDEFGHIJK")]
+    rows = [attempt("a", when(seconds=ord(b)), verdict=False, block=b) for b in "ABCDEFGHIJK"]
     rows += [attempt(user, when(6), verdict=False, block="K") for user in "bc"]
     rows += [attempt(user, when(no), verdict=True, block="K") for user, no in (("b", 7), ("c", 0))]
     assert_rows(
@@ -265,7 +271,8 @@ def test_groups_follow_chains_of_exactly_60_seconds(run):
         for user, delay in [*delays.items(), ("thrice", minute)]
         for no in range(3 if user == "thrice" else 4)
     ]
-    assert_rows(run(students.co_solving_groups, rows), [("a", "a", 3, 2), ("b", "a", 3, 1), ("c", "a", 3, 1)])
+    expected = [("a", "a", 3, 2), ("b", "a", 3, 1), ("c", "a", 3, 1)]
+    assert_rows(run(students.co_solving_groups, rows), expected)
 
 
 def test_only_repeats_that_differ_are_conflicts(run):
@@ -319,10 +326,11 @@ def test_the_audit_counts_a_row_under_every_rule_that_it_meets(run):
 
 
 def test_api_health(run):
-    answers = [([1, 2], 399), ([3], 200), ([4], 400), ([5], None), ("[6", 200), ("null", 200), ([], 200)]
+    answers = [([1, 2], 399), ([3], 200), ([4], 400), ([5], None)]
+    answers += [("[6", 200), ("null", 200), ([], 200)]
     rows = [response(no, day(0), *answer) for no, answer in enumerate(answers)]
     once = ["http_error", "timeout", "malformed", "not_array", "empty"]
     assert_rows(
         run(extraction.api_health, api_responses=[*rows, response(9, day(0), [7], hours=(0, 1))]),
-        [("site", day(0), "ok", 3, 2, 4), *[("site", day(0), outcome, 1, 1, 0) for outcome in once]],
+        [("site", day(0), "ok", 3, 2, 4), *[("site", day(0), name, 1, 1, 0) for name in once]],
     )
