@@ -9,8 +9,9 @@ probability, with the Chernoff bounds of independent MinHash, yet a long text ne
 1. Equal shingle sets are collapsed into one *node*, named after its least document.
 2. Nodes that agree in a band share a bucket. Buckets with the same least node form a *group*.
 3. Each group is verified on the full sets, and only enough links to connect it are reported.
-4. A group too large for one task is verified in blocks. Its largest component is then settled, and
-   the remaining nodes meet all the others in tiles. No bucket is capped, and no pair becomes a row.
+4. A group too large for one task is verified in blocks, which settles its largest component. Nodes
+   with too many shingles of their own for any link are set aside, and the strays that remain meet
+   all the others in tiles. No bucket is capped, and no pair becomes a row.
 
 Shingles are known by 64-bit hashes.
 """
@@ -226,6 +227,11 @@ def _signatures(texts: pa.Array, similarity: Similarity) -> pa.Array:
     )
 
 
+def _as_lists(sets: pa.Array) -> pa.Array:
+    shingles, offsets = from_binary(sets, np.int64)
+    return pa.ListArray.from_arrays(offsets, shingles.copy())
+
+
 def _group_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` that shares a bucket, with its ``weight``, once for each ``group`` of it."""
     weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
@@ -286,9 +292,9 @@ class _Verifier:
     def _open_tiles(self, members: DataFrame, known: DataFrame) -> DataFrame:
         """Tiles in which the strays of a group meet each other and its main component."""
         labelled = self._scratch.keep(
-            members.join(known, "node", "left").select(
-                "group", "node", "weight", F.coalesce("component", "node").alias("component")
-            )
+            self._linkable(members)
+            .join(known, "node", "left")
+            .select("group", "node", "weight", F.coalesce("component", "node").alias("component"))
         )
         layouts = self._scratch.keep(
             labelled.groupBy("group", "component")
@@ -310,6 +316,35 @@ class _Verifier:
         laid_out = lookup(labelled, layouts, ["group"], ["node"])
         return laid_out.withColumn("tile", tiles_of(block, partners))
 
+    def _linkable(self, members: DataFrame) -> DataFrame:
+        """The members that an exact bound doesn't rule out, found without comparing any two.
+
+        A shingle that only one node has is in no intersection. That limits the size of a node's
+        partners to its ``reach``, which sets aside texts that merely share a long passage.
+        """
+        unpack = F.arrow_udf(_as_lists, "array<long>")
+        unshared = (
+            self._sets.join(members, "node", "semi")
+            .select("node", F.explode(unpack("shingles")).alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("node")
+            .agg(F.count("*").alias("unshared"))
+        )
+        size = F.col("weight") - _NODE_WEIGHT
+        # Half a shingle to spare keeps rounding from ever costing a link.
+        shared = size - F.zeroifnull("unshared") + 0.5
+        hopeful = self._scratch.keep(
+            members.join(unshared, "node", "left")
+            .where(shared >= size * self._threshold)
+            .withColumns({"size": size, "reach": shared * (1 + 1 / self._threshold) - size})
+        )
+        extremes = [F.min("size").alias("least_size"), F.max("reach").alias("most_reach")]
+        groups = self._scratch.keep(hopeful.groupBy("group").agg(*extremes))
+        in_groups = lookup(hopeful, groups, ["group"], ["node"])
+        return in_groups.where("least_size <= reach and size <= most_reach")
+
     def _links(self, tiled: DataFrame) -> DataFrame:
         """For the nodes of each ``group`` and ``tile``, a link to one node of their component."""
         threshold = self._threshold

@@ -102,6 +102,20 @@ def test_hot_groups_split_over_many_tiles_lose_no_link(spark, monkeypatch):
     assert sorted(found.collect()) == by_all_pairs(dict(enumerate(texts)))
 
 
+def test_texts_that_only_share_a_passage_fill_no_tiles(spark, monkeypatch):
+    passage = prose(random.Random(3), 100)
+    texts = [" ".join([passage, *(f"own{no}.{at}" for at in range(12))]) for no in range(1500)]
+    open_tiles, tiled = minhash._Verifier._open_tiles, []
+
+    def counted_tiles(*arguments):
+        tiled.append((rows := open_tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(minhash._Verifier, "_open_tiles", counted_tiles)
+    found = minhash.near_duplicates(documents(spark, texts), THREE_WORDS, block_weight=50_000)
+    assert tiled == [0] and found.where("kept").count() == 1500
+
+
 def test_dropping_keeps_one_row_of_each_group_unchanged(spark):
     rng = random.Random(2)
     text, other = prose(rng, 200), prose(rng, 200)
