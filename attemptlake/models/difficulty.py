@@ -18,6 +18,8 @@ from attemptlake.operators.blocks import grades
 from attemptlake.workspace import Scratch, checkpointed
 
 _MAX_PASSES = 2000
+# Students overshoot a little, which anticipates the blocks' answer and saves a third of the passes.
+_STRIDES = {USER: 1.35, BLOCK: 1.0}
 
 
 def calibrate_difficulty(attempts: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -88,6 +90,6 @@ def _stepped(responses: DataFrame, kind: str, effect: int) -> DataFrame:
             f"'{kind}' as kind",
             "*",
             "pull - old as slope",
-            "old + sign(slope) * log1p(abs(slope) / curvature) as value",
+            f"old + {_STRIDES[kind]}d * sign(slope) * log1p(abs(slope) / curvature) as value",
         )
     )
