@@ -172,16 +172,22 @@ def fit(
 
 
 def keep_identified(
-    docs: DataFrame, identifier: LanguageIdentifier, text: str = "text", min_score: float = 0.65
+    docs: DataFrame,
+    identifier: LanguageIdentifier,
+    text: str = "text",
+    min_score: float = 0.65,
+    max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
     """The rows whose language is identified with at least ``min_score``, unchanged.
 
-    Texts without a letter always go. An identifier that knows no language rejects nothing else.
+    Some language wins even for a text in an unknown script, so the winner must also code the text
+    within ``max_bits_per_byte``; by default it must not make it longer. Texts without a letter
+    always go. An identifier that knows no language rejects nothing else.
     """
     if not identifier.trees:
         return docs.where(as_text(text).rlike(r"\p{L}"))
-    # Every winner scores at least one over the number of languages, and ``und`` scores 0.
-    return docs.where(identifier.identify(text)["score"] >= max(min_score, 0.5 / MAX_LANGUAGES))
+    found = identifier.identify(text)
+    return docs.where((found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte))
 
 
 def _sample(rows: DataFrame, training_bytes: int) -> DataFrame:

@@ -19,7 +19,8 @@ from attemptlake.workspace import new_folder
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that aren't clearly in one.
 
-    Null texts and texts without a letter go. A missing label is no reason to drop a document.
+    Null texts, texts without a letter and texts in an unknown script go. A missing label is no
+    reason to drop a document.
     """
     return language.keep_identified(docs, language.fit(docs))
 

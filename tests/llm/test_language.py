@@ -9,7 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from attemptlake.llm import language, queries
-from tests.llm.support import ODD_TEXTS, documents, per_text, prose, table, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    per_text,
+    plan_of,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 SYLLABLES = {"aa": "ka lo mi ne", "bb": "ß zü or ne", "cc": "да ко ра ми"}
 COLUMNS = "text string, lang string"
@@ -79,6 +87,13 @@ def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
     assert language.keep_identified(documents(spark, ["text"]), tied).collect() == []
 
 
+def test_a_text_in_an_unknown_script_is_rejected(spark, identifier):
+    docs = documents(spark, ["kalo mine ka", "これは試験のための文です", None, "42"])
+    kept = language.keep_identified(docs, identifier)
+    assert kept.collect() == [(0, "kalo mine ka")]
+    assert plan_of(kept).count("apply(") == 1
+
+
 def test_without_training_only_texts_without_letters_are_rejected(spark):
     blank = language.fit(table(spark, [], COLUMNS))
     assert per_text(spark, ["text"], blank.identify("text")) == [("und", 0, None)]
