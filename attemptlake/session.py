@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     # A job of many steps generates more classes than the usual 100, and would compile them anew
     # for every day or micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a year of day folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

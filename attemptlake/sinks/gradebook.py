@@ -19,8 +19,8 @@ _SCHEMA = (
 class Gradebook(KeyedTable):
     """``action`` tells how a row relates to the starting book: kept, updated or inserted."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, _PAIR)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+        super().__init__(spark, path, _SCHEMA, _PAIR, buckets=buckets)
 
     def seed(self, attempts: DataFrame) -> None:
         """Start the book from the stored attempts. A started book is left alone."""

@@ -12,9 +12,12 @@ from tests.support import datasets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, in which no result may differ from UTC."""
+    """A session in a zone with daylight saving, in which no result may differ from UTC.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
