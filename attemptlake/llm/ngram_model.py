@@ -37,10 +37,12 @@ _COUNTED, _DELETED, _UNSEEN = range(3)
 _END = np.uint64(0x2545F4914F6CDD1D)
 _CHUNK_BYTES = 7 * MEGABYTE
 _COUNT_BUCKETS = 64
+_LARGE_COUNT = 255
 
 _CHUNK_TYPE = "role int, doc_ids array<long>, lengths array<long>, words binary, tokens binary"
-_REQUEST_TYPE = "shard long, chunk long, role int, grams binary, counts binary"
-_ANSWER_TYPE = "final boolean, shard long, chunk long, counts binary, tokens long, kinds long"
+_COUNTS_TYPE = "small_counts binary, large_counts binary"
+_REQUEST_TYPE = f"shard long, chunk long, role int, grams binary, {_COUNTS_TYPE}"
+_ANSWER_TYPE = f"final boolean, shard long, chunk long, {_COUNTS_TYPE}, tokens long, kinds long"
 _SCORE_TYPE = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -215,7 +217,7 @@ def _totals(chunks: DataFrame, length: int, shards: int) -> DataFrame:
                     "chunk": pa.repeat(chunk["chunk"][0], len(offsets) - 1),
                     "role": pa.repeat(chunk["role"][0], len(offsets) - 1),
                     "grams": to_binary(grams, offsets),
-                    "counts": to_binary(counts.astype(np.int32), offsets),
+                    **_packed_counts(counts, offsets),
                 }
             )
 
@@ -226,7 +228,7 @@ def _totals(chunks: DataFrame, length: int, shards: int) -> DataFrame:
 
 def _answers(requests: pa.Table) -> pa.Table:
     grams, offsets = from_binary(requests["grams"], np.int64)
-    counts, _ = from_binary(requests["counts"], np.int32)
+    counts = _counts(requests)
     codes, _ = pd.factorize(grams)
     roles = requests["role"].to_numpy()
     answers = []
@@ -240,13 +242,28 @@ def _answers(requests: pa.Table) -> pa.Table:
             "final": np.full(len(roles), final),
             "shard": requests["shard"],
             "chunk": requests["chunk"],
-            "counts": to_binary(totals[codes], offsets),
+            **_packed_counts(totals[codes], offsets),
         }
         size = {"final": [final], "tokens": [totals.sum()], "kinds": [np.count_nonzero(totals)]}
         answers += [pa.table(told).filter(is_told), pa.table(size)]
     return pa.concat_tables(answers, promote_options="default")
 
 
+def _packed_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Most n-grams are rare, so a count takes one byte, and the large ones are listed beside."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "small_counts": to_binary(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), offsets),
+        "large_counts": to_binary(counts[large], np.searchsorted(large, offsets)),
+    }
+
+
+def _counts(rows: pa.Table) -> np.ndarray:
+    counts = from_binary(rows["small_counts"])[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = from_binary(rows["large_counts"], np.int64)[0]
+    return counts
+
+
 def _estimates(
     chunk: pa.Table, answers: pa.Table, corpus: _Corpus, order: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -256,7 +273,7 @@ def _estimates(
     def counts_of(length: int) -> np.ndarray:
         own = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")
         _, place = np.unique(ngram_hashes(tokens, offsets, length), return_inverse=True)
-        return from_binary(own["counts"], np.int64)[0][place]
+        return _counts(own)[place]
 
     counts = unigram_counts = counts_of(1)
     # Every document has one end mark, so that mark's count is the count of the start as well.
