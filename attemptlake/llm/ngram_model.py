@@ -1,14 +1,16 @@
 """Scoring documents with an n-gram language model smoothed by deleted interpolation.
 
-A token's probability mixes the maximum-likelihood estimates of all orders with a uniform one (Jelinek
-and Mercer, 1980). The weights depend on a bucket: the longest context that was seen, and the power of
-two of its count. They are learned by expectation-maximisation on a part of the training documents that
-is deleted from the counts meanwhile. Scoring then uses the counts of all training documents.
+A token's probability mixes the maximum-likelihood estimates of all orders with a uniform one
+(Jelinek and Mercer, 1980). The weights depend on a bucket: the longest context that was seen, and
+the power of two of its count. They are learned by expectation-maximisation on a part of the
+training documents that is deleted from the counts meanwhile. Scoring then uses the counts of all
+training documents.
 
 The counts grow with the corpus, so they are never pruned, broadcast or collected. Documents are
-gathered into *chunks*, and n-grams are divided among *shards* by their 64-bit hashes. Each chunk sends
-each shard its distinct n-grams with their local counts, as one packed row. The shard adds them up and
-answers with the totals in the same order. However frequent an n-gram is, a chunk sends it once.
+gathered into *chunks*, and n-grams are divided among *shards* by their 64-bit hashes. Each chunk
+sends each shard its distinct n-grams with their local counts, as one packed row. The shard adds
+them up and answers with the totals in the same order. However frequent an n-gram is, a chunk sends
+it once.
 """
 
 from __future__ import annotations
@@ -79,21 +81,23 @@ def score_documents(
 ) -> DataFrame:
     """Learn from the rows that aren't ``held_out``, and score every row's whole ``text``.
 
-    A-Z are lower-cased. The tokens are the runs of anything but ASCII white space, and one end mark.
-    The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, and two log10 probabilities of the text: ``base_score`` under add-one unigrams,
-    and ``score`` under the interpolated model. All unknown words count as one further word. Training
-    texts are part of the counts, so only held-out scores say how well the model generalises.
+    A-Z are lower-cased. The tokens are the runs of anything but ASCII white space, and one end
+    mark. The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
+    training), ``train_tokens``, and two log10 probabilities of the text: ``base_score`` under
+    add-one unigrams, and ``score`` under the interpolated model. All unknown words count as one
+    further word. Training texts are part of the counts, so only held-out scores say how well the
+    model generalises.
 
     A null or empty text is just the end mark. A null ``held_out`` is false, and repeated rows count
     and are scored each time. Without training rows both scores are 0; without deleted ones the
-    weights stay equal. Other columns are ignored.
+    weights stay equal. Other columns are ignored, and an empty table stays empty.
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
     spark = docs.sparkSession
     role = F.when(held_out, _UNSEEN).when(is_deleted(deleted_share), _DELETED).otherwise(_COUNTED)
-    rows = docs.select(F.col("doc_id").cast("long"), role.alias("role"), as_text("text").alias("text"))
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(doc_id, role.alias("role"), as_text("text").alias("text"))
 
     with Scratch(spark) as scratch:
         path = scratch.child("chunks")
@@ -170,7 +174,7 @@ def _by_bucket(values: np.ndarray) -> Column:
 
 
 def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of one role as one row: the hashes of their ``words``, and ``tokens`` into those."""
+    """Documents of one role as one row: the hashes of their ``words``, and each token's word."""
     for batch in batches:
         for role in batch["role"].unique():
             own = batch.filter(pc.equal(batch["role"], role))
@@ -200,10 +204,10 @@ def _tokens(chunk: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _totals(chunks: DataFrame, length: int, shards: int) -> DataFrame:
-    """For every chunk and shard, the corpus's counts of the chunk's n-grams, in the order of hashes.
+    """For every chunk and shard, the corpus's counts of the chunk's n-grams, in hash order.
 
-    The ``final`` counts include the deleted documents; those documents also get counts without them.
-    Rows without a chunk say how many ``tokens`` and ``kinds`` a shard counted.
+    The ``final`` counts include the deleted documents; those documents also get counts without
+    them. Rows without a chunk say how many ``tokens`` and ``kinds`` a shard counted.
     """
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,7 +296,9 @@ def _estimates(
     return unigram_counts, buckets, estimates
 
 
-def _deleted_events(chunks: DataFrame, answers: DataFrame, corpus: _Corpus, order: int) -> DataFrame:
+def _deleted_events(
+    chunks: DataFrame, answers: DataFrame, corpus: _Corpus, order: int
+) -> DataFrame:
     """The tokens of the deleted documents, as the other training documents see them."""
     names = [f"p{length}" for length in range(order + 1)]
 
