@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -133,15 +134,17 @@ class _Scanner:
                 yield at, min(end, at + 2 * self._reach)
 
     def _search(self, text: str, start: int, end: int) -> Iterator[dict]:
-        """A block's best finding, then those in what it leaves on either side."""
+        """A block's best findings, then those in what they leave between them."""
         remaining = [(start, end)]
         while remaining:
             start, end = remaining.pop()
             if self._cues.search(text, start, end) and (best := self._best(text, start, end)):
-                yield best
-                remaining += [(start, best["start"]), (best["end"], end)]
+                yield from best
+                edges = [start, *(one[side] for one in best for side in ("start", "end")), end]
+                remaining += batched(edges, 2)
 
-    def _best(self, text: str, start: int, end: int) -> dict | None:
+    def _best(self, text: str, start: int, end: int) -> list[dict]:
+        """The best match of any template, at every place where its words stand."""
         places = list(_WORD.finditer(text, start, end))
         words = [place[0].lower() for place in places]
         savings, present, matches = self._savings(words), set(words), []
@@ -156,19 +159,22 @@ class _Scanner:
             if any(edits == 0 for _, _, edits, _, _ in matches):
                 break
         if not matches:
-            return None
+            return []
         _, no, edits, first, stop = min(matches)
-        differences = _differences(self._words[no], words[first:stop])
-        return {
+        quoted = words[first:stop]
+        differences = _differences(self._words[no], quoted)
+        finding = {
             "license": self._templates[no].license,
             "category": self._templates[no].category,
             "confirmed": not any(_is_decisive(*difference) for difference in differences),
-            "start": places[first].start(),
-            "end": places[stop - 1].end(),
             "saved_bytes": savings[no],
             "edits": edits,
             "differences": [tuple(map(" ".join, difference)) for difference in differences],
         }
+        return [
+            finding | {"start": places[at].start(), "end": places[at + len(quoted) - 1].end()}
+            for at in _occurrences(quoted, words)
+        ]
 
     def _savings(self, words: list[str]) -> np.ndarray:
         """The bytes by which each template, as a dictionary, shortens these words."""
@@ -220,6 +226,14 @@ def _align(expected: list[str], words: list[str]) -> tuple[int, int, int]:
     return *divmod(int(row[stop]), scale), stop
 
 
+def _occurrences(run: list[str], words: list[str]) -> Iterator[int]:
+    free_from = 0
+    for at, word in enumerate(words):
+        if at >= free_from and word == run[0] and words[at : at + len(run)] == run:
+            yield at
+            free_from = at + len(run)
+
+
 def _differences(expected: list[str], found: list[str]) -> list[tuple[list[str], list[str]]]:
     steps = SequenceMatcher(None, expected, found, autojunk=False).get_opcodes()
     return [(expected[a:b], found[c:d]) for kind, a, b, c, d in steps if kind != "equal"]

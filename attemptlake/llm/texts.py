@@ -29,7 +29,8 @@ def as_text(text: Column | str) -> Column:
     settings = SparkSession.active().conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, 8 * MEGABYTE)
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    text = F.col(text) if isinstance(text, str) else text
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def map_texts(

@@ -66,11 +66,11 @@ def test_neighbouring_statements_their_places_and_the_strictest_category(spark):
 
 
 def test_odd_repeated_and_very_long_texts(spark):
-    texts = [*ODD_TEXTS, *["word " * 1_000_000 + MIT] * 2, "All rights reserved. " * 400, MIT * 12]
+    texts = [*ODD_TEXTS, *["word " * 1_000_000 + MIT] * 2, "All rights reserved. " * 9000, MIT * 12]
     *odd, late, again, notices, licenses = per_text(spark, texts, scan_licenses("text"))
     assert odd == [([], None, [])] * len(ODD_TEXTS)
     assert late == again and late.findings[0].start == 5_000_000
-    assert (len(notices.findings), [one.edits for one in licenses.findings]) == (400, [0] * 12)
+    assert (len(notices.findings), [one.edits for one in licenses.findings]) == (9000, [0] * 12)
     assert per_text(spark, [], scan_licenses("text")) == []
 
 
