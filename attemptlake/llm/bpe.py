@@ -15,7 +15,6 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -45,7 +44,9 @@ _LOWER_CASE_NORMALIZER = {
     ],
 }
 # Text without such a character is in NFC already, and is lower-cased letter by letter.
-_BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
+_BEYOND_LATIN = r"[^\x01-\x{2FF}]"
+# Python tests a character against a class in one step only within the basic plane.
+_BEYOND_BASIC_PLANE = r"[^\x01-\x{FFFF}]"
 
 _SHORT_WORD = 48
 _EDGE = -1
@@ -67,11 +68,9 @@ class BpeTokenizer:
         content = Path(path).read_text(encoding="utf-8")
         settings = json.loads(content)
         model = settings["model"]
-        self._pattern = re.compile(_spelled_out(_word_pattern(settings)))
-        self._normalizer = tokenizers.Tokenizer.from_str(content).normalizer
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        if any(map(self._pattern.fullmatch, self._special)):
-            raise ValueError("special tokens must differ from ordinary words")
+        normalizer = tokenizers.Tokenizer.from_str(content).normalizer
+        self._splitter = _Splitter(_word_pattern(settings), normalizer, list(self._special))
 
         ids, word_end, alphabet = model["vocab"], model["end_of_word_suffix"] or "", _alphabet()
         self._byte_ids = np.array([ids[letter] for letter in alphabet], np.int32)
@@ -84,10 +83,9 @@ class BpeTokenizer:
         """The ids of each whole text, packed as ``ID_TYPE``. Null and empty texts have none.
 
         The text of a special token becomes that token. No token is added. Of equal ranks the
-        leftmost merges first. A row's ids don't depend on other rows or columns, or on there being
-        any.
+        leftmost merges first. A row's ids don't depend on other rows or columns.
         """
-        return map_texts(text, self.encode_batch, "binary", slice_bytes=10 * MEGABYTE)
+        return map_texts(text, self.encode_batch, "binary", slice_bytes=5 * MEGABYTE)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that packed ids spell. Null is empty and unknown ids are skipped.
@@ -104,13 +102,10 @@ class BpeTokenizer:
         """``encode`` within a task. What repeats in the batch is split and merged only once."""
         stretches, stretches_by_text = _stretches(texts)
         stretches = stretches.dictionary_encode()
-        words = list(map(self._splitter(), stretches.dictionary.to_numpy(zero_copy_only=False)))
-        words_by_stretch = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
-        words = pa.array(list(chain.from_iterable(words)), pa.string()).dictionary_encode()
-
-        ids = self._encode_words(words.dictionary)
-        ids = joined(ids.take(words.indices), words_by_stretch)
-        return joined(ids.take(stretches.indices), stretches_by_text)
+        words, words_by_stretch, place = self._splitter.split(stretches.dictionary)
+        words = words.dictionary_encode()
+        ids = joined(self._encode_words(words.dictionary).take(words.indices), words_by_stretch)
+        return joined(ids.take(place).take(stretches.indices), stretches_by_text)
 
     def decode_batch(self, packed: pa.Array) -> pa.Array:
         """``decode`` within a task."""
@@ -118,26 +113,6 @@ class BpeTokenizer:
         spelled = joined(self._spellings.take(np.minimum(ids, len(self._spellings) - 1)), offsets)
         return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
 
-    def _splitter(self) -> Callable[[str], list[str]]:
-        """A function from a text to its words and special tokens."""
-        find_words, normalizer = self._pattern.findall, self._normalizer
-        longest_first = sorted(self._special, key=len, reverse=True)
-        special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        def normalized_words(text: str) -> list[str]:
-            is_latin = text.isascii() or not _BEYOND_LATIN.search(text)
-            return find_words(text.lower() if is_latin else normalizer.normalize_str(text))
-
-        words_of = normalized_words if normalizer is not None else find_words
-
-        def split(text: str) -> list[str]:
-            if not special.search(text):
-                return words_of(text)
-            parts = enumerate(special.split(text))
-            return [word for no, part in parts for word in ([part] if no % 2 else words_of(part))]
-
-        return split
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = from_binary(words)
         starts, lasts, counts = offsets[:-1], offsets[1:] - 1, np.diff(offsets)
@@ -160,6 +135,53 @@ def packed_id(token_id: int) -> Column:
     return F.lit(np.array([token_id], ID_TYPE).tobytes())
 
 
+class _Splitter:
+    """Normalises texts and splits them into words and special tokens."""
+
+    def __init__(
+        self, pattern: str, normalizer: tokenizers.normalizers.Normalizer | None, special: list[str]
+    ):
+        pattern = _spelled_out(pattern)
+        self._words, self._normalizer = re.compile(pattern), normalizer
+        if any(map(self._words.fullmatch, special)):
+            raise ValueError("special tokens must differ from ordinary words")
+        marks = [re.escape(token) for token in sorted(special, key=len, reverse=True)]
+        self._special = re.compile(f"({'|'.join(marks) or '(?!)'})")
+        self._odd = "|".join([_BEYOND_BASIC_PLANE if normalizer is None else _BEYOND_LATIN, *marks])
+        # The same words in plain texts that each end with NUL, which is matched as well.
+        basic = re.sub(r"\\U(?!0000)\w{8}-\\U\w{8}", "", pattern)
+        self._plain_words = re.compile(r"\x00|" + basic.replace("[^", r"[^\x00"))
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """All words, the offsets of the runs that come from one text, and which run is each text's.
+
+        Plain texts are split in a single pass, and the few odd ones one at a time after them.
+        """
+        is_odd = pc.match_substring_regex(texts, self._odd).to_numpy(zero_copy_only=False)
+        data, offsets = from_binary(texts.filter(~is_odd))
+        plain = np.insert(data, offsets[1:], 0).tobytes().decode()
+        plain = plain if self._normalizer is None else plain.lower()
+        found = pa.array(self._plain_words.findall(plain), pa.string())
+        is_end = pc.equal(found, "\0").to_numpy(zero_copy_only=False)
+
+        odd = [self._split_one(text) for text in texts.filter(is_odd).to_pylist()]
+        words = [found.filter(~is_end), pa.array(chain.from_iterable(odd), pa.string())]
+        counts = np.append(np.diff(np.flatnonzero(is_end), prepend=-1) - 1, list(map(len, odd)))
+        place = np.where(is_odd, len(texts) - len(odd) + is_odd.cumsum(), (~is_odd).cumsum()) - 1
+        return pa.concat_arrays(words), offsets_of(counts), place
+
+    def _split_one(self, text: str) -> list[str]:
+        words = []
+        for no, part in enumerate(self._special.split(text)):
+            if no % 2:
+                words.append(part)
+            elif self._normalizer is None:
+                words += self._words.findall(part)
+            else:
+                words += self._words.findall(self._normalizer.normalize_str(part))
+        return words
+
+
 class _Merges:
     """The merge rules (left id, right id, merged id), in the order of their ranks."""
 

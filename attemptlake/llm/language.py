@@ -26,7 +26,7 @@ from attemptlake.llm.texts import MEGABYTE, as_text, map_texts, struct_of
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
-_WINDOW_BYTES = 3 * MEGABYTE
+_WINDOW_BYTES = MEGABYTE
 _DRAWS = 1 << 52
 
 
