@@ -34,12 +34,12 @@ def calibrate_difficulty(attempts: DataFrame, tolerance: float = 0.005) -> DataF
     )
     items = f"stack(2, '{USER}', user_id, '{BLOCK}', block_id) as (kind, item)"
     with Scratch(attempts.sparkSession) as scratch:
-        fit = scratch.keep(
+        counts = scratch.keep(
             responses.selectExpr(items, "hits")
             .groupBy("kind", "item")
             .agg(F.count("*").alias("response_cnt"), F.sum("hits").alias("correct_cnt"))
-            .selectExpr("*", "0d as value", "0d as checked")
         )
+        fit = counts.selectExpr("kind", "item", "0d as value", "0d as checked")
         sides = Sides(fit)
         for _ in range(_MAX_PASSES):
             if not sides.sizes:
@@ -56,8 +56,8 @@ def calibrate_difficulty(attempts: DataFrame, tolerance: float = 0.005) -> DataF
             fit = fit.withColumn("value", F.col("value") - totals["mean"])
         else:
             raise ArithmeticError(f"the fit did not reach its tolerance in {_MAX_PASSES} passes")
-        strength = F.exp("checked").alias("strength")
-        return checkpointed(fit.select("kind", "item", "response_cnt", "correct_cnt", strength))
+        strengths = fit.selectExpr("kind", "item", "exp(checked) as strength")
+        return checkpointed(counts.join(strengths, ["kind", "item"]))
 
 
 def improved(responses: DataFrame, fit: DataFrame, sides: Sides) -> DataFrame:
@@ -70,8 +70,9 @@ def improved(responses: DataFrame, fit: DataFrame, sides: Sides) -> DataFrame:
     with_users = sides.joined(responses, fit, USER)
     blocks = _stepped(sides.joined(with_users, fit, BLOCK), BLOCK, effect=-1)
     users = _stepped(sides.joined(with_users, blocks, BLOCK), USER, effect=+1)
-    return users.selectExpr("*", "old as checked", "abs(slope) as steepness").union(
-        blocks.selectExpr("*", "value", "slope * slope / (curvature + abs(slope))")
+    kept = ["kind", "item", "value"]
+    return users.selectExpr(*kept, "old as checked", "abs(slope) as steepness").union(
+        blocks.selectExpr(*kept, "value", "slope * slope / (curvature + abs(slope))")
     )
 
 
@@ -81,8 +82,6 @@ def _stepped(responses: DataFrame, kind: str, effect: int) -> DataFrame:
         responses.withColumn("chance", sigmoid(F.col("user_value") - F.col("block_value")))
         .groupBy(F.col(f"{kind}_id").alias("item"), F.col(f"{kind}_value").alias("old"))
         .agg(
-            F.count("*").alias("response_cnt"),
-            F.sum("hits").alias("correct_cnt"),
             F.expr(f"{effect} * sum(hits - chance) as pull"),
             F.expr("sum(chance * (1 - chance)) + 1 as curvature"),
         )

@@ -146,8 +146,11 @@ def _meetings(
     seekers = seekers.where("block_1 != block_2 or cell_1 = cell_2")
     partners = _meeting_places(solutions, solutions.where("in_twos and crowd is not null"))
 
+    # No meeting place is fuller than its cells, so only the fullest cells need counting.
+    fullest = solutions.where(F.col("crowd") > tile_size)
     tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
-    busy = scratch.keep(partners.groupBy(*_MEETING).agg(tiles).where("tiles > 1"))
+    sizes = _meeting_places(fullest, fullest.where("in_twos")).groupBy(*_MEETING).agg(tiles)
+    busy = scratch.keep(sizes.where("tiles > 1"))
     busy_cnt = busy.count()
 
     def in_role(rows: DataFrame, role: str, tile: str) -> DataFrame:

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     # A job of many steps generates more classes than the usual 100, and would compile them anew
     # for every day or micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every start of a stream would compile them anew as well.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan to its listeners each time that it adapts it.
+    "spark.sql.ui.explainMode": "simple",
     # Listing a year of day folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording a Python call site for every column expression doubles the time to build a plan.
