@@ -3,12 +3,13 @@
 Every block ranks the blocks that students took up soon after it. A student draws on the rankings
 of their latest blocks and, with less weight, on the ranking by popularity. A block's score is its
 best in any of them. A student who has tried n blocks thus needs only the first n + 5 places of
-each ranking for an exact top five, and students are never paired with the whole catalogue.
+each ranking for an exact top five, and students are never paired with the whole catalogue. Ties go
+by a hash of the block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attemptlake.operators.blocks import on_blocks
@@ -21,6 +22,8 @@ _POPULAR_WEIGHT = 0.01
 
 # Rankings are looked up in pages of this many places.
 _PAGE_SIZE = 8
+# The blocks that tie in a ranking are split into slices by this many leading bits of their hash.
+_SLICE_BITS = 8
 
 
 def recommend_blocks(
@@ -36,7 +39,7 @@ def recommend_blocks(
     wanted = _contexts(visits, context_blocks).withColumn(
         "page", F.explode(F.expr(f"sequence(0, {last_page})"))
     )
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "block_id")
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), *_tie_order())
     return (
         salted_join(wanted, _rankings(visits, steps_ahead), ["context", "page"], ["user_id"])
         .select("user_id", "weight", F.inline("entries"))
@@ -52,18 +55,44 @@ def _rankings(visits: DataFrame, steps_ahead: int) -> DataFrame:
     """For each ``context``, the blocks that followed it, with their ``share``, page by page."""
     in_order = Window.partitionBy("user_id").orderBy("first_at", "block_id")
     before = [F.lag("block_id", steps).over(in_order) for steps in range(1, steps_ahead + 1)]
-    of_context = Window.partitionBy("context")
-    return (
+    followers = (
         visits.withColumn("contexts", F.array(F.lit(_POPULAR), *before))
         .select("block_id", F.explode("contexts").alias("context"))
         .where("context is not null")
         .groupBy("context", "block_id")
         .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(of_context))
-        .withColumn("place", F.row_number().over(of_context.orderBy(F.desc("count"), "block_id")))
-        .groupBy("context", F.expr(f"(place - 1) div {_PAGE_SIZE} as page"))
-        .agg(F.collect_list(F.struct("block_id", "share")).alias("entries"))
     )
+    pages = ranked(followers).groupBy("context", F.expr(f"(place - 1) div {_PAGE_SIZE} as page"))
+    return pages.agg(F.collect_list(F.struct("block_id", "share")).alias("entries"))
+
+
+def ranked(followers: DataFrame) -> DataFrame:
+    """Each block's ``place`` in its ``context`` by falling ``count``, from 1, and its ``share``.
+
+    The ranking by popularity spans the catalogue, so no task sorts a whole ranking. Blocks are
+    placed within slices of equal count, and only the slices' sizes meet.
+    """
+    sliced = followers.withColumn("slice", F.shiftright(_tie_order()[0], 64 - _SLICE_BITS))
+    of_slice = ["context", "count", "slice"]
+    of_context = Window.partitionBy("context")
+    so_far = of_context.orderBy(F.desc("count"), "slice")
+    sizes = sliced.groupBy(*of_slice).agg(F.count("*").alias("size"))
+    starts = sizes.select(
+        *of_slice,
+        (F.sum("size").over(so_far) - F.col("size")).alias("start"),
+        F.sum(F.col("size") * F.col("count")).over(of_context).alias("total"),
+    )
+    within = F.row_number().over(Window.partitionBy(*of_slice).orderBy(*_tie_order()))
+    return sliced.join(starts, of_slice).select(
+        "context",
+        "block_id",
+        (F.col("start") + within).alias("place"),
+        (F.col("count") / F.col("total")).alias("share"),
+    )
+
+
+def _tie_order() -> list[Column]:
+    return [F.xxhash64("block_id"), F.col("block_id")]
 
 
 def _contexts(visits: DataFrame, context_blocks: int) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from attemptlake.models import recommend
 from attemptlake.operators import co_solving, ordered, salting
 from attemptlake.operators.co_solving import co_solving_pairs
 from attemptlake.operators.components import connected_components
@@ -55,6 +56,15 @@ def test_salted_group_results(rows):
     assert_rows(both, expected.collect())
 
 
+def test_a_ranking_made_in_slices_equals_a_plain_one(rows):
+    followers = rows.selectExpr("key context", "string(id) block_id", "ifnull(value, 900) count")
+    plain = Window.partitionBy("context")
+    place = F.row_number().over(plain.orderBy(F.desc("count"), F.xxhash64("block_id")))
+    share = F.col("count") / F.sum("count").over(plain)
+    expected = followers.select("context", "block_id", place, share)
+    assert_rows(recommend.ranked(followers), expected.collect())
+
+
 def test_a_salted_join_is_an_inner_join(spark, rows):
     table = spark.range(60).selectExpr("id % 30 as key", "id as found")
     joined = salting.salted_join(rows, table, ["key"], salt_by=["id"])

@@ -146,6 +146,14 @@ def test_the_ranking_that_every_student_looks_up_is_salted(skewed_attempts, plan
     assert all("_salt" in keys for keys in shuffles)
 
 
+def test_no_task_sorts_the_blocks_of_a_whole_ranking(skewed_attempts, plan_of):
+    plan = plan_of(recommend_blocks(skewed_attempts))
+    by_context = r"Exchange\nInput (.*)\nArguments: hashpartitioning\(context#\d+, \d+\)"
+    gathered = re.findall(by_context, plan)
+    assert gathered and "SinglePartition" not in plan
+    assert not any("block_id" in columns for columns in gathered)
+
+
 @pytest.mark.parametrize(("fitted", "further_keys"), [(difficulty, []), (ratings, ["dt"])])
 def test_large_models_salt_every_shuffle_of_their_facts(
     skewed_attempts, plan_of, fitted, further_keys
