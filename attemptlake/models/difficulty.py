@@ -5,10 +5,15 @@ difficulty). The fit minimises the negative log-likelihood plus half the sum of
 parameters, by damped Newton steps for all blocks and all students in turn. That function's Hessian
 is diagonally dominant by at least 1, so no parameter is further from its optimum than the largest
 entry of the gradient, which is the stopping rule.
+
+Students and blocks are numbered once, so a pass reads and moves three integers per response however
+long the ids are.
 """
 
 from __future__ import annotations
 
+from itertools import cycle, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +23,11 @@ from attemptlake.operators.blocks import grades
 from attemptlake.workspace import Scratch, checkpointed
 
 _MAX_PASSES = 2000
-# Students overshoot a little, which anticipates the blocks' answer and saves a third of the passes.
-_STRIDES = {USER: 1.35, BLOCK: 1.0}
+# Students take plain and long steps in turn. A plain one removes a student's own error; a long one
+# anticipates the blocks' answer, and so removes what a whole course has in common.
+_STRIDES = (1.0, 1.9)
+# A block starts at the log odds of a wrong response, with two of each kind added.
+_START = f"if(kind = '{BLOCK}', ln((response_cnt - correct_cnt + 2) / (correct_cnt + 2)), 0d)"
 
 
 def calibrate_difficulty(attempts: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -27,41 +35,50 @@ def calibrate_difficulty(attempts: DataFrame, tolerance: float = 0.005) -> DataF
 
     ``tolerance`` bounds the error of each ability and difficulty.
     """
-    responses = checkpointed(
+    named = checkpointed(
         grades(attempts)
         .groupBy("user_id", "block_id")
         .agg(F.min_by("is_correct", "created_at").cast("int").alias("hits"))
     )
-    items = f"stack(2, '{USER}', user_id, '{BLOCK}', block_id) as (kind, item)"
+    both_sides = f"stack(2, '{USER}', user_id, '{BLOCK}', block_id) as (kind, item)"
     with Scratch(attempts.sparkSession) as scratch:
-        counts = scratch.keep(
-            responses.selectExpr(items, "hits")
+        items = scratch.keep(
+            named.selectExpr(both_sides, "hits")
             .groupBy("kind", "item")
             .agg(F.count("*").alias("response_cnt"), F.sum("hits").alias("correct_cnt"))
+            .withColumn("number", F.monotonically_increasing_id())
+        )
+        sides, numbers = Sides(items), items.withColumnRenamed("number", "value")
+        numbered = sides.joined(sides.joined(named, numbers, USER), numbers, BLOCK)
+        responses = scratch.keep(
+            numbered.selectExpr("user_value as user_id", "block_value as block_id", "hits")
+        )
+        start = items.selectExpr("kind", "number as item", f"{_START} as value", "0d as checked")
+        fit = _solved(responses, start, sides, tolerance, scratch) if sides.sizes else start
+        strengths = fit.selectExpr("item as number", "exp(checked) as strength")
+        return checkpointed(items.join(strengths, "number").drop("number"))
+
+
+def _solved(
+    responses: DataFrame, fit: DataFrame, sides: Sides, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """Improve ``fit`` until its ``checked`` values are within ``tolerance`` of the optimum."""
+    for stride in islice(cycle(_STRIDES), _MAX_PASSES):
+        fit, totals = kept_with(
+            scratch,
+            improved(responses, fit, sides, stride),
+            F.max("steepness").alias("steepest"),
+            F.avg("value").alias("mean"),
         )
-        fit = counts.selectExpr("kind", "item", "0d as value", "0d as checked")
-        sides = Sides(fit)
-        for _ in range(_MAX_PASSES):
-            if not sides.sizes:
-                break
-            fit, totals = kept_with(
-                scratch,
-                improved(responses, fit, sides),
-                F.max("steepness").alias("steepest"),
-                F.avg("value").alias("mean"),
-            )
-            if totals["steepest"] <= tolerance:
-                break
-            # Shifting everything alike changes no chance, and the penalty is least at a mean of 0.
-            fit = fit.withColumn("value", F.col("value") - totals["mean"])
-        else:
-            raise ArithmeticError(f"the fit did not reach its tolerance in {_MAX_PASSES} passes")
-        strengths = fit.selectExpr("kind", "item", "exp(checked) as strength")
-        return checkpointed(counts.join(strengths, ["kind", "item"]))
-
-
-def improved(responses: DataFrame, fit: DataFrame, sides: Sides) -> DataFrame:
-    """Every ``value`` after a step of the blocks and then one of the students.
+        if totals["steepest"] <= tolerance:
+            return fit
+        # Shifting everything alike changes no chance, and the penalty is least at a mean of 0.
+        fit = fit.withColumn("value", F.col("value") - totals["mean"])
+    raise ArithmeticError(f"the fit did not reach its tolerance in {_MAX_PASSES} passes")
+
+
+def improved(responses: DataFrame, fit: DataFrame, sides: Sides, stride: float = 1.0) -> DataFrame:
+    """Every ``value`` after a step of the blocks and then ``stride`` times one of the students.
 
     ``checked`` is the point between the two steps, and ``steepness`` bounds the gradient there. For
     a student it has just been measured. A block's curvature falls at most exponentially along its
@@ -69,14 +86,14 @@ def improved(responses: DataFrame, fit: DataFrame, sides: Sides) -> DataFrame:
     """
     with_users = sides.joined(responses, fit, USER)
     blocks = _stepped(sides.joined(with_users, fit, BLOCK), BLOCK, effect=-1)
-    users = _stepped(sides.joined(with_users, blocks, BLOCK), USER, effect=+1)
+    users = _stepped(sides.joined(with_users, blocks, BLOCK), USER, effect=+1, stride=stride)
     kept = ["kind", "item", "value"]
     return users.selectExpr(*kept, "old as checked", "abs(slope) as steepness").union(
         blocks.selectExpr(*kept, "value", "slope * slope / (curvature + abs(slope))")
     )
 
 
-def _stepped(responses: DataFrame, kind: str, effect: int) -> DataFrame:
+def _stepped(responses: DataFrame, kind: str, effect: int, stride: float = 1.0) -> DataFrame:
     """One side's step, given the sign of its ``effect`` on the chance of being right."""
     return (
         responses.withColumn("chance", sigmoid(F.col("user_value") - F.col("block_value")))
@@ -89,6 +106,6 @@ def _stepped(responses: DataFrame, kind: str, effect: int) -> DataFrame:
             f"'{kind}' as kind",
             "*",
             "pull - old as slope",
-            f"old + {_STRIDES[kind]}d * sign(slope) * log1p(abs(slope) / curvature) as value",
+            f"old + {stride}d * sign(slope) * log1p(abs(slope) / curvature) as value",
         )
     )

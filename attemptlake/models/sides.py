@@ -33,7 +33,7 @@ class Sides:
             f"item as {kind}_id", *self._further_keys, f"value as {kind}_value"
         )
         salt_by = [f"{other}_id" for other in KINDS if other != kind]
-        return lookup(facts, side, keys, salt_by, table_rows=self.sizes[kind])
+        return lookup(facts, side, keys, salt_by, table_rows=self.sizes.get(kind, 0))
 
 
 def kept_with(scratch: Scratch, parameters: DataFrame, *totals: Column) -> tuple[DataFrame, dict]:
