@@ -13,7 +13,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote
@@ -62,6 +62,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 15
 _BATCH_BYTES = 4 * MEGABYTE
 _ROW_BYTES = 1024
+_BUNDLE_BYTES = MEGABYTE
 
 
 def read_archives(
@@ -131,6 +132,7 @@ def write_archives(
     path: str,
     min_revisit_bytes: int = 0,
     captured_at: datetime = datetime.fromtimestamp(0, UTC),
+    file_bytes: int = 32 * MEGABYTE,
 ) -> None:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into the new folder ``path``.
 
@@ -139,9 +141,16 @@ def write_archives(
     record id, and a page without an id is always a response. Repeated rows are written each time,
     and other columns are ignored. An empty table gives a folder without records.
 
-    Each task writes one file through Spark's committer, so a lost executor leaves no half of one,
-    and the folder appears whole or not at all. Only the digests are grouped, never the pages.
+    A task starts a new file before it passes ``file_bytes``, however large its share of the pages
+    is; only records of more than a megabyte when compressed can make a file longer. By default,
+    ``read_archives`` can thus fetch the files from any file system that Spark knows.
+
+    Files go through Spark's committer, so a lost executor leaves no half of one, and the folder
+    appears whole or not at all. Only the digests are grouped, never the pages.
     """
+    if file_bytes < 1:
+        raise ValueError("a file must have room for at least one byte")
+    bundle_bytes = min(_BUNDLE_BYTES, file_bytes)
     spark = pages.sparkSession
     parent, _, name = str(path).rstrip("/").rpartition("/")
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -153,9 +162,9 @@ def write_archives(
     ).withColumn("content", F.when(may_revisit, F.unhex(F.sha2("payload", 256))))
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = [_member(date=date, **page) for page in batch.to_pylist()]
-            yield pa.record_batch({"line": pa.array(map(_as_line, members), pa.binary())})
+        members = (_member(date=date, **page) for batch in batches for page in batch.to_pylist())
+        for bundle in _bundles(members, bundle_bytes):
+            yield pa.record_batch({"line": [_as_line(bundle)]})
 
     with Scratch(spark, parent or ".") as scratch:
         originals = scratch.keep(
@@ -167,7 +176,8 @@ def write_archives(
         linked = lookup(rows, originals, ["content"], ["page_id"], "left").drop("content")
         written = Folder(spark, scratch.child("archives"))
         text = linked.mapInArrow(lines, "line binary").select(F.col("line").cast("string"))
-        text.write.text(written.path, compression="none", lineSep="\0")
+        writer = text.write.option("maxRecordsPerFile", file_bytes // bundle_bytes)
+        writer.text(written.path, compression="none", lineSep="\0")
         for part in written.matches("part-*.txt"):
             written.rename(part, part.removesuffix(".txt") + ".warc.gz")
         Folder(spark, parent or ".").adopt(written.path, name)
@@ -286,9 +296,24 @@ def _member(
     return zlib.compress(b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE]), 4, _GZIP)
 
 
-def _as_line(member: bytes) -> bytes:
-    """A member without its last zero byte, which Spark's text writer adds as the line's end.
+def _bundles(members: Iterable[bytes], most_bytes: int) -> Iterator[bytes]:
+    """Runs of whole members of at most ``most_bytes``; a longer member is a run of its own.
+
+    Spark limits a file by its rows, so rows of a known size limit its bytes.
+    """
+    bundle = bytearray()
+    for member in members:
+        if bundle and len(bundle) + len(member) > most_bytes:
+            yield bytes(bundle)
+            bundle.clear()
+        bundle += member
+    if bundle:
+        yield bytes(bundle)
+
+
+def _as_line(members: bytes) -> bytes:
+    """Members without their last zero byte, which Spark's text writer adds as the line's end.
 
     A member ends with the highest byte of its size. If that isn't zero, an empty member follows.
     """
-    return (member + zlib.compress(b"", 1, _GZIP) if member[-1] else member)[:-1]
+    return (members + zlib.compress(b"", 1, _GZIP) if members[-1] else members)[:-1]

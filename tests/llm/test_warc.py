@@ -117,6 +117,18 @@ def test_small_payloads_repeated_rows_and_missing_ids_are_responses(spark, tmp_p
     assert sorted(map(tuple, found), key=str) == expected
 
 
+def test_one_task_rolls_over_to_new_files(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [(no, None, rng.randbytes(rng.randrange(40_000)).hex()) for no in range(300)]
+    pages = table(spark, rows, COLUMNS).coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "out"), file_bytes=2 << 20)
+    sizes = sorted(file.stat().st_size for file in tmp_path.glob("out/*.warc.gz"))
+    assert len(sizes) > 2 and 1 << 20 < sizes[1] <= sizes[-1] <= 2 << 20
+    records = warc.read_archives(spark, str(tmp_path / "out"))
+    found = records.select(warc.page_id_of("record_id"), "status", "payload").collect()
+    assert sorted(found) == [(no, "ok", html.encode()) for no, _, html in rows]
+
+
 def test_an_empty_table_and_a_folder_that_exists(spark, tmp_path):
     warc.write_archives(table(spark, [], COLUMNS), str(tmp_path / "out"))
     with pytest.raises(FileExistsError):
