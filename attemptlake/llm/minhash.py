@@ -127,7 +127,10 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, unchanged. Of a repeated row, one stays."""
+    """The rows that ``near_duplicates`` keeps, unchanged. Of a repeated row, one stays.
+
+    Different texts under one ``doc_id`` stay or go together: all stay if any of them is kept.
+    """
     exceptions = checkpointed(
         near_duplicates(docs, similarity)
         .where("doc_id is not null")
@@ -139,7 +142,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     marked = lookup(rows, exceptions, ["doc_id"], ["doc_id"], "left")
     kept = marked.where("kept is null")
     if not exceptions.where("kept").isEmpty():
-        kept = kept.union(marked.where("kept").dropDuplicates(["doc_id"]))
+        repeated = marked.where("kept").withColumn("text", F.col("row.text"))
+        kept = kept.union(repeated.dropDuplicates(["doc_id", "text"]).drop("text"))
     return kept.select("row.*")
 
 

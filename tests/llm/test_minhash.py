@@ -127,6 +127,13 @@ def test_dropping_keeps_one_row_of_each_group_unchanged(spark):
     assert [row[:2] for row in kept.orderBy("doc_id").collect()] == expected
 
 
+def test_dropping_loses_no_text_that_only_shares_its_id(spark):
+    rng = random.Random(4)
+    text, other = prose(rng, 200), prose(rng, 200)
+    docs = table(spark, [(5, text), (5, other), (5, other), (6, other)], "doc_id long, text string")
+    assert sorted(minhash.drop_near_duplicates(docs).collect()) == sorted([(5, text), (5, other)])
+
+
 def test_an_empty_table(spark):
     assert minhash.near_duplicates(documents(spark, [])).collect() == []
 
