@@ -54,7 +54,9 @@ STREAMS = {
     "rejects": lambda lake, folder, _: metrics.RejectMonitorJob(lake.spark, folder),
     "active-users": lambda lake, folder, _: metrics.ActiveUsersJob(lake.spark, folder),
     "sessions": lambda lake, folder, _: students.StudySessionsJob(lake.spark, folder),
-    "struggles": lambda lake, folder, _: students.StruggleAlertsJob(lake.spark, folder),
+    "struggles": lambda lake, folder, args: students.StruggleAlertsJob(
+        lake.spark, folder, buckets=args.state_partitions
+    ),
     "untested": lambda lake, folder, _: students.UntestedSubmitsJob(lake.spark, folder),
 }
 
@@ -78,7 +80,7 @@ _OPTIONS = {
     "--job": {"choices": STREAMS, "help": "the streaming job"},
     "--landing": {"help": "the folder in which deliveries land"},
     "--every-seconds": {"type": float, "help": "keep running; by default catch up and stop"},
-    "--state-partitions": {"type": int, "help": "of the report job; fixed by its first start"},
+    "--state-partitions": {"type": int, "help": "for report and struggles; fixed at first start"},
     "--rows-per-file": {"type": int, "default": 1_000_000, "help": "the most rows in one file"},
     "--name": {"help": "the query; without it, all are listed"},
     "--data": {"help": "the folder that holds the input tables"},

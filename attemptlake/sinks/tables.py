@@ -100,13 +100,17 @@ class CommitTable:
         """The rows of all or some partitions. The files of other partitions aren't even listed."""
         if not self.partition:
             return self.read_commits(self.commits(before)).drop(COMMIT)
+        return self.read_partitions(partitions, before).drop(COMMIT)
+
+    def read_partitions(self, partitions: Iterable | None, before: int | None = None) -> DataFrame:
+        """The rows of all or some partitions, each with its ``commit_no``."""
         index = self._index(before)
         wanted = sorted(index if partitions is None else index.keys() & map(str, partitions))
         names = [f"{held}/{self.partition}={value}" for value in wanted for held in index[value]]
         rows = self._scan([name for name in names if not name.startswith(_COMPACTED)])
         if compacted := [name for name in names if name.startswith(_COMPACTED)]:
             rows = rows.union(self._scan(compacted, base=_COMPACTED))
-        return rows.drop(COMMIT)
+        return rows
 
     def read_commit(self, commit: int) -> DataFrame:
         """The rows that one commit added."""
@@ -191,7 +195,8 @@ class KeyedTable:
 
     Every ``snapshot_every``-th commit holds the whole table, so a reader never needs older ones.
     With several ``buckets``, rows are partitioned by a hash of the first key column, and a lookup
-    reads only the buckets of its own keys.
+    lists and reads only the buckets of its own keys. The first commit fixes their number: another
+    one, given later, is ignored, since it would look for the stored keys in the wrong buckets.
     """
 
     def __init__(
@@ -207,6 +212,7 @@ class KeyedTable:
         self.key = list(key)
         logged = f"{schema}, is_deleted boolean"
         self.log = CommitTable(spark, path, logged)
+        buckets = self.log.note().get("buckets", buckets)
         if buckets > 1:
             self.log = CommitTable(spark, path, f"{logged}, bucket bigint", partition="bucket")
         self.buckets = buckets
@@ -231,7 +237,8 @@ class KeyedTable:
         if is_snapshot and (earlier := self._needed_commits(commit)):
             history = self.log.read_commits(earlier)
             changes = self._latest(history.unionByName(changes.withColumn(COMMIT, F.lit(commit))))
-        self.log.write(changes, commit, None, range(self.buckets) if is_snapshot else ())
+        replaced = range(self.buckets) if is_snapshot else ()
+        self.log.write(changes, commit, {"buckets": self.buckets}, replaced)
 
     def read(
         self,
@@ -245,13 +252,15 @@ class KeyedTable:
         later version of a key once it holds for one.
         """
         commits = self._needed_commits(before)
-        history = self.log.read_commits(commits)
+        if matching is not None and self.buckets > 1 and commits:
+            touched = [bucket for (bucket,) in matching.select(self._bucket).distinct().collect()]
+            listed = self.log.read_partitions(touched, commits[-1] + 1)
+            history = listed.where(F.col("bucket").isin(touched))
+        else:
+            history = self.log.read_commits(commits)
         if where is not None:
             history = history.where(where)
         if matching is not None:
-            if self.buckets > 1:
-                touched = matching.select(self._bucket).distinct().collect()
-                history = history.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
             history = history.join(matching.distinct(), matching.columns, "semi")
         if len(commits) > 1:
             history = self._latest(history)

@@ -21,6 +21,8 @@ _PAIR = ["user_id", "block_id"]
 _SLICES_PER_CORE = 4
 _MAX_SLICES = 512
 
+_STREAK_BUCKETS = 16
+
 
 class StudySessionsJob(StreamJob):
     """Keeps a table of study sessions, in which a late attempt may extend one or join two."""
@@ -54,8 +56,11 @@ class StruggleAlertsJob(StreamJob):
     students.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, failures: int = 3, buckets: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, failures: int = 3, buckets: int | None = None
+    ):
         super().__init__(spark, folder)
+        buckets = buckets or _STREAK_BUCKETS
         self.failures = failures
         self.seen = SeenAttempts(spark, f"{self.folder}/seen", with_grades=True)
         pair = "user_id string, block_id string"
