@@ -29,7 +29,8 @@ def assign_shards(
 
     The shards' row counts are at most one apart. The result depends on ``key``, ``source`` and
     ``seed`` alone, not on how the rows are partitioned. A null source is a source of its own. Rows
-    with the same key, or with none, all stay and take neighbouring ranks. An empty table stays
+    with the same key all stay and take neighbouring ranks. A row without a key is shuffled by all
+    its values instead, so such rows spread over the tasks like any others. An empty table stays
     empty. Other columns are carried along; those named like the new ones are replaced.
     """
     if shards < 1:
@@ -37,12 +38,15 @@ def assign_shards(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_bits = (_SLICES_PER_PARTITION * partitions).bit_length()
 
+    row = carried(rows, "shard", "slot")
+    # A hash passes over nulls, so it sees either the key or its stand-in.
+    stand_in = F.when(F.col(key).isNull(), row.cast("string"))
     shuffled = rows.select(
-        carried(rows, "shard", "slot"),
+        row,
         # Inside a struct, null equals null.
         F.struct(F.col(source).alias("name")).alias("source"),
         F.col(key).alias("key"),
-        F.xxhash64(F.lit(seed), key).alias("draw"),
+        F.xxhash64(F.lit(seed), key, stand_in).alias("draw"),
     ).withColumn("slice", F.shiftright("draw", 64 - slice_bits))
     ranked = _ranked(shuffled, ["source"], ["draw", "key"])
 
