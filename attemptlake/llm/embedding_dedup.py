@@ -6,7 +6,7 @@ with that code is stored as a correction factor: dividing by it makes the produc
 any other vector an unbiased estimate of their cosine, with a known spread. On that other side, a
 vector is rounded at random to four bits per coordinate.
 
-1. Equal vectors are collapsed into one *node*, named after its least id.
+1. Equal vectors are collapsed into one *node*.
 2. Random hyperplanes divide the nodes into cells, in several independent tables. The more vectors
    there are, the more planes, so the cells stay small. A crowded cell is split into tiles.
 3. Only codes travel to the cells. A pair survives if its upper confidence bound reaches the
@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attemptlake.llm.copies import collapse, contents_of, with_least_ids
 from attemptlake.llm.ragged import from_binary, to_binary
 from attemptlake.llm.texts import struct_of
 from attemptlake.llm.tiles import block_of, blocks_in, tiles_of
@@ -122,13 +123,17 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a component that is null or not finite, links with
     nothing and is kept; so is a row without a ``vec_id``. Vectors of different lengths never link.
-    Repeated rows are copies of each other. Other columns are ignored, and an empty table stays
-    empty.
+    Repeated rows are copies of each other, and different vectors under one ``vec_id`` are linked
+    each on its own. Other columns are ignored, and an empty table stays empty.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold must lie in (0, 1] and the miss rate in (0, 1)")
-    vec_id = F.col("vec_id").cast("long")
-    given = vectors.select(vec_id, F.when(vec_id.isNotNull(), F.col("embedding")).alias("vector"))
+    given = vectors.selectExpr(
+        "cast(vec_id as long) as id",
+        # Spark's hash passes over null components, which the size makes up for.
+        "xxhash64(size(embedding), embedding) as variant",
+        "if(vec_id is null, null, embedding) as vector",
+    )
     quantizer = Quantizer.sized_for(given.count(), cell_size, threshold, miss_rate, seed)
 
     def encode(batch: pa.Array) -> pa.Array:
@@ -142,25 +147,21 @@ def near_duplicate_vectors(
 
     with Scratch(vectors.sparkSession) as scratch:
         code = F.arrow_udf(encode, _CODE_TYPE)("vector")
-        coded = scratch.keep(given.select("vec_id", code.alias("code")))
-        nodes = scratch.keep(
-            coded.where("code.fingerprint is not null")
-            .groupBy("code.fingerprint")
-            .agg(*map(F.expr, ["min(vec_id) node", "count(*) copies", "any_value(code) code"]))
-            .select("node", "copies", "code.*")
-        )
-        survivors = (
-            _tiled(nodes, 2 * cell_size, scratch)
+        coded = scratch.keep(given.select("id", "variant", code.alias("code")))
+        copies = coded.where("code.fingerprint is not null").groupBy("code.fingerprint")
+        nodes = collapse(copies, scratch, F.expr("count(*) copies"), F.expr("any_value(code) code"))
+        survivors = scratch.keep(
+            _tiled(nodes.select("node", "copies", "code.*"), 2 * cell_size, scratch)
             .groupBy(*_TILE)
             .applyInArrow(screen, f"{_TILE_TYPE}, node long, copies long, partners binary")
         )
-        exact = given.selectExpr("vec_id as node", "size(vector) as dimensions", "vector")
         links = scratch.keep(
-            survivors.join(exact.dropDuplicates(["node", "dimensions"]), ["node", "dimensions"])
+            survivors.join(contents_of(survivors, nodes, given, scratch), "node")
             .groupBy(*_TILE)
             .applyInArrow(recompute, "node long, linked long, root long")
         )
-        return checkpointed(_per_row(coded.select("vec_id", "code.fingerprint"), nodes, links))
+        rows = coded.selectExpr("id as vec_id", "code.fingerprint")
+        return checkpointed(_per_row(rows, nodes, links))
 
 
 def estimate_cosines(queries: pa.Table, stored: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -240,19 +241,15 @@ def _per_row(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Hand each node's results to all its copies."""
     totals = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     classes = (
-        nodes.join(totals, "node", "left")
-        .join(connected_components(links, "node", "root"), "node", "left")
-        .selectExpr(
-            "fingerprint",
-            "copies - 1 + zeroifnull(linked) as n_links",
-            "coalesce(component, node) as component",
-        )
+        with_least_ids(nodes, connected_components(links, "node", "root"))
+        .join(totals, "node", "left")
+        .selectExpr("fingerprint", "copies - 1 + zeroifnull(linked) as n_links", "least_id")
     )
     return salted_join(rows, classes, ["fingerprint"], ["vec_id"], "left").selectExpr(
         "vec_id",
         "zeroifnull(n_links) as n_links",
-        "coalesce(component, vec_id) as component_id",
-        "coalesce(component, vec_id) <=> vec_id as kept",
+        "coalesce(least_id, vec_id) as component_id",
+        "coalesce(least_id, vec_id) <=> vec_id as kept",
     )
 
 

@@ -6,7 +6,7 @@ earliest round. After as many rounds as there are bins, further rounds send all
 each, so every bin is sure to fill. Two sketches agree in a bin with the Jaccard similarity as
 probability, with the Chernoff bounds of independent MinHash, yet a long text needs a single round.
 
-1. Equal shingle sets are collapsed into one *node*, named after its least document.
+1. Equal shingle sets are collapsed into one *node*.
 2. Nodes that agree in a band share a bucket. Buckets with the same least node form a *group*.
 3. Each group is verified on the full sets, and only enough links to connect it are reported.
 4. A group too large for one task is verified in blocks, which settles its largest component. Nodes
@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.llm.columns import carried
+from attemptlake.llm.copies import collapse, contents_of, with_least_ids
 from attemptlake.llm.ragged import (
     from_binary,
     offsets_of,
@@ -48,8 +49,10 @@ from attemptlake.workspace import Scratch, checkpointed
 
 # In a block, a node weighs as much as its shingles and this many more, which bounds their number.
 _NODE_WEIGHT = 256
+_BLOCK_WEIGHT = 1 << 20
 _BUCKET_ROWS_PER_SALT = 1000
 _DRAWS_AT_ONCE = 100_000
+_VARIANT = "xxhash64(text) as variant"
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ class Similarity:
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = 1 << 20
+    docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = _BLOCK_WEIGHT
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -92,58 +95,31 @@ def near_duplicates(
     block.
 
     A text that is null or has no word links with nothing, nor does a row without a ``doc_id``; both
-    are kept. A repeated row gets the same result each time. Other columns are ignored, and an empty
-    table stays empty.
+    are kept. A repeated row gets the same result each time, and different texts under one
+    ``doc_id`` are linked each on its own. Other columns are ignored; an empty table stays empty.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    with Scratch(docs.sparkSession) as scratch:
-        signature = map_texts(
-            "text",
-            lambda batch: _signatures(batch, similarity),
-            "n_shingles long, fingerprint binary, buckets array<long>",
-        )
-        signed = scratch.keep(texts.withColumn("of", signature).select("doc_id", "of.*"))
-        nodes = scratch.keep(
-            signed.where("n_shingles > 0 and doc_id is not null")
-            .groupBy("fingerprint", "n_shingles", "buckets")
-            .agg(F.min("doc_id").alias("node"))
-        )
-        members = scratch.keep(_group_members(nodes, scratch))
-        components = _Verifier(texts, members, similarity, block_weight, scratch).components()
-
-        classes = nodes.join(components, "node", "left").select(
-            "fingerprint", F.coalesce("component", "node").alias("component")
-        )
-        found = salted_join(signed.drop("buckets"), classes, ["fingerprint"], ["doc_id"], "left")
-        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-        return checkpointed(
-            found.select(
-                "doc_id",
-                "n_shingles",
-                component.alias("component_id"),
-                component.eqNullSafe(F.col("doc_id")).alias("kept"),
-            )
-        )
+    return _judged(docs, similarity, block_weight).drop("variant")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, unchanged. Of a repeated row, one stays.
+    """One row of each group that ``near_duplicates`` finds, unchanged: that of the least id.
 
-    Different texts under one ``doc_id`` stay or go together: all stay if any of them is kept.
+    Of a repeated row, one stays. Different texts under one ``doc_id`` are judged each on its own;
+    those that ``near_duplicates`` keeps all stay.
     """
+    row = ["doc_id", "variant"]
     exceptions = checkpointed(
-        near_duplicates(docs, similarity)
+        _judged(docs, similarity, _BLOCK_WEIGHT)
         .where("doc_id is not null")
-        .groupBy("doc_id")
-        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
-        .where("not kept or repeats > 1")
+        .groupBy(*row, "kept")
+        .count()
+        .where("not kept or count > 1")
     )
-    rows = docs.select(carried(docs), F.col("doc_id").cast("long"))
-    marked = lookup(rows, exceptions, ["doc_id"], ["doc_id"], "left")
+    rows = docs.select(carried(docs), F.col("doc_id").cast("long"), F.expr(_VARIANT))
+    marked = lookup(rows, exceptions, row, ["doc_id"], "left")
     kept = marked.where("kept is null")
     if not exceptions.where("kept").isEmpty():
-        repeated = marked.where("kept").withColumn("text", F.col("row.text"))
-        kept = kept.union(repeated.dropDuplicates(["doc_id", "text"]).drop("text"))
+        kept = kept.unionByName(marked.where("kept").dropDuplicates(row))
     return kept.select("row.*")
 
 
@@ -217,6 +193,37 @@ def similar_components(shingles: np.ndarray, offsets: np.ndarray, threshold: flo
     return labels
 
 
+def _judged(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """The result of ``near_duplicates``, with each text's ``variant``."""
+    texts = docs.selectExpr("cast(doc_id as long) as id", _VARIANT, "text")
+    with Scratch(docs.sparkSession) as scratch:
+        signature = map_texts(
+            "text",
+            lambda batch: _signatures(batch, similarity),
+            "n_shingles long, fingerprint binary, buckets array<long>",
+        )
+        signed = scratch.keep(texts.withColumn("of", signature).select("id", "variant", "of.*"))
+        linkable = signed.where("n_shingles > 0 and id is not null")
+        nodes = collapse(linkable.groupBy("fingerprint", "n_shingles", "buckets"), scratch)
+        members = scratch.keep(_group_members(nodes, scratch))
+        candidates = contents_of(members, nodes, texts, scratch)
+        components = _Verifier(candidates, members, similarity, block_weight, scratch).components()
+
+        classes = with_least_ids(nodes, components).select("fingerprint", "least_id")
+        rows = signed.selectExpr("id as doc_id", "variant", "n_shingles", "fingerprint")
+        found = salted_join(rows, classes, ["fingerprint"], ["doc_id"], "left")
+        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least_id", "doc_id"))
+        return checkpointed(
+            found.select(
+                "doc_id",
+                "variant",
+                "n_shingles",
+                component.alias("component_id"),
+                component.eqNullSafe(F.col("doc_id")).alias("kept"),
+            )
+        )
+
+
 def _signatures(texts: pa.Array, similarity: Similarity) -> pa.Array:
     shingles, offsets = shingle_sets(texts, similarity.shingle_words)
     width = similarity.band_width
@@ -259,7 +266,7 @@ class _Verifier:
 
     def __init__(
         self,
-        texts: DataFrame,
+        candidates: DataFrame,
         members: DataFrame,
         similarity: Similarity,
         block_weight: int,
@@ -267,13 +274,9 @@ class _Verifier:
     ):
         self._members, self._threshold = members, similarity.threshold
         self._block_weight, self._scratch = block_weight, scratch
-        wanted = scratch.keep(members.select(F.col("node").alias("doc_id")).distinct())
         words = similarity.shingle_words
         shingles = map_texts("text", lambda batch: to_binary(*shingle_sets(batch, words)), "binary")
-        candidates = lookup(texts, wanted, ["doc_id"], ["doc_id"]).distinct()
-        self._sets = scratch.keep(
-            candidates.select(F.col("doc_id").alias("node"), shingles.alias("shingles"))
-        )
+        self._sets = scratch.keep(candidates.select("node", shingles.alias("shingles")))
 
     def components(self) -> DataFrame:
         """Every linked ``node`` with its ``component``."""

@@ -74,6 +74,14 @@ def test_odd_vectors_link_with_nothing(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_a_shared_id_is_no_link_between_different_vectors(spark):
+    under_one_id = [[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [1.0, None, 0.0]]
+    rows = [(2, [1.0, 0.1]), (3, [0.1, 1.0]), *[(5, vector) for vector in under_one_id]]
+    found = near_duplicate_vectors(table(spark, rows, COLUMNS))
+    linked = [(2, 1, 2, True), (3, 1, 3, True), (5, 1, 2, False), (5, 1, 3, False)]
+    assert sorted(found.collect()) == sorted([*linked, (5, 0, 5, True), (5, 0, 5, True)])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_vectors(table(spark, [], COLUMNS)).collect() == []
 

@@ -134,6 +134,16 @@ def test_dropping_loses_no_text_that_only_shares_its_id(spark):
     assert sorted(minhash.drop_near_duplicates(docs).collect()) == sorted([(5, text), (5, other)])
 
 
+def test_a_shared_id_is_no_link_between_different_texts(spark):
+    rng = random.Random(5)
+    text, other, third = (prose(rng, 200) for _ in range(3))
+    originals = [(2, edited(rng, text, 1)), (3, edited(rng, other, 1)), (5, third)]
+    docs = table(spark, [*originals, (5, text), (5, other)], "doc_id long, text string")
+    found = minhash.near_duplicates(docs).select("doc_id", "component_id")
+    assert sorted(found.collect()) == [(2, 2), (3, 3), (5, 2), (5, 3), (5, 5)]
+    assert sorted(minhash.drop_near_duplicates(docs).collect()) == originals
+
+
 def test_an_empty_table(spark):
     assert minhash.near_duplicates(documents(spark, [])).collect() == []
 
