@@ -9,8 +9,8 @@ vector is rounded at random to four bits per coordinate.
 1. Equal vectors are collapsed into one *node*.
 2. Random hyperplanes divide the nodes into cells, in several independent tables. The more vectors
    there are, the more planes, so the cells stay small. A crowded cell is split into tiles.
-3. Only codes travel to the cells. A pair survives if its upper confidence bound reaches the
-   threshold, and belongs to the first table in which it shares a cell.
+3. Only codes travel to the cells, a few tables at a time. A pair survives if its upper confidence
+   bound reaches the threshold, and belongs to the first table in which it shares a cell.
 4. Vectors are joined to the survivors alone, and their cosines are recomputed in double precision.
    A tile reports counts and enough links to connect its nodes, so no pair becomes a row.
 """
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from attemptlake.llm.copies import collapse, contents_of, with_least_ids
 from attemptlake.llm.ragged import from_binary, to_binary
+from attemptlake.llm.shuffles import freeing_shuffles
 from attemptlake.llm.texts import struct_of
 from attemptlake.llm.tiles import block_of, blocks_in, tiles_of
 from attemptlake.operators.components import connected_components, least_reachable
@@ -41,7 +43,9 @@ _CODE_TYPE = (
 )
 _CELL = ["dimensions", "table", "cell"]
 _TILE = [*_CELL, "tile"]
-_TILE_TYPE = "dimensions int, table int, cell int, tile long"
+_SURVIVOR_TYPE = (
+    "dimensions int, table int, cell int, tile long, node long, copies long, partners binary"
+)
 _TOP_LEVEL = 15
 _MAX_PLANES = 31
 _VALUES_AT_ONCE = 1 << 20
@@ -112,6 +116,7 @@ def near_duplicate_vectors(
     confidence: float = 4.5,
     cell_size: int = 1024,
     seed: int = 0,
+    tables_at_once: int = 5,
 ) -> DataFrame:
     """One row per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -119,7 +124,8 @@ def near_duplicate_vectors(
     below it. ``n_links`` counts a row's direct links, ``component_id`` is the least ``vec_id`` that
     links lead to, and that row is ``kept``. A pair right at the threshold shares no cell with a
     probability of at most ``miss_rate``, and bounds lie ``confidence`` standard errors above their
-    estimates. A task holds about twice ``cell_size`` vectors per block.
+    estimates. A task holds about twice ``cell_size`` vectors per block, and the executors' disks
+    hold the codes of ``tables_at_once`` tables, however many there are.
 
     A vector that is null, empty or zero, or has a component that is null or not finite, links with
     nothing and is kept; so is a row without a ``vec_id``. Vectors of different lengths never link.
@@ -128,6 +134,9 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold must lie in (0, 1] and the miss rate in (0, 1)")
+    if tables_at_once < 1:
+        raise ValueError("at least one table must be searched at a time")
+    spark = vectors.sparkSession
     given = vectors.selectExpr(
         "cast(vec_id as long) as id",
         # Spark's hash passes over null components, which the size makes up for.
@@ -145,16 +154,17 @@ def near_duplicate_vectors(
     def recompute(tile: pa.Table) -> pa.Table:
         return _recompute(tile, threshold)
 
-    with Scratch(vectors.sparkSession) as scratch:
+    with Scratch(spark) as scratch, Scratch(freeing_shuffles(spark)) as staging:
         code = F.arrow_udf(encode, _CODE_TYPE)("vector")
         coded = scratch.keep(given.select("id", "variant", code.alias("code")))
         copies = coded.where("code.fingerprint is not null").groupBy("code.fingerprint")
         nodes = collapse(copies, scratch, F.expr("count(*) copies"), F.expr("any_value(code) code"))
-        survivors = scratch.keep(
-            _tiled(nodes.select("node", "copies", "code.*"), 2 * cell_size, scratch)
-            .groupBy(*_TILE)
-            .applyInArrow(screen, f"{_TILE_TYPE}, node long, copies long, partners binary")
-        )
+        codes = staging.keep(nodes.select("node", "copies", "code.*").drop("fingerprint"))
+        tiled, turns = _tiled(codes, 2 * cell_size, staging), []
+        for first in range(0, quantizer.tables, tables_at_once):
+            in_turn = tiled.where(F.col("table").between(first, first + tables_at_once - 1))
+            turns.append(scratch.keep(in_turn.groupBy(*_TILE).applyInArrow(screen, _SURVIVOR_TYPE)))
+        survivors = reduce(DataFrame.union, turns)
         links = scratch.keep(
             survivors.join(contents_of(survivors, nodes, given, scratch), "node")
             .groupBy(*_TILE)
@@ -185,7 +195,7 @@ def _tiled(nodes: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
     crowded = scratch.keep(placed.groupBy(*_CELL).agg(blocks).where("blocks > 1"))
     blocks = F.coalesce("blocks", F.lit(1))
     return (
-        lookup(placed.drop("cells", "fingerprint"), crowded, _CELL, ["node"], "left")
+        lookup(placed.drop("cells"), crowded, _CELL, ["node"], "left")
         .withColumn("block", block_of("node", blocks))
         .withColumn("tile", tiles_of(F.col("block"), blocks))
         .drop("blocks")

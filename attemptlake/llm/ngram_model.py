@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attemptlake.llm.ragged import from_binary, offsets_of, row_sums, to_binary
+from attemptlake.llm.shuffles import freeing_shuffles
 from attemptlake.llm.texts import MEGABYTE, as_text, coded_words, ngram_hashes, slices, split_words
-from attemptlake.session import own_session
 from attemptlake.workspace import Scratch, checkpointed
 
 # What a chunk's documents are for: counting, counting except while weights are learned, or neither.
@@ -59,8 +59,6 @@ _LARGE_ROWS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "4",
 }
-# The n-grams of one order leave the executors' disks before those of the next are sent.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -104,7 +102,8 @@ def score_documents(
         chunks = rows.mapInArrow(_chunked, _CHUNK_TYPE)
         chunks = chunks.withColumn("chunk", F.monotonically_increasing_id())
         chunks.write.options(**_LARGE_ROWS).parquet(path)
-        to_count = own_session(spark, _FREE_SHUFFLES).read.schema(chunks.schema).parquet(path)
+        # The n-grams of one order leave the executors' disks before those of the next are sent.
+        to_count = freeing_shuffles(spark).read.schema(chunks.schema).parquet(path)
         chunks = spark.read.schema(chunks.schema).parquet(path)
 
         token_cnt = chunks.select(F.explode("lengths")).agg(F.zeroifnull(F.sum("col"))).first()[0]
