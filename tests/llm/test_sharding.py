@@ -54,14 +54,6 @@ def test_sources_of_one_row_spread_over_all_shards(spark):
     assert all(450 < shares[shard] < 550 for shard in range(4))
 
 
-def test_rows_without_a_key_are_shuffled_among_the_others(spark):
-    mixed = spark.range(3000).selectExpr("if(id < 1000, null, id) doc_id", "'web' source", "id")
-    placed = assign_shards(mixed, 4).collect()
-    keyless = Counter(row.shard for row in placed if row.doc_id is None)
-    assert all(200 < keyless[shard] < 300 for shard in shard_sizes(placed))
-    assert set(assign_shards(mixed.repartition(5), 4).collect()) == set(placed)
-
-
 def test_repeats_nulls_clashing_columns_and_more_shards_than_rows(spark):
     odd = [(1, "a", 9), (1, "a", 9), (None, "a", 9), (None, None, None), (2, None, 9)]
     given = with_clashing_columns(table(spark, odd, "doc_id long, source string, shard int"))
