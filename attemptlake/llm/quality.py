@@ -4,7 +4,8 @@ Texts are bags of hashed unigrams and bigrams of tokens, where a token is a run
 digits or a run of punctuation. One multinomial over the hash buckets is counted on trusted texts
 and one on the whole raw corpus (Xie et al., "Data Selection for Language Models via Importance
 Resampling", 2023). A text's score is the mean log ratio of the two over its n-grams, so length
-doesn't matter, and every text is held against one fixed threshold: nothing is drawn at random.
+doesn't matter. Every text is held against one threshold, which follows from the trusted texts' own
+scores: nothing is drawn at random.
 """
 
 from __future__ import annotations
@@ -39,6 +40,13 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
+# Buckets are smoothed within this many groups, which even a few dozen trusted texts fill.
+_GROUPS = 4096
+# The n-grams added to what a bucket holds of the trusted texts, and to what it is expected to hold.
+_PRIOR_NGRAMS = 5
+# The threshold lies this many nats below the score that all but this share of trusted texts reach.
+_MARGIN, _LOW_SHARE = 0.2, 0.05
+
 _ASSESSMENT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, log_ratio double"
@@ -52,11 +60,12 @@ _BYTE_KINDS = np.select(
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The natural log of trusted over raw probability, per hash bucket."""
+    """The natural log of trusted over raw probability per hash bucket, and the least score kept."""
 
     log_ratios: np.ndarray
+    threshold: float = -_MARGIN
 
-    def assess(self, text: Column | str, threshold: float = -0.2) -> Column:
+    def assess(self, text: Column | str, threshold: float | None = None) -> Column:
         """A struct of measures and verdicts for each whole text.
 
         Words are runs of anything but ASCII white space. ``word_chars`` counts their code points,
@@ -64,18 +73,18 @@ class QualityModel:
         equal an earlier line, and ``n_repeat_words`` the words inside a three-word window that
         occurs more than once. ``base_failed`` means fewer than 50 words, or more than half of them
         repeated. A text is ``kept`` if it doesn't fail so and its ``log_ratio`` is at least
-        ``threshold``. The default lies below 0, so a text goes only on evidence against it.
+        ``threshold``. The model's own lies below 0, so a text goes only on evidence against it.
 
         A null or empty text has zeros throughout and fails the rules. A row's result doesn't depend
         on other rows or columns.
         """
+        least = self.threshold if threshold is None else threshold
 
         def assess_batch(texts: pa.Array) -> pa.Array:
             counts = _measures(texts)
-            words, repeated = counts["n_words"], counts["n_repeat_words"]
-            failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
+            failed = _fails_rules(counts)
             scores = self._mean_log_ratios(texts)
-            kept = ~failed & (scores >= threshold)
+            kept = ~failed & (scores >= least)
             return struct_of(**counts, base_failed=failed, kept=kept, log_ratio=scores)
 
         return map_texts(text, assess_batch, _ASSESSMENT)
@@ -87,22 +96,21 @@ class QualityModel:
 
 
 def fit(
-    trusted: DataFrame, corpus: DataFrame, text: str = "text", buckets: int = 4096
+    trusted: DataFrame, corpus: DataFrame, text: str = "text", buckets: int = 1 << 18
 ) -> QualityModel:
     """Count both multinomials over all rows of their tables; repeated rows count each time.
 
-    The trusted one is smoothed towards the raw one with one n-gram per bucket. So the fewer texts
-    are trusted, the closer all scores stay to 0, and without any only the fixed rules reject. Raise
-    ``buckets`` only with dozens of trusted n-grams for each, or unseen good texts score too low.
+    Rare junk shows only in buckets that clean text doesn't fill, so there must be many ``buckets``.
+    The fewer texts are trusted, the closer all scores stay to 0, and without any only the fixed
+    rules reject. For the threshold, each trusted text is scored as if it had no label.
     """
     trusted_counts, raw_counts = side_by_side(
         corpus.sparkSession,
         lambda: _bucket_counts(trusted, text, buckets),
         lambda: _bucket_counts(corpus, text, buckets),
     )
-    raw = (raw_counts + 1) / (raw_counts.sum() + buckets)
-    target = (trusted_counts + buckets * raw) / (trusted_counts.sum() + buckets)
-    return QualityModel(np.log(target / raw))
+    counts = _Counts(trusted_counts, raw_counts)
+    return QualityModel(counts.log_ratios(np.arange(buckets)), _threshold(trusted, text, counts))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = 200_000) -> DataFrame:
@@ -136,6 +144,64 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
     return (grams >> np.uint64(33)).view(np.int64) * buckets >> 31, token_offsets
 
 
+@dataclass(frozen=True)
+class _Counts:
+    """The n-grams of the trusted and of the raw texts, per hash bucket."""
+
+    trusted: np.ndarray
+    raw: np.ndarray
+
+    def log_ratios(self, buckets: np.ndarray, left_out: tuple = (0, 0, 0)) -> np.ndarray:
+        """Each bucket's log ratio: that of its group, plus that of its share within the group.
+
+        The groups are smoothed towards the raw ones with one n-gram each, and a bucket departs from
+        its group only on many n-grams, so the unseen words of a good text cost little. ``left_out``
+        holds the trusted n-grams to ignore in each bucket, in its group and in all.
+        """
+        size = min(_GROUPS, len(self.raw))
+        group_of, groups = np.arange(len(self.raw)) % size, buckets % size
+        in_bucket = self.trusted[buckets] - left_out[0]
+        in_group = np.bincount(group_of, self.trusted)[groups] - left_out[1]
+        in_all = self.trusted.sum() - left_out[2]
+        raw_in_group = np.bincount(group_of, self.raw)[groups]
+
+        raw_share = (raw_in_group + 1) / (self.raw.sum() + size)
+        of_group = (in_group + size * raw_share) / (in_all + size) / raw_share
+        expected = in_group * self.raw[buckets] / np.where(raw_in_group > 0, raw_in_group, 1)
+        return np.log(of_group * (in_bucket + _PRIOR_NGRAMS) / (expected + _PRIOR_NGRAMS))
+
+    def held_out_scores(self, texts: pa.Array) -> np.ndarray:
+        """The score of each trusted text without its own part in the trusted counts."""
+        size = len(self.raw)
+        found, offsets = hashed_ngrams(texts, size)
+        cells, seen = np.unique(owners(offsets) * size + found, return_counts=True)
+        owner, buckets = np.divmod(cells, size)
+        groups, _ = pd.factorize(owner * size + buckets % _GROUPS)
+        totals = len(found) * np.diff(offsets)
+        own = (seen, np.bincount(groups, seen)[groups], totals[owner])
+        ratios = self.log_ratios(buckets, own)
+        return np.bincount(owner, seen * ratios, len(texts)) / np.maximum(totals, 1)
+
+
+def _threshold(trusted: DataFrame, text: str, counts: _Counts) -> float:
+    """Judged by the trusted texts that pass the rules; only a histogram of scores is collected."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch[0], 2 * MEGABYTE):
+                texts = batch[0][part]
+                scored = pa.record_batch({"score": counts.held_out_scores(texts).round(3)})
+                yield scored.filter(~_fails_rules(_measures(texts)))
+
+    scores = trusted.select(as_text(text).alias("text")).mapInArrow(score, "score double")
+    histogram = scores.groupBy("score").agg(F.count("*").alias("texts")).toArrow().sort_by("score")
+    if not len(histogram):
+        return -_MARGIN
+    up_to = histogram["texts"].to_numpy().cumsum()
+    low = histogram["score"][np.searchsorted(up_to, _LOW_SHARE * up_to[-1])].as_py()
+    return min(low, 0) - _MARGIN
+
+
 def _bucket_counts(docs: DataFrame, text: str, buckets: int) -> np.ndarray:
     """Every task counts into one array, so the shuffle doesn't grow with the texts."""
 
@@ -166,6 +232,11 @@ def _measures(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def _fails_rules(measures: dict[str, np.ndarray]) -> np.ndarray:
+    words, repeated = measures["n_words"], measures["n_repeat_words"]
+    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
+
+
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     by_text = pc.split_pattern(texts, "\n")
     lines, owner = by_text.flatten(), by_text.value_parent_indices().to_numpy()
