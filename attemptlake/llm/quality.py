@@ -28,13 +28,15 @@ from attemptlake.llm.texts import (
     as_text,
     byte_set,
     map_texts,
+    mix,
     ngram_hashes,
     slices,
     split_words,
     struct_of,
     word_hashes,
 )
-from attemptlake.parallel import side_by_side
+from attemptlake.operators.salting import lookup
+from attemptlake.workspace import Scratch
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -46,6 +48,8 @@ _GROUPS = 4096
 _PRIOR_NGRAMS = 5
 # The threshold lies this many nats below the score that all but this share of trusted texts reach.
 _MARGIN, _LOW_SHARE = 0.2, 0.05
+# Texts that share 80% of their three-word shingles agree in no band with probability 1e-5.
+_BANDS, _BAND_HASHES = 16, 3
 
 _ASSESSMENT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -98,19 +102,21 @@ class QualityModel:
 def fit(
     trusted: DataFrame, corpus: DataFrame, text: str = "text", buckets: int = 1 << 18
 ) -> QualityModel:
-    """Count both multinomials over all rows of their tables; repeated rows count each time.
+    """Count both multinomials over all rows; the raw one covers the trusted texts too.
+
+    Exact and near copies share the weight of one text in either multinomial. Otherwise the n-grams
+    of a good text with many unlabelled copies would look typical of junk.
 
     Rare junk shows only in buckets that clean text doesn't fill, so there must be many ``buckets``.
     The fewer texts are trusted, the closer all scores stay to 0, and without any only the fixed
     rules reject. For the threshold, each trusted text is scored as if it had no label.
     """
-    trusted_counts, raw_counts = side_by_side(
-        corpus.sparkSession,
-        lambda: _bucket_counts(trusted, text, buckets),
-        lambda: _bucket_counts(corpus, text, buckets),
-    )
-    counts = _Counts(trusted_counts, raw_counts)
-    return QualityModel(counts.log_ratios(np.arange(buckets)), _threshold(trusted, text, counts))
+    texts = _marked(trusted, text, True).unionByName(_marked(corpus, text, False))
+    with Scratch(corpus.sparkSession) as scratch:
+        weighted = _weighted(texts, scratch)
+        counts = _bucket_counts(weighted, buckets)
+        threshold = _threshold(weighted.where("is_trusted"), counts)
+    return QualityModel(counts.log_ratios(np.arange(buckets)), threshold)
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = 200_000) -> DataFrame:
@@ -170,7 +176,7 @@ class _Counts:
         expected = in_group * self.raw[buckets] / np.where(raw_in_group > 0, raw_in_group, 1)
         return np.log(of_group * (in_bucket + _PRIOR_NGRAMS) / (expected + _PRIOR_NGRAMS))
 
-    def held_out_scores(self, texts: pa.Array) -> np.ndarray:
+    def held_out_scores(self, texts: pa.Array, weights: np.ndarray) -> np.ndarray:
         """The score of each trusted text without its own part in the trusted counts."""
         size = len(self.raw)
         found, offsets = hashed_ngrams(texts, size)
@@ -179,45 +185,107 @@ class _Counts:
         groups, _ = pd.factorize(owner * size + buckets % _GROUPS)
         totals = len(found) * np.diff(offsets)
         own = (seen, np.bincount(groups, seen)[groups], totals[owner])
-        ratios = self.log_ratios(buckets, own)
+        ratios = self.log_ratios(buckets, tuple(weights[owner] * part for part in own))
         return np.bincount(owner, seen * ratios, len(texts)) / np.maximum(totals, 1)
 
 
-def _threshold(trusted: DataFrame, text: str, counts: _Counts) -> float:
+def _marked(docs: DataFrame, text: str, is_trusted: bool) -> DataFrame:
+    """Ids, where there are any, only serve to spread the copies of one text in a join."""
+    salt = F.xxhash64("doc_id") if "doc_id" in docs.columns else F.lit(0)
+    return docs.select(
+        as_text(text).alias("text"), F.lit(is_trusted).alias("is_trusted"), salt.alias("salt")
+    ).withColumn("digest", F.xxhash64("text"))
+
+
+def _weighted(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each text with its ``trusted`` and ``raw`` weight: one over such rows in its fullest band."""
+    bands = map_texts("text", _band_keys, "array<long>").alias("bands")
+    distinct = scratch.keep(
+        texts.select("digest", "is_trusted", bands)
+        .groupBy("digest", "bands")
+        .agg(F.count("*").alias("copies"), F.count_if("is_trusted").alias("trusted_copies"))
+    )
+    members = distinct.withColumn("band", F.explode("bands")).drop("bands")
+    shared = scratch.keep(
+        members.groupBy("band")
+        .agg(
+            F.count("*").alias("variants"),
+            F.sum("copies").alias("near"),
+            F.sum("trusted_copies").alias("trusted_near"),
+        )
+        .where("variants > 1")
+    )
+    copied = scratch.keep(
+        lookup(members, shared, ["band"], ["digest"], "left")
+        .groupBy("digest")
+        .agg(
+            F.max(F.coalesce("near", "copies")).alias("copies"),
+            F.max(F.coalesce("trusted_near", "trusted_copies")).alias("trusted_copies"),
+        )
+        .where("copies > 1")
+    )
+    return lookup(texts, copied, ["digest"], ["salt"], "left").selectExpr(
+        "text",
+        "is_trusted",
+        "int(is_trusted) / greatest(trusted_copies, 1) as trusted",
+        "1 / greatest(copies, 1) as raw",
+    )
+
+
+def _band_keys(texts: pa.Array) -> pa.Array:
+    """MinHash bands of each text's three-word shingles; zeros for a text without words."""
+    words, offsets = split_words(texts)
+    shingles = mix(ngram_hashes(word_hashes(words), offsets, 3))
+    has_words = offsets[1:] > offsets[:-1]
+    keys = np.zeros((len(texts), _BANDS), np.uint64)
+    for band in np.arange(_BANDS).repeat(_BAND_HASHES):
+        # An odd factor puts the hashes into a new order.
+        shingles *= np.uint64(0xD1342543DE82EF95)
+        least = np.minimum.reduceat(shingles, offsets[:-1][has_words])
+        keys[has_words, band] = mix(keys[has_words, band] + least)
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * _BANDS, keys.view(np.int64).ravel())
+
+
+def _bucket_counts(weighted: DataFrame, buckets: int) -> _Counts:
+    """Every task counts into two arrays, so the shuffle doesn't grow with the texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {"trusted": np.zeros(buckets), "raw": np.zeros(buckets)}
+        for part in _parts(batches):
+            found, offsets = hashed_ngrams(part["text"], buckets)
+            for name, sums in seen.items():
+                weights = np.tile(part[name].to_numpy().repeat(np.diff(offsets)), len(found))
+                sums += np.bincount(found.ravel(), weights, buckets)
+        filled = np.flatnonzero(seen["raw"])
+        yield pa.record_batch({"bucket": filled} | {name: seen[name][filled] for name in seen})
+
+    partial = weighted.mapInArrow(count, "bucket long, trusted double, raw double")
+    filled, *totals = partial.groupBy("bucket").sum("trusted", "raw").toArrow().columns
+    counts = np.zeros((2, buckets))
+    counts[:, filled.to_numpy()] = [total.to_numpy() for total in totals]
+    # Rounding hides the order in which the weights were added up.
+    return _Counts(*counts.round(6))
+
+
+def _threshold(weighted: DataFrame, counts: _Counts) -> float:
     """Judged by the trusted texts that pass the rules; only a histogram of scores is collected."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch[0], 2 * MEGABYTE):
-                texts = batch[0][part]
-                scored = pa.record_batch({"score": counts.held_out_scores(texts).round(3)})
-                yield scored.filter(~_fails_rules(_measures(texts)))
-
-    scores = trusted.select(as_text(text).alias("text")).mapInArrow(score, "score double")
-    histogram = scores.groupBy("score").agg(F.count("*").alias("texts")).toArrow().sort_by("score")
-    if not len(histogram):
+        for part in _parts(batches):
+            scores = counts.held_out_scores(part["text"], part["trusted"].to_numpy())
+            scored = pa.record_batch({"score": scores.round(3), "weight": part["trusted"]})
+            yield scored.filter(~_fails_rules(_measures(part["text"])))
+
+    histogram = weighted.mapInArrow(score, "score double, weight double").groupBy("score")
+    scores, weights = histogram.sum("weight").toArrow().sort_by("score").columns
+    if not len(scores):
         return -_MARGIN
-    up_to = histogram["texts"].to_numpy().cumsum()
-    low = histogram["score"][np.searchsorted(up_to, _LOW_SHARE * up_to[-1])].as_py()
-    return min(low, 0) - _MARGIN
+    up_to = weights.to_numpy().cumsum()
+    return min(scores[np.searchsorted(up_to, _LOW_SHARE * up_to[-1])].as_py(), 0) - _MARGIN
 
 
-def _bucket_counts(docs: DataFrame, text: str, buckets: int) -> np.ndarray:
-    """Every task counts into one array, so the shuffle doesn't grow with the texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for part in slices(batch[0], 2 * MEGABYTE):
-                found, _ = hashed_ngrams(batch[0][part], buckets)
-                seen += np.bincount(found.ravel(), minlength=buckets)
-        yield pa.record_batch({"bucket": np.flatnonzero(seen), "seen": seen[seen > 0]})
-
-    partial = docs.select(as_text(text).alias("text")).mapInArrow(count, "bucket long, seen long")
-    totals = partial.groupBy("bucket").agg(F.sum("seen").alias("seen")).toArrow()
-    counts = np.zeros(buckets)
-    counts[totals["bucket"].to_numpy()] = totals["seen"].to_numpy()
-    return counts
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(batch["text"], 2 * MEGABYTE))
 
 
 def _measures(texts: pa.Array) -> dict[str, np.ndarray]:
