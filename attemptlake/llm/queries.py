@@ -74,19 +74,14 @@ from payloads
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards of equal row counts that share the mixture of sources.
 
-    Size and checksum stand in for the text before it is sharded, so no text is shuffled.
+    Size and checksum are those of the text as it arrives in its shard.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = read_table(spark, data_dir, "documents").select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return sharding.assign_shards(docs, SHARDS).select(
         "doc_id",
-        "source",
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
-    )
-    return sharding.assign_shards(manifest, SHARDS).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -153,12 +148,12 @@ def sequence_packing(
 ) -> DataFrame:
     """The place of every piece of every document in sequences of at most 4,096 tokens.
 
-    A checksum stands in for each piece's ids once they are cut, so no ids are shuffled.
+    The checksum is that of the piece's ids as they come out of the packing.
     """
     tokenizer = load_tokenizer(WORD_VOCABULARY, tokenizer_dir)
     examples = packing.document_examples(_documents(spark, data_dir), tokenizer, END_OF_DOCUMENT)
-    pieces = packing.cut(examples).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces).select(
+    packed = packing.pack(packing.cut(examples))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

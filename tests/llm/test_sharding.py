@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from attemptlake.llm import queries
 from attemptlake.llm.sharding import assign_shards, write_shards
@@ -85,3 +86,15 @@ def test_the_query_describes_every_document_without_python(spark, medium_data):
         (doc["doc_id"], len(doc["text"].encode()) + 1, zlib.crc32(doc["text"].encode()), "rows")
         for doc in pq.read_table(f"{medium_data}/documents.parquet").to_pylist()
     }
+
+
+def test_the_query_describes_the_texts_that_come_out_of_sharding(spark, small_data, monkeypatch):
+    def shard_and_double(docs, shards):
+        return assign_shards(docs, shards).withColumn("text", F.repeat("text", 2))
+
+    monkeypatch.setattr(queries.sharding, "assign_shards", shard_and_double)
+    docs = pq.read_table(f"{small_data}/documents.parquet").to_pylist()
+    doubled = {doc["doc_id"]: 2 * doc["text"].encode() for doc in docs}
+    assert {row[:3] for row in queries.stratified_shards(spark, small_data).collect()} == {
+        (doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in doubled.items()
+    }
