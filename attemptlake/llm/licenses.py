@@ -35,6 +35,8 @@ CUES = (
 DECISIVE_WORDS = frozenset(
     "no not non never neither nor without only except lesser affero commercial".split()
 )
+# Words that a short notice may add, drop or exchange and still name the same license.
+FILLER_WORDS = frozenset("a an the terms and conditions of version ver v".split())
 
 FINDING = pa.struct(
     {
@@ -52,8 +54,9 @@ _SCAN = pa.struct(
     {"licenses": pa.list_(pa.string()), "category": pa.string(), "findings": pa.list_(FINDING)}
 )
 
-_WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
+_WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[vV](?=[0-9])|[^\W_]+")
 _MARGIN = 250
+_SHORT_WORDS = 10
 
 
 def scan_licenses(
@@ -71,6 +74,10 @@ def scan_licenses(
     identifiers, sorted, and ``category`` is the strictest of theirs. Where two templates match the
     same words, the one that explains more of them wins, then the one listed first.
 
+    Unless ``tolerance`` is 0, a template of fewer than ten words may also differ in its
+    ``FILLER_WORDS``, in the spelling "licence" and in a version's ".0". All its other words, and so
+    the license's name and version, must agree.
+
     A text without a license, a null or empty one included, has empty lists and no category. A row's
     result doesn't depend on other rows or columns. Ranked templates are tried ``winners`` places at
     a time, until one matches word for word or none is left. A template that ``cues`` can't find is
@@ -148,6 +155,7 @@ class _Scanner:
         places = list(_WORD.finditer(text, start, end))
         words = [place[0].lower() for place in places]
         savings, present, matches = self._savings(words), set(words), []
+        essential = _essential(words)
         for winners in self._ranked(savings):
             for no in winners:
                 expected = self._words[no]
@@ -156,6 +164,10 @@ class _Scanner:
                     edits, first, stop = _align(expected, words)
                     if edits <= allowed:
                         matches.append((2 * edits - len(expected), no, edits, first, stop))
+                        continue
+                is_short = self._tolerance > 0 and len(expected) < _SHORT_WORDS
+                if is_short and (match := _align_essential(expected, words, essential)):
+                    matches.append((2 * match[0] - len(expected), no, *match))
             if any(edits == 0 for _, _, edits, _, _ in matches):
                 break
         if not matches:
@@ -226,6 +238,28 @@ def _align(expected: list[str], words: list[str]) -> tuple[int, int, int]:
     return *divmod(int(row[stop]), scale), stop
 
 
+def _essential(words: list[str]) -> dict[int, str]:
+    """The words that aren't fillers, by their place, each in one spelling."""
+    return {
+        at: "license" if word == "licence" else word.removesuffix(".0")
+        for at, word in enumerate(words)
+        if word not in FILLER_WORDS
+    }
+
+
+def _align_essential(
+    expected: list[str], words: list[str], essential: dict[int, str]
+) -> tuple[int, int, int] | None:
+    """The edits and bounds of the first run of ``words`` that has the expected essential words."""
+    if run := list(_essential(expected).values()):
+        for at in _occurrences(run, list(essential.values())):
+            places = list(essential)
+            first, stop = places[at], places[at + len(run) - 1] + 1
+            differences = _differences(expected, words[first:stop])
+            return sum(max(map(len, difference)) for difference in differences), first, stop
+    return None
+
+
 def _occurrences(run: list[str], words: list[str]) -> Iterator[int]:
     free_from = 0
     for at, word in enumerate(words):
@@ -240,5 +274,9 @@ def _differences(expected: list[str], found: list[str]) -> list[tuple[list[str],
 
 
 def _is_decisive(expected: list[str], found: list[str]) -> bool:
-    replaces_number = all(any(word[0].isdigit() for word in side) for side in (expected, found))
+    old, new = (
+        [word for word in _essential(side).values() if word[0].isdigit()]
+        for side in (expected, found)
+    )
+    replaces_number = bool(old and new) and old != new
     return replaces_number or not DECISIVE_WORDS.isdisjoint(expected + found)

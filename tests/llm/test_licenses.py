@@ -57,6 +57,29 @@ def test_differences_in_wording_decide(spark):
     assert unrelated == ([], None, [])
 
 
+def test_short_notices_may_be_reworded_but_not_renamed_or_renumbered(spark):
+    # The notices are made up for the test.
+    notices = {
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "under the GNU General Public License v3.0": ["GPL-3.0"],
+        "under the terms of the MIT license": ["MIT"],
+        "Under an ISC Licence; images under the CC BY-NC 4.0": ["CC-BY-NC-4.0", "ISC"],
+        "under the GNU Lesser General Public License V2.1": ["LGPL-2.1"],
+        "under the GNU General Public License v2.1": [],
+        "under the GNU General Public License": [],
+        "under the Apache License 1.1": [],
+        "under the terms of the XYZ license": [],
+        "under the non-MIT license": [],
+    }
+    found = per_text(spark, notices, scan_licenses("text"))
+    assert [scan.licenses for scan in found] == list(notices.values())
+    assert [(scan.findings[0].edits, scan.findings[0].differences) for scan in found[:3]] == [
+        (1, [("version", "")]),
+        (2, [("version 3", "v 3.0")]),
+        (3, [("", "the terms of")]),
+    ]
+
+
 def test_neighbouring_statements_their_places_and_the_strictest_category(spark):
     text = "é😀 Released under the MIT License. Images: licensed under CC BY-NC-SA 4.0."
     (scan,) = per_text(spark, [text], scan_licenses("text"))
