@@ -3,10 +3,14 @@
 A graded submit's *surprise* is its result minus the chance that the day's opening ratings gave
 it. At the end of the day a student gains, and a block loses, ``STEP`` times their mean surprise.
 
-All days are solved at once, in far fewer passes than there are days. From a guess of everyone's
-opening rating on each of their days, every student's and block's own history follows by itself, and
-is a better guess. A pass makes at least one more day exact, and the error of the others falls like
-one over the factorial of the passes.
+The calendar is cut into *spans* of consecutive days, which are rated in order. The days of a span
+are solved at once: from a guess of everyone's opening rating on each of their days, every student's
+and block's own history follows by itself, and is a better guess. A pass makes at least one more day
+exact, and the error of the others falls like one over the factorial of the passes.
+
+Quiet days thus share a few passes, while a busy day is a span of its own and needs just one. Each
+closing rating is handed straight to the next span in which its item is active, so no span reads or
+rewrites the ratings of those who rest.
 """
 
 from __future__ import annotations
@@ -16,9 +20,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attemptlake.files import Folder
 from attemptlake.models.sides import BLOCK, USER, Sides, kept_with
 from attemptlake.operators.blocks import grades
 from attemptlake.operators.calendar import with_day
+from attemptlake.sources.tables import summary_rows
 from attemptlake.workspace import Scratch, checkpointed
 
 START_RATING = 1500.0
@@ -29,6 +35,9 @@ _PER_POINT = math.log(10) / 400
 # A guess has settled when a pass moves no rating by this many points.
 _SETTLED = 1e-6
 
+# A day's matches are stored in one slice per this many students and blocks.
+_SLICE_RATINGS = 25_000
+
 
 def daily_matches(attempts: DataFrame) -> DataFrame:
     """The graded submits (``tries``) and correct ones (``hits``) per day, student and block."""
@@ -39,28 +48,49 @@ def daily_matches(attempts: DataFrame) -> DataFrame:
     )
 
 
-def rate_history(attempts: DataFrame) -> DataFrame:
-    """The ratings after all days of ``attempts``, with each item's number of rated days."""
-    matches = checkpointed(daily_matches(attempts))
-    items = f"stack(2, '{USER}', user_id, '{BLOCK}', block_id) as (kind, item)"
-    start = dict.fromkeys(["value", "closing"], F.lit(START_RATING))
-    with Scratch(attempts.sparkSession) as scratch:
-        guess = scratch.keep(matches.selectExpr(items, "dt").distinct().withColumns(start))
-        sides = Sides(guess, further_keys=["dt"])
-        while sides.sizes:
-            better = improved(matches, guess, sides)
-            guess, totals = kept_with(scratch, better, F.max("moved").alias("moved"))
-            if totals["moved"] < _SETTLED:
-                break
-        final = [F.count("*").alias("day_cnt"), F.max_by("closing", "dt").alias("rating")]
-        return checkpointed(guess.groupBy("kind", "item").agg(*final))
+def rate_history(attempts: DataFrame, span_ratings: int = 200_000) -> DataFrame:
+    """The ratings after all days of ``attempts``, with each item's number of rated days.
+
+    Days share a span while they have at most ``span_ratings`` ratings, one per item and day. That
+    bounds the work that passes repeat, and should stay within the rows that a lookup broadcasts.
+    """
+    spark = attempts.sparkSession
+    with Scratch(spark) as scratch:
+        items, numbered = _numbered(scratch, daily_matches(attempts).dropna())
+        calendar, last_days = _spans(items, span_ratings)
+        matches, waiting = _BySpan(scratch, "matches"), _BySpan(scratch, "waiting")
+        matches.add(
+            numbered.join(calendar, "dt")
+            .repartition("dt", F.pmod(F.xxhash64("user_id"), "slices"))
+            .drop("slices")
+        )
+
+        def hand_on(ratings: DataFrame) -> None:
+            due = ratings.join(calendar, F.get("days", 0) == F.col("dt"), "left")
+            waiting.add(due.select(*ratings.columns, "span").fillna(len(last_days), "span"))
+
+        hand_on(items.selectExpr("kind", "value as item", "days", f"{START_RATING}d as rating"))
+        for span, last_day in enumerate(last_days):
+            opening = waiting.read(span)
+            own_days = f"explode(filter(days, dt -> dt <= {last_day})) as dt"
+            guess = opening.selectExpr("kind", "item", own_days, "rating as value")
+            later_days = f"filter(days, dt -> dt > {last_day}) as days"
+            with Scratch(spark, scratch.path) as passes:
+                closing = _closing_ratings(passes, matches.read(span), guess)
+                ahead = opening.selectExpr("kind", "item", later_days)
+                hand_on(ahead.join(closing, ["kind", "item"]))
+
+        final = waiting.read(len(last_days)).selectExpr("item as value", "rating")
+        columns = ["kind", "item", "bigint(size(days)) as day_cnt", "rating"]
+        return checkpointed(items.join(final, "value").selectExpr(*columns))
 
 
 def improved(matches: DataFrame, guess: DataFrame, sides: Sides) -> DataFrame:
     """Every item's opening (``value``) and ``closing`` rating per day, and how far it ``moved``.
 
-    A day's gain is taken as linear in the item's own rating around the guess. Only the days of one
-    item, which the calendar bounds, are ever put in order.
+    The guess for an item's first day must be exact. A day's gain is taken as linear in the item's
+    own rating around the guess. Only the days of one item, which the calendar bounds, are ever put
+    in order.
     """
     rated = sides.joined(sides.joined(matches, guess, USER), guess, BLOCK).selectExpr(
         "*",
@@ -79,8 +109,8 @@ def improved(matches: DataFrame, guess: DataFrame, sides: Sides) -> DataFrame:
             F.expr(f"{STEP * _PER_POINT}d * sum(variance) / sum(tries) as drag"),
         )
     )
-    history = f"""
-        aggregate(days, array({START_RATING}d), (past, day) -> array_append(
+    history = """
+        aggregate(days, array(days[0].old), (past, day) -> array_append(
             past, element_at(past, -1) + day.gain - day.drag * (element_at(past, -1) - day.old)))"""
     return (
         days.groupBy("kind", "item")
@@ -94,3 +124,63 @@ def improved(matches: DataFrame, guess: DataFrame, sides: Sides) -> DataFrame:
             "abs(history[no] - day.old) as moved",
         )
     )
+
+
+def _numbered(scratch: Scratch, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each item with its number (``value``) and sorted ``days``, and the matches by those numbers.
+
+    Days become numbers too. The ids, which are long texts, then take no part in the passes.
+    """
+    matches = scratch.keep(matches.withColumn("dt", F.unix_date("dt")))
+    both = f"stack(2, '{USER}', user_id, '{BLOCK}', block_id) as (kind, item)"
+    items = scratch.keep(
+        matches.selectExpr(both, "dt")
+        .groupBy("kind", "item")
+        .agg(F.sort_array(F.collect_set("dt")).alias("days"))
+        .withColumn("value", F.monotonically_increasing_id())
+    )
+    sides = Sides(items)
+    for kind in (BLOCK, USER):
+        found = sides.joined(matches, items, kind).drop(f"{kind}_id")
+        matches = found.withColumnRenamed(f"{kind}_value", f"{kind}_id")
+    return items, matches
+
+
+def _spans(items: DataFrame, span_ratings: int) -> tuple[DataFrame, list[int]]:
+    """Each day's ``span`` and number of ``slices``, and the last day of every span."""
+    sizes = items.select(F.explode("days").alias("dt")).groupBy("dt").count().collect()
+    days, last_days, room = [], {}, 0
+    for day, size in sorted(sizes):
+        if size > room:
+            span, room = len(last_days), span_ratings
+        room -= size
+        last_days[span] = day
+        days.append({"dt": day, "span": span, "slices": math.ceil(size / _SLICE_RATINGS)})
+    calendar = summary_rows(items.sparkSession, days, "dt int, span int, slices int")
+    return F.broadcast(calendar), list(last_days.values())
+
+
+def _closing_ratings(scratch: Scratch, matches: DataFrame, guess: DataFrame) -> DataFrame:
+    """Improve the guess for one span until it settles, and take each item's last ``rating``."""
+    sides, moved = Sides(guess, further_keys=["dt"]), math.inf
+    while moved >= _SETTLED:
+        better = improved(matches, guess, sides)
+        guess, totals = kept_with(scratch, better, F.max("moved").alias("moved"))
+        moved = totals["moved"]
+    return guess.groupBy("kind", "item").agg(F.max_by("closing", "dt").alias("rating"))
+
+
+class _BySpan(Folder):
+    """Rows stored by their ``span``, so that each span reads only its own."""
+
+    def __init__(self, scratch: Scratch, name: str):
+        super().__init__(scratch.spark, scratch.child(name))
+
+    def add(self, rows: DataFrame) -> None:
+        self._none = rows.drop("span").limit(0)
+        rows.write.mode("append").partitionBy("span").parquet(self.path)
+
+    def read(self, span: int) -> DataFrame:
+        if not self.has(f"span={span}"):
+            return self._none
+        return self.spark.read.schema(self._none.schema).parquet(self.child(f"span={span}"))

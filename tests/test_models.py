@@ -122,6 +122,46 @@ def test_ratings_without_broadcasting_match_it_over_many_days(spark, awkward_dat
     assert_rows(ratings.rate_history(attempts), elo_by_loop(data_dir))
 
 
+def test_a_busy_day_is_rated_in_a_single_pass(spark, monkeypatch):
+    improved, visited = ratings.improved, []
+
+    def improve_and_count(matches, guess, sides):
+        visited.append(matches.count())
+        return improved(matches, guess, sides)
+
+    monkeypatch.setattr(ratings, "improved", improve_and_count)
+    attempts = spark.range(3 * 60_000).selectExpr(
+        "string(id div 3) as user_id",
+        "string(id div 3) as lis_result_sourcedid",
+        "true as is_correct",
+        "'submit' as attempt_type",
+        "make_timestamp_ntz(2025, 9, 1 + int(id % 3), 12, 0, 0) as created_at",
+    )
+    result = ratings.rate_history(attempts).groupBy("kind", "day_cnt", "rating").count()
+    lead = 0
+    for _ in range(3):
+        lead += 32 / (1 + 10 ** (2 * lead / 400))
+    assert_rows(result, [("user", 3, 1500 + lead, 60_000), ("block", 3, 1500 - lead, 60_000)])
+    assert sum(visited) == attempts.count()
+
+
+@pytest.mark.parametrize(("span_ratings", "broadcast_rows"), [(1, 2), (16, 100)])
+def test_ratings_wait_for_the_next_active_day(spark, tmp_path, span_ratings, broadcast_rows):
+    rng = random.Random(0)
+    active = {"ann": range(6), "bob": [0, 5], "cy": [0, 1], "dee": [3, 4], "sums": [2, 5]}
+    rows = [
+        attempt(user, CUTOFF + timedelta(3 * day, no), verdict=rng.random() < 0.6, block=block)
+        for user, days in active.items()
+        for day in days
+        for no, block in enumerate(rng.choices(["sums", "loops", f"only {user}"], k=3))
+    ]
+    data_dir = write(tmp_path, attempts=stored(rows))
+    attempts = read_attempts(own_session(spark, {BROADCAST_SETTING: str(broadcast_rows)}), data_dir)
+    expected = elo_by_loop(data_dir)
+    assert len(expected) > len(active)
+    assert_rows(ratings.rate_history(attempts, span_ratings), expected)
+
+
 def test_every_later_submit_gets_a_proper_probability(spark, any_data):
     result = models.predict_submit_success(spark, any_data)
     later = [row for row in graded(any_data) if row["created_at"] >= CUTOFF]
