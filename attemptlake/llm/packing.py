@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 from attemptlake.llm.bpe import ID_TYPE, BpeTokenizer, packed_id, token_count
 from attemptlake.llm.columns import carried
 from attemptlake.operators.ordered import number_rows
-from attemptlake.workspace import checkpointed
+from attemptlake.workspace import new_folder
+
+# Token ids use few of their bits, which takes an entropy coder to save; a checkpoint has none.
+_STORED_PIECES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 << 20),
+}
 
 
 @dataclass(frozen=True)
@@ -99,8 +107,11 @@ def pack(
     Repeated pieces and pieces without a ``doc_id`` are placed like any other, ties go to the piece
     drawn first, and a piece beyond the limits fails the job. Other columns are carried along; those
     named like the new ones are replaced. An empty table stays empty. Sequence ids have gaps.
+
+    The pieces are computed once, into compressed Parquet files in the shared folder. The result
+    reads those files, so they stay there.
     """
-    held = checkpointed(
+    held = _stored(
         pieces.select(
             carried(pieces, "sequence_id", "offset"),
             F.xxhash64(F.lit(seed), "doc_id", "start").alias("draw"),
@@ -170,6 +181,12 @@ def assemble(packed: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataF
     )
 
 
+def _stored(pieces: DataFrame) -> DataFrame:
+    path = new_folder(pieces.sparkSession, "pieces")
+    pieces.write.options(**_STORED_PIECES).parquet(path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path)
+
+
 def _loss_tokens(without_mask: Column) -> Column:
     return F.coalesce(F.octet_length(F.replace("loss_mask", F.lit("0"))), without_mask)
 
